@@ -9,6 +9,9 @@ NEXT_LOAD_TIME = datetime(2025, 2, 1, 3)
 LAST_MARK = date(2024, 12, 25)
 REFRESH_DATE = date(2025, 1, 2)
 
+# The days on which a backfill of the mart refreshes it.
+BACKFILL_DATES = (date(2024, 10, 1), date(2024, 12, 1), date(2025, 2, 1))
+
 # Reports cover the days from HISTORY_START up to, but not including, REPORT_DATE.
 HISTORY_START = date(2022, 1, 1)
 REPORT_DATE = date(2025, 1, 1)

@@ -25,12 +25,7 @@ class SharedPath:
 
     def matches(self) -> list[str]:
         """The existing paths that match this one, taken as a glob."""
-        found = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(
-            self._fs.globStatus(self._path)
-        )
-        # Joined in the JVM, since fetching the paths one by one costs a call each.
-        lines = self._java("org.apache.commons.lang3.StringUtils").join(found, "\n")
-        return lines.split("\n") if lines else []
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path) or ()]
 
     def size(self) -> int:
         """Bytes stored at or below the path."""

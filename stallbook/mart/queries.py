@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.defaults import LAST_MARK, REFRESH_DATE
+from stallbook.defaults import BACKFILL_DATES, LAST_MARK, REFRESH_DATE
 from stallbook.functions.dates import order_month, report_period
 from stallbook.mart.delta import changed_customers, changed_orders
 from stallbook.mart.favourites import favourites_with_ties, monthly_top_categories
 from stallbook.mart.refresh import rebuild_mart, rebuild_mart_strictly
+from stallbook.mart.replay import replay_refreshes
 from stallbook.mart.rows import month_measures
 from stallbook.mart.store import MartStore
 from stallbook.schemas import CUSTOMER, FACT
@@ -48,6 +50,17 @@ def mart_constraint_violations(
     return rebuild_mart_strictly(Warehouse.read(spark, data_dir), mart, run_date)
 
 
+def mart_refresh_sequence(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_dates: Sequence[date] = BACKFILL_DATES,
+) -> DataFrame:
+    """Backfill the mart with one refresh per run date; return what each of them did."""
+    mart = MartStore(spark, output or new_folder(spark, "mart"))
+    return replay_refreshes(Warehouse.read(spark, data_dir), mart, run_dates)
+
+
 def customer_month_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's figures for every customer and period, before any check, without personal data."""
     months = Warehouse.read(spark, data_dir).per_member(
