@@ -15,3 +15,8 @@ BACKFILL_DATES = (date(2024, 10, 1), date(2024, 12, 1), date(2025, 2, 1))
 # Reports cover the days from HISTORY_START up to, but not including, REPORT_DATE.
 HISTORY_START = date(2022, 1, 1)
 REPORT_DATE = date(2025, 1, 1)
+
+# Models learn from what came before their cutoff, so that they can be checked on what came after.
+TRAINING_CUTOFF = date(2024, 7, 1)
+CHURN_CUTOFF = date(2024, 10, 1)
+FORECAST_CUTOFF = date(2024, 11, 1)

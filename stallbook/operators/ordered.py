@@ -1,4 +1,4 @@
-"""Running totals and exact medians over groups that are too large for one task."""
+"""Running totals, exact medians and counting, for groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from stallbook.scratch import materialize
 
+_NUMBERS_PER_BLOCK = 10_000
+
 
 def running_totals(
     rows: DataFrame,
@@ -71,3 +73,18 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: Column, name: str
     lower = F.min(F.when(past_half >= 0, F.col("_value")))
     upper = F.min(F.when(past_half > 0, F.col("_value")))
     return ranked.groupBy(*group).agg(((lower + upper) / 2).alias(name))
+
+
+def count_out(rows: DataFrame, up_to: str, number: str) -> DataFrame:
+    """Repeat each row with a ``number`` from 1 to its positive ``up_to``.
+
+    A long count is cut into blocks, which are spread over the cluster before they are filled in.
+    """
+    starts = F.sequence(F.lit(1), up_to, F.lit(_NUMBERS_PER_BLOCK))
+    block = F.sequence("_start", F.least(up_to, F.col("_start") + (_NUMBERS_PER_BLOCK - 1)))
+    return (
+        rows.withColumn("_start", F.explode(starts))
+        .repartition(*rows.columns, "_start")
+        .withColumn(number, F.explode(block))
+        .drop("_start")
+    )
