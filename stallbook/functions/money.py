@@ -18,9 +18,9 @@ def total(amount: Column | str = "product_price") -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
-def mean_price() -> Column:
-    """Aggregate: the mean of the known prices. ``avg`` would cut it to six places first."""
-    return F.try_divide(F.sum("product_price"), F.count("product_price")).cast(MONEY)
+def mean_price(turnover: Column, priced_orders: Column) -> Column:
+    """The mean price, rounded once; ``avg`` would round it to six places first."""
+    return F.try_divide(turnover, priced_orders).cast(MONEY)
 
 
 def platform_share(turnover: Column) -> Column:

@@ -1,8 +1,8 @@
 """Craftsmen whom a customer has not tried, but customers with the same favourite have.
 
 Customers with the same most ordered craftsman form a *circle*. Each circle ranks the craftsmen of
-its members, and the ranking by all customers fills up where that runs out. A customer adds to one
-circle only, so the work grows with the orders and not with pairs of craftsmen.
+its members. Where that runs out, the ranking by all customers fills up; its circle is null. A
+customer adds to one circle only, so the work grows with the orders and not with pairs of craftsmen.
 """
 
 from __future__ import annotations
@@ -15,24 +15,27 @@ from stallbook.operators.ordered import count_out, running_totals
 from stallbook.operators.ranking import most_frequent, top_per_group
 from stallbook.scratch import materialize
 
-# A customer follows two rankings: that of their circle, then the one that everybody shares.
-_RANKING = ["shared", "circle"]
-_BOTH_RANKINGS = "stack(2, false, favourite, true, 0L) AS (shared, circle)"
+# Added to the places in everybody's ranking, to put them after all places in a circle's.
 _AFTER_THE_CIRCLE = 2**62
 
 
 def _rankings(tried: DataFrame, customers: DataFrame) -> DataFrame:
-    """The ``place`` of each craftsman in each ranking. In a circle, coming back counts extra."""
-    support = F.when(F.col("shared"), 1).otherwise(1 + F.floor(F.log2("orders")))
-    scores = (
+    """The ``place`` of each craftsman in each circle.
+
+    Members who came back count extra, and ties go to the craftsman with more customers overall.
+    """
+    everybody = tried.groupBy("craftsman_id").agg(F.count("*").alias("fans"))
+    circles = (
         lookup(tried, customers, ["customer_id"])
-        .selectExpr("craftsman_id", "orders", _BOTH_RANKINGS)
-        .groupBy(*_RANKING, "craftsman_id")
-        .agg(F.sum(support).alias("support"))
+        .groupBy(F.col("favourite").alias("circle"), "craftsman_id")
+        .agg(F.sum(1 + F.floor(F.log2("orders"))).alias("support"))
     )
-    order = [F.desc("support"), "craftsman_id"]
-    placed = running_totals(scores, order, {"place": F.lit(1)}, _RANKING)
-    return placed.select(*_RANKING, "place", "craftsman_id")
+    scores = lookup(circles, everybody, ["craftsman_id"]).unionByName(
+        everybody, allowMissingColumns=True
+    )
+    order = [F.desc("support"), F.desc("fans"), "craftsman_id"]
+    placed = running_totals(scores, order, {"place": F.lit(1)}, ["circle"])
+    return placed.select("circle", "place", "craftsman_id")
 
 
 def recommend_craftsmen(orders: DataFrame, count: int = 5) -> DataFrame:
@@ -47,11 +50,13 @@ def recommend_craftsmen(orders: DataFrame, count: int = 5) -> DataFrame:
         most_frequent("craftsman_id", "orders").alias("favourite"),
         (F.count("*") + count).alias("places"),
     )
-    places = count_out(customers, "places", "place").selectExpr("*", _BOTH_RANKINGS)
-    rank = F.col("place") + F.when(F.col("shared"), _AFTER_THE_CIRCLE).otherwise(0)
+    places = count_out(customers, "places", "place").selectExpr(
+        "customer_id", "place", "explode(array(favourite, NULL)) AS circle"
+    )
+    rank = F.col("place") + F.when(F.isnull("circle"), _AFTER_THE_CIRCLE).otherwise(0)
     # Craftsmen whom the customer has tried enter with rank 0, which knocks them out.
     untried = (
-        lookup(places, _rankings(tried, customers), [*_RANKING, "place"])
+        lookup(places, _rankings(tried, customers), ["circle", "place"], nulls_match=True)
         .select(*pair, rank.alias("rank"))
         .union(tried.select(*pair, F.lit(0)))
         .groupBy(*pair)

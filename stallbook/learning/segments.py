@@ -27,6 +27,18 @@ def _standardized(customers: DataFrame) -> list[Column]:
     ]
 
 
+def _fit_centres(cells: DataFrame, count: int, seed: int) -> list[list[float]]:
+    """The centres of ``count`` clusters of cells, or the cells themselves if there are no more."""
+    few = cells.take(count + 1)
+    if len(few) <= count:
+        return [cell.mean for cell in few]
+    k_means = KMeans(
+        k=count, weightCol="customers", initMode="random", maxIter=100, tol=_TOLERANCE, seed=seed
+    )
+    model = k_means.fit(cells.withColumn("features", array_to_vector("mean")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
     distances = F.array(
         *(sum((axis - value) ** 2 for axis, value in zip(point, centre)) for centre in centres)
@@ -49,9 +61,6 @@ def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 0) ->
         customers.groupBy(F.array(*(F.floor(axis / _CELL_WIDTH) for axis in point)).alias("cell"))
         .agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("customers"))
         .sortWithinPartitions("cell")
-    ).withColumn("features", array_to_vector("mean"))
-    k_means = KMeans(
-        k=segments, weightCol="customers", initMode="random", maxIter=100, tol=_TOLERANCE, seed=seed
     )
-    centres = sorted(centre.tolist() for centre in k_means.fit(cells).clusterCenters())
+    centres = sorted(_fit_centres(cells, segments, seed))
     return customers.withColumn("segment", _nearest(point, centres))

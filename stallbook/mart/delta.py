@@ -9,68 +9,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant, lead_days, order_month, report_period
-from stallbook.mart.rows import latest_member_load
-from stallbook.operators.joins import broadcast_if_few, lookup, union_all
+from stallbook.mart.rows import MEMBER_LOAD_TIME
+from stallbook.operators.joins import union_all
 from stallbook.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, LOAD_TIME, PRODUCT
 from stallbook.sources.warehouse import Warehouse
 
+# As a hashed relation, this many ids take about 200 MB.
+MAX_BROADCAST_IDS = 4_000_000
+
 
 def in_delta(mark: date) -> Column:
     """True for an order that, or one of whose members, was loaded after the start of ``mark``."""
     return F.greatest(LOAD_TIME, *(spec.load_time for spec in DIMENSIONS)) > instant(mark)
 
 
-def changed_since(warehouse: Warehouse, mark: date) -> Warehouse:
-    """The warehouse with only the facts for which :func:`in_delta` can hold.
+def delta(warehouse: Warehouse, mark: date) -> DataFrame:
+    """The orders for which :func:`in_delta` holds.
 
-    That condition spans four tables, so Spark would join all facts to all members to test it.
-    Only the ids of changed members are needed, and as long as they are few the facts are
-    filtered as they are read, without a shuffle.
+    That condition spans four tables, so Spark has to join all facts to all members to test it. If
+    the changed members are few enough to broadcast their ids, the facts are sifted as they are
+    read instead, and only the delta is joined.
     """
     loaded_later = F.col(LOAD_TIME) > instant(mark)
-    changed = {spec: warehouse.dimensions[spec].where(loaded_later) for spec in DIMENSIONS}
-    names = union_all(rows.select(F.lit(spec.name).alias("name")) for spec, rows in changed.items())
-    counts = dict(names.groupBy("name").count().collect())
+    changed = {
+        spec: warehouse.dimensions[spec].where(loaded_later).select(spec.id) for spec in DIMENSIONS
+    }
+    if union_all(ids.toDF("id") for ids in changed.values()).count() > MAX_BROADCAST_IDS:
+        return warehouse.orders().where(in_delta(mark))
 
-    facts, flags = warehouse.facts, []
-    for spec in DIMENSIONS:
-        if spec.name in counts:
-            flags.append(f"_{spec.member}_changed")
-            ids = changed[spec].select(spec.id, F.lit(True).alias(flags[-1]))
-            facts = lookup(facts, broadcast_if_few(ids, counts[spec.name]), [spec.id], "left")
-    return replace(warehouse, facts=facts.where(F.coalesce(*flags, loaded_later)).drop(*flags))
+    facts = warehouse.facts
+    for spec, ids in changed.items():
+        facts = facts.join(F.broadcast(ids.withColumn(spec.name, F.lit(True))), spec.id, "left")
+    flags = [spec.name for spec in DIMENSIONS]
+    sifted = facts.where(F.coalesce(*flags, loaded_later)).drop(*flags)
+    return replace(warehouse, facts=sifted).orders()
 
 
 def changed_orders(warehouse: Warehouse, mark: date) -> DataFrame:
     """The delta: each changed order once, with what the mart needs and the four load times."""
-    return (
-        changed_since(warehouse, mark)
-        .orders()
-        .select(
-            "order_id",
-            *(column for column in CUSTOMER.columns if column != LOAD_TIME),
-            "craftsman_id",
-            "product_id",
-            "product_price",
-            "product_type",
-            lead_days().alias("diff_order_date"),
-            "order_status",
-            report_period("order_created_date"),
-            F.col(LOAD_TIME).alias("order_load_dttm"),
-            CUSTOMER.load_time,
-            CRAFTSMAN.load_time,
-            F.col(PRODUCT.load_time).alias("products_load_dttm"),
-        )
+    return delta(warehouse, mark).select(
+        "order_id",
+        *(column for column in CUSTOMER.columns if column != LOAD_TIME),
+        "craftsman_id",
+        "product_id",
+        "product_price",
+        "product_type",
+        lead_days().alias("diff_order_date"),
+        "order_status",
+        report_period("order_created_date"),
+        F.col(LOAD_TIME).alias("order_load_dttm"),
+        CUSTOMER.load_time,
+        CRAFTSMAN.load_time,
+        F.col(PRODUCT.load_time).alias("products_load_dttm"),
     )
 
 
 def changed_customers(warehouse: Warehouse, mark: date) -> DataFrame:
-    """Each customer in the delta, with their ``delta_orders`` and ``member_load_dttm``."""
+    """Each customer in the delta, with their ``delta_orders`` and its latest member load time."""
+    member_load = F.greatest(*(spec.load_time for spec in DIMENSIONS))
     return (
-        changed_since(warehouse, mark)
-        .orders()
+        delta(warehouse, mark)
         .groupBy("customer_id")
-        .agg(F.count("*").alias("delta_orders"), latest_member_load())
+        .agg(F.count("*").alias("delta_orders"), F.max(member_load).alias(MEMBER_LOAD_TIME))
     )
 
 

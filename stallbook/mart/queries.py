@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.defaults import BACKFILL_DATES, LAST_MARK, REFRESH_DATE
-from stallbook.functions.dates import order_month, report_period
+from stallbook.functions.dates import report_period
 from stallbook.mart.delta import changed_customers, changed_orders
 from stallbook.mart.favourites import favourites_with_ties, monthly_top_categories
 from stallbook.mart.refresh import rebuild_mart, rebuild_mart_strictly
 from stallbook.mart.replay import replay_refreshes
-from stallbook.mart.rows import month_measures
+from stallbook.mart.rows import MEMBER_LOAD_TIME, month_figures
 from stallbook.mart.store import MartStore
 from stallbook.schemas import CUSTOMER, FACT
 from stallbook.scratch import new_folder
@@ -63,11 +63,14 @@ def mart_refresh_sequence(
 
 def customer_month_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's figures for every customer and period, before any check, without personal data."""
-    months = Warehouse.read(spark, data_dir).per_member(
-        CUSTOMER, [order_month()], *month_measures()
+    warehouse = Warehouse.read(spark, data_dir)
+    return (
+        month_figures(warehouse, CUSTOMER)
+        .join(warehouse.dimensions[CUSTOMER], CUSTOMER.id, "left_semi")
+        .withColumnRenamed("turnover", "customer_money_spend")
+        .select("*", report_period())
+        .drop("month", MEMBER_LOAD_TIME)
     )
-    personal = [*CUSTOMER.business_key, *CUSTOMER.attributes, CUSTOMER.load_time]
-    return months.select("*", report_period()).drop("month", *personal)
 
 
 def delta_orders(spark: SparkSession, data_dir: str, mark: date = LAST_MARK) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import order_month, report_period
 from stallbook.functions.money import total
-from stallbook.mart.delta import changed_since, mart_row_counts
+from stallbook.mart.delta import delta, mart_row_counts
 from stallbook.mart.rows import choice_counts
 from stallbook.operators.joins import lookup
 from stallbook.schemas import CUSTOMER, MONEY_TOTAL
@@ -61,9 +61,8 @@ def legacy_inserts(warehouse: Warehouse, mart: DataFrame, mark: date) -> DataFra
     Periods and categories are few, so they travel as arrays to the customer's craftsmen, who can
     be many and stay spread over the cluster.
     """
-    delta = changed_since(warehouse, mark).orders()
     cells = materialize(
-        lookup(delta, mart_row_counts(mart), ["customer_id"], "left_anti")
+        lookup(delta(warehouse, mark), mart_row_counts(mart), ["customer_id"], "left_anti")
         .groupBy("customer_id", order_month(), "product_type", "craftsman_id")
         .agg(F.count("*").alias("orders"), F.sum("product_price").alias("spend"))
     )
@@ -101,7 +100,7 @@ def legacy_updates(warehouse: Warehouse, mart: DataFrame, mark: date) -> DataFra
     """
     is_craftsman = F.isnotnull("craftsman_id")
     factors = (
-        choice_counts(changed_since(warehouse, mark).orders())
+        choice_counts(delta(warehouse, mark))
         .groupBy("customer_id")
         .agg(
             F.sum(F.when(is_craftsman, F.col("orders"))).alias("delta_orders"),

@@ -1,50 +1,72 @@
-"""What the mart says about a customer and month."""
+"""What the mart says about a customer and month.
+
+Orders are first reduced to counts under keys that spread evenly. Only those counts, whose number
+the calendar bounds, meet by customer. So a customer with a third of all orders is no hot key.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import lead_days, order_month, report_period
 from stallbook.functions.money import mean_price, platform_share
 from stallbook.functions.status import status_counts
+from stallbook.operators.ordered import histogram_median
 from stallbook.operators.ranking import most_frequent
-from stallbook.schemas import CUSTOMER, DAYS, DIMENSIONS
+from stallbook.schemas import CUSTOMER, DAYS, DIMENSIONS, MONEY_TOTAL, STATUS_COUNTS, Dimension
 from stallbook.sources.warehouse import Warehouse
 
 MEMBER_LOAD_TIME = "member_load_dttm"
 
 
-def latest_member_load() -> Column:
-    """Aggregate over orders: the latest load time of their craftsmen, products and customers."""
-    return F.max(F.greatest(*(spec.load_time for spec in DIMENSIONS))).alias(MEMBER_LOAD_TIME)
-
-
-def median_lead_days() -> Column:
-    """Aggregate: the exact median lead time. It keeps one counter per number of days."""
-    return F.median(lead_days()).cast(DAYS).alias("median_time_order_completed")
-
+def month_figures(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """Money, orders by status and median lead time for each member id and ``month``.
 
-def month_measures() -> list[Column]:
-    """Aggregates: the figures of a mart row. Money skips null prices and is null without any."""
-    spend = F.sum("product_price")
-    return [
-        spend.alias("customer_money_spend"),
-        platform_share(spend).alias("platform_money"),
-        F.count("*").alias("count_order"),
-        mean_price().alias("avg_price_order"),
-        median_lead_days(),
-        *status_counts(),
-    ]
+    Money skips null prices and is null without any. The caller joins ``dimension``, so
+    ``member_load_dttm`` is the latest load time in the other two.
+    """
+    key, counts = [dimension.id, "month"], ["count_order", *STATUS_COUNTS]
+    other_loads = [spec.load_time for spec in DIMENSIONS if spec != dimension]
+    histogram = (
+        warehouse.orders(without=dimension)
+        .groupBy(dimension.id, order_month(), lead_days().alias("days"))
+        .agg(
+            F.sum("product_price").alias("turnover"),
+            F.count("product_price").alias("priced"),
+            F.count("*").alias("count_order"),
+            *status_counts(),
+            F.max(F.greatest(*other_loads)).alias(MEMBER_LOAD_TIME),
+        )
+    )
+    turnover = F.sum("turnover").cast(MONEY_TOTAL)
+    # Partitioning by the id alone serves the months here and the caller's joins alike.
+    months = histogram_median(
+        histogram.repartition(dimension.id),
+        key,
+        "days",
+        "count_order",
+        turnover.alias("turnover"),
+        platform_share(turnover).alias("platform_money"),
+        mean_price(turnover, F.sum("priced")).alias("avg_price_order"),
+        *(F.sum(count).alias(count) for count in counts),
+        F.max(MEMBER_LOAD_TIME).alias(MEMBER_LOAD_TIME),
+    )
+    median = F.col("median").cast(DAYS)
+    return months.withColumn("median_time_order_completed", median).drop("median")
 
 
-def choice_counts(orders: DataFrame) -> DataFrame:
-    """Each customer's ``orders`` per category and, in further rows, per craftsman, in one pass.
+def choice_counts(
+    orders: DataFrame, group: Sequence[str] = ("customer_id",), partner: str = "craftsman_id"
+) -> DataFrame:
+    """Each group's ``orders`` per category and, in further rows, per ``partner``, in one pass.
 
-    A row counts a craftsman if ``craftsman_id`` is set, and otherwise a ``product_type``.
+    A row counts a partner if that id is set, and otherwise a ``product_type``.
     """
-    sets = [["customer_id", "product_type"], ["customer_id", "craftsman_id"]]
-    grouped = orders.groupingSets(sets, "customer_id", "product_type", "craftsman_id")
+    sets = [[*group, "product_type"], [*group, partner]]
+    grouped = orders.groupingSets(sets, *group, "product_type", partner)
     return grouped.agg(F.count("*").alias("orders"))
 
 
@@ -64,22 +86,19 @@ def candidate_rows(warehouse: Warehouse) -> DataFrame:
     """One row per customer and period, unchecked and without id, with ``member_load_dttm``.
 
     Undated orders form a row with a null period. Favourites cover the customer's whole history.
-    Orders are aggregated before anything is joined by customer, so a customer with a third of all
-    orders weighs no more in those joins than one who orders every month.
     """
-    orders = warehouse.orders(without=CUSTOMER)
-    other_loads = [spec.load_time for spec in DIMENSIONS if spec != CUSTOMER]
-    months = orders.groupBy("customer_id", order_month()).agg(
-        *month_measures(), F.max(F.greatest(*other_loads)).alias(MEMBER_LOAD_TIME)
+    customers = favourites(warehouse.orders(without=CUSTOMER)).join(
+        warehouse.members(CUSTOMER), "customer_id"
     )
-    customers = favourites(orders).join(warehouse.members(CUSTOMER), "customer_id")
     return (
-        months.join(customers, "customer_id")
+        month_figures(warehouse, CUSTOMER)
+        .join(customers, "customer_id")
         .withColumns(
             {
+                "customer_money_spend": F.col("turnover"),
                 "report_period": report_period(),
                 MEMBER_LOAD_TIME: F.greatest(MEMBER_LOAD_TIME, CUSTOMER.load_time),
             }
         )
-        .drop("month", CUSTOMER.load_time)
+        .drop("turnover", "month", CUSTOMER.load_time)
     )

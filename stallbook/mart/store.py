@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.mart.constraints import require_unique_ids, split_valid
-from stallbook.operators.ids import fill_ids, greatest_ids
-from stallbook.operators.merge import replacement
+from stallbook.operators.ids import fill_ids
+from stallbook.operators.merge import ACTION, INSERTED, UPDATED, replacement
 from stallbook.schemas import LOAD_LOG, LOAD_TIME, MART, MART_QUARANTINE
 from stallbook.session import concurrently
 from stallbook.sources.tables import Table
@@ -49,10 +49,9 @@ class MartStore:
     def replace_all(self, candidates: DataFrame) -> None:
         """Make the valid ``candidates`` the whole mart, and the others the whole quarantine."""
         valid, invalid = split_valid(candidates)
-        unnumbered = valid.withColumn(MART.id, F.lit(None).cast("long"))
         concurrently(
             self.spark,
-            partial(self.rows.replace, fill_ids(unnumbered, MART.id, MART.business_key, 0)),
+            partial(self.rows.replace, fill_ids(valid, MART.id, MART.business_key, 0)),
             partial(self.quarantine.replace, invalid),
         )
         require_unique_ids(self.rows.read())
@@ -64,17 +63,13 @@ class MartStore:
         to the quarantine. Other customers' rows are not written.
         """
         valid, invalid = split_valid(candidates)
-        key = MART.business_key
-
-        def changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            return replacement(stored.join(customers, "customer_id", "left_semi"), fresh, key)
+        ids, key = customers.select(*MART.merge_key), list(MART.business_key)
 
         def merge_rows() -> None:
-            stored = self.rows.read()
-            last_id = greatest_ids(stored, MART.id)[MART.id]
-            self.rows.merge(fill_ids(changes(stored, valid), MART.id, key, last_id))
-
-        def merge_quarantine() -> None:
-            self.quarantine.merge(changes(self.quarantine.read(), invalid))
+            stored = self.rows.read().join(ids, ids.columns, "left_semi").select(*key, MART.id)
+            action = F.when(F.isnull(MART.id), INSERTED).otherwise(UPDATED)
+            rows = valid.join(stored, key, "left").withColumn(ACTION, action)
+            self.rows.merge(replacement(ids, fill_ids(rows, MART.id, key, self.rows.last_id())))
 
+        merge_quarantine = partial(self.quarantine.merge, replacement(ids, invalid))
         concurrently(self.spark, merge_rows, merge_quarantine)

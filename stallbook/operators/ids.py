@@ -1,27 +1,25 @@
-"""Surrogate ids that depend only on the keys, so that a retried task gives the same ones."""
+"""Surrogate ids for new rows, handed out by the tasks that write them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Enough lanes to keep a few thousand cores evenly busy.
-ID_LANES = 16_384
-
 
 def fill_ids(rows: DataFrame, id_column: str, key: Sequence[str], last_id: int) -> DataFrame:
-    """Give each row whose ``id_column`` is null a unique id above ``last_id``.
+    """Give each row whose ``id_column`` is missing or null a unique id above ``last_id``.
 
-    ``key`` must be unique among those rows. They are hashed into lanes, and each lane counts in
-    steps of :data:`ID_LANES` from its own start. That takes one even shuffle and no coordination,
-    at the price of gaps between the ids.
+    Each partition counts through a range of its own, which takes no shuffle and no coordination,
+    at the price of gaps. It counts in the order of the unique ``key``, so a task that is run again
+    after the loss of an executor gives the same ids. Another job may partition the rows
+    differently, though: write the result once, and go on from what was written.
     """
-    lane = F.pmod(F.xxhash64(*key), F.lit(ID_LANES))
-    place = F.row_number().over(Window.partitionBy(lane, F.isnull(id_column)).orderBy(*key))
-    new_id = (place.cast("long") - 1) * ID_LANES + lane + (last_id + 1)
-    return rows.withColumn(id_column, F.coalesce(id_column, new_id))
+    new_id = F.monotonically_increasing_id() + (last_id + 1)
+    if id_column in rows.columns:
+        new_id = F.coalesce(id_column, new_id)
+    return rows.sortWithinPartitions(*key).withColumn(id_column, new_id)
 
 
 def greatest_ids(rows: DataFrame, *columns: str) -> dict[str, int]:

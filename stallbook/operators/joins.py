@@ -7,9 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-# As a hashed relation, this many ids take about 50 MB.
-MAX_BROADCAST_IDS = 1_000_000
+from pyspark.sql.types import LongType
 
 
 def lookup(
@@ -23,28 +21,45 @@ def lookup(
 
     Spark broadcasts a side that is small, and otherwise splits a hot key over many tasks. It
     gives up that split whenever the join shares its partitioning with a neighbouring
-    aggregation or join, which is the usual case for a table grouped by ``key``. Joining on a
-    hash of the key as well gives the join shuffles of its own, so the split always applies.
+    aggregation or join, which is the usual case for a table grouped by ``key``. So the join is
+    given shuffles of its own, by comparing the complement of an id or the hash of any other key.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    for column in key:
-        if rows.schema[column].dataType != table.schema[column].dataType:
-            raise TypeError(f"{column} must have the same type on both sides of a lookup")
     renamed = {column: f"_lookup_{column}" for column in key}
-    ours, theirs = ([f"`{name}`" for name in names] for names in (renamed, renamed.values()))
+    sides = [[f"`{name}`" for name in names] for names in (renamed, renamed.values())]
+    if table.schema[key[0]].dataType == LongType():
+        sides = [[f"~{first}", *others] for first, *others in sides]
+    elif all(rows.schema[column].dataType == table.schema[column].dataType for column in key):
+        sides = [[f"xxhash64({', '.join(side)})", *side] for side in sides]
+    else:
+        raise TypeError(f"{key} must have the same types on both sides of a lookup")
     equals = "<=>" if nulls_match else "="
-    conditions = [
-        f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})",
-        *(f"{left} {equals} {right}" for left, right in zip(ours, theirs)),
-    ]
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
+    matches = " AND ".join(f"{ours} {equals} {theirs}" for ours, theirs in zip(*sides))
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how)
     return joined.drop(*renamed.values())
 
 
-def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
-    """Mark ``ids`` for broadcast if their measured ``count`` allows it."""
-    return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
+def match_stored(
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The two halves of a left join from ``incoming``, one row per key, to a large table.
+
+    The matched rows have the table's other columns in the struct ``stored``. A real left join
+    could neither broadcast a small batch nor split a key that the table repeats a million times.
+    Here the table only meets an inner join, which can do both.
+    """
+    others = [column for column in stored.columns if column not in key]
+    matched = lookup(stored.select(*key, F.struct(*others).alias("stored")), incoming, key)
+    # This reads every column of the join, so both halves share its shuffles.
+    unmatched = (
+        incoming.unionByName(matched, allowMissingColumns=True)
+        .groupBy(*incoming.columns)
+        .agg(F.count("stored").alias("_matches"))
+        .where("_matches = 0")
+        .drop("_matches")
+    )
+    return matched, unmatched
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

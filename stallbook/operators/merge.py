@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.ids import fill_ids
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import match_stored
 from stallbook.schemas import TableSpec
 
 ACTION = "action"
@@ -31,40 +29,25 @@ def upsert_outcomes(
     Every stored row with an incoming key is 'updated' with its attributes; with
     ``changed_only`` it is 'unchanged' if it has them already. Other keys are 'inserted', with an
     id above ``last_id``.
-
-    The stored table only meets an inner join. Unlike an outer join, that lets Spark broadcast a
-    small batch instead of shuffling the table, and split a key that the table repeats.
     """
     key, attributes = spec.business_key, spec.attributes
-    known = stored.select(spec.id, *key, F.struct(*attributes).alias("_stored"))
-    incoming = incoming.select(*key, *attributes)
-    matched = lookup(known, incoming, key)
-
+    compared = [F.struct(*attributes).alias("values")] if changed_only else []
+    matched, new = match_stored(
+        incoming.select(*key, *attributes), stored.select(*key, spec.id, *compared), key
+    )
     action = F.lit(UPDATED)
     if changed_only:
-        action = F.when(F.col("_stored") == F.struct(*attributes), UNCHANGED).otherwise(action)
-    updated = matched.select(spec.id, *key, *attributes, action.alias(ACTION))
-
-    found = matched.groupBy(*key).agg(F.min(spec.id).alias(spec.id))
-    new = incoming.join(found, list(key), "left").where(F.isnull(spec.id))
+        action = F.when(F.col("stored.values") == F.struct(*attributes), UNCHANGED).otherwise(action)
+    updated = matched.select(f"stored.{spec.id}", *key, *attributes, action.alias(ACTION))
     inserted = fill_ids(new, spec.id, key, last_id).withColumn(ACTION, F.lit(INSERTED))
     return updated.unionByName(inserted)
 
 
-def replacement(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes that turn the ``old`` rows into the ``new`` ones.
+def replacement(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The changes that put ``rows`` in the place of all stored rows with one of the merge ``keys``.
 
-    Both are unique on ``key``, in which null is a value. A new row is 'updated' if an old one has
-    its key and 'inserted' if not; the other old rows are 'removed'. Columns that only ``old``
-    has, such as an id, carry over.
+    Rows that have no ``action`` yet count as 'inserted'.
     """
-    carried = [column for column in old.columns if column not in new.columns]
-    before = old.select(F.struct(*key).alias("_old"), *carried)
-    after = new.withColumn("_new", F.struct(*key)).drop(*key)
-    action = F.when(F.isnull("_new"), REMOVED).when(F.isnull("_old"), INSERTED).otherwise(UPDATED)
-    return (
-        after.join(before, F.col("_new") == F.col("_old"), "full")
-        .withColumns({"_key": F.coalesce("_new", "_old"), ACTION: action})
-        .select("_key.*", "*")
-        .drop("_key", "_new", "_old")
-    )
+    if ACTION not in rows.columns:
+        rows = rows.withColumn(ACTION, F.lit(INSERTED))
+    return rows.unionByName(keys.withColumn(ACTION, F.lit(REMOVED)), allowMissingColumns=True)

@@ -61,18 +61,36 @@ def running_totals(
     )
 
 
-def exact_median(rows: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Per group, the median of the non-null ``value``: the mean of the middle two if even.
+def _middle(value: str) -> Column:
+    """Aggregate over counted values with a running ``_rank``: the mean of the middle two."""
+    lower, upper = (f"min(if(2 * _rank {test} _rank_total, {value}, NULL))" for test in (">=", ">"))
+    return F.expr(f"({lower} + {upper}) / 2")
+
+
+def histogram_median(
+    histogram: DataFrame, group: Sequence[str], value: str, count: str, *measures: Column
+) -> DataFrame:
+    """Per group, the ``median`` of a non-null ``value`` seen ``count`` times, and ``measures``.
 
-    Spark's own ``median`` holds every distinct value of a group in one task's memory. That suits
-    lead times in days, but not amounts.
+    A group's histogram is sorted in one task, so this is for values that are few, such as days.
+    With many small groups it is several times faster than Spark's ``median``, which builds and
+    serializes a hash map for each of them.
     """
+    in_order = Window.partitionBy(*group).orderBy(value)
+    seen = F.sum(F.when(F.isnotnull(value), F.col(count)))
+    ranks = {
+        name: seen.over(in_order.rowsBetween(Window.unboundedPreceding, end))
+        for name, end in (("_rank", Window.currentRow), ("_rank_total", Window.unboundedFollowing))
+    }
+    grouped = histogram.withColumns(ranks).groupBy(*group)
+    return grouped.agg(_middle(value).alias("median"), *measures)
+
+
+def exact_median(rows: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Per group, the median of the non-null ``value``, however many different values there are."""
     counts = rows.where(value.isNotNull()).groupBy(*group, value.alias("_value")).count()
     ranked = running_totals(counts, ["_value"], {"_rank": F.col("count")}, group)
-    past_half = 2 * F.col("_rank") - F.col("_rank_total")
-    lower = F.min(F.when(past_half >= 0, F.col("_value")))
-    upper = F.min(F.when(past_half > 0, F.col("_value")))
-    return ranked.groupBy(*group).agg(((lower + upper) / 2).alias(name))
+    return ranked.groupBy(*group).agg(_middle("_value").alias(name))
 
 
 def count_out(rows: DataFrame, up_to: str, number: str) -> DataFrame:

@@ -12,20 +12,27 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant
-from stallbook.operators.ids import greatest_ids
 from stallbook.operators.joins import union_all
 from stallbook.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED, upsert_outcomes
 from stallbook.plans.members import resolve_ids, winning_facts, winning_members
-from stallbook.schemas import DIMENSIONS, FACT, FEED, LOAD_TIME, REJECTED_ORDERS
-from stallbook.scratch import cached, materialize
+from stallbook.schemas import (
+    DIMENSIONS,
+    FACT,
+    FEED,
+    LOAD_TIME,
+    REJECTED_ORDERS,
+    Dimension,
+    TableSpec,
+)
+from stallbook.scratch import materialize, staged
 from stallbook.session import concurrently
 from stallbook.sources.feeds import Extracts, accepted, rejected, unify
 from stallbook.sources.tables import Table
-from stallbook.sources.warehouse import WarehouseStore, read_dimensions
+from stallbook.sources.warehouse import Dimensions, WarehouseStore
 
 logger = logging.getLogger(__name__)
 
@@ -70,100 +77,110 @@ def upsert(
     table: Table,
     incoming: DataFrame,
     load_time: datetime,
+    *,
     changed_only: bool = False,
-    ids_above: int = 0,
+    last_id: int | None = None,
+    within: Column | None = None,
 ) -> MergeResult:
     """Merge one row per business key into a warehouse table and stamp what is written.
 
     With ``changed_only``, stored rows that have the incoming values already are left alone. New
-    ids lie above the stored ones and above ``ids_above``.
+    ids lie above ``last_id``, by default the table's own. ``within`` is a condition that all
+    incoming keys meet; it lets the scan of the table skip files.
     """
-    spec, stored, version = table.spec, table.read(), table.version()
-    last_id = max(greatest_ids(stored, spec.id)[spec.id], ids_above)
-    outcomes = upsert_outcomes(stored, incoming, spec, last_id, changed_only)
-    outcomes = outcomes.withColumn(LOAD_TIME, instant(load_time))
+    spec, stored = table.spec, table.read()
+    outcomes = upsert_outcomes(
+        stored if within is None else stored.where(within),
+        incoming,
+        spec,
+        table.last_id() if last_id is None else last_id,
+        changed_only,
+    ).withColumn(LOAD_TIME, instant(load_time))
     if changed_only:
         outcomes = materialize(outcomes)
         table.merge(outcomes.where(F.col(ACTION) != UNCHANGED))
     else:
-        table.merge(outcomes)
-        outcomes = table.changes_since(version)
+        outcomes = table.merge(outcomes)
     return MergeResult(spec.name, stored, outcomes)
 
 
-def load_dimension(
-    table: Table,
-    feed: DataFrame,
-    load_time: datetime,
-    changed_only: bool = False,
-    ids_above: int = 0,
-) -> MergeResult:
-    """Merge the feed's members into one dimension."""
-    with cached(winning_members(feed, table.spec)) as members:
-        return upsert(table, members, load_time, changed_only, ids_above)
+def measure_facts(facts: DataFrame) -> tuple[Column, int]:
+    """A condition for the span of dates that winning ``facts`` cover, and the rows that lost."""
+    day = F.unix_date("order_created_date")
+    first, last, losers = facts.agg(F.min(day), F.max(day), F.sum(F.col("feed_rows") - 1)).first()
+    bounds = (F.date_from_unix_date(F.lit(number)) for number in (first, last))
+    return F.col("order_created_date").between(*bounds), losers or 0
 
 
 @dataclass(frozen=True)
 class Load:
-    """One load into ``store``, whose written rows are stamped with ``load_time``.
+    """One load of a staged ``feed`` into ``store``; written rows are stamped with ``load_time``.
 
     ``changed_only`` spares rows whose values stay the same, so the next refresh has less to do.
     """
 
     store: WarehouseStore
+    feed: DataFrame
+    last_ids: Mapping[str, int]
     load_time: datetime
     changed_only: bool = False
 
-    def run(self, extracts: Extracts) -> LoadReport:
-        """All steps of the load."""
-        feed = self.stage(extracts)
-        dimensions = self.merge_dimensions(feed)
-        (facts, collapsed_rows), _ = concurrently(
-            self.store.spark, partial(self.merge_facts, feed), partial(self.quarantine, feed)
-        )
-        logger.info("%d feed rows collapsed onto another row's fact key", collapsed_rows)
-        return LoadReport([*dimensions, facts], collapsed_rows)
-
-    def stage(self, extracts: Extracts) -> DataFrame:
+    @classmethod
+    def stage(
+        cls,
+        extracts: Extracts,
+        store: WarehouseStore,
+        load_time: datetime,
+        changed_only: bool = False,
+    ) -> Load:
         """Write the unified feed, from which each later step reads only its own columns."""
-        table = self.store.table(FEED)
-        table.replace(unify(extracts))
-        return table.read()
+        table = store.table(FEED)
+        write_feed = partial(table.replace, unify(extracts))
+        _, last_ids = concurrently(store.spark, write_feed, store.last_ids)
+        return cls(store, table.read(), last_ids, load_time, changed_only)
+
+    def finish(self) -> LoadReport:
+        """All the steps after staging."""
+        merges, _ = concurrently(self.store.spark, self.merge_dimensions, self.quarantine)
+        # The matched and inserted members are all that the feed names, and far fewer than are stored.
+        members = {spec: merge.outcomes for spec, merge in zip(DIMENSIONS, merges)}
+        facts, collapsed_rows = self.merge_facts(members)
+        logger.info("%d feed rows collapsed onto another row's fact key", collapsed_rows)
+        return LoadReport([*merges, facts], collapsed_rows)
 
-    def quarantine(self, feed: DataFrame) -> None:
+    def quarantine(self) -> None:
         """Add the rows that cannot become a fact to the quarantine, unless it has them."""
         table = self.store.table(REJECTED_ORDERS)
-        table.append(rejected(feed).subtract(table.read()))
+        table.append(rejected(self.feed).subtract(table.read()))
 
-    def merge_dimensions(self, feed: DataFrame) -> list[MergeResult]:
+    def merge_dimensions(self) -> list[MergeResult]:
         """Merge the three dimensions side by side."""
-        referenced = self._referenced_ids()
-        merge = partial(
-            load_dimension, feed=feed, load_time=self.load_time, changed_only=self.changed_only
-        )
-        return concurrently(
-            self.store.spark,
-            *(
-                partial(merge, self.store.table(spec), ids_above=referenced[spec.id])
-                for spec in DIMENSIONS
-            ),
-        )
-
-    def merge_facts(self, feed: DataFrame) -> tuple[MergeResult, int]:
-        """Merge the fact against the written dimensions; also gives the collapsed feed rows."""
-        dimensions = read_dimensions(self.store.spark, self.store.folder)
-        with cached(winning_facts(resolve_ids(accepted(feed), dimensions))) as facts:
-            (collapsed_rows,) = facts.agg(F.sum(F.col("feed_rows") - 1)).first()
-            merge = upsert(self.store.table(FACT), facts, self.load_time, self.changed_only)
-        return merge, collapsed_rows or 0
 
-    def _referenced_ids(self) -> Mapping[str, int]:
-        """New members get ids above these, or they would adopt facts whose member is missing."""
-        return greatest_ids(self.store.table(FACT).read(), *(spec.id for spec in DIMENSIONS))
+        def merge(spec: Dimension) -> MergeResult:
+            return self._upsert(spec, winning_members(self.feed, spec))
+
+        return concurrently(self.store.spark, *(partial(merge, spec) for spec in DIMENSIONS))
+
+    def merge_facts(self, members: Dimensions) -> tuple[MergeResult, int]:
+        """Merge the fact against the written ``members``; also gives the collapsed feed rows."""
+        winners = winning_facts(resolve_ids(accepted(self.feed), members))
+        with staged(winners, self.store.spark) as facts:
+            dates, collapsed_rows = measure_facts(facts)
+            return self._upsert(FACT, facts, dates), collapsed_rows
+
+    def _upsert(self, spec: TableSpec, rows: DataFrame, within: Column | None = None) -> MergeResult:
+        return upsert(
+            self.store.table(spec),
+            rows,
+            self.load_time,
+            changed_only=self.changed_only,
+            last_id=self.last_ids[spec.id],
+            within=within,
+        )
 
 
 def load_warehouse(
     extracts: Extracts, store: WarehouseStore, load_time: datetime, changed_only: bool = False
 ) -> LoadReport:
     """Load the four sources into the warehouse."""
-    return Load(store, load_time, changed_only).run(extracts)
+    return Load.stage(extracts, store, load_time, changed_only).finish()

@@ -15,7 +15,7 @@ from stallbook.functions.keys import complete
 from stallbook.operators.joins import lookup
 from stallbook.operators.merge import ACTION
 from stallbook.plans.export import export_orders
-from stallbook.plans.load import load_dimension, load_warehouse
+from stallbook.plans.load import load_warehouse, upsert
 from stallbook.plans.members import gap_free_ids, resolve_ids, winning_members
 from stallbook.plans.rehearsal import rehearse_load_restart
 from stallbook.plans.repair import CUSTOMER_ID_MAP, merge_duplicate_customers
@@ -30,10 +30,10 @@ from stallbook.schemas import (
     PRODUCT,
     Dimension,
 )
-from stallbook.scratch import new_folder
+from stallbook.scratch import new_folder, staged
 from stallbook.sources.feeds import read_extracts, source_rows, unify
 from stallbook.sources.tables import Table, open_table
-from stallbook.sources.warehouse import Warehouse, WarehouseStore, read_dimensions
+from stallbook.sources.warehouse import JOIN_ORDER, Warehouse, WarehouseStore, read_dimensions
 
 
 def _store(spark: SparkSession, data_dir: str, output: str | None) -> WarehouseStore:
@@ -51,7 +51,7 @@ def warehouse_load(
     version = store.table(FACT).version()
     load_warehouse(read_extracts(spark, data_dir), store, load_time)
     facts = store.table(FACT).read_with_actions(version, "stored_order_id")
-    for spec in DIMENSIONS:
+    for spec in JOIN_ORDER:
         keys = store.table(spec).read().select(spec.id, *spec.business_key)
         facts = lookup(facts, keys, [spec.id], "left")
     ids = ["order_id", "product_id", "craftsman_id", "customer_id", "stored_order_id"]
@@ -99,7 +99,9 @@ def _upsert(
     table = open_table(spark, output or new_folder(spark, "warehouse"), spec, origin=data_dir)
     version = table.version()
     # Repeats cannot change which row wins, so the sources need not be unified first.
-    load_dimension(table, source_rows(read_extracts(spark, data_dir)), load_time)
+    feed = source_rows(read_extracts(spark, data_dir))
+    with staged(winning_members(feed, spec), spark) as members:
+        upsert(table, members, load_time)
     return table.read_with_actions(version)
 
 

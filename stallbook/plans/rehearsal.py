@@ -36,8 +36,7 @@ def rehearse_load_restart(
     """
     censuses = [_census(store, 0, load_time)]
 
-    broken_off = Load(store, load_time)
-    broken_off.merge_dimensions(broken_off.stage(extracts))
+    Load.stage(extracts, store, load_time).merge_dimensions()
     censuses.append(_census(store, 1, load_time))
 
     for run in (2, 3):

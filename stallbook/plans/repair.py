@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import complete
+from stallbook.mart.refresh import recompute_customers
+from stallbook.mart.store import MartStore
 from stallbook.operators.joins import lookup
-from stallbook.operators.merge import ACTION, INSERTED, REMOVED, UPDATED
+from stallbook.operators.merge import ACTION, REMOVED, UPDATED
 from stallbook.operators.ranking import greatest_per_key
-from stallbook.schemas import BIGINT, CUSTOMER, LOAD_TIME, TableSpec, required
+from stallbook.schemas import BIGINT, CUSTOMER, FACT, LOAD_TIME, TableSpec, required
 from stallbook.scratch import cached
 from stallbook.sources.tables import Table
+from stallbook.sources.warehouse import WarehouseStore
 
 CUSTOMER_ID_MAP = TableSpec(
-    "customer_id_map", required(customer_id=BIGINT, survivor_id=BIGINT), row_key=("customer_id",)
+    "customer_id_map", required(customer_id=BIGINT, survivor_id=BIGINT), merge_key=("customer_id",)
 )
 
 
@@ -28,11 +31,6 @@ class RepairReport:
     folded: DataFrame
     earlier_facts: DataFrame
 
-    def touched_customers(self) -> DataFrame:
-        """The folded and the surviving ids, whose mart rows are now out of date."""
-        both = F.explode(F.array("customer_id", "survivor_id"))
-        return self.folded.select(both.alias("customer_id")).distinct()
-
     def summary(self) -> DataFrame:
         """Each remaining customer with the members and orders that it took over."""
         counts = self.earlier_facts.groupBy("customer_id").agg(F.count("*").alias("own_orders"))
@@ -71,18 +69,17 @@ def merge_duplicate_customers(customers: Table, facts: Table, id_map: Table) ->
     """Fold members with the same name and email into the oldest, and point their facts at it.
 
     The map is written first and the dimension last. So no fact ever refers to a member that is
-    gone, and a repair that stopped is finished by running it again. Load times stay as they are:
-    recompute the mart for :meth:`RepairReport.touched_customers` afterwards.
+    gone, and a repair that stopped is finished by running it again. Load times stay as they are,
+    so a refresh would not notice: see :func:`repair_customers`.
     """
-    members, earlier_facts, map_version = customers.read(), facts.read(), id_map.version()
+    members, earlier_facts = customers.read(), facts.read()
     with cached(_survivors(members)) as survivors:
         key = CUSTOMER.business_key
-        id_map.merge(
+        folded = id_map.merge(
             lookup(members, survivors.select(*key, "survivor_id"), key)
             .where(F.col(CUSTOMER.id) != F.col("survivor_id"))
-            .withColumn(ACTION, F.lit(INSERTED))
-        )
-        folded = id_map.changes_since(map_version).drop(ACTION)
+            .withColumn(ACTION, F.lit(UPDATED))
+        ).drop(ACTION)
         repoint = {CUSTOMER.id: F.col("survivor_id"), ACTION: F.lit(UPDATED)}
         facts.merge(lookup(earlier_facts, folded, [CUSTOMER.id]).withColumns(repoint))
         removals = folded.withColumn(ACTION, F.lit(REMOVED))
@@ -90,3 +87,15 @@ def merge_duplicate_customers(customers: Table, facts: Table, id_map: Table) ->
             survivors.withColumns(repoint).unionByName(removals, allowMissingColumns=True)
         )
     return RepairReport(customers.read(), folded, earlier_facts)
+
+
+def repair_customers(store: WarehouseStore, mart: MartStore) -> RepairReport:
+    """Fold duplicate customers, then recompute the mart rows of the folded and the surviving.
+
+    It recomputes every customer in the map, and so also finishes a repair that stopped in between.
+    """
+    id_map = store.table(CUSTOMER_ID_MAP)
+    report = merge_duplicate_customers(store.table(CUSTOMER), store.table(FACT), id_map)
+    both = F.explode(F.array(*CUSTOMER_ID_MAP.columns)).alias(CUSTOMER.id)
+    recompute_customers(store.read(), mart, id_map.read().select(both).distinct())
+    return report

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.keys import complete, uniform_key
 from stallbook.functions.money import total
+from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.schemas import DIMENSIONS, FACT, ORDER_KEY, Dimension
 from stallbook.sources.feeds import SOURCES, accepted
@@ -46,8 +47,11 @@ def conflicting_members(feed: DataFrame) -> DataFrame:
 
 def colliding_orders(feed: DataFrame) -> DataFrame:
     """Fact keys that several feed rows share, with the state that a load would keep."""
+    # Most keys come once. Counting their hashes sorts those out before the long keys are grouped.
+    rows = accepted(feed).withColumn("key_hash", F.xxhash64(*ORDER_KEY))
+    shared = rows.groupBy("key_hash").count().where("count > 1")
     keys = greatest_per_key(
-        accepted(feed),
+        lookup(rows, shared, ["key_hash"], "left_semi"),
         ORDER_KEY,
         FACT.attributes,
         F.count("*").alias("feed_rows"),

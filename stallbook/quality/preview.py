@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import order_month, report_period
 from stallbook.functions.money import total
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, match_stored
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.plans.members import resolve_ids
 from stallbook.schemas import CUSTOMER, DIMENSIONS, FACT, ORDER_KEY
@@ -18,49 +18,42 @@ from stallbook.sources.feeds import accepted
 from stallbook.sources.warehouse import Dimensions, Warehouse
 
 
+def _known_and_new(feed: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The winning row of each order: beside each ``stored`` fact that it matches, or as new."""
+    winners = greatest_per_key(accepted(feed), ORDER_KEY, FACT.attributes)
+    key, columns = FACT.business_key, [*FACT.business_key, *FACT.attributes]
+    resolved = resolve_ids(winners, warehouse.dimensions)
+    incoming = materialize(resolved.select(*columns, *CUSTOMER.business_key, "product_price"))
+    known, new = match_stored(incoming.where(complete(key)), warehouse.facts.select(*columns), key)
+    return known, new.unionByName(incoming.where(~complete(key)))
+
+
 def status_transitions(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """How many orders would move from each stored status to each incoming one, or be new."""
-    key = FACT.business_key
-    winners = greatest_per_key(accepted(feed), ORDER_KEY, FACT.attributes)
-    # Copies of a stored fact are counted before the join, so that they cannot swell it.
-    stored = warehouse.facts.groupBy(
-        *key,
-        F.col("order_status").alias("old_status"),
-        F.col("order_completion_date").alias("old_completion"),
-    ).agg(F.count("*").alias("copies"))
-    moved = ~F.equal_null("old_completion", "order_completion_date")
+    known, new = _known_and_new(feed, warehouse)
+    is_new = F.isnull("stored")
+    same_completion = F.equal_null("stored.order_completion_date", "order_completion_date")
     return (
-        lookup(resolve_ids(winners, warehouse.dimensions), stored, key, "left")
+        known.unionByName(new, allowMissingColumns=True)
         .groupBy(
-            F.isnull("copies").alias("is_new"),
-            "old_status",
+            is_new.alias("is_new"),
+            F.col("stored.order_status").alias("old_status"),
             F.col("order_status").alias("new_status"),
         )
         .agg(
-            F.sum(F.coalesce("copies", F.lit(1))).alias("orders"),
-            F.coalesce(F.sum(F.when(moved, F.col("copies"))), F.lit(0)).alias("completion_changed"),
+            F.count("*").alias("orders"),
+            F.count_if(~is_new & ~same_completion).alias("completion_changed"),
         )
     )
 
 
 def late_orders(feed: DataFrame, warehouse: Warehouse, reported_until: date) -> DataFrame:
     """Per month before ``reported_until``, the incoming orders that the warehouse has not seen."""
-    key = FACT.business_key
-    incoming = (
-        accepted(feed)
-        .where(F.col("order_created_date") < reported_until)
-        .select(*ORDER_KEY)
-        .distinct()
-    )
-    stored_keys = warehouse.facts.select(*key).distinct()
-    late = (
-        lookup(resolve_ids(incoming, warehouse.dimensions), stored_keys, key, "left_anti")
-        .groupBy(order_month())
-        .agg(
-            F.count("*").alias("late_orders"),
-            total().alias("late_spend"),
-            F.count_distinct(*CUSTOMER.business_key).alias("late_customers"),
-        )
+    _, new = _known_and_new(feed.where(F.col("order_created_date") < reported_until), warehouse)
+    late = new.groupBy(order_month()).agg(
+        F.count("*").alias("late_orders"),
+        total().alias("late_spend"),
+        F.count_distinct(*CUSTOMER.business_key).alias("late_customers"),
     )
     return late.join(warehouse.facts.groupBy(order_month()).count(), "month", "left").select(
         report_period(),

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import order_month, report_period
-from stallbook.functions.money import platform_share, share, total
-from stallbook.functions.status import status_counts
-from stallbook.mart.rows import median_lead_days
+from stallbook.functions.money import share, total
+from stallbook.mart.rows import choice_counts, month_figures
 from stallbook.operators.graphs import two_sided_page_rank
 from stallbook.operators.ordered import running_totals
 from stallbook.operators.ranking import most_frequent
@@ -23,29 +22,33 @@ CLASS_B_PERCENT = 95
 
 def month_report(warehouse: Warehouse) -> DataFrame:
     """Per craftsman and month: earnings after commission, orders, lead time and top category."""
-    commission = platform_share(total())
-    months = warehouse.dated().per_member(
-        CRAFTSMAN,
-        [order_month()],
-        (total() - commission).cast(MONEY_TOTAL).alias("craftsman_money"),
-        commission.alias("platform_money"),
-        F.count("*").alias("count_order"),
-        F.count_distinct("customer_id").alias("customers"),
-        median_lead_days(),
-        F.mode("product_type", deterministic=True).alias("top_product_category"),
-        *status_counts(),
+    dated, key = warehouse.dated(), ["craftsman_id", "month"]
+    orders = dated.orders(without=CRAFTSMAN).withColumn("month", order_month())
+    choices = (
+        choice_counts(orders, key, "customer_id")
+        .groupBy(*key)
+        .agg(
+            F.count("customer_id").alias("customers"),
+            most_frequent("product_type", "orders").alias("top_product_category"),
+        )
     )
-    return months.select(
-        "craftsman_id",
-        report_period(),
-        "craftsman_name",
-        "craftsman_money",
-        "platform_money",
-        "count_order",
-        "customers",
-        "median_time_order_completed",
-        "top_product_category",
-        *STATUS_COUNTS,
+    turnover, commission = (F.zeroifnull(column) for column in ("turnover", "platform_money"))
+    return (
+        month_figures(dated, CRAFTSMAN)
+        .join(dated.members(CRAFTSMAN), "craftsman_id")
+        .join(choices, key)
+        .select(
+            "craftsman_id",
+            report_period(),
+            "craftsman_name",
+            (turnover - commission).cast(MONEY_TOTAL).alias("craftsman_money"),
+            commission.alias("platform_money"),
+            "count_order",
+            "customers",
+            "median_time_order_completed",
+            "top_product_category",
+            *STATUS_COUNTS,
+        )
     )
 
 

@@ -175,6 +175,6 @@ def age_band_spend(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
             F.sum("product_price").alias("spend"),
-            mean_price().alias("avg_price_order"),
+            mean_price(F.sum("product_price"), F.count("product_price")).alias("avg_price_order"),
         )
     )

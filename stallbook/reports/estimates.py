@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import lead_days, order_month, report_period
@@ -23,13 +23,21 @@ _TRACKED_IDS = 3000
 _MERGE_GROUPS = 256
 
 
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("group")
+
+
 def customer_sketches(warehouse: Warehouse) -> DataFrame:
     """Per category and month, the orders and a HyperLogLog sketch of their customers."""
+    key = ["product_type", "month"]
     return (
         warehouse.dated()
         .orders()
-        .groupBy("product_type", order_month())
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", _HLL_BITS).alias("sketch"))
+        .select("product_type", order_month(), "customer_id", _merge_group())
+        .groupBy(*key, "group")
+        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", _HLL_BITS).alias("part"))
+        .groupBy(*key)
+        .agg(F.sum("orders").alias("orders"), F.hll_union_agg("part").alias("sketch"))
     )
 
 
@@ -57,9 +65,9 @@ def order_quantiles(warehouse: Warehouse) -> DataFrame:
     sketches = (
         warehouse.dated()
         .orders()
-        .select(order_month(), F.explode(hundredths).alias("measure", "value"))
+        .select(order_month(), _merge_group(), F.explode(hundredths).alias("measure", "value"))
         .where(F.isnotnull("value"))
-        .groupBy("measure", "month")
+        .groupBy("measure", "month", "group")
         .agg(
             F.count("*").alias("values"),
             F.kll_sketch_agg_bigint("value", _KLL_SIZE).alias("sketch"),
@@ -90,7 +98,7 @@ def heavy_hitters(facts: DataFrame, min_share: float = 0.01) -> DataFrame:
     if min_share <= 2 * error:
         raise ValueError(f"the sketch cannot tell shares of {2 * error} or less")
     cut = min_share - error
-    groups = facts.select("*", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("group"))
+    groups = facts.select("*", _merge_group())
     sketches = groups.groupBy("group").agg(
         F.count("*").alias("facts"),
         *(

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import order_month, report_period
 from stallbook.functions.keys import complete
 from stallbook.functions.money import platform_share, share, total
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, union_all
 from stallbook.operators.ordered import running_totals
 from stallbook.operators.ranking import top_per_group
 from stallbook.schemas import CUSTOMER, MONEY_TOTAL, PRODUCT
 from stallbook.scratch import materialize
 from stallbook.sources.warehouse import Warehouse
 
-# The rollup's levels and what each groups by, in the order of a cube's grouping ids.
+# The rollup's levels and what each groups by.
 _LEVELS = {
     "month_category": ("month", "product_type"),
     "month": ("month",),
@@ -27,54 +27,41 @@ _LEVELS = {
 def revenue_rollup(warehouse: Warehouse) -> DataFrame:
     """Orders, distinct people and money by month and category, with subtotals and a total.
 
-    A cube with two distinct counts would copy every order twelve times. Instead orders are reduced
-    to one cell per person, month and category, and one of a person's cells is marked as their
-    first in each group. Distinct counts then add up like any other.
+    A cube with two distinct counts would copy every order twelve times. Instead the orders are
+    reduced once to cells by customer and cells by craftsman, from which each level counts people.
     """
-    cell, people = ["month", "product_type"], ["customer_id", "craftsman_id"]
+    cell, people = _LEVELS["month_category"], ("customer_id", "craftsman_id")
     cells = (
         warehouse.dated()
         .orders()
         .withColumn("month", order_month())
         .groupingSets([[*cell, person] for person in people], *cell, *people)
         .agg(F.count("*").alias("orders"), total().alias("turnover"))
-        .repartition(*people)
-        .withColumns(
-            {
-                f"first_in_{level}": F.row_number().over(
-                    Window.partitionBy(*people, *by).orderBy(*cell)
-                )
-                == 1
-                for level, by in _LEVELS.items()
-            }
-        )
-    )
-    subtotals = cells.groupBy(*cell, F.isnotnull("customer_id").alias("of_customers")).agg(
-        F.sum("orders").alias("orders"),
-        F.sum("turnover").alias("turnover"),
-        *(F.count_if(f"first_in_{level}").alias(f"people_in_{level}") for level in _LEVELS),
     )
-    of_customers = F.col("of_customers")
-    level_no = F.grouping_id().cast("int")
 
-    def distinct(side: Column) -> Column:
-        counts = (F.sum(F.when(side, F.col(f"people_in_{level}"))) for level in _LEVELS)
-        return F.get(F.array(*counts), level_no)
+    def per_person(level: str) -> DataFrame:
+        return cells.groupBy(*people, *_LEVELS[level]).agg(
+            F.lit(level).alias("level"),
+            *(F.lit(None).alias(column) for column in cell if column not in _LEVELS[level]),
+            F.sum("orders").alias("orders"),
+            total("turnover").alias("turnover"),
+        )
 
-    turnover = total(F.when(of_customers, F.col("turnover")))
+    def of_customers(column: str) -> Column:
+        return F.when(F.isnotnull("customer_id"), F.col(column))
+
+    turnover = total(of_customers("turnover"))
     figures = {
-        "orders": F.sum(F.when(of_customers, F.col("orders"))),
-        "customers": distinct(of_customers),
-        "craftsmen": distinct(~of_customers),
+        "orders": F.sum(of_customers("orders")),
+        "customers": F.count("customer_id"),
+        "craftsmen": F.count("craftsman_id"),
         "turnover": turnover,
         "platform_money": platform_share(turnover),
     }
     return (
-        subtotals.cube(*cell)
-        .agg(
-            F.get(F.lit(list(_LEVELS)), level_no).alias("level"),
-            *(figure.alias(name) for name, figure in figures.items()),
-        )
+        union_all(map(per_person, _LEVELS))
+        .groupBy("level", *cell)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
         .select("level", report_period(), "product_type", *figures)
     )
 

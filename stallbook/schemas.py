@@ -42,13 +42,13 @@ def required(**types: DataType) -> Fields:
 class TableSpec:
     """A table's name, columns and keys.
 
-    ``row_key`` identifies a stored row. ``business_key`` is what incoming rows are matched on;
-    stored rows may repeat it.
+    A merge replaces stored rows by their ``merge_key``, which is never null. ``business_key`` is
+    what incoming rows are matched on; stored rows may repeat it.
     """
 
     name: str
     fields: Fields
-    row_key: tuple[str, ...] = ()
+    merge_key: tuple[str, ...] = ()
     business_key: tuple[str, ...] = ()
 
     @property
@@ -61,14 +61,13 @@ class TableSpec:
 
     @property
     def id(self) -> str:
-        """The surrogate id of a table that is keyed by one column."""
-        (column,) = self.row_key
-        return column
+        """The surrogate id, in the tables that have one."""
+        return self.fields[0].name
 
     @property
     def attributes(self) -> list[str]:
         """The columns that a merge overwrites, in the order in which they break ties."""
-        fixed = {*self.row_key, *self.business_key, LOAD_TIME}
+        fixed = {*self.merge_key, *self.business_key, LOAD_TIME}
         return [column for column in self.columns if column not in fixed]
 
 
@@ -127,19 +126,19 @@ _STAMP = required(load_dttm=TIMESTAMP)
 CRAFTSMAN = Dimension(
     "d_craftsman",
     required(craftsman_id=BIGINT) + _CRAFTSMAN + _STAMP,
-    row_key=("craftsman_id",),
+    merge_key=("craftsman_id",),
     business_key=("craftsman_name", "craftsman_email"),
 )
 PRODUCT = Dimension(
     "d_product",
     required(product_id=BIGINT) + _PRODUCT + _STAMP,
-    row_key=("product_id",),
+    merge_key=("product_id",),
     business_key=("product_name", "product_description", "product_price"),
 )
 CUSTOMER = Dimension(
     "d_customer",
     required(customer_id=BIGINT) + _CUSTOMER + _STAMP,
-    row_key=("customer_id",),
+    merge_key=("customer_id",),
     business_key=("customer_name", "customer_email"),
 )
 FACT = TableSpec(
@@ -147,7 +146,7 @@ FACT = TableSpec(
     required(order_id=BIGINT, product_id=BIGINT, craftsman_id=BIGINT, customer_id=BIGINT)
     + _ORDER
     + _STAMP,
-    row_key=("order_id",),
+    merge_key=("order_id",),
     business_key=("product_id", "craftsman_id", "customer_id", "order_created_date"),
 )
 DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)
@@ -157,7 +156,7 @@ WAREHOUSE_TABLES = (*DIMENSIONS, FACT)
 MEMBER_KEYS = tuple(column for dimension in DIMENSIONS for column in dimension.business_key)
 ORDER_KEY = (*MEMBER_KEYS, "order_created_date")
 
-# Customer mart.
+# Customer mart. Favourites span all of a customer's months, so these are replaced together.
 MART = TableSpec(
     "customer_mart",
     required(
@@ -183,7 +182,7 @@ MART = TableSpec(
         count_order_not_done=BIGINT,
         report_period=TEXT,
     ),
-    row_key=("id",),
+    merge_key=("customer_id",),
     business_key=("customer_id", "report_period"),
 )
 STATUS_COUNTS = tuple(column for column in MART.columns if column.startswith("count_order_"))
@@ -196,6 +195,6 @@ MART_QUARANTINE = TableSpec(
         if field.name != MART.id
     )
     + required(broken_rules=TEXT),
-    row_key=MART.business_key,
+    merge_key=MART.merge_key,
 )
 LOAD_LOG = TableSpec("customer_mart_loads", required(id=BIGINT, load_dttm=DATE))

@@ -24,14 +24,19 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # By default this is the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-def write_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:
-    """Write ``rows`` to a new folder in the delivery's format."""
-    rows.write.options(**_DIALECT, lineSep=line_end, nullValue="", emptyValue='""').csv(path)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` to a new folder in the delivery's format.
+
+    Lines end in a line feed. With any other ending, Spark would also put it inside the values.
+    """
+    rows.write.options(**_DIALECT, lineSep="\n", nullValue="", emptyValue='""').csv(path)
 
 
 def parse_csv(spark: SparkSession, path: str, spec: TableSpec, line_end: str = "\n") -> DataFrame:

@@ -4,7 +4,7 @@ Every write goes to a new numbered folder, which counts once Spark has marked it
 
     f_order/00000001-snapshot/        all rows
     f_order/00000002-merge/           only the rows that a load inserted, updated or removed
-    f_order/00000003-merge-batch7/    the same, tagged by the stream batch that wrote it
+    f_order/00000003-merge-facts7/    the same, tagged by the stream batch that wrote it
 
 Nothing is overwritten or deleted, so a failed job leaves the table as it was, and a DataFrame
 keeps showing the version that it was read from. A table has one writer at a time.
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallbook.files import SharedPath
-from stallbook.operators.merge import ACTION, INSERTED, KEPT, REMOVED, UPDATED
+from stallbook.operators.ids import greatest_ids
+from stallbook.operators.merge import ACTION, INSERTED, KEPT, REMOVED
 from stallbook.schemas import BIGINT, TEXT, TableSpec
 
 EMPTY = "empty"
@@ -32,7 +33,7 @@ MERGE = "merge"
 # Merges are folded into a new snapshot once they are many, or large beside the rows they amend.
 MAX_PENDING_MERGES = 50
 MAX_PENDING_SHARE = 0.25
-SMALL_PENDING_BYTES = 64 * 2**20
+SMALL_PENDING_BYTES = 256 * 2**20
 
 _FOLDER_NAME = re.compile(r".*/(\d{8})-([a-z]+)(?:-([^/]+))?")
 
@@ -70,51 +71,41 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that the current rows no longer need, for a retention policy to clear."""
-        written = [version for version in self.versions() if version.number]
-        return [version.path for version in written[: _last_restart(written)]]
+        versions = self.versions()
+        return [v.path for v in versions[: -len(_live(versions))] if v.number]
 
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written."""
-        base, merges = self._current()
-        rows = self._scan([self._location(version) for version in base], self.spec.schema)
-        if not merges:
-            return rows
-        changes = self._changes(merges)
-        written = rows.withColumn("_version", F.lit(0)).unionByName(
-            changes.where(F.col(ACTION) != REMOVED).drop(ACTION)
-        )
-        same_row = " AND ".join(
-            f"written.{field.name} {'<=>' if field.nullable else '='} later.{field.name}"
-            for field in self.spec.fields
-            if field.name in self.spec.row_key
-        )
-        outdated = F.expr(f"{same_row} AND later._version > written._version")
-        current = written.alias("written").join(changes.alias("later"), outdated, "left_anti")
-        return current.drop("_version")
-
-    def changes_since(self, version: int) -> DataFrame:
-        """Every row merged after ``version``, with its ``action``."""
-        merges = [v for v in self.versions() if v.kind == MERGE and v.number > version]
-        return self._changes(merges).drop("_version")
+        live = _live(self.versions())
+        if not _merges(live):
+            return self._scan(live, self.spec.schema)
+        return self._surviving(live).drop(ACTION, "_version")
 
     def read_with_actions(self, since: int, stored_id: str = "stored_id") -> DataFrame:
-        """The current rows, marked 'inserted', 'updated' or 'kept' relative to version ``since``.
+        """The current rows, marked 'inserted', 'updated' or 'kept' by the merges after ``since``.
 
-        The column named by ``stored_id`` holds the id of each row that existed then.
+        The column named by ``stored_id`` holds the id of each row that existed before them.
         """
-        row_id = self.spec.id
-        touched = (
-            self.changes_since(since)
-            .groupBy(row_id)
-            .agg(F.bool_or(F.col(ACTION) == INSERTED).alias("_new"))
-        )
-        action = F.when(F.isnull("_new"), KEPT).when(F.col("_new"), INSERTED).otherwise(UPDATED)
-        return (
-            self.read()
-            .join(touched, row_id, "left")
-            .withColumns({stored_id: F.when(action != INSERTED, F.col(row_id)), ACTION: action})
-            .drop("_new")
-        )
+        row_id, versions = self.spec.id, self.versions()
+        merges = [version for version in _merges(versions) if version.number > since]
+        earlier = [version for version in versions if not merges or version < merges[0]]
+        rows = self._surviving(_live(earlier) + merges)
+        action = F.when(F.col("_version") > since, F.col(ACTION)).otherwise(KEPT)
+        if len(merges) > 1:
+            # A row that one merge inserted is still new after another has updated it.
+            new = self._changes(merges).where(F.col(ACTION) == INSERTED)
+            rows = rows.join(new.select(row_id, F.col(ACTION).alias("_first")), row_id, "left")
+            action = F.coalesce("_first", action)
+        earlier_id = F.when(action != INSERTED, F.col(row_id))
+        return rows.select(*self.spec.columns, earlier_id.alias(stored_id), action.alias(ACTION))
+
+    def read_unmerged(self) -> DataFrame:
+        """The current rows and those that merges have outdated, which spares a join."""
+        return self._written(_live(self.versions())).drop(ACTION, "_version")
+
+    def last_id(self) -> int:
+        """The id above which new ones are free."""
+        return greatest_ids(self.read_unmerged(), self.spec.id)[self.spec.id]
 
     def create(self) -> None:
         """Start the table afresh, with its declared schema and no rows."""
@@ -122,67 +113,93 @@ class Table:
 
     def start_from(self, other: Table) -> None:
         """Take over the rows of ``other``, without copying them if they lie in one place."""
-        base, merges = other._current()
-        if len(base) != 1 or merges:
+        first, *later = _live(other.versions())
+        if later or first.kind == MERGE:
             self.replace(other.read())
             return
         folder = self._next(LINK).path
-        self._file(f"{folder}/_target").write_text(self._file(other._location(*base)).qualified())
+        self._file(f"{folder}/_target").write_text(self._file(other._location(first)).qualified())
         self._file(f"{folder}/_SUCCESS").write_text("")
 
     def replace(
         self, rows: DataFrame, tag: str | None = None, partition_by: str | None = None
     ) -> None:
         """Make ``rows`` the table's whole content."""
-        if not self._has(tag):
-            self._write(SNAPSHOT, rows, tag, partition_by)
+        self._write(SNAPSHOT, rows, tag, partition_by)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add ``rows`` to a table without a row key."""
-        if self.spec.row_key:
-            raise ValueError(f"{self.spec.name} has a row key: merge into it")
-        if not self._has(tag):
-            self._write(APPEND, rows, tag)
-
-    def merge(self, changes: DataFrame, tag: str | None = None) -> None:
-        """Apply ``changes``: rows with an ``action``, at most one for each row key."""
-        if not self.spec.row_key:
-            raise ValueError(f"{self.spec.name} has no row key: append to it")
-        if not self._has(tag):
-            self._write(MERGE, changes, tag)
-            if self._needs_compaction():
-                self.compact()
+        """Add ``rows`` to a table without a merge key."""
+        if self.spec.merge_key:
+            raise ValueError(f"{self.spec.name} has a merge key: merge into it")
+        self._write(APPEND, rows, tag)
+
+    def merge(self, changes: DataFrame, tag: str | None = None) -> DataFrame:
+        """Apply ``changes``, which are rows with an ``action``, and return them as written.
+
+        Rows that are 'updated' or 'removed' displace all stored rows with their merge key. Those
+        that are 'inserted' or 'updated' are added.
+        """
+        if not self.spec.merge_key:
+            raise ValueError(f"{self.spec.name} has no merge key: append to it")
+        written = self._write(MERGE, changes, tag)
+        if self._needs_compaction():
+            self.compact()
+        return self._changes([written]).drop("_version")
 
     def compact(self) -> None:
         """Rewrite the current rows as one snapshot, which any Parquet reader can take as it is."""
-        base, merges = self._current()
-        if len(base) + len(merges) > 1:
-            self._write(SNAPSHOT, self.read(), max(base + merges).tag)
+        live = _live(self.versions())
+        if len(live) > 1 or _merges(live):
+            # The tag carries over, so that the batch is still known when old folders are cleared.
+            self._save(self._next(SNAPSHOT, live[-1].tag), self.read())
 
     def _needs_compaction(self) -> bool:
-        base, merges = self._current()
-        if len(merges) > MAX_PENDING_MERGES:
+        first, *pending = _with_rows(_live(self.versions()))
+        if len(pending) > MAX_PENDING_MERGES:
             return True
-        pending = self._size(merges)
-        return pending > SMALL_PENDING_BYTES and pending > MAX_PENDING_SHARE * self._size(base)
+        size = sum(map(self._size, pending))
+        return size > SMALL_PENDING_BYTES and size > MAX_PENDING_SHARE * self._size(first)
 
-    def _current(self) -> tuple[list[Version], list[Version]]:
-        """The versions that hold the current rows, and the merges that amend them."""
-        versions = self.versions()
-        live = [v for v in versions[_last_restart(versions) :] if v.kind != EMPTY]
-        # A merge into an empty table has nothing to amend.
-        merges = [version for version in live[1:] if version.kind == MERGE]
-        return [version for version in live if version not in merges], merges
+    def _surviving(self, versions: list[Version]) -> DataFrame:
+        rows = self._written(versions).where(F.col(ACTION) != REMOVED)
+        amendments = _merges(_with_rows(versions)[1:])
+        if not amendments:
+            return rows
+        later = self._changes(amendments).where(F.col(ACTION) != INSERTED)
+        same_key = " AND ".join(f"stored.{name} = later.{name}" for name in self.spec.merge_key)
+        displaced = F.expr(f"{same_key} AND stored._version < later._version")
+        return rows.alias("stored").join(later.alias("later"), displaced, "left_anti")
+
+    def _written(self, versions: list[Version]) -> DataFrame:
+        whole = self._scan([v for v in versions if v.kind != MERGE], self.spec.schema)
+        kept = whole.selectExpr("*", f"'{KEPT}' AS {ACTION}", "0L AS _version")
+        return kept.unionByName(self._changes(_merges(versions))) if _merges(versions) else kept
+
+    def _changes(self, merges: list[Version]) -> DataFrame:
+        return self._scan(merges, self.spec.schema.add(ACTION, TEXT).add("_version", BIGINT))
+
+    def _scan(self, versions: list[Version], schema: StructType) -> DataFrame:
+        if paths := [self._location(version) for version in _with_rows(versions)]:
+            return self.spark.read.schema(schema).parquet(*paths)
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
 
     def _write(
         self, kind: str, rows: DataFrame, tag: str | None = None, partition_by: str | None = None
-    ) -> None:
+    ) -> Version:
+        for version in self.versions() if tag else ():
+            if version.tag == tag:
+                return version
         version = self._next(kind, tag)
+        self._save(version, rows, partition_by)
+        return version
+
+    def _save(self, version: Version, rows: DataFrame, partition_by: str | None = None) -> None:
         columns = [
             f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.spec.fields
         ]
-        if kind == MERGE:
+        if version.kind == MERGE:
             columns += [ACTION, f"{version.number}L AS _version"]
         writer = rows.selectExpr(*columns).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -198,34 +215,30 @@ class Table:
         names = (_FOLDER_NAME.fullmatch(path.removesuffix(marker)) for path in paths)
         return sorted(Version(int(name[1]), name[0], name[2], name[3]) for name in names if name)
 
-    def _has(self, tag: str | None) -> bool:
-        return tag is not None and any(version.tag == tag for version in self.versions())
-
     def _location(self, version: Version) -> str:
         if version.kind == LINK:
             return self._file(f"{version.path}/_target").read_text()
         return version.path
 
-    def _size(self, versions: list[Version]) -> int:
-        return sum(self._file(self._location(version)).size() for version in versions)
-
-    def _changes(self, merges: list[Version]) -> DataFrame:
-        schema = self.spec.schema.add(ACTION, TEXT).add("_version", BIGINT)
-        return self._scan([version.path for version in merges], schema)
-
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(schema).parquet(*paths)
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+    def _size(self, version: Version) -> int:
+        return self._file(self._location(version)).size()
 
     def _file(self, path: str) -> SharedPath:
         return SharedPath(self.spark, path)
 
 
-def _last_restart(versions: list[Version]) -> int:
-    """Index of the latest version that does not build on earlier ones."""
-    return max((i for i, v in enumerate(versions) if v.kind not in (APPEND, MERGE)), default=0)
+def _live(versions: list[Version]) -> list[Version]:
+    """The latest version that does not build on earlier ones, and those after it."""
+    starts = [index for index, v in enumerate(versions) if v.kind not in (APPEND, MERGE)]
+    return versions[max(starts, default=0) :]
+
+
+def _with_rows(versions: list[Version]) -> list[Version]:
+    return [version for version in versions if version.kind != EMPTY]
+
+
+def _merges(versions: list[Version]) -> list[Version]:
+    return [version for version in versions if version.kind == MERGE]
 
 
 def existing_table(spark: SparkSession, folder: str, spec: TableSpec) -> Table:
@@ -251,9 +264,7 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return existing_table(spark, folder, spec).read()
 
 
-def publish(
-    rows: DataFrame, folder: str, name: str, partition_by: str | None = None
-) -> DataFrame:
+def publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Store a result as the table ``name``, replacing an earlier one, and read it back."""
     table = Table(rows.sparkSession, folder, TableSpec(name, tuple(rows.schema)))
     table.replace(rows, partition_by=partition_by)

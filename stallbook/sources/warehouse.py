@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant
+from stallbook.operators.ids import greatest_ids
 from stallbook.operators.joins import lookup
 from stallbook.schemas import (
     CRAFTSMAN,
@@ -28,7 +29,7 @@ from stallbook.sources.tables import Table, open_table, read_table
 Dimensions = Mapping[Dimension, DataFrame]
 
 # Products come last because they add the most columns to the rows that are shuffled.
-_JOIN_ORDER = (CRAFTSMAN, CUSTOMER, PRODUCT)
+JOIN_ORDER = (CRAFTSMAN, CUSTOMER, PRODUCT)
 
 
 def read_dimensions(spark: SparkSession, folder: str) -> Dimensions:
@@ -66,11 +67,9 @@ class Warehouse:
         return Warehouse(self.facts.where(loaded), dimensions)
 
     def of_customers(self, customers: DataFrame) -> Warehouse:
-        """With only the given distinct customers and their facts."""
+        """With only the facts of the given distinct ``customers``."""
         ids = customers.select(CUSTOMER.id)
-        members = self.dimensions[CUSTOMER].join(ids, CUSTOMER.id, "left_semi")
-        facts = lookup(self.facts, ids, [CUSTOMER.id], "left_semi")
-        return Warehouse(facts, {**self.dimensions, CUSTOMER: members})
+        return replace(self, facts=lookup(self.facts, ids, [CUSTOMER.id], "left_semi"))
 
     def members(self, dimension: Dimension) -> DataFrame:
         """A dimension with its load time renamed, so that it can stand beside a fact's."""
@@ -82,7 +81,7 @@ class Warehouse:
         ``without`` leaves the join to one dimension to the caller, to be made after aggregating.
         """
         rows = self.facts
-        for dimension in _JOIN_ORDER:
+        for dimension in JOIN_ORDER:
             if dimension != without:
                 rows = lookup(rows, self.members(dimension), [dimension.id])
         return rows
@@ -127,3 +126,15 @@ class WarehouseStore:
 
     def read(self) -> Warehouse:
         return Warehouse.read(self.spark, self.folder)
+
+    def last_ids(self) -> Mapping[str, int]:
+        """For each of the four id columns, the value above which new ids are free.
+
+        The ids that facts refer to count too, or a new member could adopt a missing one's facts.
+        """
+        columns = [spec.id for spec in WAREHOUSE_TABLES]
+        ids = self.table(FACT).read_unmerged().select(*columns)
+        for spec in DIMENSIONS:
+            stored = self.table(spec).read_unmerged().select(spec.id)
+            ids = ids.unionByName(stored, allowMissingColumns=True)
+        return greatest_ids(ids, *columns)

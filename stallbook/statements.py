@@ -14,10 +14,16 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def statement_names() -> set[str]:
+    """The names of all statements."""
+    return set(_files())
+
+
 def expand(text: str) -> str:
     """``text`` with every ``$name`` replaced by that statement in parentheses."""
     template = Template(text)
-    return template.substitute({name: f"({statement(name)})" for name in template.get_identifiers()})
+    subqueries = {name: f"({statement(name)})" for name in template.get_identifiers()}
+    return template.substitute(subqueries)
 
 
 def statement(name: str) -> str:

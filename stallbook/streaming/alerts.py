@@ -31,7 +31,7 @@ _WATCHED_ORDERS = TableSpec(
     "watched_orders",
     required(order_id=BIGINT, progress=BIGINT)
     + optional(order_status=TEXT, status_since=DATE, raised_on=DATE, checked_on=DATE),
-    row_key=("order_id",),
+    merge_key=("order_id",),
 )
 _CLOSED = len(STATUSES)
 

@@ -39,13 +39,13 @@ DAILY_REVENUE = TableSpec(
 ORDER_BURSTS = TableSpec(
     "order_bursts",
     required(customer_id=BIGINT, first_date=DATE, last_date=DATE, orders=BIGINT),
-    row_key=("customer_id", "first_date"),
+    merge_key=("customer_id",),
 )
 _CURRENT_STATES = TableSpec(
     "current_order_states",
     required(order_id=BIGINT, progress=BIGINT)
     + optional(order_created_date=DATE, order_status=TEXT),
-    row_key=("order_id",),
+    merge_key=("order_id",),
 )
 
 
@@ -142,11 +142,12 @@ def track_bursts(runner: StreamRunner, facts: DataFrame, max_gap: int = 7) -> St
         )
 
     def extend(days: DataFrame, tag: str) -> None:
-        old = bursts.read().join(days, "customer_id", "left_semi")
+        customers = days.select("customer_id").distinct()
+        old = bursts.read().join(customers, "customer_id", "left_semi")
         new = merge_close_ranges(
             old.unionByName(days), "customer_id", max_gap, F.sum("orders").alias("orders")
         )
-        bursts.merge(replacement(old, new, ORDER_BURSTS.row_key), tag)
+        bursts.merge(replacement(customers, new), tag)
 
     dated = facts.select("customer_id", "order_created_date").dropna()
     return runner.start("bursts", dated, extend, order_days)

@@ -5,6 +5,8 @@ The winning row of a key is that of the whole stream, so a late old row never un
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from stallbook.functions.keys import complete, null_columns
 from stallbook.mart.refresh import recompute_customers
 from stallbook.mart.store import MartStore
 from stallbook.operators.merge import ACTION, UPDATED
-from stallbook.plans.load import upsert
+from stallbook.plans.load import measure_facts, upsert
 from stallbook.plans.members import resolve_ids, winning_facts, winning_members
 from stallbook.schemas import (
     CUSTOMER,
@@ -26,7 +28,8 @@ from stallbook.schemas import (
     TableSpec,
     required,
 )
-from stallbook.scratch import cached, staged
+from stallbook.scratch import staged
+from stallbook.session import concurrently
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Dimensions, Warehouse
 from stallbook.streaming.runner import StreamRunner
@@ -35,7 +38,7 @@ PARKED_ORDERS = TableSpec("parked_orders", FEED.fields + required(unresolved=TEX
 _WINNING_STATES = TableSpec(
     "winning_order_states",
     tuple(field for field in FACT.fields if field.name not in (FACT.id, LOAD_TIME)),
-    row_key=FACT.business_key,
+    merge_key=FACT.business_key,
 )
 _FACTS_SEEN = TableSpec("mart_facts_seen", FACT.fields)
 
@@ -61,16 +64,22 @@ def upsert_facts(
     key = FACT.business_key
     states = runner.table(_WINNING_STATES)
 
-    def merge(resolved: DataFrame, tag: str) -> None:
+    def park(resolved: DataFrame, tag: str) -> None:
         source_ids = {spec.id: F.col(f"source_{spec.id}") for spec in DIMENSIONS}
         parked = resolved.where(~complete(key)).withColumn("unresolved", null_columns(key))
         runner.table(PARKED_ORDERS).append(parked.withColumns(source_ids), tag)
 
+    def merge(resolved: DataFrame, tag: str) -> None:
         arrived = winning_facts(resolved).select(*states.spec.columns)
         earlier = states.read().join(arrived, list(key), "left_semi")
-        with cached(winning_facts(arrived.unionByName(earlier))) as winners:
-            states.merge(winners.withColumn(ACTION, F.lit(UPDATED)))
-            upsert(facts, winners, utc_now())
+        with staged(winning_facts(arrived.unionByName(earlier)), runner.spark) as winners:
+            dates, _ = measure_facts(winners)
+            concurrently(
+                runner.spark,
+                partial(park, resolved, tag),
+                partial(states.merge, winners.withColumn(ACTION, F.lit(UPDATED))),
+                partial(upsert, facts, winners, utc_now(), within=dates),
+            )
 
     return runner.start("facts", feed, merge, lambda batch: resolve_ids(batch, dimensions))
 
