@@ -1,18 +1,20 @@
-"""Comparing a Spark result with what DuckDB makes of the same tables."""
+"""Comparing a Spark result with what DuckDB, or a rebuild, makes of the same tables."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stallbook.schemas import WAREHOUSE_TABLES
-from stallbook.sources.feeds import SOURCES
-
-TABLES = (*(spec for source in SOURCES for spec in source.tables), *WAREHOUSE_TABLES)
+from stallbook.mart.constraints import require_unique_ids, split_valid
+from stallbook.mart.rows import candidate_rows
+from stallbook.mart.store import MartStore
+from stallbook.sources.warehouse import Warehouse
+from tests.samples import TABLES, values
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
@@ -36,12 +38,27 @@ def _same(one: object, other: object) -> bool:
     return one == other
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str, free: tuple[str, ...] = ()) -> None:
-    """Names, types and rows are those of ``sql``, in any order, apart from the ``free`` columns."""
-    actual, expected = result.toArrow().drop_columns(list(free)), run_sql(folder, sql)
+def assert_matches_sql(result: DataFrame, folder: str, sql: str, free: Sequence[str] = ()) -> None:
+    """Names, types and rows are those of ``sql``, in any order, apart from the ``free`` columns.
+
+    The first of those is an id, which must be unique.
+    """
+    actual, expected = result.toArrow(), run_sql(folder, sql)
+    if free:
+        assert len(actual[free[0]].drop_null().unique()) == actual.num_rows
+        actual = actual.drop_columns(list(free))
     assert {f.name: f.type for f in actual.schema} == {f.name: f.type for f in expected.schema}
     assert actual.num_rows == expected.num_rows
-    exact_first = [f.name for f in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
+    exact_first = sorted(actual.column_names, key=lambda name: actual[name].type == pa.float64())
     for got, wanted in zip(_in_order(actual, exact_first), _in_order(expected, exact_first)):
         if got != wanted and not all(map(_same, got, wanted)):
             assert dict(zip(exact_first, got)) == dict(zip(exact_first, wanted))
+
+
+def assert_equals_rebuild(mart: MartStore, warehouse: Warehouse) -> None:
+    """The stored mart and quarantine are what a rebuild would give, and the ids are unique."""
+    valid, invalid = split_valid(candidate_rows(warehouse))
+    for table, expected in ((mart.rows, valid), (mart.quarantine, invalid)):
+        columns = [column for column in table.spec.columns if column != "id"]
+        assert values(table.read(), *columns) == values(expected, *columns)
+    require_unique_ids(mart.rows.read())
