@@ -13,6 +13,9 @@ from stallbook.schemas import MONEY, Dimension
 # What the sources enter when a birthday is not known.
 PLACEHOLDER_BIRTHDAY = date(1900, 1, 1)
 
+# The columns in which the business keys of all dimensions can stand together.
+UNIFORM_KEY = ("name", "detail", "price")
+
 
 def complete(columns: Sequence[str]) -> Column:
     """True if none of ``columns`` is null. Empty text is a value."""
@@ -30,13 +33,9 @@ def null_columns(columns: Sequence[str]) -> Column:
 
 
 def uniform_key(dimension: Dimension) -> list[Column]:
-    """A business key in the columns that all dimensions share: name, detail and price."""
-    name, detail, *price = dimension.business_key
-    return [
-        F.col(name).alias("name"),
-        F.col(detail).alias("detail"),
-        (F.col(*price) if price else F.lit(None).cast(MONEY)).alias("price"),
-    ]
+    """A business key as :data:`UNIFORM_KEY`. The detail is an email or a description."""
+    parts = [*map(F.col, dimension.business_key), F.lit(None).cast(MONEY)]
+    return [part.alias(name) for part, name in zip(parts, UNIFORM_KEY)]
 
 
 def folded(text: Column | str) -> Column:

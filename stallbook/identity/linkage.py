@@ -56,8 +56,8 @@ class LinkageModel:
             return _AGREES @ np.log(rates) + (1 - _AGREES) @ np.log1p(-rates)
 
         prior = np.log(self.match_share) - np.log1p(-self.match_share)
-        evidence = log_likelihood(self.agreement_if_match) - log_likelihood(self.agreement_by_chance)
-        return prior + evidence
+        as_match = prior + log_likelihood(self.agreement_if_match)
+        return as_match - log_likelihood(self.agreement_by_chance)
 
     def probabilities(self) -> np.ndarray:
         """For each pattern, the probability that a pair is one person."""

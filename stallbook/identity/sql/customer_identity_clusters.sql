@@ -1,5 +1,6 @@
 WITH RECURSIVE accounts AS $account_traits, links AS (
-    SELECT a.customer_id AS one, b.customer_id AS other FROM accounts a JOIN accounts b USING (email)
+    SELECT a.customer_id AS one, b.customer_id AS other
+    FROM accounts a JOIN accounts b USING (email)
     UNION
     SELECT a.customer_id, b.customer_id FROM accounts a JOIN accounts b USING (name, birthday)
 ), reach AS (

@@ -36,7 +36,7 @@ def lead_time_prediction(
 def customer_churn_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = CHURN_CUTOFF
 ) -> DataFrame:
-    """Each customer's chance of placing no order in the quarter from ``cutoff``, and the outcome."""
+    """Each customer's chance of no order in the quarter from ``cutoff``, and the outcome."""
     return predict_churn(Warehouse.read(spark, data_dir), cutoff)
 
 

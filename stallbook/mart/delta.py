@@ -28,19 +28,21 @@ def delta(warehouse: Warehouse, mark: date) -> DataFrame:
 
     That condition spans four tables, so Spark has to join all facts to all members to test it. If
     the changed members are few enough to broadcast their ids, the facts are sifted as they are
-    read instead, and only the delta is joined.
+    read instead, and only the delta is joined. If there are none, the scan skips older files.
     """
     loaded_later = F.col(LOAD_TIME) > instant(mark)
     changed = {
         spec: warehouse.dimensions[spec].where(loaded_later).select(spec.id) for spec in DIMENSIONS
     }
-    if union_all(ids.toDF("id") for ids in changed.values()).count() > MAX_BROADCAST_IDS:
+    names = union_all(ids.select(F.lit(spec.name).alias("name")) for spec, ids in changed.items())
+    counts = dict(names.groupBy("name").count().collect())
+    if sum(counts.values()) > MAX_BROADCAST_IDS:
         return warehouse.orders().where(in_delta(mark))
 
-    facts = warehouse.facts
+    facts, flags = warehouse.facts, sorted(counts)
     for spec, ids in changed.items():
-        facts = facts.join(F.broadcast(ids.withColumn(spec.name, F.lit(True))), spec.id, "left")
-    flags = [spec.name for spec in DIMENSIONS]
+        if spec.name in flags:
+            facts = facts.join(F.broadcast(ids.withColumn(spec.name, F.lit(True))), spec.id, "left")
     sifted = facts.where(F.coalesce(*flags, loaded_later)).drop(*flags)
     return replace(warehouse, facts=sifted).orders()
 

@@ -17,7 +17,8 @@ from stallbook.mart.delta import changed_customers
 from stallbook.mart.rows import MEMBER_LOAD_TIME, candidate_rows
 from stallbook.mart.store import MartStore
 from stallbook.operators.merge import ACTION, INSERTED, KEPT, UPDATED
-from stallbook.scratch import cached, materialize
+from stallbook.schemas import FACT, LOAD_TIME
+from stallbook.scratch import cached, materialize, staged
 from stallbook.sources.warehouse import Warehouse
 
 # The status that a finished refresh reports.
@@ -86,8 +87,15 @@ def rebuild_mart_strictly(warehouse: Warehouse, mart: MartStore, run_date: date)
 
 
 def recompute_customers(warehouse: Warehouse, mart: MartStore, customers: DataFrame) -> None:
-    """Recompute all mart rows of the distinct ``customers`` from their whole history."""
-    with cached(candidate_rows(warehouse.of_customers(customers))) as candidates:
+    """Recompute all mart rows of the distinct ``customers`` from their whole history.
+
+    The history is taken out of the fact first, so that the fact is read only once.
+    """
+    facts = warehouse.of_customers(customers).facts.drop(FACT.id, LOAD_TIME)
+    with (
+        staged(facts, mart.spark) as history,
+        cached(candidate_rows(Warehouse(history, warehouse.dimensions))) as candidates,
+    ):
         mart.replace_customers(customers, candidates)
 
 

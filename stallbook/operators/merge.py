@@ -37,7 +37,8 @@ def upsert_outcomes(
     )
     action = F.lit(UPDATED)
     if changed_only:
-        action = F.when(F.col("stored.values") == F.struct(*attributes), UNCHANGED).otherwise(action)
+        same = F.col("stored.values") == F.struct(*attributes)
+        action = F.when(same, UNCHANGED).otherwise(action)
     updated = matched.select(f"stored.{spec.id}", *key, *attributes, action.alias(ACTION))
     inserted = fill_ids(new, spec.id, key, last_id).withColumn(ACTION, F.lit(INSERTED))
     return updated.unionByName(inserted)

@@ -142,7 +142,7 @@ class Load:
     def finish(self) -> LoadReport:
         """All the steps after staging."""
         merges, _ = concurrently(self.store.spark, self.merge_dimensions, self.quarantine)
-        # The matched and inserted members are all that the feed names, and far fewer than are stored.
+        # The feed names only members that were just matched or inserted: far fewer than are stored.
         members = {spec: merge.outcomes for spec, merge in zip(DIMENSIONS, merges)}
         facts, collapsed_rows = self.merge_facts(members)
         logger.info("%d feed rows collapsed onto another row's fact key", collapsed_rows)
@@ -168,7 +168,9 @@ class Load:
             dates, collapsed_rows = measure_facts(facts)
             return self._upsert(FACT, facts, dates), collapsed_rows
 
-    def _upsert(self, spec: TableSpec, rows: DataFrame, within: Column | None = None) -> MergeResult:
+    def _upsert(
+        self, spec: TableSpec, rows: DataFrame, within: Column | None = None
+    ) -> MergeResult:
         return upsert(
             self.store.table(spec),
             rows,
@@ -184,3 +186,18 @@ def load_warehouse(
 ) -> LoadReport:
     """Load the four sources into the warehouse."""
     return Load.stage(extracts, store, load_time, changed_only).finish()
+
+
+def add_missing_members(store: WarehouseStore, feed: DataFrame, load_time: datetime) -> None:
+    """Insert the members of ``feed`` that the dimensions lack, and leave the stored ones alone.
+
+    This is for old rows, such as parked ones, whose addresses must not replace newer ones.
+    """
+    last_ids = store.last_ids()
+
+    def add(spec: Dimension) -> None:
+        table = store.table(spec)
+        rows = upsert_outcomes(table.read(), winning_members(feed, spec), spec, last_ids[spec.id])
+        table.merge(rows.where(F.col(ACTION) == INSERTED).withColumn(LOAD_TIME, instant(load_time)))
+
+    concurrently(store.spark, *(partial(add, spec) for spec in DIMENSIONS))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.keys import complete, uniform_key
+from stallbook.functions.keys import UNIFORM_KEY, complete, uniform_key
 from stallbook.operators.joins import lookup, union_all
 from stallbook.operators.ordered import running_totals
 from stallbook.operators.ranking import greatest_per_key
@@ -45,19 +45,27 @@ def winning_facts(resolved: DataFrame) -> DataFrame:
 def gap_free_ids(feed: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Number the feed's new business keys in key order, on from each dimension's greatest id."""
 
-    def new_keys(spec: Dimension) -> DataFrame:
-        key = list(spec.business_key)
-        stored = dimensions[spec]
-        last_id = stored.agg(F.coalesce(F.max(spec.id), F.lit(0))).scalar()
-        return (
-            feed.where(complete(key))
-            .select(*key)
-            .distinct()
-            .join(stored.select(*key).distinct(), key, "left_anti")
-            .select(F.lit(spec.member).alias("dimension"), last_id.alias("last"), *uniform_key(spec))
-        )
-
-    key = ["name", "detail", "price"]
-    keys = union_all(map(new_keys, DIMENSIONS))
-    numbered = running_totals(keys, key, {"position": F.lit(1)}, ["dimension"])
-    return numbered.select("dimension", (F.col("last") + F.col("position")).alias("new_id"), *key)
+    def member_key(spec: Dimension) -> Column:
+        key = F.struct(F.lit(spec.member).alias("dimension"), *uniform_key(spec))
+        return F.when(complete(spec.business_key), key).alias("key")
+
+    sent = feed.select(F.explode(F.array(*map(member_key, DIMENSIONS))).alias("key"))
+    stored = (rows.select(member_key(spec)) for spec, rows in dimensions.items())
+    new_keys = (
+        sent.withColumn("stored", F.lit(False))
+        .union(union_all(stored).withColumn("stored", F.lit(True)))
+        .where(F.isnotnull("key"))
+        .select("key.*", "stored")
+        .groupBy("dimension", *UNIFORM_KEY)
+        .agg(F.bool_or("stored").alias("stored"))
+        .where("NOT stored")
+    )
+    last_id = F.coalesce(
+        *(
+            F.when(F.col("dimension") == spec.member, rows.agg(F.max(spec.id)).scalar())
+            for spec, rows in dimensions.items()
+        ),
+        F.lit(0),
+    )
+    numbered = running_totals(new_keys, UNIFORM_KEY, {"position": F.lit(1)}, ["dimension"])
+    return numbered.select("dimension", (last_id + F.col("position")).alias("new_id"), *UNIFORM_KEY)

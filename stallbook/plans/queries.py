@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from stallbook.defaults import NEXT_LOAD_TIME
 from stallbook.functions.keys import complete
-from stallbook.operators.joins import lookup
-from stallbook.operators.merge import ACTION
 from stallbook.plans.export import export_orders
 from stallbook.plans.load import load_warehouse, upsert
 from stallbook.plans.members import gap_free_ids, resolve_ids, winning_members
@@ -26,14 +24,13 @@ from stallbook.schemas import (
     FACT,
     FEED,
     LOAD_TIME,
-    ORDER_KEY,
     PRODUCT,
     Dimension,
 )
 from stallbook.scratch import new_folder, staged
 from stallbook.sources.feeds import read_extracts, source_rows, unify
 from stallbook.sources.tables import Table, open_table
-from stallbook.sources.warehouse import JOIN_ORDER, Warehouse, WarehouseStore, read_dimensions
+from stallbook.sources.warehouse import Warehouse, WarehouseStore, read_dimensions
 
 
 def _store(spark: SparkSession, data_dir: str, output: str | None) -> WarehouseStore:
@@ -50,12 +47,7 @@ def warehouse_load(
     store = _store(spark, data_dir, output)
     version = store.table(FACT).version()
     load_warehouse(read_extracts(spark, data_dir), store, load_time)
-    facts = store.table(FACT).read_with_actions(version, "stored_order_id")
-    for spec in JOIN_ORDER:
-        keys = store.table(spec).read().select(spec.id, *spec.business_key)
-        facts = lookup(facts, keys, [spec.id], "left")
-    ids = ["order_id", "product_id", "craftsman_id", "customer_id", "stored_order_id"]
-    return facts.select(*ids, *ORDER_KEY, *FACT.attributes, LOAD_TIME, ACTION)
+    return store.facts_with_actions(version)
 
 
 def warehouse_initial_load(

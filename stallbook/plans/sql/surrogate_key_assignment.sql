@@ -7,7 +7,8 @@ WITH keys AS (
         (SELECT max(product_id) FROM d_product)
     FROM $merged_products WHERE action = 'inserted'
     UNION ALL
-    SELECT 'customer', customer_name, customer_email, NULL, (SELECT max(customer_id) FROM d_customer)
+    SELECT 'customer', customer_name, customer_email, NULL,
+        (SELECT max(customer_id) FROM d_customer)
     FROM $merged_customers WHERE action = 'inserted'
 )
 SELECT dimension,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.keys import complete, uniform_key
+from stallbook.functions.keys import UNIFORM_KEY, complete, uniform_key
 from stallbook.functions.money import total
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import greatest_per_key
@@ -29,7 +29,7 @@ def conflicting_members(feed: DataFrame) -> DataFrame:
         )
         for spec in DIMENSIONS
     )
-    key = ["dimension", "name", "detail", "price"]
+    key = ["dimension", *UNIFORM_KEY]
     return (
         feed.select("order_created_date", F.inline(F.array(*members)))
         .where("complete")

@@ -1,5 +1,6 @@
 WITH members (table_name, id, first_id, used) AS (
-    SELECT 'd_craftsman', craftsman_id, craftsman, craftsman_id IN (SELECT craftsman_id FROM f_order)
+    SELECT 'd_craftsman', craftsman_id, craftsman,
+        craftsman_id IN (SELECT craftsman_id FROM f_order)
     FROM d_craftsman NATURAL LEFT JOIN $craftsman_ids
     UNION ALL
     SELECT 'd_product', product_id, product, product_id IN (SELECT product_id FROM f_order)

@@ -163,7 +163,7 @@ def top_spenders(warehouse: Warehouse, limit: int = 10) -> DataFrame:
 
 
 def age_band_spend(warehouse: Warehouse) -> DataFrame:
-    """Orders, customers and spend by age when ordering and category. Here null prices are skipped."""
+    """Orders, customers and spend by age when ordering and category; null prices are skipped."""
     age = F.col("age")
     bands = (F.when(age.between(first, last), f"{first}-{last}") for first, last in AGE_BANDS)
     return (

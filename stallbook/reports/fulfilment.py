@@ -62,7 +62,7 @@ def backlog(warehouse: Warehouse, start: date, end: date) -> DataFrame:
         warehouse.dated()
         .where(opens < closes)
         .orders()
-        .select("product_type", "product_price", F.inline(F.array(step(opens, 1), step(closes, -1))))
+        .select("*", F.inline(F.array(step(opens, 1), step(closes, -1))))
         .groupBy("product_type", "day")
         .agg(
             F.sum("sign").alias("orders"),
@@ -86,7 +86,7 @@ def backlog(warehouse: Warehouse, start: date, end: date) -> DataFrame:
 
 
 def overdue_orders(warehouse: Warehouse, report_date: date, percent: int = 90) -> DataFrame:
-    """Unfinished orders older than the days in which ``percent`` of their category are completed."""
+    """Unfinished orders that have taken longer than ``percent`` of their category did."""
     histogram = (
         warehouse.where(lead_days() >= 0)
         .orders()

@@ -2,67 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import order_month, report_period
 from stallbook.functions.keys import complete
 from stallbook.functions.money import platform_share, share, total
-from stallbook.operators.joins import lookup, union_all
+from stallbook.operators.joins import lookup
 from stallbook.operators.ordered import running_totals
 from stallbook.operators.ranking import top_per_group
 from stallbook.schemas import CUSTOMER, MONEY_TOTAL, PRODUCT
 from stallbook.scratch import materialize
 from stallbook.sources.warehouse import Warehouse
 
-# The rollup's levels and what each groups by.
-_LEVELS = {
-    "month_category": ("month", "product_type"),
-    "month": ("month",),
-    "category": ("product_type",),
-    "total": (),
-}
-
 
 def revenue_rollup(warehouse: Warehouse) -> DataFrame:
     """Orders, distinct people and money by month and category, with subtotals and a total.
 
-    A cube with two distinct counts would copy every order twelve times. Instead the orders are
-    reduced once to cells by customer and cells by craftsman, from which each level counts people.
+    A cube with two distinct counts would copy every order twelve times. Instead orders are reduced
+    to one cell per person, month and category, and one of a person's cells is marked as their
+    first in each group. Distinct counts then add up like any other.
     """
-    cell, people = _LEVELS["month_category"], ("customer_id", "craftsman_id")
+    cell, people = ["month", "product_type"], ["customer_id", "craftsman_id"]
+    history = Window.partitionBy(*people).orderBy("month")
+    in_category = Window.partitionBy(*people, "product_type").orderBy("month")
+    is_first = {
+        "month_category": F.lit(True),
+        "month": ~F.equal_null("month", F.lag("month").over(history)),
+        "category": F.row_number().over(in_category) == 1,
+        "total": F.row_number().over(history) == 1,
+    }
     cells = (
         warehouse.dated()
         .orders()
         .withColumn("month", order_month())
         .groupingSets([[*cell, person] for person in people], *cell, *people)
         .agg(F.count("*").alias("orders"), total().alias("turnover"))
+        .repartition(*people)
+        .withColumns({f"first_in_{level}": first for level, first in is_first.items()})
     )
 
-    def per_person(level: str) -> DataFrame:
-        return cells.groupBy(*people, *_LEVELS[level]).agg(
+    # Every order is in one cell of a customer and one of a craftsman; the former are added up.
+    of_customer = F.isnotnull("customer_id")
+    levels = (
+        F.struct(
             F.lit(level).alias("level"),
-            *(F.lit(None).alias(column) for column in cell if column not in _LEVELS[level]),
-            F.sum("orders").alias("orders"),
-            total("turnover").alias("turnover"),
+            F.count_if(F.col(f"first_in_{level}") & of_customer).alias("customers"),
+            F.count_if(F.col(f"first_in_{level}") & ~of_customer).alias("craftsmen"),
         )
-
-    def of_customers(column: str) -> Column:
-        return F.when(F.isnotnull("customer_id"), F.col(column))
-
-    turnover = total(of_customers("turnover"))
-    figures = {
-        "orders": F.sum(of_customers("orders")),
-        "customers": F.count("customer_id"),
-        "craftsmen": F.count("craftsman_id"),
-        "turnover": turnover,
-        "platform_money": platform_share(turnover),
-    }
+        for level in is_first
+    )
+    subtotals = cells.groupBy(*cell).agg(
+        F.sum(F.when(of_customer, F.col("orders"))).alias("orders"),
+        total(F.when(of_customer, F.col("turnover"))).alias("turnover"),
+        F.array(*levels).alias("levels"),
+    )
+    level = F.col("level")
     return (
-        union_all(map(per_person, _LEVELS))
-        .groupBy("level", *cell)
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .select("level", report_period(), "product_type", *figures)
+        subtotals.select("*", F.inline("levels"))
+        .groupBy(
+            level,
+            F.when(level.contains("month"), report_period()).alias("report_period"),
+            F.when(level.contains("category"), F.col("product_type")).alias("product_type"),
+        )
+        .agg(
+            *(F.sum(count).alias(count) for count in ("orders", "customers", "craftsmen")),
+            total("turnover").alias("turnover"),
+            platform_share(total("turnover")).alias("platform_money"),
+        )
     )
 
 

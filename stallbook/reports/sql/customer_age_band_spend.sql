@@ -1,7 +1,8 @@
 WITH aged AS (
     SELECT *,
         year(order_created_date) - year(customer_birthday)
-            - (strftime(order_created_date, '%m%d') < strftime(customer_birthday, '%m%d'))::INT AS age
+            - (strftime(order_created_date, '%m%d') < strftime(customer_birthday, '%m%d'))::INT
+            AS age
     FROM $dated_orders
 ), bands AS (
     SELECT

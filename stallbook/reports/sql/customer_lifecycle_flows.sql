@@ -5,7 +5,8 @@ WITH active AS (
     FROM (SELECT *, true AS now FROM active)
     FULL JOIN (SELECT customer_id, month + INTERVAL 1 MONTH AS month, true AS before FROM active)
         USING (customer_id, month)
-    JOIN (SELECT customer_id, min(month) AS first_month FROM active GROUP BY ALL) USING (customer_id)
+    JOIN (SELECT customer_id, min(month) AS first_month FROM active GROUP BY ALL)
+        USING (customer_id)
 )
 SELECT strftime(month, '%Y-%m') AS report_period,
     count(*) FILTER (month = first_month) AS new_customers,

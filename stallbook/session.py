@@ -15,6 +15,8 @@ SETTINGS = {
     # Joins on hot keys rely on these two, which are also Spark's defaults.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spares sorting the facts wherever a dimension's measured partitions are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams accept rows however late, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,7 +24,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One load generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Both only serve debugging, and slow down the planning of every stage.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -70,9 +70,9 @@ class Table:
         return max((version.number for version in self.versions()), default=0)
 
     def superseded(self) -> list[str]:
-        """Folders that the current rows no longer need, for a retention policy to clear."""
-        versions = self.versions()
-        return [v.path for v in versions[: -len(_live(versions))] if v.number]
+        """Folders from before the current rows, failed writes included, which may be cleared."""
+        oldest = min((version.number for version in _live(self.versions())), default=0)
+        return [version.path for version in self._folders() if version.number < oldest]
 
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written."""

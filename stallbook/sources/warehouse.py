@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import instant
 from stallbook.operators.ids import greatest_ids
 from stallbook.operators.joins import lookup
+from stallbook.operators.merge import ACTION
 from stallbook.schemas import (
     CRAFTSMAN,
     CUSTOMER,
     DIMENSIONS,
     FACT,
     LOAD_TIME,
+    ORDER_KEY,
     PRODUCT,
     WAREHOUSE_TABLES,
     Dimension,
@@ -29,7 +31,7 @@ from stallbook.sources.tables import Table, open_table, read_table
 Dimensions = Mapping[Dimension, DataFrame]
 
 # Products come last because they add the most columns to the rows that are shuffled.
-JOIN_ORDER = (CRAFTSMAN, CUSTOMER, PRODUCT)
+_JOIN_ORDER = (CRAFTSMAN, CUSTOMER, PRODUCT)
 
 
 def read_dimensions(spark: SparkSession, folder: str) -> Dimensions:
@@ -81,7 +83,7 @@ class Warehouse:
         ``without`` leaves the join to one dimension to the caller, to be made after aggregating.
         """
         rows = self.facts
-        for dimension in JOIN_ORDER:
+        for dimension in _JOIN_ORDER:
             if dimension != without:
                 rows = lookup(rows, self.members(dimension), [dimension.id])
         return rows
@@ -127,6 +129,15 @@ class WarehouseStore:
     def read(self) -> Warehouse:
         return Warehouse.read(self.spark, self.folder)
 
+    def facts_with_actions(self, since: int) -> DataFrame:
+        """Every fact with its members' keys, and what happened to it after version ``since``."""
+        facts = self.table(FACT).read_with_actions(since, "stored_order_id")
+        for spec in _JOIN_ORDER:
+            keys = self.table(spec).read().select(spec.id, *spec.business_key)
+            facts = lookup(facts, keys, [spec.id], "left")
+        ids = ["order_id", "product_id", "craftsman_id", "customer_id", "stored_order_id"]
+        return facts.select(*ids, *ORDER_KEY, *FACT.attributes, LOAD_TIME, ACTION)
+
     def last_ids(self) -> Mapping[str, int]:
         """For each of the four id columns, the value above which new ids are free.
 

@@ -55,7 +55,7 @@ def _latest_reports(batch: DataFrame) -> DataFrame:
 
 
 def _changes(watched: DataFrame, reports: DataFrame, today: date, patience: int) -> DataFrame:
-    """The orders that moved on or ran out of patience, and since when an alerted one had stalled."""
+    """The orders that moved on or ran out of patience, and since when alerted ones had stalled."""
     before = watched.join(reports, "order_id", "left_semi").select(
         "order_id",
         F.col("progress").alias("old_progress"),
@@ -65,7 +65,8 @@ def _changes(watched: DataFrame, reports: DataFrame, today: date, patience: int)
     moved = (
         reports.join(before, "order_id", "left")
         .where("old_progress IS NULL OR progress > old_progress")
-        .select("order_id", "progress", "order_status", since.alias("status_since"), "stalled_since")
+        .withColumn("status_since", since)
+        .select("order_id", "progress", "order_status", "status_since", "stalled_since")
     )
     stalled = (F.col("progress") < _CLOSED) & (F.datediff(F.lit(today), "status_since") > patience)
     expired = watched.where(stalled & F.isnull("raised_on")).join(moved, "order_id", "left_anti")
@@ -81,10 +82,10 @@ def _alerts(changes: DataFrame) -> DataFrame:
             "checked_on AS event_date",
             "order_status",
             "stack(2, 'cleared', stalled_since, 'raised', nvl2(raised_on, status_since, NULL))"
-            " AS (event, since)",
+            " AS (event, status_since)",
         )
-        .where(F.isnotnull("since"))
-        .withColumns({"status_since": F.col("since"), "quiet_days": F.datediff("event_date", "since")})
+        .where(F.isnotnull("status_since"))
+        .withColumn("quiet_days", F.datediff("event_date", "status_since"))
     )
 
 

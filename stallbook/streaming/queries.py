@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.dates import utc_now
 from stallbook.mart.store import MartStore
 from stallbook.operators.merge import ACTION
+from stallbook.plans.load import add_missing_members
 from stallbook.schemas import (
     ACCEPTED_ORDERS,
     CUSTOMER,
@@ -26,7 +28,7 @@ from stallbook.schemas import (
 )
 from stallbook.scratch import new_folder
 from stallbook.sources.tables import open_table, read_table
-from stallbook.sources.warehouse import read_dimensions
+from stallbook.sources.warehouse import WarehouseStore, read_dimensions
 from stallbook.streaming import alerts, ingest, tallies, upserts
 from stallbook.streaming.runner import StreamRunner, read_stream
 
@@ -36,7 +38,7 @@ def _runner(spark: SparkSession, output: str | None) -> StreamRunner:
 
 
 def stream_order_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream source 1 into the order table and its quarantine; return both, told by ``accepted``."""
+    """Stream source 1 into the order table and its quarantine; return both, with ``accepted``."""
     runner = _runner(spark, output)
     ingest.ingest_orders(runner, read_stream(spark, data_dir, S1_ORDERS)).awaitTermination()
     good, bad = (
@@ -78,6 +80,24 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def stream_parked_order_retry(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Stream source 1 into the fact, load the members of the parked rows, and retry those rows.
+
+    Returns the fact with its members' keys, as a batch load of source 1 would leave it.
+    """
+    runner = _runner(spark, output)
+    store = WarehouseStore.open(spark, runner.folder, origin=data_dir)
+    facts, feed = store.table(FACT), read_stream(spark, data_dir, S1_ORDERS)
+    upserts.upsert_facts(runner, feed, store.read().dimensions, facts).awaitTermination()
+
+    parked = runner.table(upserts.PARKED_ORDERS).read()
+    add_missing_members(store, parked, utc_now())
+    upserts.retry_parked(runner, store.read().dimensions, facts)
+    return store.facts_with_actions(since=0).drop(LOAD_TIME)
+
+
 def stream_mart_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the customer mart current from a stream of facts."""
     runner = _runner(spark, output)

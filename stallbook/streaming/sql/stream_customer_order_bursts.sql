@@ -5,7 +5,8 @@ WITH days AS (
     WHERE order_created_date IS NOT NULL
     GROUP BY customer_id, day
 ), placed AS (
-    SELECT *, max(if(gap <= 7, NULL, day)) OVER (PARTITION BY customer_id ORDER BY day) AS first_date
+    SELECT *,
+        max(if(gap <= 7, NULL, day)) OVER (PARTITION BY customer_id ORDER BY day) AS first_date
     FROM days
 )
 SELECT customer_id, first_date, max(day) AS last_date, sum(facts)::BIGINT AS orders

@@ -127,7 +127,7 @@ def total_daily_revenue(
 
 
 def track_bursts(runner: StreamRunner, facts: DataFrame, max_gap: int = 7) -> StreamingQuery:
-    """Group each customer's facts into bursts in which none follows more than ``max_gap`` days later.
+    """Group each customer's facts into bursts, which gaps of over ``max_gap`` days separate.
 
     A late fact can join two bursts. Spark's session windows allow that without a watermark only by
     writing out every session in each batch; here only the batch's customers are merged again.

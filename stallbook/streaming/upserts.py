@@ -52,38 +52,57 @@ def upsert_customers(runner: StreamRunner, feed: DataFrame, customers: Table) ->
     return runner.start("customers", winning_members(feed, CUSTOMER), merge)
 
 
+def _to_park(resolved: DataFrame) -> DataFrame:
+    key = FACT.business_key
+    unresolved = resolved.where(~complete(key)).withColumn("unresolved", null_columns(key))
+    return unresolved.withColumns({spec.id: F.col(f"source_{spec.id}") for spec in DIMENSIONS})
+
+
+def _merge_facts(runner: StreamRunner, resolved: DataFrame, facts: Table) -> None:
+    # The stream's winners are kept apart from the fact, because the first row of a key overwrites
+    # a stored fact even if that is further along.
+    states = runner.table(_WINNING_STATES)
+    arrived = winning_facts(resolved).select(*states.spec.columns)
+    earlier = states.read().join(arrived, list(FACT.business_key), "left_semi")
+    with staged(winning_facts(arrived.unionByName(earlier)), runner.spark) as winners:
+        dates, _ = measure_facts(winners)
+        concurrently(
+            runner.spark,
+            partial(states.merge, winners.withColumn(ACTION, F.lit(UPDATED))),
+            partial(upsert, facts, winners, utc_now(), within=dates),
+        )
+
+
 def upsert_facts(
     runner: StreamRunner, feed: DataFrame, dimensions: Dimensions, facts: Table
 ) -> StreamingQuery:
     """Merge the feed into the fact.
 
     Rows without a date, or with a member that ``dimensions`` lack, are parked as they came, with
-    what is missing in ``unresolved``. The stream's winners are kept apart from the fact, because
-    the first row of a key overwrites a stored fact even if that is further along.
+    what is missing in ``unresolved``.
     """
-    key = FACT.business_key
-    states = runner.table(_WINNING_STATES)
-
-    def park(resolved: DataFrame, tag: str) -> None:
-        source_ids = {spec.id: F.col(f"source_{spec.id}") for spec in DIMENSIONS}
-        parked = resolved.where(~complete(key)).withColumn("unresolved", null_columns(key))
-        runner.table(PARKED_ORDERS).append(parked.withColumns(source_ids), tag)
 
     def merge(resolved: DataFrame, tag: str) -> None:
-        arrived = winning_facts(resolved).select(*states.spec.columns)
-        earlier = states.read().join(arrived, list(key), "left_semi")
-        with staged(winning_facts(arrived.unionByName(earlier)), runner.spark) as winners:
-            dates, _ = measure_facts(winners)
-            concurrently(
-                runner.spark,
-                partial(park, resolved, tag),
-                partial(states.merge, winners.withColumn(ACTION, F.lit(UPDATED))),
-                partial(upsert, facts, winners, utc_now(), within=dates),
-            )
+        concurrently(
+            runner.spark,
+            partial(runner.table(PARKED_ORDERS).append, _to_park(resolved), tag),
+            partial(_merge_facts, runner, resolved, facts),
+        )
 
     return runner.start("facts", feed, merge, lambda batch: resolve_ids(batch, dimensions))
 
 
+def retry_parked(runner: StreamRunner, dimensions: Dimensions, facts: Table) -> None:
+    """Merge the parked rows whose members have been loaded since, while the stream is stopped.
+
+    They leave the parked table last, so a retry that stopped is finished by running it again.
+    """
+    parked = runner.table(PARKED_ORDERS)
+    with staged(resolve_ids(parked.read(), dimensions), runner.spark) as resolved:
+        _merge_facts(runner, resolved, facts)
+        parked.replace(_to_park(resolved))
+
+
 def maintain_mart(
     runner: StreamRunner, facts: DataFrame, dimensions: Dimensions, mart: MartStore
 ) -> StreamingQuery:

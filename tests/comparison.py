@@ -48,11 +48,11 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str, free: Sequence[
         assert len(actual[free[0]].drop_null().unique()) == actual.num_rows
         actual = actual.drop_columns(list(free))
     assert {f.name: f.type for f in actual.schema} == {f.name: f.type for f in expected.schema}
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, folder
     exact_first = sorted(actual.column_names, key=lambda name: actual[name].type == pa.float64())
     for got, wanted in zip(_in_order(actual, exact_first), _in_order(expected, exact_first)):
         if got != wanted and not all(map(_same, got, wanted)):
-            assert dict(zip(exact_first, got)) == dict(zip(exact_first, wanted))
+            assert dict(zip(exact_first, got)) == dict(zip(exact_first, wanted)), folder
 
 
 def assert_equals_rebuild(mart: MartStore, warehouse: Warehouse) -> None:

@@ -134,7 +134,7 @@ _ODD_VALUES = {
     "birthday": _dates("1900-01-01", "1989-03-01", "2000-02-29", "2024-12-30"),
     "description": ["", "oak", "oak "],
     "type": ["toys", "Toys", "décor", "", "\uff5e", "\U0001f381"],
-    "price": [Decimal(text) for text in ("0", "-0.05", "0.05", "0.10", "19.95", "9999999999999.99")],
+    "price": list(map(Decimal, ("0", "-0.05", "0.05", "0.10", "19.95", "9999999999999.99"))),
     "status": ["created", "in progress", "delivery", "done", "done", "Done", "done ", "cancelled"],
     "date": _dates(
         *("2021-12-31", "2024-02-29", "2024-03-01", "2024-06-30", "2024-07-01", "2024-09-30"),

@@ -39,7 +39,8 @@ def warehouse(request, spark, odd_dir):
 @pytest.fixture(scope="module")
 def orders(warehouse):
     dates = ("order_created_date", "order_completion_date")
-    return values(warehouse.dated().orders(), *dates, "product_type", "product_price", "customer_id")
+    dated = warehouse.dated().orders()
+    return values(dated, *dates, "product_type", "product_price", "customer_id")
 
 
 def test_distinct_customers_are_within_five_percent(warehouse, orders):
@@ -58,7 +59,8 @@ def test_distinct_customers_are_within_five_percent(warehouse, orders):
 def test_quantiles_are_within_half_a_percent_in_rank(warehouse, orders):
     seen = defaultdict(list)
     for created, completed, _, price, _ in orders:
-        for name, value in (("price", price), ("lead_days", completed and (completed - created).days)):
+        days = completed and (completed - created).days
+        for name, value in (("price", price), ("lead_days", days)):
             for period in (f"{created:%Y-%m}", "all") if value is not None else ():
                 seen[name, period].append(value)
 

@@ -59,12 +59,14 @@ def test_lead_times_beat_the_median(spark, medium_dir, orders):
 def test_lead_times_are_learned_only_from_orders_completed_before_the_cutoff(spark):
     def predicted(facts):
         warehouse = warehouse_of(spark, facts, [craftsman(1), craftsman(2)], [product(type=None)])
-        return [row.predicted_days for row in predict_lead_times(warehouse, TRAINING_CUTOFF).collect()]
+        rows = predict_lead_times(warehouse, TRAINING_CUTOFF).collect()
+        return [row.predicted_days for row in rows]
 
     unusable = [fact(1, "2024-01-01", "2024-07-01"), fact(2, "2024-03-05", "2024-03-01")]
     new = [fact(3, "2024-07-01", "2024-12-24"), fact(4, "2024-08-01", craftsman_id=2)]
     assert predicted(unusable + new) == [0, 0]
-    assert predicted([*unusable, *new, fact(5, "2024-01-01", "2024-01-07")]) == pytest.approx([6, 6])
+    usable = [fact(5, "2024-01-01", "2024-01-07")]
+    assert predicted(unusable + usable + new) == pytest.approx([6, 6])
 
 
 def test_churn_scores_rank_leavers_first_without_knowing_the_outcome(spark, medium_dir):
@@ -86,7 +88,8 @@ def test_churn_is_a_constant_guess_without_examples_of_both_outcomes(spark):
 
 
 def test_most_recent_products_get_their_stored_category(spark, medium_dir):
-    rows = queries.product_type_prediction(spark, medium_dir).toPandas().dropna(subset="stored_type")
+    typed = queries.product_type_prediction(spark, medium_dir).where("stored_type IS NOT NULL")
+    rows = typed.toPandas()
     assert (rows.stored_type == rows.predicted_type).mean() >= 0.5
 
 
@@ -110,7 +113,8 @@ def test_a_word_at_the_end_of_a_long_description_counts(spark):
 def test_recommendations_hit_more_often_than_the_most_popular_craftsmen(spark, medium_dir, orders):
     earlier = orders.order_created_date < TRAINING_CUTOFF
     tried, later = (
-        part.groupby("customer_id").craftsman_id.agg(set) for part in (orders[earlier], orders[~earlier])
+        part.groupby("customer_id").craftsman_id.agg(set)
+        for part in (orders[earlier], orders[~earlier])
     )
     fans = Counter(maker for makers in tried for maker in makers)
     popular = sorted(fans, key=lambda maker: (-fans[maker], maker))
@@ -138,7 +142,8 @@ def test_recommendations_equal_scoring_every_craftsman(spark, odd_dir, count):
 
     expected = []
     for buyer, makers in tried.items():
-        scores = [(-support[favourite[buyer], one], -fans[one], one) for one in fans.keys() - makers]
+        untried = fans.keys() - makers
+        scores = [(-support[favourite[buyer], one], -fans[one], one) for one in untried]
         expected += [(buyer, n, one) for n, (*_, one) in enumerate(sorted(scores)[:count], start=1)]
     assert values(recommend_craftsmen(orders, count)) == expected
 

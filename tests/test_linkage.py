@@ -54,7 +54,9 @@ def test_changed_members_are_found_and_strangers_are_not(spark):
 
 def test_every_unmatched_odd_customer_gets_one_probability(spark, odd_dir):
     links = customer_record_linkage(spark, odd_dir)
-    unmatched = "FROM $distinct_customers ANTI JOIN d_customer USING (customer_name, customer_email)"
+    unmatched = """
+        FROM $distinct_customers ANTI JOIN d_customer USING (customer_name, customer_email)
+    """
     records = links.select(*CUSTOMER.business_key, *CUSTOMER.attributes)
     assert_matches_sql(records, odd_dir, expand(unmatched))
     assert all(0 <= one <= 1 for (one,) in values(links, "match_probability"))

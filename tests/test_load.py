@@ -48,7 +48,7 @@ def store_with(spark, tmp_path):
     """Opens a warehouse that holds the given tables, and one member in other dimensions."""
 
     def open_store(**tables):
-        members = {"d_craftsman": [craftsman()], "d_product": [product()], "d_customer": [customer()]}
+        members = dict(d_craftsman=[craftsman()], d_product=[product()], d_customer=[customer()])
         return WarehouseStore.open(spark, write_tables(tmp_path / "warehouse", **members | tables))
 
     return open_store
@@ -85,7 +85,7 @@ def test_the_latest_order_decides_a_members_attributes_and_a_new_price_is_a_new_
 
 def test_orders_with_one_fact_key_collapse_and_are_reported(store_with, caplog):
     store = store_with()
-    rows = [feed_row(1), feed_row(2, completed="2024-01-09", status="done"), feed_row(1), feed_row(3)]
+    rows = [feed_row(1), feed_row(2, "2024-01-01", "2024-01-09", "done"), feed_row(1), feed_row(3)]
     with caplog.at_level(logging.INFO, "stallbook"):
         report = load(store, rows)
     assert values(store.table(FACT).read(), *FACT.attributes) == [(date(2024, 1, 9), "done")]
@@ -123,7 +123,8 @@ def test_changed_only_stamps_nothing_but_real_changes(store_with):
     store = store_with(f_order=[fact(1, status=None), fact(2, "2024-01-02", status=None)])
     rows = [feed_row(1, status=None), feed_row(2, "2024-01-02")]
     load(store, rows, changed_only=True)
-    assert values(store.table(FACT).read(), "order_id", "load_dttm") == [(1, LONG_AGO), (2, TONIGHT)]
+    stamps = values(store.table(FACT).read(), "order_id", "load_dttm")
+    assert stamps == [(1, LONG_AGO), (2, TONIGHT)]
     assert values(store.table(CUSTOMER).read(), "load_dttm") == [(LONG_AGO,)]
 
     before = contents(store)

@@ -141,7 +141,9 @@ def test_a_refresh_inserts_new_months_keeps_ids_and_inflates_nothing(spark, mart
         (3, "2024-01", 1, "inserted"),
     ]
     assert set(earlier_ids) < set(values(mart.rows.read(), "id", "customer_id", "report_period"))
-    assert values(report.summary()) == [("increment datamart", MARK, date(2024, 6, 3), 3, 2, 2, 2, 1)]
+    assert values(report.summary()) == [
+        ("increment datamart", MARK, date(2024, 6, 3), 3, 2, 2, 2, 1)
+    ]
     assert values(mart.log.read()) == [(1, MARK), (2, date(2024, 6, 3))]
 
 

@@ -46,9 +46,12 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
 
 def test_match_stored_gives_the_two_halves_of_a_left_join(spark):
     incoming = spark.createDataFrame([("a", 1), ("b", None), ("c", None)], "key string, new int")
-    stored = spark.createDataFrame([("a", 7), ("a", 8), ("b", None), ("z", 9)], "key string, old int")
+    stored = spark.createDataFrame(
+        [("a", 7), ("a", 8), ("b", None), ("z", 9)], "key string, old int"
+    )
     matched, unmatched = match_stored(incoming, stored, ["key"])
-    assert values(matched, "key", "new", "stored.old") == [("a", 1, 7), ("a", 1, 8), ("b", None, None)]
+    pairs = values(matched, "key", "new", "stored.old")
+    assert pairs == [("a", 1, 7), ("a", 1, 8), ("b", None, None)]
     assert values(unmatched) == [("c", None)]
 
 
@@ -86,11 +89,13 @@ def test_the_most_frequent_value_is_not_null_and_ties_go_to_the_smallest(spark):
         [(1, None, 9), (1, "b", 2), (1, "a", 2), (1, "A", 1), (2, None, 1)],
         "key int, value string, times long",
     )
-    assert values(counts.groupBy("key").agg(most_frequent("value", "times"))) == [(1, "a"), (2, None)]
+    winners = counts.groupBy("key").agg(most_frequent("value", "times"))
+    assert values(winners) == [(1, "a"), (2, None)]
 
 
 def test_running_totals_continue_across_slices(spark, chance, many_slices):
-    rows = [(chance.choice(["hot", "hot", "cold", None]), n, chance.randint(-5, 9)) for n in range(600)]
+    groups = ["hot", "hot", "cold", None]
+    rows = [(chance.choice(groups), n, chance.randint(-5, 9)) for n in range(600)]
     so_far, totals, expected = Counter(), Counter(), {}
     for group, _, amount in rows:
         totals[group] += amount
@@ -118,8 +123,8 @@ def test_both_medians_are_exact(spark, chance, many_slices):
 
 def test_counting_out_crosses_blocks(spark):
     rows = spark.createDataFrame([(1,), (10_000,), (20_001,)], "up_to long")
-    counted = ordered.count_out(rows, "up_to", "number").groupBy("up_to")
-    figures = counted.agg(F.count("*"), F.count_distinct("number"), F.max("number"), F.min("number"))
+    counted = ordered.count_out(rows, "up_to", "n").groupBy("up_to")
+    figures = counted.agg(F.count("*"), F.count_distinct("n"), F.max("n"), F.min("n"))
     assert values(figures) == [(n, n, n, n, 1) for n in (1, 10_000, 20_001)]
 
 
@@ -146,7 +151,8 @@ def test_components_follow_long_chains_stars_and_cycles(spark, chance):
         groups.update(dict.fromkeys(joined, joined))
 
     roots = graphs.connected_components(spark.createDataFrame(edges, "one long, other long"))
-    assert values(roots) == sorted((n, min(group)) for n, group in groups.items() if n != min(group))
+    expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
+    assert values(roots) == sorted(expected)
 
 
 @pytest.mark.parametrize("iterations", [0, 3, 4])
@@ -165,7 +171,8 @@ def test_page_rank_of_one_side_equals_that_of_all_nodes(spark, chance, monkeypat
             scores[taker] += 0.85 * previous[giver] * weight / strength[giver]
 
     table = spark.createDataFrame(
-        [(*pair, weight) for pair, weight in weights.items()], "seller long, buyer long, weight long"
+        [(*pair, weight) for pair, weight in weights.items()],
+        "seller long, buyer long, weight long",
     )
     ranks = graphs.two_sided_page_rank(table, "seller", "buyer", iterations)
     expected = {node: score for (side, node), score in scores.items() if side == "seller"}

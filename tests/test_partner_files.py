@@ -37,7 +37,8 @@ def write_with_carriage_returns(rows, path):
 )
 def test_every_value_survives_the_round_trip(spark, tmp_path, write, line_end):
     orders = [
-        feed_row(n, "0001-01-01", "9999-12-31", text, customer_id=n, **product(n, "-0.01", name=text))
+        feed_row(n, "0001-01-01", "9999-12-31", text, customer_id=n)
+        | product(n, "-0.01", name=text)
         for n, text in enumerate(AWKWARD_TEXTS)
     ]
     orders += [feed_row(-(2**63), None, **product(None, "9999999999999.99")), {}]

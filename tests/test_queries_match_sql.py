@@ -1,8 +1,11 @@
-"""Every query that SQL can state gives what DuckDB gives."""
+"""Every query that SQL can state gives what DuckDB gives, on ordinary, odd and empty tables."""
+
+from functools import partial
 
 import pytest
 
 from stallbook.catalog import ready_made_queries
+from stallbook.session import concurrently
 from stallbook.statements import statement, statement_names
 from tests.comparison import assert_matches_sql
 
@@ -19,16 +22,18 @@ FREE_IDS = {
     "mart_full_rebuild": ["id"],
     "stream_customer_upsert": ["customer_id"],
     "stream_fact_upsert": ["order_id"],
+    "stream_parked_order_retry": _ALL_IDS,
     "stream_mart_refresh": ["id"],
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & statement_names()))
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, folder, statement(name), FREE_IDS.get(name, []))
+def test_query_matches_its_statement(spark, small_dir, odd_dir, empty_dir, name):
+    def check(folder):
+        result = QUERIES[name](spark, folder)
+        assert_matches_sql(result, folder, statement(name), FREE_IDS.get(name, []))
+
+    concurrently(spark, *(partial(check, folder) for folder in (small_dir, odd_dir, empty_dir)))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - statement_names()))

@@ -70,6 +70,12 @@ def test_the_delta_is_sifted_before_any_shuffle_of_the_facts(warehouse, plan_of)
     assert plan.count("GreaterThan(load_dttm,") == 3
 
 
+def test_without_changed_members_the_mark_reaches_the_scan_of_the_facts(warehouse, plan_of):
+    unchanged = Warehouse(warehouse.facts, warehouse.as_of(LAST_MARK).dimensions)
+    plan = plan_of(delta.changed_customers(unchanged, LAST_MARK))
+    assert re.search(r"f_order\.parquet.*PushedFilters.*GreaterThan\(load_dttm,", plan)
+
+
 def test_too_many_changed_members_are_not_broadcast(warehouse, plan_of, monkeypatch):
     monkeypatch.setattr(delta, "MAX_BROADCAST_IDS", 1)
     assert "Broadcast" not in plan_of(delta.changed_customers(warehouse, LAST_MARK))
@@ -78,7 +84,8 @@ def test_too_many_changed_members_are_not_broadcast(warehouse, plan_of, monkeypa
 @pytest.mark.parametrize("changed_only", [False, True])
 def test_a_merge_reads_each_side_once(spark, small_dir, warehouse, plan_of, changed_only):
     incoming = winning_members(read_table(spark, small_dir, S1_ORDERS), CUSTOMER)
-    plan = plan_of(upsert_outcomes(warehouse.dimensions[CUSTOMER], incoming, CUSTOMER, 0, changed_only))
+    stored = warehouse.dimensions[CUSTOMER]
+    plan = plan_of(upsert_outcomes(stored, incoming, CUSTOMER, 0, changed_only))
     assert plan.count("FileScan") == 2
     assert "SinglePartition" not in plan
 

@@ -14,7 +14,16 @@ from stallbook.streaming import queries, tallies
 from stallbook.streaming.runner import StreamRunner, read_stream
 from stallbook.streaming.upserts import PARKED_ORDERS
 from tests.comparison import assert_matches_sql
-from tests.samples import TABLES, arrow_table, fact, feed_row, odd_tables, values
+from tests.samples import (
+    TABLES,
+    arrow_table,
+    customer,
+    fact,
+    feed_row,
+    odd_tables,
+    values,
+    write_tables,
+)
 
 SPECS = {spec.name: spec for spec in TABLES}
 
@@ -113,10 +122,21 @@ def test_rows_with_unknown_members_are_parked_as_they_came(spark, odd_dir, tmp_p
     assert_matches_sql(parked, odd_dir, expand(unresolved))
 
 
+def test_a_retry_releases_what_it_can_and_changes_no_stored_member(spark, tmp_path):
+    outdated = feed_row(1, customer_address="an earlier address")
+    orders = [outdated, feed_row(2, None), feed_row(3, product_name=None)]
+    data = write_tables(tmp_path / "data", s1_orders=orders, d_customer=[customer()])
+    output = str(tmp_path / "output")
+    assert queries.stream_parked_order_retry(spark, data, output).count() == 1
+    parked = values(read_table(spark, output, PARKED_ORDERS), "order_id", "unresolved")
+    assert parked == [(2, "order_created_date"), (3, "product_id")]
+    assert values(read_table(spark, output, CUSTOMER)) == values(read_table(spark, data, CUSTOMER))
+
+
 def test_a_running_stream_lets_a_late_fact_join_two_bursts(spark, landing):
     source, output = landing.paths
     runner = StreamRunner(spark, output, interval="0 seconds")
-    landing.deliver(FACT.name, [fact(1, "2024-01-01"), fact(2, "2024-01-15"), fact(3, "2024-01-23")])
+    landing.deliver(FACT.name, [fact(day, f"2024-01-{day:02}") for day in (1, 15, 23)])
     stream = tallies.track_bursts(runner, read_stream(spark, source, FACT))
     try:
         stream.processAllAvailable()
