@@ -9,7 +9,7 @@ from stallbook.functions.dates import order_month, report_period
 from stallbook.functions.money import share, total
 from stallbook.mart.rows import choice_counts, month_figures
 from stallbook.operators.graphs import two_sided_page_rank
-from stallbook.operators.ordered import running_totals
+from stallbook.operators.ordered import histogram_median, running_totals
 from stallbook.operators.ranking import most_frequent
 from stallbook.schemas import CRAFTSMAN, DAYS, MONEY_TOTAL, STATUS_COUNTS
 from stallbook.scratch import materialize
@@ -95,12 +95,21 @@ def loyalty(warehouse: Warehouse) -> DataFrame:
         .groupBy("craftsman_id")
         .agg(F.count("*").alias("favourite_of"))
     )
-    craftsmen = pairs.groupBy("craftsman_id").agg(
-        F.count("*").alias("customers"),
-        F.count("return_days").alias("repeat_customers"),
-        F.median("return_days").cast(DAYS).alias("median_return_days"),
+    craftsmen = histogram_median(
+        pairs.groupBy("craftsman_id", "return_days").count(),
+        ["craftsman_id"],
+        "return_days",
+        "count",
+        F.sum("count").alias("customers"),
+        F.sum(F.nvl2("return_days", "count", F.lit(0))).alias("repeat_customers"),
+    )
+    return craftsmen.join(fans, "craftsman_id", "left").select(
+        "craftsman_id",
+        "customers",
+        "repeat_customers",
+        F.col("median").cast(DAYS).alias("median_return_days"),
+        F.zeroifnull("favourite_of").alias("favourite_of"),
     )
-    return craftsmen.join(fans, "craftsman_id", "left").fillna(0, ["favourite_of"])
 
 
 def influence(facts: DataFrame, iterations: int = 10) -> DataFrame:

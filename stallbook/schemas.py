@@ -43,13 +43,15 @@ class TableSpec:
     """A table's name, columns and keys.
 
     A merge replaces stored rows by their ``merge_key``, which is never null. ``business_key`` is
-    what incoming rows are matched on; stored rows may repeat it.
+    what incoming rows are matched on; stored rows may repeat it. A compaction sorts the rows by
+    ``clustered_by`` and the merge key, so that filters on those columns can skip files.
     """
 
     name: str
     fields: Fields
     merge_key: tuple[str, ...] = ()
     business_key: tuple[str, ...] = ()
+    clustered_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -148,6 +150,7 @@ FACT = TableSpec(
     + _STAMP,
     merge_key=("order_id",),
     business_key=("product_id", "craftsman_id", "customer_id", "order_created_date"),
+    clustered_by=("order_created_date",),
 )
 DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)
 WAREHOUSE_TABLES = (*DIMENSIONS, FACT)

@@ -127,11 +127,11 @@ class Table:
         """Make ``rows`` the table's whole content."""
         self._write(SNAPSHOT, rows, tag, partition_by)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add ``rows`` to a table without a merge key."""
+    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add ``rows`` to a table without a merge key, and return them as written."""
         if self.spec.merge_key:
             raise ValueError(f"{self.spec.name} has a merge key: merge into it")
-        self._write(APPEND, rows, tag)
+        return self._scan([self._write(APPEND, rows, tag)], self.spec.schema)
 
     def merge(self, changes: DataFrame, tag: str | None = None) -> DataFrame:
         """Apply ``changes``, which are rows with an ``action``, and return them as written.
@@ -149,9 +149,13 @@ class Table:
     def compact(self) -> None:
         """Rewrite the current rows as one snapshot, which any Parquet reader can take as it is."""
         live = _live(self.versions())
-        if len(live) > 1 or _merges(live):
-            # The tag carries over, so that the batch is still known when old folders are cleared.
-            self._save(self._next(SNAPSHOT, live[-1].tag), self.read())
+        if len(live) < 2 and not _merges(live):
+            return
+        rows = self.read()
+        if order := (*self.spec.clustered_by, *self.spec.merge_key):
+            rows = rows.orderBy(*order)
+        # The tag carries over, so that the batch is still known when old folders are cleared.
+        self._save(self._next(SNAPSHOT, live[-1].tag), rows)
 
     def _needs_compaction(self) -> bool:
         first, *pending = _with_rows(_live(self.versions()))

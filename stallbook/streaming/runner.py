@@ -79,14 +79,20 @@ class StreamRunner:
         does not do in that of a stateful stream.
         """
 
-        def on_batch(batch: DataFrame, batch_id: int) -> None:
+        def apply_staged(batch: DataFrame, tag: str) -> None:
             with staged(reduce(batch), self.spark) as rows:
-                apply(rows, f"{name}{batch_id}")
+                apply(rows, tag)
 
+        return self.start_unstaged(name, stream, apply_staged)
+
+    def start_unstaged(
+        self, name: str, stream: DataFrame, apply: Callable[[DataFrame, str], None]
+    ) -> StreamingQuery:
+        """Call ``apply`` with each batch as it is, for a job that begins by writing it down."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
-            .foreachBatch(on_batch)
+            .foreachBatch(lambda batch, batch_id: apply(batch, f"{name}{batch_id}"))
             .option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
             .trigger(**trigger)
             .start()

@@ -112,9 +112,9 @@ def maintain_mart(
     """
     history = runner.table(_FACTS_SEEN)
 
-    def refresh(arrived: DataFrame, tag: str) -> None:
-        history.append(arrived, tag)
+    def refresh(batch: DataFrame, tag: str) -> None:
+        arrived = history.append(batch, tag)
         with staged(arrived.select(CUSTOMER.id).distinct(), runner.spark) as customers:
             recompute_customers(Warehouse(history.read(), dimensions), mart, customers)
 
-    return runner.start("mart", facts, refresh)
+    return runner.start_unstaged("mart", facts, refresh)

@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "stallbook-tests",
         {
-            "spark.master": "local[*]",
+            # Each task has two attempts, as it would have several on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stallbook.operators import graphs, ordered, similarity
@@ -14,6 +15,7 @@ from stallbook.operators.ids import fill_ids
 from stallbook.operators.intervals import merge_close_ranges
 from stallbook.operators.joins import lookup, match_stored
 from stallbook.operators.ranking import greatest_per_key, most_frequent
+from stallbook.scratch import materialize
 from tests.samples import values
 
 
@@ -72,6 +74,18 @@ def test_new_ids_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark)
     assert one == other
 
 
+def test_new_ids_are_the_same_when_tasks_fail_midway_and_are_run_again(spark):
+    @F.udf("long")
+    def lost_on_the_first_attempt(row_id):
+        if row_id % 2**33 == 20 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        return row_id
+
+    rows = fill_ids(spark.range(500).toDF("key").repartition(4, "key"), "id", ["key"], 0)
+    written = materialize(rows.withColumn("id", lost_on_the_first_attempt("id")))
+    assert values(written) == values(rows)
+
+
 def test_the_greatest_row_ranks_nulls_lowest_and_text_by_code_point(spark):
     rows = spark.createDataFrame(
         [(1, None, "z"), (1, 0, None), (2, 1, "\uff5e"), (2, 1, "\U0001f381"), (3, None, None)],

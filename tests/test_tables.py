@@ -1,5 +1,6 @@
 """Versioned tables: what readers see after each kind of write, and after a failed one."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -122,6 +123,16 @@ def test_many_or_large_merges_are_folded_into_a_snapshot(spark, table, monkeypat
     ]
 
 
+def test_a_compaction_gives_each_file_its_own_range(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = Table(spark, str(tmp_path), replace(NOTES, clustered_by=("text",)))
+    table.merge(spark.range(900).selectExpr("id", "string(id % 90) AS text", "'updated' AS action"))
+    table.compact()
+    files = table.read().groupBy("_metadata.file_path").agg(F.min("text"), F.max("text"))
+    bounds = [bound for file in values(files, "min(text)", "max(text)") for bound in file]
+    assert len(bounds) > 2 and bounds == sorted(bounds)
+
+
 def test_a_table_starts_from_an_origin_without_copying_or_changing_it(spark, tmp_path):
     origin, own = str(tmp_path / "origin"), tmp_path / "own"
     notes(spark, (1, "a")).write.parquet(f"{origin}/notes.parquet")
