@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -10,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from stallbook.catalog import ready_made_queries
-from stallbook.functions.dates import utc_now
+from stallbook.functions.dates import in_utc, utc_now
 from stallbook.mart.refresh import rebuild_mart, rebuild_mart_strictly, refresh_mart
 from stallbook.mart.store import MartStore
 from stallbook.plans.load import load_warehouse
@@ -101,8 +102,10 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query and store its result under its name."""
-    publish(ready_made_queries()[args.name](spark, args.data), args.output, args.name).show()
+    """Run a ready-made query and store its result under its name, beside what it writes itself."""
+    query = ready_made_queries()[args.name]
+    options = {"output": args.output} if "output" in inspect.signature(query).parameters else {}
+    publish(query(spark, args.data, **options), args.output, args.name).show()
 
 
 def _parser() -> ArgumentParser:
@@ -134,6 +137,7 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, by default those of the process."""
     args = _parser().parse_args(arguments)
+    args.now = in_utc(args.now)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("stallbook").setLevel(logging.INFO)
     args.job(build_session("stallbook"), args)

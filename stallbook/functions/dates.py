@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 PERIOD_FORMAT = "yyyy-MM"
 
 
+def in_utc(moment: datetime) -> datetime:
+    """``moment`` as load times are stored: in UTC, without a zone. It is UTC if it has none."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_now() -> datetime:
-    """The current time as load times are stored: in UTC, without a zone."""
-    return datetime.now(UTC).replace(tzinfo=None)
+    """The current time as a load time."""
+    return in_utc(datetime.now(UTC))
 
 
 def instant(moment: date | datetime) -> Column:

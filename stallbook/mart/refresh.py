@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from stallbook.mart.delta import changed_customers
 from stallbook.mart.rows import MEMBER_LOAD_TIME, candidate_rows
 from stallbook.mart.store import MartStore
 from stallbook.operators.merge import ACTION, INSERTED, KEPT, UPDATED
-from stallbook.schemas import FACT, LOAD_TIME
-from stallbook.scratch import cached, materialize, staged
+from stallbook.scratch import materialize, staged
+from stallbook.session import concurrently
 from stallbook.sources.warehouse import Warehouse
 
 # The status that a finished refresh reports.
@@ -62,14 +63,14 @@ class RefreshReport:
 
 
 def _publish(mart: MartStore, candidates: DataFrame, run_date: date) -> None:
-    (mark,) = candidates.agg(F.max(MEMBER_LOAD_TIME).cast("date")).first()
-    mart.replace_all(candidates)
+    latest_load = candidates.agg(F.max(MEMBER_LOAD_TIME).cast("date"))
+    _, (mark,) = concurrently(mart.spark, partial(mart.replace_all, candidates), latest_load.first)
     mart.log_load(mark or run_date)
 
 
 def rebuild_mart(warehouse: Warehouse, mart: MartStore, run_date: date) -> None:
     """Build the mart from the whole warehouse, quarantine the rows that fail, and log the load."""
-    with cached(candidate_rows(warehouse)) as candidates:
+    with staged(candidate_rows(warehouse)) as candidates:
         _publish(mart, candidates, run_date)
 
 
@@ -78,7 +79,7 @@ def rebuild_mart_strictly(warehouse: Warehouse, mart: MartStore, run_date: date)
 
     Returns the violations of each rule, and whether the mart was ``published``.
     """
-    with cached(candidate_rows(warehouse)) as candidates:
+    with staged(candidate_rows(warehouse)) as candidates:
         report = materialize(violations(candidates))
         clean = report.where(F.col("bad_rows") > 0).isEmpty()
         if clean:
@@ -91,10 +92,9 @@ def recompute_customers(warehouse: Warehouse, mart: MartStore, customers: DataFr
 
     The history is taken out of the fact first, so that the fact is read only once.
     """
-    facts = warehouse.of_customers(customers).facts.drop(FACT.id, LOAD_TIME)
     with (
-        staged(facts, mart.spark) as history,
-        cached(candidate_rows(Warehouse(history, warehouse.dimensions))) as candidates,
+        staged(warehouse.of_customers(customers).facts) as history,
+        staged(candidate_rows(Warehouse(history, warehouse.dimensions))) as candidates,
     ):
         mart.replace_customers(customers, candidates)
 
@@ -105,7 +105,7 @@ def apply_delta(warehouse: Warehouse, mart: MartStore, run_date: date) -> Refres
     The new mark is the day of the delta's latest member load, or ``run_date`` if it is empty.
     """
     old_mark, version = mart.mark(), mart.rows.version()
-    with cached(changed_customers(warehouse, old_mark)) as changed:
+    with staged(changed_customers(warehouse, old_mark)) as changed:
         customers, orders, new_mark = changed.agg(
             F.count("*"), F.sum("delta_orders"), F.max(MEMBER_LOAD_TIME).cast("date")
         ).first()

@@ -164,7 +164,7 @@ class Load:
     def merge_facts(self, members: Dimensions) -> tuple[MergeResult, int]:
         """Merge the fact against the written ``members``; also gives the collapsed feed rows."""
         winners = winning_facts(resolve_ids(accepted(self.feed), members))
-        with staged(winners, self.store.spark) as facts:
+        with staged(winners) as facts:
             dates, collapsed_rows = measure_facts(facts)
             return self._upsert(FACT, facts, dates), collapsed_rows
 

@@ -92,7 +92,7 @@ def _upsert(
     version = table.version()
     # Repeats cannot change which row wins, so the sources need not be unified first.
     feed = source_rows(read_extracts(spark, data_dir))
-    with staged(winning_members(feed, spec), spark) as members:
+    with staged(winning_members(feed, spec)) as members:
         upsert(table, members, load_time)
     return table.read_with_actions(version)
 

@@ -14,7 +14,7 @@ from stallbook.operators.joins import lookup
 from stallbook.operators.merge import ACTION, REMOVED, UPDATED
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.schemas import BIGINT, CUSTOMER, FACT, LOAD_TIME, TableSpec, required
-from stallbook.scratch import cached
+from stallbook.scratch import staged
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import WarehouseStore
 
@@ -73,7 +73,7 @@ def merge_duplicate_customers(customers: Table, facts: Table, id_map: Table) ->
     so a refresh would not notice: see :func:`repair_customers`.
     """
     members, earlier_facts = customers.read(), facts.read()
-    with cached(_survivors(members)) as survivors:
+    with staged(_survivors(members)) as survivors:
         key = CUSTOMER.business_key
         folded = id_map.merge(
             lookup(members, survivors.select(*key, "survivor_id"), key)

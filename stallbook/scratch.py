@@ -1,4 +1,8 @@
-"""Intermediate results that are read more than once, kept so that they outlive an executor."""
+"""Intermediate results that are read more than once, written to the cluster's shared folder.
+
+Unlike cached rows, they outlive an executor and their size is known to the planner. Spark also
+neither splits skewed partitions nor merges tiny ones in the last stage of a cached plan.
+"""
 
 from __future__ import annotations
 
@@ -50,24 +54,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but read back by ``spark`` and removed when the block ends."""
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but removed when the block ends; ``spark`` reads them back."""
+    spark = spark or rows.sparkSession
     folder = OwnFolder(spark, new_folder(spark, "stage"))
     try:
         yield _write_and_read(rows, folder, spark)
     finally:
         folder.remove()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep deterministic ``rows`` on the executors during the block; lost parts are recomputed.
-
-    Spark does not split skewed partitions in the last stage of a cached plan, so this is for
-    aggregated rows and not for the direct output of a join on a hot key.
-    """
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

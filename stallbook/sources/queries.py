@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.schemas import ACCEPTED_ORDERS, FEED, REJECTED_ORDERS
-from stallbook.scratch import cached, new_folder
+from stallbook.scratch import new_folder, staged
 from stallbook.session import concurrently
 from stallbook.sources import feeds
 from stallbook.sources.tables import publish
@@ -46,7 +46,7 @@ def unified_orders(spark: SparkSession, data_dir: str, output: str | None = None
 def load_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write accepted and rejected feed rows apart, and return the rejected with what they lack."""
     output = output or new_folder(spark, "feed")
-    with cached(feeds.unify(feeds.read_extracts(spark, data_dir))) as feed:
+    with staged(feeds.unify(feeds.read_extracts(spark, data_dir))) as feed:
         _, rejects = concurrently(
             spark,
             partial(publish, feeds.accepted(feed), output, ACCEPTED_ORDERS.name),

@@ -18,7 +18,7 @@ from stallbook.functions.status import STATUSES, progress
 from stallbook.operators.merge import ACTION, UPDATED
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.schemas import BIGINT, DATE, TEXT, TableSpec, optional, required
-from stallbook.scratch import cached
+from stallbook.scratch import staged
 from stallbook.streaming.runner import StreamRunner
 
 ORDER_ALERTS = TableSpec(
@@ -103,7 +103,7 @@ def watch_stalled_orders(
         known = watched.read()
         days = known.select("checked_on").union(reports.select("checked_on"))
         (today,) = days.agg(F.max("checked_on")).first()
-        with cached(_changes(known, reports, today, patience)) as changes:
+        with staged(_changes(known, reports, today, patience)) as changes:
             # The alerts go first: once the orders are merged, the changes cannot be found again.
             alerts.append(_alerts(changes), tag)
             watched.merge(changes.withColumn(ACTION, F.lit(UPDATED)), tag)

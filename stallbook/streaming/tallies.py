@@ -22,7 +22,7 @@ from stallbook.schemas import (
     optional,
     required,
 )
-from stallbook.scratch import cached
+from stallbook.scratch import staged
 from stallbook.streaming.runner import StreamRunner
 
 MONTHLY_STATUS_COUNTS = TableSpec(
@@ -67,7 +67,7 @@ def count_statuses(runner: StreamRunner, orders: DataFrame) -> StreamingQuery:
     def recount(arrived: DataFrame, tag: str) -> None:
         known = states.read().join(arrived, "order_id", "left_semi")
         paired = as_state(arrived, "new").join(as_state(known, "old"), "order_id", "left")
-        with cached(paired.where("old IS NULL OR new > old")) as moves:
+        with staged(paired.where("old IS NULL OR new > old")) as moves:
             # The counts go first: once the states are merged, the moves cannot be found again.
             counts.replace(_with_moves(counts.read(), moves), tag)
             states.merge(moves.select("order_id", "new.*", F.lit(UPDATED).alias(ACTION)), tag)

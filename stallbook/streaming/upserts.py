@@ -64,7 +64,7 @@ def _merge_facts(runner: StreamRunner, resolved: DataFrame, facts: Table) -> Non
     states = runner.table(_WINNING_STATES)
     arrived = winning_facts(resolved).select(*states.spec.columns)
     earlier = states.read().join(arrived, list(FACT.business_key), "left_semi")
-    with staged(winning_facts(arrived.unionByName(earlier)), runner.spark) as winners:
+    with staged(winning_facts(arrived.unionByName(earlier))) as winners:
         dates, _ = measure_facts(winners)
         concurrently(
             runner.spark,
@@ -98,7 +98,7 @@ def retry_parked(runner: StreamRunner, dimensions: Dimensions, facts: Table) ->
     They leave the parked table last, so a retry that stopped is finished by running it again.
     """
     parked = runner.table(PARKED_ORDERS)
-    with staged(resolve_ids(parked.read(), dimensions), runner.spark) as resolved:
+    with staged(resolve_ids(parked.read(), dimensions)) as resolved:
         _merge_facts(runner, resolved, facts)
         parked.replace(_to_park(resolved))
 
@@ -114,7 +114,7 @@ def maintain_mart(
 
     def refresh(batch: DataFrame, tag: str) -> None:
         arrived = history.append(batch, tag)
-        with staged(arrived.select(CUSTOMER.id).distinct(), runner.spark) as customers:
+        with staged(arrived.select(CUSTOMER.id).distinct()) as customers:
             recompute_customers(Warehouse(history.read(), dimensions), mart, customers)
 
     return runner.start_unstaged("mart", facts, refresh)

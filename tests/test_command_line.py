@@ -20,7 +20,7 @@ def test_from_empty_folders_to_a_compacted_mart(spark, run, small_dir, tmp_path,
     warehouse, mart = ["--warehouse", tmp_path / "warehouse"], ["--mart", tmp_path / "mart"]
     run("create-warehouse", *warehouse)
     run("create-mart", *mart)
-    run("nightly", "--extracts", small_dir, *warehouse, *mart, "--now", "2025-02-01T03:00")
+    run("nightly", "--extracts", small_dir, *warehouse, *mart, "--now", "2025-01-31T22:00-05:00")
     assert "increment datamart" in capsys.readouterr().out
 
     stored = MartStore(spark, str(tmp_path / "mart"))
@@ -46,3 +46,10 @@ def test_a_query_is_stored_under_its_name(spark, run, small_dir, tmp_path):
     run("query", "source_overlap", "--data", small_dir, "--output", tmp_path)
     stored = spark.read.parquet(f"{tmp_path}/source_overlap/00000001-snapshot")
     assert_matches_sql(stored, small_dir, statement("source_overlap"))
+
+
+def test_a_stream_resumes_from_its_output_folder(run, small_dir, tmp_path):
+    for _ in range(2):
+        run("query", "stream_daily_revenue", "--data", small_dir, "--output", tmp_path)
+    written = [path.name for path in tmp_path.glob("daily_revenue/*")]
+    assert written == ["00000001-snapshot-revenue0"]
