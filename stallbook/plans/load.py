@@ -41,7 +41,7 @@ logger = logging.getLogger(__name__)
 class MergeResult:
     """A table's rows before a merge, and the rows that the merge matched or inserted."""
 
-    table_name: str
+    spec: TableSpec
     before: DataFrame
     outcomes: DataFrame
 
@@ -53,13 +53,34 @@ class MergeResult:
             F.count_if(F.col(ACTION) == action) for action in (INSERTED, UPDATED, UNCHANGED, stored)
         )
         return actions.agg(
-            F.lit(self.table_name).alias("table_name"),
+            F.lit(self.spec.name).alias("table_name"),
             inserted.alias("inserted"),
             changed.alias("changed"),
             unchanged.alias("unchanged"),
             (total - changed - unchanged).alias("unmatched"),
         )
 
+    def overwritten_values(self) -> DataFrame:
+        """Each stored value that the merge changed, beside the new one; both as text."""
+        row_id, columns = self.spec.id, self.spec.attributes
+        old = self.before.select(row_id, F.struct(*columns).alias("old"))
+        cells = (
+            F.struct(
+                F.lit(self.spec.name).alias("table_name"),
+                F.col(row_id).alias("row_id"),
+                F.lit(column).alias("column_name"),
+                F.col("old")[column].cast("string").alias("old_value"),
+                F.col(column).cast("string").alias("new_value"),
+            )
+            for column in columns
+        )
+        return (
+            self.outcomes.where(F.col(ACTION) == UPDATED)
+            .join(old, row_id)
+            .select(F.inline(F.array(*cells)))
+            .where(~F.equal_null("old_value", "new_value"))
+        )
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -72,6 +93,10 @@ class LoadReport:
         """One row of :meth:`MergeResult.counts` for each table."""
         return union_all(merge.counts() for merge in self.merges)
 
+    def overwritten_values(self) -> DataFrame:
+        """:meth:`MergeResult.overwritten_values` of all tables."""
+        return union_all(merge.overwritten_values() for merge in self.merges)
+
 
 def upsert(
     table: Table,
@@ -101,7 +126,7 @@ def upsert(
         table.merge(outcomes.where(F.col(ACTION) != UNCHANGED))
     else:
         outcomes = table.merge(outcomes)
-    return MergeResult(spec.name, stored, outcomes)
+    return MergeResult(spec, stored, outcomes)
 
 
 def measure_facts(facts: DataFrame) -> tuple[Column, int]:

@@ -74,6 +74,18 @@ def warehouse_load_changed_only(
     return load_warehouse(extracts, store, load_time, changed_only=True).counts()
 
 
+def load_change_log(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_time: datetime = NEXT_LOAD_TIME,
+) -> DataFrame:
+    """Load, and return the audit trail: every stored value that was overwritten, and by what."""
+    store = _store(spark, data_dir, output)
+    extracts = read_extracts(spark, data_dir)
+    return load_warehouse(extracts, store, load_time, changed_only=True).overwritten_values()
+
+
 def warehouse_load_restart(
     spark: SparkSession,
     data_dir: str,

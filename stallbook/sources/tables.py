@@ -112,7 +112,10 @@ class Table:
         self._write(EMPTY, self._scan([], self.spec.schema))
 
     def start_from(self, other: Table) -> None:
-        """Take over the rows of ``other``, without copying them if they lie in one place."""
+        """Take over the rows of ``other``.
+
+        If they lie in one place they are not copied, and must stay there until a compaction.
+        """
         first, *later = _live(other.versions())
         if later or first.kind == MERGE:
             self.replace(other.read())
