@@ -32,7 +32,8 @@ def order_month() -> Column:
 
 def report_period(day: Column | str = "month") -> Column:
     """The year and month of ``day`` as text, such as '2024-12'."""
-    return F.date_format(day, PERIOD_FORMAT).alias("report_period")
+    # Spark puts a plus before years above 9999, which a mistyped date or a placeholder can reach.
+    return F.ltrim(F.date_format(day, PERIOD_FORMAT), F.lit("+")).alias("report_period")
 
 
 def month_number(day: Column | str) -> Column:
