@@ -4,9 +4,10 @@ Fingerprints that differ in at most ``k`` bits agree in at least ``8 - k`` of th
 Each distinct fingerprint is posted under its (position, byte) pairs. For the pairs of a posting
 list the shared bytes are tallied, and only those that reach ``8 - k`` have their bits compared.
 
-A byte has only 256 values, so the lists grow with the corpus. A list that is too long is first
-intersected with those of later positions, which raises the tally of all its pairs at once. Pairs
-are formed in short lists only, and no pair that can reach the minimum is lost on the way.
+A byte has only 256 values, so the pairs of its list grow with the square of the corpus. Each list
+is therefore intersected with those of later positions, again and again while it is long, which
+raises the tally of all its pairs at once. Pairs are formed in short lists only, and no pair that
+can reach the minimum is lost on the way.
 """
 
 from __future__ import annotations
@@ -82,8 +83,8 @@ def fingerprint_components(
     ``longest_list`` is the most fingerprints that are paired with each other; it moves work between
     the index and the tally and does not change the result.
     """
-    if not 0 <= max_distance < _BYTES:
-        raise ValueError(f"max_distance must lie between 0 and {_BYTES - 1}")
+    if not 0 <= max_distance <= _BYTES - 2:
+        raise ValueError(f"max_distance must lie between 0 and {_BYTES - 2}")
     distinct = fingerprints.select("fingerprint").distinct()
     lists = _posting_lists(distinct, max_distance, longest_list)
     links = lists.mapInArrow(partial(_tally, max_distance), "node long, root long")
@@ -112,17 +113,20 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
 
 def _posting_lists(fingerprints: DataFrame, max_distance: int, longest_list: int) -> DataFrame:
     """Short lists of ``fingerprints``; two that share enough bytes meet in at least one of them."""
-    needed = _BYTES - max_distance
-    crowded = fingerprints.selectExpr("fingerprint", "0L AS mask", "-1 AS position")
-    short = []
-    for shared in range(needed):
+
+    def with_later_byte(postings: DataFrame, shared: int) -> DataFrame:
         # A close pair can skip no more positions than it has differing bytes.
         later = F.explode(F.sequence(F.col("position") + 1, F.lit(shared + max_distance)))
-        postings = (
-            crowded.select("fingerprint", "mask", later.alias("position"))
+        return (
+            postings.select("fingerprint", "mask", later.alias("position"))
             .withColumn("mask", F.expr("mask | shiftleft(255L, 8 * position)"))
             .withColumn("bytes", F.expr("fingerprint & mask"))
         )
+
+    crowded = with_later_byte(fingerprints.selectExpr("*", "0L AS mask", "-1 AS position"), 0)
+    short = []
+    for shared in range(1, _BYTES - max_distance):
+        postings = with_later_byte(crowded, shared)
         lengths = postings.groupBy("bytes", "mask").agg(F.count("*").alias("length"))
         postings = materialize(lookup(postings, lengths.where("length > 1"), ["bytes", "mask"]))
         short.append(postings.where(F.col("length") <= longest_list))
