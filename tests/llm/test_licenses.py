@@ -15,7 +15,7 @@ ENDORSE = """ * 3. No name may be used to endorse or promote products derived fr
 """
 HOLDER = " * Copyright (c) 2020 Nobody. All rights reserved.\n *\n"
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of it. "
-MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
+MIT_NOTICE = "This copyright notice and this permission notice shall be included in all copies. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU = """# You can redistribute it and/or modify it under the terms of the GNU {} Public
 # License as published by the Free Software Foundation; either version {} of the License."""
@@ -77,7 +77,7 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_ready_made_query_finds_every_notice_in_the_jvm(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
-    mentioning = docs.where("text RLIKE '(?i)licensed? |license[.]|rights reserved'").select("doc_id")
+    mentioning = docs.where("text RLIKE '(?i)licensed? |license[.]|rights reserved'")[["doc_id"]]
     result = license_scan(spark, small_dir)
     named = result.where("license_category NOT IN ('none', 'unknown')").select("doc_id")
     assert in_order(named.collect()) == in_order(mentioning.collect()) != []
