@@ -5,6 +5,12 @@ from datetime import date, datetime
 # The load that the current extracts are waiting for.
 NEXT_LOAD_TIME = datetime(2025, 2, 1, 3)
 
+# The moment up to which the status log is complete.
+STATUS_LOG_END = datetime(2025, 2, 1)
+
+# Customers without an order from this day on are dormant.
+DORMANCY_CUTOFF = date(2023, 1, 1)
+
 # The mark of the last mart refresh, and the day of the next one.
 LAST_MARK = date(2024, 12, 25)
 REFRESH_DATE = date(2025, 1, 2)

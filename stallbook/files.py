@@ -31,6 +31,13 @@ class SharedPath:
         """Bytes stored at or below the path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def move_to(self, path: str) -> None:
+        """Rename the file or folder; fails if ``path`` exists."""
+        target = self._java("org.apache.hadoop.fs.Path")(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"cannot move {self.qualified()} to {path}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

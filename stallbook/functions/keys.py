@@ -32,6 +32,11 @@ def null_columns(columns: Sequence[str]) -> Column:
     return names_where({column: F.isnull(column) for column in columns})
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """Sixteen bytes of SHA-256 that stand for the values of ``columns``; null is a value."""
+    return F.unhex(F.left(F.sha2(F.to_json(F.struct(*columns)), 256), F.lit(32)))
+
+
 def uniform_key(dimension: Dimension) -> list[Column]:
     """A business key as :data:`UNIFORM_KEY`. The detail is an email or a description."""
     parts = [*map(F.col, dimension.business_key), F.lit(None).cast(MONEY)]

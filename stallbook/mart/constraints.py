@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import names_where
-from stallbook.schemas import MART, MONEY
+from stallbook.schemas import MONEY
 
 PERIOD_LENGTH = 7
 
@@ -56,11 +56,3 @@ def violations(candidates: DataFrame) -> DataFrame:
         for name in checks
     )
     return customers.agg(F.array(*per_rule).alias("rules")).select(F.inline("rules"))
-
-
-def require_unique_ids(mart: DataFrame) -> None:
-    """Raise ``ValueError`` if an id is null or comes twice."""
-    ids = mart.groupBy(MART.id).count()
-    clash = ids.where(F.isnull(MART.id) | (F.col("count") > 1)).first()
-    if clash:
-        raise ValueError(f"{clash['count']} mart rows have the id {clash[MART.id]}")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant, lead_days, order_month, report_period
 from stallbook.mart.rows import MEMBER_LOAD_TIME
-from stallbook.operators.joins import union_all
+from stallbook.operators.joins import lookup, union_all
 from stallbook.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, LOAD_TIME, PRODUCT
 from stallbook.sources.warehouse import Warehouse
 
@@ -23,12 +22,11 @@ def in_delta(mark: date) -> Column:
     return F.greatest(LOAD_TIME, *(spec.load_time for spec in DIMENSIONS)) > instant(mark)
 
 
-def delta(warehouse: Warehouse, mark: date) -> DataFrame:
-    """The orders for which :func:`in_delta` holds.
+def sifted_facts(warehouse: Warehouse, mark: date) -> DataFrame:
+    """The facts that were loaded after the start of ``mark``, or refer to a member that was.
 
-    That condition spans four tables, so Spark has to join all facts to all members to test it. If
-    the changed members are few enough to broadcast their ids, the facts are sifted as they are
-    read instead, and only the delta is joined. If there are none, the scan skips older files.
+    Only the ids of changed members are joined, and their count decides whether they are broadcast.
+    If there are none, the scan skips older files.
     """
     loaded_later = F.col(LOAD_TIME) > instant(mark)
     changed = {
@@ -36,15 +34,23 @@ def delta(warehouse: Warehouse, mark: date) -> DataFrame:
     }
     names = union_all(ids.select(F.lit(spec.name).alias("name")) for spec, ids in changed.items())
     counts = dict(names.groupBy("name").count().collect())
-    if sum(counts.values()) > MAX_BROADCAST_IDS:
-        return warehouse.orders().where(in_delta(mark))
 
     facts, flags = warehouse.facts, sorted(counts)
     for spec, ids in changed.items():
         if spec.name in flags:
-            facts = facts.join(F.broadcast(ids.withColumn(spec.name, F.lit(True))), spec.id, "left")
-    sifted = facts.where(F.coalesce(*flags, loaded_later)).drop(*flags)
-    return replace(warehouse, facts=sifted).orders()
+            ids = ids.withColumn(spec.name, F.lit(True))
+            ids = F.broadcast(ids) if sum(counts.values()) <= MAX_BROADCAST_IDS else ids
+            facts = lookup(facts, ids, [spec.id], "left")
+    return facts.where(F.coalesce(*flags, loaded_later)).drop(*flags)
+
+
+def delta(warehouse: Warehouse, mark: date) -> DataFrame:
+    """The orders for which :func:`in_delta` holds.
+
+    That condition spans four tables, so Spark would join all facts to all members to test it. The
+    facts are sifted by ids instead, and only those that remain get their members' columns.
+    """
+    return Warehouse(sifted_facts(warehouse, mark), warehouse.dimensions).orders()
 
 
 def changed_orders(warehouse: Warehouse, mark: date) -> DataFrame:

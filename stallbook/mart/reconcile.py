@@ -113,14 +113,26 @@ def legacy_updates(warehouse: Warehouse, mart: DataFrame, mark: date) -> DataFra
         .groupBy("customer_id", order_month())
         .agg(F.count("*").alias("true_orders"), F.sum("product_price").alias("true_spend"))
     )
+    return inflated(months.join(factors, "customer_id"))
+
+
+def inflated(months: DataFrame) -> DataFrame:
+    """The legacy figures of customer months. They grow with a square and can outgrow a bigint."""
     inflation = F.col("delta_orders") * F.col("mart_rows")
-    return months.join(factors, "customer_id").select(
+    return months.select(
         "customer_id",
         report_period(),
         inflation.alias("inflation"),
         "true_orders",
         "true_spend",
-        F.try_multiply("true_orders", inflation).alias("count_order"),
+        (F.col("true_orders").cast("decimal(38,0)") * inflation).alias("count_order"),
         (F.col("true_spend") * inflation).cast("decimal(38,2)").alias("customer_money_spend"),
         "candidate_rows",
     )
+
+
+def with_bigint_counts(updates: DataFrame) -> DataFrame:
+    """:func:`legacy_updates` with ``count_order`` in the mart's type; an overflow is an error."""
+    overflow = F.raise_error(F.format_string("count_order %s outgrows a bigint", "count_order"))
+    narrowed = F.col("count_order").try_cast("long")
+    return updates.withColumn("count_order", F.coalesce(narrowed, overflow))

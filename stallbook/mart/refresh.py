@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.mart.constraints import violations
-from stallbook.mart.delta import changed_customers
-from stallbook.mart.rows import MEMBER_LOAD_TIME, candidate_rows
+from stallbook.mart.delta import sifted_facts
+from stallbook.mart.rows import DELTA_LOAD_TIME, MEMBER_LOAD_TIME, candidate_rows, changed_rows
 from stallbook.mart.store import MartStore
 from stallbook.operators.merge import ACTION, INSERTED, KEPT, UPDATED
+from stallbook.schemas import CUSTOMER
 from stallbook.scratch import materialize, staged
 from stallbook.session import concurrently
 from stallbook.sources.warehouse import Warehouse
@@ -88,29 +89,29 @@ def rebuild_mart_strictly(warehouse: Warehouse, mart: MartStore, run_date: date)
 
 
 def recompute_customers(warehouse: Warehouse, mart: MartStore, customers: DataFrame) -> None:
-    """Recompute all mart rows of the distinct ``customers`` from their whole history.
-
-    The history is taken out of the fact first, so that the fact is read only once.
-    """
-    with (
-        staged(warehouse.of_customers(customers).facts) as history,
-        staged(candidate_rows(Warehouse(history, warehouse.dimensions))) as candidates,
-    ):
+    """Recompute all mart rows of the distinct ``customers`` from their whole history."""
+    with staged(candidate_rows(warehouse.of_customers(customers))) as candidates:
         mart.replace_customers(customers, candidates)
 
 
 def apply_delta(warehouse: Warehouse, mart: MartStore, run_date: date) -> RefreshReport:
     """The first half of a refresh: recompute the customers that changed since the logged mark.
 
-    The new mark is the day of the delta's latest member load, or ``run_date`` if it is empty.
+    A first look at ids and load times alone narrows the customers down. Their history then passes
+    the star once. The new mark is the day of the delta's latest member load, or ``run_date`` if
+    the delta is empty.
     """
     old_mark, version = mart.mark(), mart.rows.version()
-    with staged(changed_customers(warehouse, old_mark)) as changed:
-        customers, orders, new_mark = changed.agg(
-            F.count("*"), F.sum("delta_orders"), F.max(MEMBER_LOAD_TIME).cast("date")
+    touched = sifted_facts(warehouse.superset(), old_mark).select(CUSTOMER.id).distinct()
+    with (
+        staged(touched) as touched,
+        staged(changed_rows(warehouse.of_customers(touched), old_mark)) as candidates,
+    ):
+        customers, orders, new_mark = candidates.agg(
+            F.count_distinct(CUSTOMER.id), F.sum("delta_orders"), F.to_date(F.max(DELTA_LOAD_TIME))
         ).first()
         if customers:
-            recompute_customers(warehouse, mart, changed)
+            mart.replace_customers(candidates.select(CUSTOMER.id).distinct(), candidates)
     return RefreshReport(mart, version, old_mark, new_mark or run_date, orders or 0, customers)
 
 

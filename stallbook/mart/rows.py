@@ -1,85 +1,101 @@
 """What the mart says about a customer and month.
 
-Orders are first reduced to counts under keys that spread evenly. Only those counts, whose number
-the calendar bounds, meet by customer. So a customer with a third of all orders is no hot key.
+The star is joined once, and its orders are reduced to counts under keys that spread evenly. Only
+as many counts as the calendar allows meet by customer. So a customer with a third of all orders is
+no hot key. The counts add up, which lets a stream keep them in place of its facts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.functions.dates import lead_days, order_month, report_period
+from stallbook.functions.dates import instant, lead_days, order_month, report_period
 from stallbook.functions.money import mean_price, platform_share
 from stallbook.functions.status import status_counts
 from stallbook.operators.ordered import histogram_median
 from stallbook.operators.ranking import most_frequent
-from stallbook.schemas import CUSTOMER, DAYS, DIMENSIONS, MONEY_TOTAL, STATUS_COUNTS, Dimension
+from stallbook.schemas import CRAFTSMAN, CUSTOMER, DAYS, DIMENSIONS, LOAD_TIME, Dimension
 from stallbook.sources.warehouse import Warehouse
 
 MEMBER_LOAD_TIME = "member_load_dttm"
+DELTA_LOAD_TIME = "delta_load_dttm"
 
+_PARTNERS = {CUSTOMER: CRAFTSMAN, CRAFTSMAN: CUSTOMER}
+_DAY_KEY = ["by_days", "month", "days"]
+_CHOICES = ["product_type", "partner"]
 
-def month_figures(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    """Money, orders by status and median lead time for each member id and ``month``.
 
-    Money skips null prices and is null without any. The caller joins ``dimension``, so
-    ``member_load_dttm`` is the latest load time in the other two.
+def order_counts(
+    warehouse: Warehouse, dimension: Dimension, scope: Sequence[str] = (), *more: Column
+) -> DataFrame:
+    """Additive measures of the orders of each customer or craftsman id, from one pass.
+
+    A row counts ``by_days``, that is a ``month`` and lead time, or else a ``product_type`` or a
+    ``partner``. Those two are counted within ``scope``: per month, or by default over all time.
+    The caller joins ``dimension``, so ``member_load_dttm`` is the latest load in the other two.
     """
-    key, counts = [dimension.id, "month"], ["count_order", *STATUS_COUNTS]
-    other_loads = [spec.load_time for spec in DIMENSIONS if spec != dimension]
-    histogram = (
-        warehouse.orders(without=dimension)
-        .groupBy(dimension.id, order_month(), lead_days().alias("days"))
-        .agg(
-            F.sum("product_price").alias("turnover"),
-            F.count("product_price").alias("priced"),
-            F.count("*").alias("count_order"),
-            *status_counts(),
-            F.max(F.greatest(*other_loads)).alias(MEMBER_LOAD_TIME),
-        )
+    partner = F.col(_PARTNERS[dimension].id)
+    orders = _orders(warehouse, dimension).withColumn("partner", partner)
+    sets = [["month", "days"], *([*scope, choice] for choice in _CHOICES)]
+    grouped = orders.groupingSets(
+        [[dimension.id, *columns] for columns in sets], dimension.id, "month", "days", *_CHOICES
     )
-    turnover = F.sum("turnover").cast(MONEY_TOTAL)
-    # Partitioning by the id alone serves the months here and the caller's joins alike.
-    months = histogram_median(
-        histogram.repartition(dimension.id),
-        key,
-        "days",
-        "count_order",
-        turnover.alias("turnover"),
-        platform_share(turnover).alias("platform_money"),
-        mean_price(turnover, F.sum("priced")).alias("avg_price_order"),
-        *(F.sum(count).alias(count) for count in counts),
-        F.max(MEMBER_LOAD_TIME).alias(MEMBER_LOAD_TIME),
+    return grouped.agg((F.grouping("days") == 0).alias("by_days"), *_measures(dimension), *more)
+
+
+def added_up(counts: DataFrame, dimension: Dimension) -> DataFrame:
+    """The :func:`order_counts` of several sets of orders as those of all of them."""
+    key = [dimension.id, *_DAY_KEY, *_CHOICES]
+    return counts.groupBy(*key).agg(*_totals(counts, key))
+
+
+def member_months(counts: DataFrame, dimension: Dimension, scope: Sequence[str] = ()) -> DataFrame:
+    """The :func:`month_figures` of ``counts``, with the favourites and ``partners`` of ``scope``.
+
+    Ties for ``top_product_category`` and ``top_partner`` go to the smallest.
+    """
+    key = [dimension.id, *_DAY_KEY]
+    choices = {
+        "top_product_category": most_frequent("product_type", "count_order"),
+        "top_partner": most_frequent("partner", "count_order"),
+        "partners": F.count("partner"),
+    }
+    # Partners can be many, so they are folded into one row before a member's rows meet.
+    folded = counts.groupBy(*key).agg(
+        *_totals(counts, key + _CHOICES), *(value.alias(name) for name, value in choices.items())
     )
-    median = F.col("median").cast(DAYS)
-    return months.withColumn("median_time_order_completed", median).drop("median")
+    in_scope = Window.partitionBy(dimension.id, *scope)
+    histogram = (
+        _by_member(folded, dimension)
+        .withColumns({name: F.max(name).over(in_scope) for name in choices})
+        .where("by_days")
+        .drop("by_days")
+    )
+    return _months(histogram, dimension, list(choices))
 
 
-def choice_counts(
-    orders: DataFrame, group: Sequence[str] = ("customer_id",), partner: str = "craftsman_id"
-) -> DataFrame:
-    """Each group's ``orders`` per category and, in further rows, per ``partner``, in one pass.
+def month_figures(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    """Money, orders by status and median lead time for each member id and ``month``.
 
-    A row counts a partner if that id is set, and otherwise a ``product_type``.
+    Money skips null prices and is null without any.
     """
-    sets = [[*group, "product_type"], [*group, partner]]
-    grouped = orders.groupingSets(sets, *group, "product_type", partner)
-    return grouped.agg(F.count("*").alias("orders"))
+    orders = _orders(warehouse, dimension)
+    histogram = orders.groupBy(dimension.id, "month", "days").agg(*_measures(dimension))
+    return _months(_by_member(histogram, dimension), dimension)
 
 
-def favourites(orders: DataFrame) -> DataFrame:
-    """Each customer's most ordered category and craftsman; ties go to the smallest."""
-    return (
-        choice_counts(orders)
-        .groupBy("customer_id")
-        .agg(
-            most_frequent("product_type", "orders").alias("top_product_category"),
-            most_frequent("craftsman_id", "orders").alias("top_craftsman"),
-        )
-    )
+def choice_counts(orders: DataFrame) -> DataFrame:
+    """Each customer's ``orders`` per category and, in further rows, per craftsman, in one pass.
+
+    A row counts a craftsman if that id is set, and otherwise a ``product_type``.
+    """
+    choices = ["product_type", CRAFTSMAN.id]
+    grouped = orders.groupingSets([[CUSTOMER.id, one] for one in choices], CUSTOMER.id, *choices)
+    return grouped.agg(F.count("*").alias("orders"))
 
 
 def candidate_rows(warehouse: Warehouse) -> DataFrame:
@@ -87,18 +103,92 @@ def candidate_rows(warehouse: Warehouse) -> DataFrame:
 
     Undated orders form a row with a null period. Favourites cover the customer's whole history.
     """
-    customers = favourites(warehouse.orders(without=CUSTOMER)).join(
-        warehouse.members(CUSTOMER), "customer_id"
+    return rows_from_counts(order_counts(warehouse, CUSTOMER), warehouse.dimensions[CUSTOMER])
+
+
+def changed_rows(warehouse: Warehouse, mark: date) -> DataFrame:
+    """The :func:`candidate_rows` of the customers with an order that changed since ``mark``.
+
+    Each has the number of its ``delta_orders``, and their members' latest ``delta_load_dttm``.
+    """
+    other_loads = _other_loads(CUSTOMER)
+    changed = F.greatest(LOAD_TIME, other_loads) > instant(mark)
+    counts = order_counts(
+        warehouse,
+        CUSTOMER,
+        (),
+        F.count_if(changed).alias("delta_orders"),
+        F.max(F.when(changed, other_loads)).alias(DELTA_LOAD_TIME),
     )
+    # A change of the customer is a change of all their orders.
+    whole = F.col(LOAD_TIME) > instant(mark)
+    latest = F.when(F.col("delta_orders") > 0, F.greatest(DELTA_LOAD_TIME, LOAD_TIME))
+    delta = {
+        "delta_orders": F.when(whole, F.col("count_order")).otherwise(F.col("delta_orders")),
+        DELTA_LOAD_TIME: F.when(whole, F.col(MEMBER_LOAD_TIME)).otherwise(latest),
+    }
     return (
-        month_figures(warehouse, CUSTOMER)
-        .join(customers, "customer_id")
-        .withColumns(
-            {
-                "customer_money_spend": F.col("turnover"),
-                "report_period": report_period(),
-                MEMBER_LOAD_TIME: F.greatest(MEMBER_LOAD_TIME, CUSTOMER.load_time),
-            }
-        )
-        .drop("turnover", "month", CUSTOMER.load_time)
+        rows_from_counts(counts, warehouse.dimensions[CUSTOMER])
+        .withColumns(delta)
+        .withColumn("_changes", F.sum("delta_orders").over(Window.partitionBy(CUSTOMER.id)))
+        .where("_changes > 0")
+        .drop("_changes")
     )
+
+
+def rows_from_counts(counts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The :func:`candidate_rows` that follow from the :func:`order_counts` of ``customers``."""
+    return (
+        member_months(counts, CUSTOMER)
+        .join(customers, CUSTOMER.id)
+        .withColumnsRenamed({"turnover": "customer_money_spend", "top_partner": "top_craftsman"})
+        .withColumn("report_period", report_period())
+        .withColumn(MEMBER_LOAD_TIME, F.greatest(MEMBER_LOAD_TIME, LOAD_TIME))
+        .drop("month", "partners")
+    )
+
+
+def _orders(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    orders = warehouse.orders(without=dimension)
+    return orders.withColumns({"month": order_month(), "days": lead_days()})
+
+
+def _other_loads(dimension: Dimension) -> Column:
+    return F.greatest(*(spec.load_time for spec in DIMENSIONS if spec != dimension))
+
+
+def _measures(dimension: Dimension) -> list[Column]:
+    return [
+        F.sum("product_price").alias("turnover"),
+        F.count("product_price").alias("priced"),
+        F.count("*").alias("count_order"),
+        *status_counts(),
+        F.max(_other_loads(dimension)).alias(MEMBER_LOAD_TIME),
+    ]
+
+
+def _totals(counts: DataFrame, key: Sequence[str]) -> list[Column]:
+    """Aggregates over the measures beside ``key``: the latest of load times, the sum of others."""
+    return [
+        F.expr(f"CAST({'max' if name.endswith(LOAD_TIME) else 'sum'}({name}) AS {kind}) AS {name}")
+        for name, kind in counts.dtypes
+        if name not in key
+    ]
+
+
+def _by_member(histogram: DataFrame, dimension: Dimension) -> DataFrame:
+    # Partitioning by the id alone serves the months, the favourites and the caller's join alike.
+    return histogram.repartition(dimension.id).sortWithinPartitions(dimension.id, "month", "days")
+
+
+def _months(histogram: DataFrame, dimension: Dimension, constant: Sequence[str] = ()) -> DataFrame:
+    key = [dimension.id, "month"]
+    totals = _totals(histogram, [*key, "days", *constant])
+    kept = (F.any_value(name).alias(name) for name in constant)
+    figures = {
+        "platform_money": platform_share(F.col("turnover")),
+        "avg_price_order": mean_price(F.col("turnover"), F.col("priced")),
+        "median_time_order_completed": F.col("median").cast(DAYS),
+    }
+    months = histogram_median(histogram, key, "days", "count_order", *totals, *kept)
+    return months.withColumns(figures).drop("median", "priced")

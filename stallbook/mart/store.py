@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.mart.constraints import require_unique_ids, split_valid
+from stallbook.mart.constraints import split_valid
 from stallbook.operators.ids import fill_ids
 from stallbook.operators.merge import ACTION, INSERTED, UPDATED, replacement
 from stallbook.schemas import LOAD_LOG, LOAD_TIME, MART, MART_QUARANTINE
+from stallbook.scratch import staged
 from stallbook.session import concurrently
 from stallbook.sources.tables import Table
 
@@ -47,14 +47,13 @@ class MartStore:
         self.log.append(self.log.read().agg(next_id.alias("id"), F.lit(day).alias(LOAD_TIME)))
 
     def replace_all(self, candidates: DataFrame) -> None:
-        """Make the valid ``candidates`` the whole mart, and the others the whole quarantine."""
+        """Make the valid ``candidates`` the whole mart, and the others the whole quarantine.
+
+        The mart goes first: if its ids fail their check, both stay as they were.
+        """
         valid, invalid = split_valid(candidates)
-        concurrently(
-            self.spark,
-            partial(self.rows.replace, fill_ids(valid, MART.id, MART.business_key, 0)),
-            partial(self.quarantine.replace, invalid),
-        )
-        require_unique_ids(self.rows.read())
+        self.rows.replace(fill_ids(valid, MART.id, MART.business_key, self.rows.last_id()))
+        self.quarantine.replace(invalid)
 
     def replace_customers(self, customers: DataFrame, candidates: DataFrame) -> None:
         """Replace all rows of the distinct ``customers`` by their ``candidates``.
@@ -64,12 +63,8 @@ class MartStore:
         """
         valid, invalid = split_valid(candidates)
         ids, key = customers.select(*MART.merge_key), list(MART.business_key)
-
-        def merge_rows() -> None:
-            stored = self.rows.read().join(ids, ids.columns, "left_semi").select(*key, MART.id)
-            action = F.when(F.isnull(MART.id), INSERTED).otherwise(UPDATED)
-            rows = valid.join(stored, key, "left").withColumn(ACTION, action)
+        stored = self.rows.read().join(ids, ids.columns, "left_semi").select(*key, MART.id)
+        action = F.when(F.isnull(MART.id), INSERTED).otherwise(UPDATED)
+        with staged(valid.join(stored, key, "left").withColumn(ACTION, action)) as rows:
             self.rows.merge(replacement(ids, fill_ids(rows, MART.id, key, self.rows.last_id())))
-
-        merge_quarantine = partial(self.quarantine.merge, replacement(ids, invalid))
-        concurrently(self.spark, merge_rows, merge_quarantine)
+        self.quarantine.merge(replacement(ids, invalid))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
-from stallbook.scratch import materialize
+from stallbook.scratch import iterate, materialize
 
 DAMPING = 0.85
 
@@ -22,14 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes a number of steps that grows only with the logarithm of the longest chain.
     """
     ends = edges.columns
-    links = materialize(
+    links = (
         edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
         .where("node != root")
         .distinct()
     )
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    return iterate(links, lambda links: _small_star(_large_star(links)), until=_only_stars)
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -1,28 +1,63 @@
-"""Surrogate ids for new rows, handed out by the tasks that write them."""
+"""Surrogate ids: handing them out without a single-task step, and checking them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.schemas import TableSpec
+
+_BUCKETS_PER_PARTITION = 8
+
 
 def fill_ids(rows: DataFrame, id_column: str, key: Sequence[str], last_id: int) -> DataFrame:
-    """Give each row whose ``id_column`` is missing or null a unique id above ``last_id``.
+    """Number the rows whose ``id_column`` is missing or null on from ``last_id``, without gaps.
 
-    Each partition counts through a range of its own, which takes no shuffle and no coordination,
-    at the price of gaps. It counts in the order of the unique ``key``, so a task that is run again
-    after the loss of an executor gives the same ids. Another job may partition the rows
-    differently, though: write the result once, and go on from what was written.
+    They are dealt into buckets by their unique ``key``, and each bucket counts on from the sizes
+    of those before it. So the ids depend on the keys alone, and a task that is run again gives the
+    same ones. ``rows`` are read more than once and should be staged.
     """
-    new_id = F.monotonically_increasing_id() + (last_id + 1)
-    if id_column in rows.columns:
-        new_id = F.coalesce(id_column, new_id)
-    return rows.sortWithinPartitions(*key).withColumn(id_column, new_id)
+    spark = rows.sparkSession
+    if id_column not in rows.columns:
+        rows = rows.withColumn(id_column, F.lit(None).cast("long"))
+    n_buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*key), F.lit(n_buckets))
+    new = rows.where(F.isnull(id_column)).withColumn("_bucket", bucket)
+
+    buckets, sizes = new.groupBy("_bucket").count().toArrow().sort_by("_bucket").columns
+    starts = last_id + np.cumsum(sizes.to_numpy()) - sizes.to_numpy()
+    offsets = spark.createDataFrame(pa.table({"_bucket": buckets, "_start": starts}))
+    new_id = F.col("_start") + F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))
+    numbered = new.join(F.broadcast(offsets), "_bucket").withColumn(id_column, new_id)
+    return rows.where(F.isnotnull(id_column)).unionByName(numbered.drop("_bucket", "_start"))
 
 
 def greatest_ids(rows: DataFrame, *columns: str) -> dict[str, int]:
     """The greatest value of each id column, and at least 0."""
-    found = rows.agg(*(F.max(column) for column in columns)).first()
+    found = rows.agg(*map(F.max, columns)).first()
     return {column: max(value or 0, 0) for column, value in zip(columns, found)}
+
+
+def require_unique_ids(
+    rows: DataFrame, spec: TableSpec, taken: Column | None = None
+) -> dict[str, int]:
+    """Raise ``ValueError`` if an id is null, comes twice or is ``taken``.
+
+    The same pass finds the :func:`greatest_ids` of the table's id columns, which are returned.
+    """
+    ids = rows.groupBy(spec.id).agg(
+        F.count("*").alias("_rows"),
+        F.bool_or(F.lit(False) if taken is None else taken).alias("_taken"),
+        *(F.max(column).alias(column) for column in spec.ids if column != spec.id),
+    )
+    is_bad = F.isnull(spec.id) | (F.col("_rows") > 1) | F.col("_taken")
+    clash, *found = ids.agg(
+        F.max(F.when(is_bad, F.struct("_rows", spec.id))), *map(F.max, spec.ids)
+    ).first()
+    if clash:
+        raise ValueError(f"{clash[0]} {spec.name} rows have the id {clash[1]}, which is not free")
+    return {column: max(value or 0, 0) for column, value in zip(spec.ids, found)}

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.ids import fill_ids
 from stallbook.operators.joins import match_stored
 from stallbook.schemas import TableSpec
 
@@ -18,30 +17,42 @@ KEPT = "kept"
 
 
 def upsert_outcomes(
-    stored: DataFrame,
-    incoming: DataFrame,
-    spec: TableSpec,
-    last_id: int,
-    changed_only: bool = False,
+    stored: DataFrame, incoming: DataFrame, spec: TableSpec, changed_only: bool = False
 ) -> DataFrame:
     """What merging ``incoming``, with one row per business key, does to ``stored``.
 
-    Every stored row with an incoming key is 'updated' with its attributes; with
-    ``changed_only`` it is 'unchanged' if it has them already. Other keys are 'inserted', with an
-    id above ``last_id``.
+    Every stored row with an incoming key is 'updated' with its attributes, and has its earlier ones
+    in ``old``; with ``changed_only`` it is 'unchanged' if they are the same. Other keys are
+    'inserted', and have no id yet.
     """
     key, attributes = spec.business_key, spec.attributes
-    compared = [F.struct(*attributes).alias("values")] if changed_only else []
     matched, new = match_stored(
-        incoming.select(*key, *attributes), stored.select(*key, spec.id, *compared), key
+        incoming.select(*key, *attributes),
+        stored.select(*key, spec.id, F.struct(*attributes).alias("old")),
+        key,
     )
+    row_id, old = (F.col("stored")[name].alias(name) for name in (spec.id, "old"))
     action = F.lit(UPDATED)
     if changed_only:
-        same = F.col("stored.values") == F.struct(*attributes)
-        action = F.when(same, UNCHANGED).otherwise(action)
-    updated = matched.select(f"stored.{spec.id}", *key, *attributes, action.alias(ACTION))
-    inserted = fill_ids(new, spec.id, key, last_id).withColumn(ACTION, F.lit(INSERTED))
-    return updated.unionByName(inserted)
+        action = F.when(old == F.struct(*attributes), UNCHANGED).otherwise(action)
+    updated = matched.select(row_id, old, *key, *attributes, action.alias(ACTION))
+    return updated.unionByName(new.withColumn(ACTION, F.lit(INSERTED)), allowMissingColumns=True)
+
+
+def overwritten_values(outcomes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The ``outcomes`` once for each stored value that they change, with both values as text."""
+    cells = (
+        F.struct(
+            F.lit(spec.name).alias("table_name"),
+            F.col(spec.id).alias("row_id"),
+            F.lit(column).alias("column_name"),
+            F.col("old")[column].cast("string").alias("old_value"),
+            F.col(column).cast("string").alias("new_value"),
+        )
+        for column in spec.attributes
+    )
+    updated = outcomes.where(F.col(ACTION) == UPDATED).select("*", F.inline(F.array(*cells)))
+    return updated.where(~F.equal_null("old_value", "new_value"))
 
 
 def replacement(keys: DataFrame, rows: DataFrame) -> DataFrame:

@@ -11,15 +11,27 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.dates import instant
+from stallbook.functions.dates import instant, month_number
+from stallbook.operators.ids import fill_ids
 from stallbook.operators.joins import union_all
-from stallbook.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED, upsert_outcomes
+from stallbook.operators.merge import (
+    ACTION,
+    INSERTED,
+    UNCHANGED,
+    UPDATED,
+    overwritten_values,
+    replacement,
+    upsert_outcomes,
+)
 from stallbook.plans.members import resolve_ids, winning_facts, winning_members
 from stallbook.schemas import (
+    CHANGE_LOGS,
     DIMENSIONS,
     FACT,
     FEED,
@@ -36,6 +48,8 @@ from stallbook.sources.warehouse import Dimensions, WarehouseStore
 
 logger = logging.getLogger(__name__)
 
+_MAX_GAPS = 50
+
 
 @dataclass(frozen=True)
 class MergeResult:
@@ -60,27 +74,6 @@ class MergeResult:
             (total - changed - unchanged).alias("unmatched"),
         )
 
-    def overwritten_values(self) -> DataFrame:
-        """Each stored value that the merge changed, beside the new one; both as text."""
-        row_id, columns = self.spec.id, self.spec.attributes
-        old = self.before.select(row_id, F.struct(*columns).alias("old"))
-        cells = (
-            F.struct(
-                F.lit(self.spec.name).alias("table_name"),
-                F.col(row_id).alias("row_id"),
-                F.lit(column).alias("column_name"),
-                F.col("old")[column].cast("string").alias("old_value"),
-                F.col(column).cast("string").alias("new_value"),
-            )
-            for column in columns
-        )
-        return (
-            self.outcomes.where(F.col(ACTION) == UPDATED)
-            .join(old, row_id)
-            .select(F.inline(F.array(*cells)))
-            .where(~F.equal_null("old_value", "new_value"))
-        )
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -93,10 +86,6 @@ class LoadReport:
         """One row of :meth:`MergeResult.counts` for each table."""
         return union_all(merge.counts() for merge in self.merges)
 
-    def overwritten_values(self) -> DataFrame:
-        """:meth:`MergeResult.overwritten_values` of all tables."""
-        return union_all(merge.overwritten_values() for merge in self.merges)
-
 
 def upsert(
     table: Table,
@@ -106,35 +95,54 @@ def upsert(
     changed_only: bool = False,
     last_id: int | None = None,
     within: Column | None = None,
+    change_log: Table | None = None,
 ) -> MergeResult:
     """Merge one row per business key into a warehouse table and stamp what is written.
 
     With ``changed_only``, stored rows that have the incoming values already are left alone. New
     ids lie above ``last_id``, by default the table's own. ``within`` is a condition that all
-    incoming keys meet; it lets the scan of the table skip files.
+    incoming keys meet; it lets the scan of the table skip files. Values are entered in
+    ``change_log`` before they are overwritten.
     """
     spec, stored = table.spec, table.read()
-    outcomes = upsert_outcomes(
-        stored if within is None else stored.where(within),
-        incoming,
-        spec,
-        table.last_id() if last_id is None else last_id,
-        changed_only,
-    ).withColumn(LOAD_TIME, instant(load_time))
-    if changed_only:
-        outcomes = materialize(outcomes)
-        table.merge(outcomes.where(F.col(ACTION) != UNCHANGED))
-    else:
-        outcomes = table.merge(outcomes)
+    last_id = table.last_id() if last_id is None else last_id
+    relevant = stored if within is None else stored.where(within)
+    matched = upsert_outcomes(relevant, incoming, spec, changed_only)
+    with staged(matched.withColumn(LOAD_TIME, instant(load_time))) as matched:
+        steps = [partial(fill_ids, matched.drop("old"), spec.id, spec.business_key, last_id)]
+        if change_log:
+            steps.append(partial(_log_changes, change_log, table, matched))
+        outcomes, *_ = concurrently(table.spark, *steps)
+        if changed_only:
+            outcomes = materialize(outcomes)
+            table.merge(outcomes.where(F.col(ACTION) != UNCHANGED))
+        else:
+            outcomes = table.merge(outcomes)
     return MergeResult(spec, stored, outcomes)
 
 
+def _log_changes(change_log: Table, table: Table, outcomes: DataFrame) -> None:
+    # Entries for the same version are those of a load that stopped before its merge; they go.
+    version = F.lit(table.version()).alias("version")
+    entries = overwritten_values(outcomes, table.spec).select("*", version)
+    change_log.merge(replacement(table.spark.range(1, numPartitions=1).select(version), entries))
+
+
 def measure_facts(facts: DataFrame) -> tuple[Column, int]:
-    """A condition for the span of dates that winning ``facts`` cover, and the rows that lost."""
+    """A condition for the months that winning ``facts`` lie in, and the rows that lost."""
     day = F.unix_date("order_created_date")
-    first, last, losers = facts.agg(F.min(day), F.max(day), F.sum(F.col("feed_rows") - 1)).first()
-    bounds = (F.date_from_unix_date(F.lit(number)) for number in (first, last))
-    return F.col("order_created_date").between(*bounds), losers or 0
+    measures = F.min(day), F.max(day), F.sum(F.col("feed_rows") - 1)
+    months = sorted(facts.groupBy(month_number("order_created_date")).agg(*measures).collect())
+    # Neighbouring months form one span, and only the widest gaps between them are skipped.
+    gaps = {index: months[index][0] - months[index - 1][0] for index in range(1, len(months))}
+    cuts = sorted(index for index in nlargest(_MAX_GAPS, gaps, gaps.get) if gaps[index] > 1)
+    spans = (
+        f"order_created_date BETWEEN date_from_unix_date({months[start][1]})"
+        f" AND date_from_unix_date({months[stop - 1][2]})"
+        for start, stop in pairwise([0, *cuts, len(months)])
+        if months
+    )
+    return F.expr(" OR ".join(spans) or "false"), sum(losers for *_, losers in months)
 
 
 @dataclass(frozen=True)
@@ -203,6 +211,7 @@ class Load:
             changed_only=self.changed_only,
             last_id=self.last_ids[spec.id],
             within=within,
+            change_log=self.store.table(CHANGE_LOGS[spec]),
         )
 
 
@@ -222,7 +231,9 @@ def add_missing_members(store: WarehouseStore, feed: DataFrame, load_time: datet
 
     def add(spec: Dimension) -> None:
         table = store.table(spec)
-        rows = upsert_outcomes(table.read(), winning_members(feed, spec), spec, last_ids[spec.id])
-        table.merge(rows.where(F.col(ACTION) == INSERTED).withColumn(LOAD_TIME, instant(load_time)))
+        outcomes = upsert_outcomes(table.read(), winning_members(feed, spec), spec)
+        with staged(outcomes.where(F.col(ACTION) == INSERTED)) as new:
+            numbered = fill_ids(new, spec.id, spec.business_key, last_ids[spec.id])
+            table.merge(numbered.withColumn(LOAD_TIME, instant(load_time)))
 
     concurrently(store.spark, *(partial(add, spec) for spec in DIMENSIONS))

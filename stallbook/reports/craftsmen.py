@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.dates import order_month, report_period
+from stallbook.functions.dates import report_period
 from stallbook.functions.money import share, total
-from stallbook.mart.rows import choice_counts, month_figures
+from stallbook.mart.rows import member_months, order_counts
 from stallbook.operators.graphs import two_sided_page_rank
 from stallbook.operators.ordered import histogram_median, running_totals
 from stallbook.operators.ranking import most_frequent
@@ -22,21 +22,11 @@ CLASS_B_PERCENT = 95
 
 def month_report(warehouse: Warehouse) -> DataFrame:
     """Per craftsman and month: earnings after commission, orders, lead time and top category."""
-    dated, key = warehouse.dated(), ["craftsman_id", "month"]
-    orders = dated.orders(without=CRAFTSMAN).withColumn("month", order_month())
-    choices = (
-        choice_counts(orders, key, "customer_id")
-        .groupBy(*key)
-        .agg(
-            F.count("customer_id").alias("customers"),
-            most_frequent("product_type", "orders").alias("top_product_category"),
-        )
-    )
+    counts = order_counts(warehouse.dated(), CRAFTSMAN, ["month"])
     turnover, commission = (F.zeroifnull(column) for column in ("turnover", "platform_money"))
     return (
-        month_figures(dated, CRAFTSMAN)
-        .join(dated.members(CRAFTSMAN), "craftsman_id")
-        .join(choices, key)
+        member_months(counts, CRAFTSMAN, ["month"])
+        .join(warehouse.members(CRAFTSMAN), "craftsman_id")
         .select(
             "craftsman_id",
             report_period(),
@@ -44,7 +34,7 @@ def month_report(warehouse: Warehouse) -> DataFrame:
             (turnover - commission).cast(MONEY_TOTAL).alias("craftsman_money"),
             commission.alias("platform_money"),
             "count_order",
-            "customers",
+            F.col("partners").alias("customers"),
             "median_time_order_completed",
             "top_product_category",
             *STATUS_COUNTS,

@@ -44,7 +44,8 @@ class TableSpec:
 
     A merge replaces stored rows by their ``merge_key``, which is never null. ``business_key`` is
     what incoming rows are matched on; stored rows may repeat it. A compaction sorts the rows by
-    ``clustered_by`` and the merge key, so that filters on those columns can skip files.
+    ``clustered_by`` and the merge key, so that filters on those columns can skip files. ``ids``
+    are the table's own surrogate id, which is never issued twice, and those that it refers to.
     """
 
     name: str
@@ -52,6 +53,7 @@ class TableSpec:
     merge_key: tuple[str, ...] = ()
     business_key: tuple[str, ...] = ()
     clustered_by: tuple[str, ...] = ()
+    ids: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -122,6 +124,12 @@ S3_CUSTOMERS = TableSpec("s3_customers", _CUSTOMER_ROW, business_key=("customer_
 S4_ORDERS = TableSpec("s4_orders", _ORDER_ROW + _CRAFTSMAN_ROW + _PRODUCT_ROW + _CUSTOMER_ID)
 S4_CUSTOMERS = TableSpec("s4_customers", _CUSTOMER_ROW, business_key=("customer_id",))
 
+# What source 1 reports about its orders between extracts. No load reads it.
+STATUS_LOG = TableSpec(
+    "s1_status_log",
+    optional(order_id=BIGINT, order_status=TEXT, status_dttm=TIMESTAMP, sent_dttm=TIMESTAMP),
+)
+
 # Warehouse.
 _STAMP = required(load_dttm=TIMESTAMP)
 
@@ -130,18 +138,21 @@ CRAFTSMAN = Dimension(
     required(craftsman_id=BIGINT) + _CRAFTSMAN + _STAMP,
     merge_key=("craftsman_id",),
     business_key=("craftsman_name", "craftsman_email"),
+    ids=("craftsman_id",),
 )
 PRODUCT = Dimension(
     "d_product",
     required(product_id=BIGINT) + _PRODUCT + _STAMP,
     merge_key=("product_id",),
     business_key=("product_name", "product_description", "product_price"),
+    ids=("product_id",),
 )
 CUSTOMER = Dimension(
     "d_customer",
     required(customer_id=BIGINT) + _CUSTOMER + _STAMP,
     merge_key=("customer_id",),
     business_key=("customer_name", "customer_email"),
+    ids=("customer_id",),
 )
 FACT = TableSpec(
     "f_order",
@@ -151,10 +162,25 @@ FACT = TableSpec(
     merge_key=("order_id",),
     business_key=("product_id", "craftsman_id", "customer_id", "order_created_date"),
     clustered_by=("order_created_date",),
+    ids=("order_id", "product_id", "craftsman_id", "customer_id"),
 )
 DIMENSIONS = (CRAFTSMAN, PRODUCT, CUSTOMER)
 WAREHOUSE_TABLES = (*DIMENSIONS, FACT)
 
+# The audit trail of each warehouse table: the values of its ``version`` that a load overwrote.
+CHANGE_LOGS = {
+    spec: TableSpec(
+        f"{spec.name}_changes",
+        required(table_name=TEXT, row_id=BIGINT, column_name=TEXT)
+        + optional(old_value=TEXT, new_value=TEXT)
+        + required(version=BIGINT)
+        + _STAMP,
+        merge_key=("version",),
+        clustered_by=("row_id",),
+    )
+    for spec in WAREHOUSE_TABLES
+}
+
 # What tells orders apart in the feed, where warehouse ids are not known yet.
 MEMBER_KEYS = tuple(column for dimension in DIMENSIONS for column in dimension.business_key)
 ORDER_KEY = (*MEMBER_KEYS, "order_created_date")
@@ -187,6 +213,7 @@ MART = TableSpec(
     ),
     merge_key=("customer_id",),
     business_key=("customer_id", "report_period"),
+    ids=("id",),
 )
 STATUS_COUNTS = tuple(column for column in MART.columns if column.startswith("count_order_"))
 # The quarantine takes what the mart refuses, so it allows nulls and larger amounts.

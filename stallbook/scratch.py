@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -53,6 +53,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, folder, spark)
 
 
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Repeat ``step`` ``until`` the rows are final. Only the latest result is kept on disk."""
+    spark, earlier = rows.sparkSession, None
+    while True:
+        folder = OwnFolder(spark, new_folder(spark, "stage"))
+        folder.remove_at_exit()
+        rows = _write_and_read(rows, folder, spark)
+        if earlier:
+            earlier.remove()
+        if until(rows):
+            return rows
+        rows, earlier = step(rows), folder
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but removed when the block ends; ``spark`` reads them back."""

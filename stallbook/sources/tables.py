@@ -1,6 +1,6 @@
 """Parquet tables that are never seen half written.
 
-Every write goes to a new numbered folder, which counts once Spark has marked it ``_SUCCESS``::
+Every write goes to a new numbered folder, which counts once checked and marked ``_SUCCESS``::
 
     f_order/00000001-snapshot/        all rows
     f_order/00000002-merge/           only the rows that a load inserted, updated or removed
@@ -8,10 +8,14 @@ Every write goes to a new numbered folder, which counts once Spark has marked it
 
 Nothing is overwritten or deleted, so a failed job leaves the table as it was, and a DataFrame
 keeps showing the version that it was read from. A table has one writer at a time.
+
+In a table with surrogate ids, each folder notes the greatest id so far, and a compaction notes
+which versions inserted and last changed each row. So neither is lost when old folders are cleared.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 
@@ -20,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallbook.files import SharedPath
-from stallbook.operators.ids import greatest_ids
-from stallbook.operators.merge import ACTION, INSERTED, KEPT, REMOVED
+from stallbook.operators.ids import greatest_ids, require_unique_ids
+from stallbook.operators.joins import union_all
+from stallbook.operators.merge import ACTION, INSERTED, KEPT, REMOVED, UPDATED
 from stallbook.schemas import BIGINT, TEXT, TableSpec
 
 EMPTY = "empty"
@@ -30,7 +35,7 @@ SNAPSHOT = "snapshot"
 APPEND = "append"
 MERGE = "merge"
 
-# Merges are folded into a new snapshot once they are many, or large beside the rows they amend.
+# Writes are folded into a new snapshot once they are many, or merges large beside what they amend.
 MAX_PENDING_MERGES = 50
 MAX_PENDING_SHARE = 0.25
 SMALL_PENDING_BYTES = 256 * 2**20
@@ -58,6 +63,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.path = f"{folder.rstrip('/')}/{spec.name}"
+        self._scanned_ids: dict[str, int] = {}
 
     def versions(self) -> list[Version]:
         """All finished writes, oldest first."""
@@ -86,16 +92,15 @@ class Table:
 
         The column named by ``stored_id`` holds the id of each row that existed before them.
         """
-        row_id, versions = self.spec.id, self.versions()
-        merges = [version for version in _merges(versions) if version.number > since]
-        earlier = [version for version in versions if not merges or version < merges[0]]
-        rows = self._surviving(_live(earlier) + merges)
+        row_id, live = self.spec.id, _live(self.versions())
+        rows = self._surviving(live)
         action = F.when(F.col("_version") > since, F.col(ACTION)).otherwise(KEPT)
-        if len(merges) > 1:
+        recent = self._with_history([version for version in live if version.number > since])
+        if len(recent) > 1 or recent != _merges(recent):
             # A row that one merge inserted is still new after another has updated it.
-            new = self._changes(merges).where(F.col(ACTION) == INSERTED)
-            rows = rows.join(new.select(row_id, F.col(ACTION).alias("_first")), row_id, "left")
-            action = F.coalesce("_first", action)
+            rows = rows.join(self._history(recent), row_id, "left")
+            action = F.when(F.col("inserted_by") > since, INSERTED)
+            action = action.when(F.col("changed_by") > since, UPDATED).otherwise(KEPT)
         earlier_id = F.when(action != INSERTED, F.col(row_id))
         return rows.select(*self.spec.columns, earlier_id.alias(stored_id), action.alias(ACTION))
 
@@ -103,38 +108,47 @@ class Table:
         """The current rows and those that merges have outdated, which spares a join."""
         return self._written(_live(self.versions())).drop(ACTION, "_version")
 
-    def last_id(self) -> int:
-        """The id above which new ones are free."""
-        return greatest_ids(self.read_unmerged(), self.spec.id)[self.spec.id]
+    def greatest_ids(self) -> dict[str, int]:
+        """The greatest value that each id column has ever had; new ids are free above it."""
+        versions = self.versions()
+        if not versions:
+            return dict.fromkeys(self.spec.ids, 0)
+        if note := self._note(versions[-1], "_greatest_ids"):
+            return json.loads(self._file(note).read_text())
+        self._scanned_ids = self._scanned_ids or greatest_ids(self.read_unmerged(), *self.spec.ids)
+        return self._scanned_ids
+
+    def last_id(self, *referring: Table) -> int:
+        """The id above which new ones are free, of this table and of the ``referring`` ones."""
+        return max(table.greatest_ids()[self.spec.id] for table in (self, *referring))
 
     def create(self) -> None:
         """Start the table afresh, with its declared schema and no rows."""
         self._write(EMPTY, self._scan([], self.spec.schema))
 
-    def start_from(self, other: Table) -> None:
-        """Take over the rows of ``other``.
+    def start_from(self, other: Table, rows: DataFrame | None = None) -> None:
+        """Succeed ``other``, with its used ids and its rows, or ``rows`` in their place.
 
-        If they lie in one place they are not copied, and must stay there until a compaction.
+        If its rows lie in one place they are not copied, and must stay there until a compaction.
         """
-        first, *later = _live(other.versions())
-        if later or first.kind == MERGE:
-            self.replace(other.read())
+        live = _live(other.versions())
+        if rows is not None or len(live) != 1 or _merges(live):
+            self._save(self._next(SNAPSHOT), other.read() if rows is None else rows, other)
             return
-        folder = self._next(LINK).path
-        self._file(f"{folder}/_target").write_text(self._file(other._location(first)).qualified())
+        folder, target = self._next(LINK).path, self._file(other._location(live[0]))
+        self._file(f"{folder}/_target").write_text(target.qualified())
         self._file(f"{folder}/_SUCCESS").write_text("")
 
-    def replace(
-        self, rows: DataFrame, tag: str | None = None, partition_by: str | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(SNAPSHOT, rows, tag, partition_by)
+        self._write(SNAPSHOT, rows, tag)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add ``rows`` to a table without a merge key, and return them as written."""
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add ``rows`` to a table without a merge key."""
         if self.spec.merge_key:
             raise ValueError(f"{self.spec.name} has a merge key: merge into it")
-        return self._scan([self._write(APPEND, rows, tag)], self.spec.schema)
+        self._write(APPEND, rows, tag)
+        self._compact_if_due()
 
     def merge(self, changes: DataFrame, tag: str | None = None) -> DataFrame:
         """Apply ``changes``, which are rows with an ``action``, and return them as written.
@@ -145,27 +159,44 @@ class Table:
         if not self.spec.merge_key:
             raise ValueError(f"{self.spec.name} has no merge key: append to it")
         written = self._write(MERGE, changes, tag)
-        if self._needs_compaction():
-            self.compact()
+        self._compact_if_due()
         return self._changes([written]).drop("_version")
 
     def compact(self) -> None:
         """Rewrite the current rows as one snapshot, which any Parquet reader can take as it is."""
         live = _live(self.versions())
-        if len(live) < 2 and not _merges(live):
+        if len(live) < 2 and not any(version.kind in (MERGE, LINK) for version in live):
             return
         rows = self.read()
         if order := (*self.spec.clustered_by, *self.spec.merge_key):
             rows = rows.orderBy(*order)
+        told = self._with_history(live) if self.spec.ids else []
         # The tag carries over, so that the batch is still known when old folders are cleared.
-        self._save(self._next(SNAPSHOT, live[-1].tag), rows)
+        version = self._next(SNAPSHOT, live[-1].tag)
+        self._save(version, rows, self, self._history(told) if told else None)
 
-    def _needs_compaction(self) -> bool:
+    def _compact_if_due(self) -> None:
         first, *pending = _with_rows(_live(self.versions()))
-        if len(pending) > MAX_PENDING_MERGES:
-            return True
-        size = sum(map(self._size, pending))
-        return size > SMALL_PENDING_BYTES and size > MAX_PENDING_SHARE * self._size(first)
+        size = sum(map(self._size, _merges(pending)))
+        is_large = size > SMALL_PENDING_BYTES and size > MAX_PENDING_SHARE * self._size(first)
+        if is_large or len(pending) > MAX_PENDING_MERGES:
+            self.compact()
+
+    def _with_history(self, versions: list[Version]) -> list[Version]:
+        compacted = [v for v in versions if v.kind == SNAPSHOT and self._note(v, "_history")]
+        return compacted + _merges(versions)
+
+    def _history(self, versions: list[Version]) -> DataFrame:
+        """Per id in ``versions``, the versions that it was ``inserted_by`` and ``changed_by``."""
+        merged = self._changes(_merges(versions)).where(F.col(ACTION) != REMOVED)
+        numbers = {
+            "inserted_by": F.when(F.col(ACTION) == INSERTED, F.col("_version")),
+            "changed_by": F.col("_version"),
+        }
+        parts = [merged.withColumns(numbers).select(self.spec.id, *numbers)]
+        reader = self.spark.read.schema(parts[0].schema)
+        parts += [reader.parquet(f"{v.path}/_history/rows") for v in versions if v.kind != MERGE]
+        return union_all(parts).groupBy(self.spec.id).agg(*(F.max(n).alias(n) for n in numbers))
 
     def _surviving(self, versions: list[Version]) -> DataFrame:
         rows = self._written(versions).where(F.col(ACTION) != REMOVED)
@@ -191,17 +222,17 @@ class Table:
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
-    def _write(
-        self, kind: str, rows: DataFrame, tag: str | None = None, partition_by: str | None = None
-    ) -> Version:
+    def _write(self, kind: str, rows: DataFrame, tag: str | None = None) -> Version:
         for version in self.versions() if tag else ():
             if version.tag == tag:
                 return version
         version = self._next(kind, tag)
-        self._save(version, rows, partition_by)
+        self._save(version, rows, self)
         return version
 
-    def _save(self, version: Version, rows: DataFrame, partition_by: str | None = None) -> None:
+    def _save(
+        self, version: Version, rows: DataFrame, after: Table, history: DataFrame | None = None
+    ) -> None:
         columns = [
             f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.spec.fields
@@ -209,8 +240,27 @@ class Table:
         if version.kind == MERGE:
             columns += [ACTION, f"{version.number}L AS _version"]
         writer = rows.selectExpr(*columns).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(version.path, partitionBy=partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(version.path)
+        if history is not None:
+            history.write.parquet(f"{version.path}/_history/rows")
+        if self.spec.ids:
+            ids = self._checked_ids(version, after.greatest_ids())
+            self._file(f"{version.path}/_greatest_ids").write_text(json.dumps(ids))
+        self._file(f"{version.path}/_SUCCESS").write_text("")
+
+    def _checked_ids(self, version: Version, used: dict[str, int]) -> dict[str, int]:
+        if version.kind == EMPTY:
+            return used
+        rows = self._written([version]).where(F.col(ACTION) != REMOVED)
+        taken = (F.col(ACTION) == INSERTED) & (F.col(self.spec.id) <= used[self.spec.id])
+        written = require_unique_ids(rows, self.spec, taken)
+        return {column: max(used[column], written[column]) for column in used}
+
+    def _note(self, version: Version, name: str) -> str | None:
+        folder = self._location(version)
+        path = f"{folder}/{name}"
+        return path if _FOLDER_NAME.fullmatch(folder) and self._file(path).exists() else None
 
     def _next(self, kind: str, tag: str | None = None) -> Version:
         number = max((version.number for version in self._folders()), default=0) + 1
@@ -271,8 +321,8 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return existing_table(spark, folder, spec).read()
 
 
-def publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
+def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Store a result as the table ``name``, replacing an earlier one, and read it back."""
     table = Table(rows.sparkSession, folder, TableSpec(name, tuple(rows.schema)))
-    table.replace(rows, partition_by=partition_by)
+    table.replace(rows)
     return table.read()

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant
-from stallbook.operators.ids import greatest_ids
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, union_all
 from stallbook.operators.merge import ACTION
 from stallbook.schemas import (
+    CHANGE_LOGS,
     CRAFTSMAN,
     CUSTOMER,
     DIMENSIONS,
@@ -26,7 +26,7 @@ from stallbook.schemas import (
     TableSpec,
 )
 from stallbook.session import concurrently
-from stallbook.sources.tables import Table, open_table, read_table
+from stallbook.sources.tables import Table, existing_table, open_table, read_table
 
 Dimensions = Mapping[Dimension, DataFrame]
 
@@ -45,10 +45,20 @@ class Warehouse:
 
     facts: DataFrame
     dimensions: Dimensions
+    _unmerged: Callable[[], Warehouse] | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Warehouse:
-        return cls(read_table(spark, folder, FACT), read_dimensions(spark, folder))
+        def unmerged() -> Warehouse:
+            tables = (existing_table(spark, folder, spec) for spec in WAREHOUSE_TABLES)
+            rows = {table.spec: table.read_unmerged() for table in tables}
+            return cls(rows.pop(FACT), rows)
+
+        return cls(read_table(spark, folder, FACT), read_dimensions(spark, folder), unmerged)
+
+    def superset(self) -> Warehouse:
+        """At least these rows, perhaps with outdated ones, which spares applying pending merges."""
+        return self._unmerged() if self._unmerged else self
 
     def where(self, condition: Column) -> Warehouse:
         """The same warehouse with only the facts that meet ``condition``."""
@@ -106,6 +116,7 @@ class WarehouseStore:
 
     spark: SparkSession
     folder: str
+    _tables: dict[TableSpec, Table] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def create(cls, spark: SparkSession, folder: str) -> WarehouseStore:
@@ -124,7 +135,11 @@ class WarehouseStore:
         return cls(spark, folder)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.folder, spec)
+        return self._tables.setdefault(spec, Table(self.spark, self.folder, spec))
+
+    def change_log(self) -> DataFrame:
+        """Every stored value that a load overwrote, beside the new one and the time of the load."""
+        return union_all(self.table(log).read() for log in CHANGE_LOGS.values()).drop("version")
 
     def read(self) -> Warehouse:
         return Warehouse.read(self.spark, self.folder)
@@ -143,9 +158,6 @@ class WarehouseStore:
 
         The ids that facts refer to count too, or a new member could adopt a missing one's facts.
         """
-        columns = [spec.id for spec in WAREHOUSE_TABLES]
-        ids = self.table(FACT).read_unmerged().select(*columns)
-        for spec in DIMENSIONS:
-            stored = self.table(spec).read_unmerged().select(spec.id)
-            ids = ids.unionByName(stored, allowMissingColumns=True)
-        return greatest_ids(ids, *columns)
+        tables = map(self.table, WAREHOUSE_TABLES)
+        used = concurrently(self.spark, *(table.greatest_ids for table in tables))
+        return {column: max(ids.get(column, 0) for ids in used) for column in FACT.ids}

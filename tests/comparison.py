@@ -10,20 +10,20 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stallbook.mart.constraints import require_unique_ids, split_valid
+from stallbook.mart.constraints import split_valid
 from stallbook.mart.rows import candidate_rows
 from stallbook.mart.store import MartStore
+from stallbook.operators.ids import require_unique_ids
 from stallbook.sources.warehouse import Warehouse
-from tests.samples import TABLES, values
+from tests.samples import values
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of ``sql`` over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for spec in TABLES:
-            path = Path(folder, f"{spec.name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(spec.name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -61,4 +61,4 @@ def assert_equals_rebuild(mart: MartStore, warehouse: Warehouse) -> None:
     for table, expected in ((mart.rows, valid), (mart.quarantine, invalid)):
         columns = [column for column in table.spec.columns if column != "id"]
         assert values(table.read(), *columns) == values(expected, *columns)
-    require_unique_ids(mart.rows.read())
+    require_unique_ids(mart.rows.read(), mart.rows.spec)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from collections.abc import Iterable
 from datetime import date, datetime
 from decimal import Decimal
@@ -13,12 +14,21 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stallbook.schemas import CRAFTSMAN, CUSTOMER, FACT, PRODUCT, WAREHOUSE_TABLES, TableSpec
+from stallbook.schemas import (
+    CRAFTSMAN,
+    CUSTOMER,
+    FACT,
+    PRODUCT,
+    STATUS_LOG,
+    WAREHOUSE_TABLES,
+    TableSpec,
+)
 from stallbook.sources.feeds import SOURCES, Extracts
+from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Warehouse
 
 SOURCE_TABLES = tuple(spec for source in SOURCES for spec in source.tables)
-TABLES = (*SOURCE_TABLES, *WAREHOUSE_TABLES)
+TABLES = (*SOURCE_TABLES, *WAREHOUSE_TABLES, STATUS_LOG)
 
 LONG_AGO = datetime(2024, 1, 2, 2)
 
@@ -108,7 +118,7 @@ def warehouse_of(
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Write all twelve tables to ``folder``; those that are not given are empty."""
+    """Write all tables to ``folder``; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
     for spec in TABLES:
         pq.write_table(arrow_table(spec, rows.get(spec.name, [])), folder / f"{spec.name}.parquet")
@@ -121,6 +131,24 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plain_values(rows: DataFrame) -> list[tuple]:
+    """:func:`values` as they are easy to write down: dates as text, numbers to six places."""
+
+    def plain(value):
+        if isinstance(value, Decimal | float):
+            return round(float(value), 6)
+        return str(value) if isinstance(value, date) else value
+
+    return [tuple(map(plain, row)) for row in values(rows)]
+
+
+def compact_and_clear(table: Table) -> None:
+    """The housekeeping of a table that the test has written: only its latest rows remain."""
+    table.compact()
+    for folder in table.superseded():
+        shutil.rmtree(folder.removeprefix("file:"))
+
+
 def _dates(*texts: str) -> list[date]:
     return [date.fromisoformat(text) for text in texts]
 
@@ -152,7 +180,7 @@ _ODD_VALUES = {
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
-    """Random rows for all twelve tables, drawn from few and awkward values."""
+    """Random rows for all tables, drawn from few and awkward values."""
     chance = random.Random(seed)
     stored_ids = [-3, 0, *range(1, 24), 2**53 + 1]
 
@@ -189,4 +217,5 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         for spec, rows in members.items():
             sent.update(rows.get(one[spec.id], {}))
         tables["s1_orders"].append(sent)
+    tables[STATUS_LOG.name] = [row(STATUS_LOG, list(range(25))) for _ in range(150)]
     return tables

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from stallbook.mart.refresh import rebuild_mart
 from stallbook.mart.store import MartStore
+from stallbook.plans import load as load_module
 from stallbook.plans.load import Load, load_warehouse
 from stallbook.plans.nightly import next_load_time, run_nightly
+from stallbook.plans.queries import upsert_customer
 from stallbook.plans.repair import CUSTOMER_ID_MAP, merge_duplicate_customers, repair_customers
 from stallbook.schemas import (
     ACCEPTED_ORDERS,
@@ -22,12 +24,14 @@ from stallbook.schemas import (
 )
 from stallbook.sources.feeds import read_extracts
 from stallbook.sources.queries import load_rejects
-from stallbook.sources.tables import read_table
+from stallbook.sources.tables import Table, read_table
 from stallbook.sources.warehouse import WarehouseStore
 from stallbook.statements import statement
+from stallbook.streaming.queries import stream_customer_upsert
 from tests.comparison import assert_equals_rebuild, assert_matches_sql
 from tests.samples import (
     LONG_AGO,
+    compact_and_clear,
     craftsman,
     customer,
     extracts_of,
@@ -119,6 +123,55 @@ def test_a_new_member_does_not_adopt_the_facts_of_a_missing_one(store_with):
     assert order_id > 40 and customer_id > 2
 
 
+@pytest.mark.parametrize("query", [upsert_customer, stream_customer_upsert])
+def test_an_upsert_of_one_dimension_adopts_no_facts_either(spark, tmp_path, query):
+    tables = {"d_customer": [customer()], "f_order": [fact(1, customer_id=2)]}
+    data = write_tables(tmp_path, s1_orders=[feed_row(1, **customer(7))], **tables)
+    assert values(query(spark, data), "customer_id") == [(1,), (3,)]
+
+
+def test_the_id_of_a_folded_customer_never_goes_to_a_stranger(store_with):
+    store = store_with(d_customer=[customer(), {**customer(), "customer_id": 2}])
+    merge_duplicate_customers(*map(store.table, (CUSTOMER, FACT, CUSTOMER_ID_MAP)))
+    compact_and_clear(store.table(CUSTOMER))
+    load(WarehouseStore.open(store.spark, store.folder), [feed_row(1, **customer(7))])
+    assert values(store.table(CUSTOMER).read(), "customer_id") == [(1,), (3,)]
+
+
+def test_a_feed_of_two_distant_months_reads_only_those(store_with, monkeypatch, settings, capsys):
+    def remember(stored, incoming, spec, changed_only):
+        scans[spec] = stored
+        return outcomes(stored, incoming, spec, changed_only)
+
+    scans, outcomes = {}, load_module.upsert_outcomes
+    monkeypatch.setattr(load_module, "upsert_outcomes", remember)
+    store = store_with(f_order=[fact(month, f"2024-{month:02}-10") for month in range(1, 13)])
+    load(store, [feed_row(1, "2024-02-10"), feed_row(2, "2024-11-10")])
+
+    assert values(scans[FACT], "order_id") == [(2,), (11,)]
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    scans[FACT].explain()
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(order_created_date" in capsys.readouterr().out
+
+
+def test_overwritten_values_are_logged_once_despite_stops_and_repeats(store_with, monkeypatch):
+    def stop_before_the_fact(table, *arguments):
+        if table.spec == FACT:
+            raise RuntimeError("stopped for the test")
+        return merge(table, *arguments)
+
+    store, merge = store_with(f_order=[fact(1)]), Table.merge
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Table, "merge", stop_before_the_fact)
+        load(store, [feed_row(1, status="in progress", customer_address="2 Row")])
+    for _ in range(2):
+        load(store, [feed_row(1, status="delivery", customer_address="2 Row")], TOMORROW)
+    assert values(store.change_log()) == [
+        ("d_customer", 1, "customer_address", "1 Quay", "2 Row", TONIGHT),
+        ("f_order", 1, "order_status", "created", "delivery", TOMORROW),
+    ]
+
+
 def test_changed_only_stamps_nothing_but_real_changes(store_with):
     store = store_with(f_order=[fact(1, status=None), fact(2, "2024-01-02", status=None)])
     rows = [feed_row(1, status=None), feed_row(2, "2024-01-02")]

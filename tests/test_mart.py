@@ -5,16 +5,17 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stallbook.defaults import LAST_MARK
-from stallbook.mart import delta, reconcile
-from stallbook.mart.constraints import require_unique_ids
+from stallbook.mart import delta, reconcile, store
 from stallbook.mart.refresh import apply_delta, rebuild_mart, rebuild_mart_strictly, refresh_mart
 from stallbook.mart.replay import rehearse_refresh_restart
 from stallbook.mart.rows import candidate_rows
 from stallbook.mart.store import FIRST_MARK, MartStore
-from stallbook.schemas import STATUS_COUNTS
+from stallbook.operators.ids import require_unique_ids
+from stallbook.schemas import MART, STATUS_COUNTS
 from stallbook.sources.warehouse import Warehouse
 from stallbook.statements import statement
 from tests.comparison import assert_equals_rebuild, assert_matches_sql
@@ -101,7 +102,22 @@ def test_rows_that_break_a_constraint_go_to_the_quarantine(spark, mart):
 @pytest.mark.parametrize("ids", [(1, 1), (1, None)])
 def test_ids_must_be_there_and_unique(spark, ids):
     with pytest.raises(ValueError, match="mart rows have the id"):
-        require_unique_ids(spark.createDataFrame([(one,) for one in ids], "id long"))
+        require_unique_ids(spark.createDataFrame([(one,) for one in ids], "id long"), MART)
+
+
+@pytest.mark.parametrize("job", [rebuild_mart, refresh_mart])
+def test_a_clash_of_ids_leaves_the_earlier_mart_current(spark, mart, monkeypatch, job):
+    def contents():
+        return [values(table.read()) for table in (mart.rows, mart.quarantine, mart.log)]
+
+    build_until_mark(warehouse_of(spark, [fact(1)]), mart)
+    before = contents()
+    facts = [fact(1), *(fact(n, day, customer_id=2) for n, day in ((2, "2024-01-01"), (3, None)))]
+    grown = warehouse_of(spark, facts, customers=[customer(1), customer(2, load_dttm=LATER)])
+    monkeypatch.setattr(store, "fill_ids", lambda rows, *_: rows.withColumn("id", F.lit(1)))
+    with pytest.raises(ValueError, match="mart rows have the id 1"):
+        job(grown, mart, RUN_DATE)
+    assert contents() == before
 
 
 def test_strict_publishing_is_all_or_nothing(spark, mart):
@@ -232,3 +248,17 @@ def test_the_legacy_refresh_multiplies_new_rows_and_inflates_known_ones(stale):
         ("2024-02", 2, 8, 4),
         ("2024-03", 1, 4, 4),
     ]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_an_inflated_count_beyond_a_bigint_is_exact_or_an_error(spark, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
+    months = spark.createDataFrame(
+        [(1, MARK, 10**10, Decimal(1), 10**9, 36, 1)],
+        "customer_id long, month date, true_orders long, true_spend decimal(25,2),"
+        " delta_orders long, mart_rows long, candidate_rows long",
+    )
+    updates = reconcile.inflated(months)
+    assert updates.first().count_order == 36 * 10**19
+    with pytest.raises(PySparkException, match="outgrows a bigint"):
+        reconcile.with_bigint_counts(updates).collect()

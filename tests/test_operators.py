@@ -61,8 +61,7 @@ def test_new_ids_are_unique_above_the_last_and_spare_the_stored(spark):
     rows = spark.range(1000, numPartitions=7).selectExpr("id AS key", "if(id < 10, id, NULL) AS id")
     ids = dict(fill_ids(rows, "id", ["key"], last_id=50).collect())
     assert [ids[key] for key in range(10)] == list(range(10))
-    assert len(set(ids.values())) == 1000
-    assert min(ids[key] for key in range(10, 1000)) == 51
+    assert sorted(ids[key] for key in range(10, 1000)) == list(range(51, 51 + 990))
 
 
 def test_new_ids_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
@@ -77,7 +76,7 @@ def test_new_ids_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark)
 def test_new_ids_are_the_same_when_tasks_fail_midway_and_are_run_again(spark):
     @F.udf("long")
     def lost_on_the_first_attempt(row_id):
-        if row_id % 2**33 == 20 and TaskContext.get().attemptNumber() == 0:
+        if row_id % 100 == 20 and TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("executor lost")
         return row_id
 

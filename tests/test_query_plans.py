@@ -5,16 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.defaults import LAST_MARK
-from stallbook.mart import delta
+from stallbook.defaults import LAST_MARK, NEXT_LOAD_TIME, REFRESH_DATE
+from stallbook.mart import delta, refresh
 from stallbook.mart.rows import candidate_rows
+from stallbook.mart.store import MartStore
 from stallbook.operators.joins import lookup
 from stallbook.operators.merge import upsert_outcomes
 from stallbook.operators.ranking import top_per_group
+from stallbook.plans.load import load_warehouse
 from stallbook.plans.members import winning_members
-from stallbook.schemas import CUSTOMER, S1_ORDERS
+from stallbook.reports.craftsmen import month_report
+from stallbook.schemas import CUSTOMER, S1_ORDERS, WAREHOUSE_TABLES
+from stallbook.scratch import staged
+from stallbook.sources.feeds import read_extracts
 from stallbook.sources.tables import read_table
-from stallbook.sources.warehouse import Warehouse
+from stallbook.sources.warehouse import Warehouse, WarehouseStore
 
 
 @pytest.fixture
@@ -63,6 +68,31 @@ def test_the_mart_reads_no_needless_text_and_has_no_single_task_step(warehouse,
     assert not re.search("SinglePartition|Broadcast|Cartesian|ObjectHashAggregate", plan)
 
 
+@pytest.mark.parametrize("report", [candidate_rows, month_report])
+def test_a_monthly_report_joins_the_star_once(warehouse, plan_of, report):
+    plan = plan_of(report(warehouse))
+    assert (plan.count("f_order.parquet"), plan.count("FileScan")) == (1, 4)
+    assert plan.count("Exchange") == 8
+
+
+def test_mart_jobs_apply_each_tables_pending_merges_once(spark, small_dir, tmp_path, monkeypatch):
+    def pending_merges(rows):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        return len(re.findall(r"Join LeftAnti.*_version", plan))
+
+    def counted(rows):
+        applied.append(pending_merges(rows))
+        return staged(rows)
+
+    store = WarehouseStore.open(spark, str(tmp_path), origin=small_dir)
+    load_warehouse(read_extracts(spark, small_dir), store, NEXT_LOAD_TIME)
+    monkeypatch.setattr(refresh, "staged", counted)
+    for job in (refresh.rebuild_mart, refresh.refresh_mart):
+        applied = []
+        job(store.read(), MartStore(spark, str(tmp_path)), REFRESH_DATE)
+        assert sum(applied) == len(WAREHOUSE_TABLES)
+
+
 def test_the_delta_is_sifted_before_any_shuffle_of_the_facts(warehouse, plan_of):
     plan = plan_of(delta.changed_customers(warehouse, LAST_MARK))
     since_last_shuffle = plan.split("f_order.parquet")[0].rsplit("Exchange hashpartitioning")[-1]
@@ -78,14 +108,18 @@ def test_without_changed_members_the_mark_reaches_the_scan_of_the_facts(warehous
 
 def test_too_many_changed_members_are_not_broadcast(warehouse, plan_of, monkeypatch):
     monkeypatch.setattr(delta, "MAX_BROADCAST_IDS", 1)
-    assert "Broadcast" not in plan_of(delta.changed_customers(warehouse, LAST_MARK))
+    plan = plan_of(delta.changed_orders(warehouse, LAST_MARK))
+    assert "Broadcast" not in plan
+    # The facts are still sifted by ids before they meet any member's columns.
+    joins_above_facts = re.findall(r"Join.*(Inner|LeftOuter)", plan.split("f_order.parquet")[0])
+    assert joins_above_facts == ["Inner"] * 3 + ["LeftOuter"] * 3
 
 
 @pytest.mark.parametrize("changed_only", [False, True])
 def test_a_merge_reads_each_side_once(spark, small_dir, warehouse, plan_of, changed_only):
     incoming = winning_members(read_table(spark, small_dir, S1_ORDERS), CUSTOMER)
     stored = warehouse.dimensions[CUSTOMER]
-    plan = plan_of(upsert_outcomes(stored, incoming, CUSTOMER, 0, changed_only))
+    plan = plan_of(upsert_outcomes(stored, incoming, CUSTOMER, changed_only))
     assert plan.count("FileScan") == 2
     assert "SinglePartition" not in plan
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from stallbook.operators.merge import replacement
 from stallbook.schemas import BIGINT, TEXT, TableSpec, optional, required
 from stallbook.sources import tables
-from stallbook.sources.tables import Table, open_table, publish, read_table
-from tests.samples import values
+from stallbook.sources.tables import Table, open_table, read_table
+from tests.samples import compact_and_clear, values
 
 NOTES = TableSpec("notes", required(id=BIGINT) + optional(text=TEXT), merge_key=("id",))
+NUMBERED = replace(NOTES, ids=("id",))
 JOURNAL = TableSpec("journal", NOTES.fields)
 
 
@@ -32,6 +33,12 @@ def table(spark, tmp_path):
     return table
 
 
+@pytest.fixture
+def numbered(spark, tmp_path, table):
+    """The same table, with its ids taken as surrogate ids."""
+    return Table(spark, str(tmp_path), NUMBERED)
+
+
 def test_a_created_table_is_empty_and_has_its_schema_on_disk(spark, table):
     table.create()
     assert table.read().collect() == []
@@ -61,22 +68,31 @@ def test_a_merge_into_nothing_ignores_removals(spark, tmp_path):
     assert values(table.read()) == [(1, "a")]
 
 
-def test_actions_add_up_over_merges_and_outlast_a_compaction(spark, table):
-    table.merge(changes(spark, (3, "before", "updated")))
-    since = table.version()
-    table.merge(changes(spark, (1, "x", "updated"), (4, "d", "inserted")))
-    table.compact()
-    table.merge(changes(spark, (4, "e", "updated"), (2, None, "removed")))
-    assert values(table.read_with_actions(since)) == [
-        (1, "x", 1, "updated"),
-        (3, "before", 3, "kept"),
-        (4, "e", None, "inserted"),
-    ]
+def test_actions_add_up_over_merges_and_outlast_housekeeping(spark, numbered):
+    numbered.merge(changes(spark, (3, "before", "updated")))
+    since = numbered.version()
+    numbered.merge(changes(spark, (1, "x", "updated"), (4, "d", "inserted")))
+    compact_and_clear(numbered)
+    numbered.merge(changes(spark, (4, "e", "updated"), (2, None, "removed")))
+    expected = [(1, "x", 1, "updated"), (3, "before", 3, "kept"), (4, "e", None, "inserted")]
+    assert values(numbered.read_with_actions(since)) == expected
+    compact_and_clear(numbered)
+    assert values(numbered.read_with_actions(since)) == expected
+
 
+def test_the_id_of_a_removed_row_is_not_free_again(spark, numbered, tmp_path):
+    numbered.merge(changes(spark, (3, None, "removed")))
+    assert numbered.last_id() == 3
+    compact_and_clear(numbered)
+    assert Table(spark, str(tmp_path), NUMBERED).last_id() == 3
+    assert open_table(spark, str(tmp_path / "copy"), NUMBERED, str(tmp_path)).last_id() == 3
 
-def test_the_id_of_a_removed_row_is_not_free_again(spark, table):
-    table.merge(changes(spark, (3, None, "removed")))
-    assert table.last_id() == 3
+
+@pytest.mark.parametrize("ids", [(4, 4), (4, None), (2, 4)])
+def test_rows_whose_ids_are_not_free_never_become_visible(spark, numbered, ids):
+    with pytest.raises(ValueError, match="not free"):
+        numbered.merge(changes(spark, *((one, "new", "inserted") for one in ids)))
+    assert values(numbered.read()) == [(1, "a"), (2, "b"), (3, "c")]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
@@ -149,10 +165,12 @@ def test_an_origin_with_pending_merges_is_taken_over_whole(spark, table, tmp_pat
     assert values(copy.read()) == [(2, "b"), (3, "c")]
 
 
-def test_publishing_again_replaces_all_partitions(spark, tmp_path):
-    publish(notes(spark, (1, "2024-01"), (2, "2024-02")), str(tmp_path), "export", "text")
-    again = publish(notes(spark, (3, "2024-01"), (4, None)), str(tmp_path), "export", "text")
-    assert values(again) == [(3, "2024-01"), (4, None)]
+def test_many_appends_are_folded_into_a_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_MERGES", 1)
+    journal = Table(spark, str(tmp_path), JOURNAL)
+    for number in range(3):
+        journal.append(notes(spark, (number, "a")))
+    assert values(spark.read.parquet(journal.versions()[-1].path), "id") == [(0,), (1,), (2,)]
 
 
 def test_appending_and_merging_are_not_mixed(spark, table, tmp_path):
