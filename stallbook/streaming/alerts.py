@@ -1,112 +1,132 @@
 """Alerts for orders whose status has not moved for too long.
 
-The sources don't say when a status changed. An order's first status is dated by its creation, and
-a later one by the day on which it arrives. That day is read off the stream, as the latest date in
-any order so far, so that a backlog or a repeated batch gives the same alerts as a live run.
+Every report is dated by its own row or file, and the clock is given from outside. An order's alerts
+follow from its own reports and that clock alone. So batches, arrival order and restarts don't
+change them, and a mistyped date affects no other order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.functions.keys import folded
-from stallbook.functions.status import STATUSES, progress
-from stallbook.operators.merge import ACTION, UPDATED
-from stallbook.operators.ranking import greatest_per_key
-from stallbook.schemas import BIGINT, DATE, TEXT, TableSpec, optional, required
+from stallbook.functions.status import DONE, STATUSES, progress
+from stallbook.operators.joins import union_all
+from stallbook.operators.merge import replacement
+from stallbook.schemas import BIGINT, DATE, TEXT, TableSpec, required
 from stallbook.scratch import staged
 from stallbook.streaming.runner import StreamRunner
 
+# The statuses after which no more news is expected. Any other, such as 'on hold', is watched.
+CLOSING_STATUSES = (DONE, "cancelled")
+
 ORDER_ALERTS = TableSpec(
     "order_alerts",
     required(order_id=BIGINT, event=TEXT, event_date=DATE)
-    + optional(order_status=TEXT)
-    + required(status_since=DATE, quiet_days=BIGINT),
-)
-_WATCHED_ORDERS = TableSpec(
-    "watched_orders",
-    required(order_id=BIGINT, progress=BIGINT)
-    + optional(order_status=TEXT, status_since=DATE, raised_on=DATE, checked_on=DATE),
+    + required(order_status=TEXT, status_since=DATE, quiet_days=BIGINT),
     merge_key=("order_id",),
 )
-_CLOSED = len(STATUSES)
-
-
-def _latest_reports(batch: DataFrame) -> DataFrame:
-    """Per order, its furthest status. A completion date or a status like 'cancelled' closes it."""
-    step = progress(folded("order_status"))
-    closed = F.isnotnull("order_completion_date") | (step == 0)
-    rows = batch.where(F.isnotnull("order_id")).withColumn(
-        "progress", F.when(closed, _CLOSED).otherwise(step)
-    )
-    dated = F.greatest("order_created_date", "order_completion_date")
-    return greatest_per_key(
-        rows,
-        ["order_id"],
-        ["progress", "order_status"],
-        F.max("order_created_date").alias("created"),
-        # A mistyped year must not move the clock, or every open order would look stalled.
-        F.max(F.when(dated <= F.current_date(), dated)).alias("checked_on"),
-    )
-
-
-def _changes(watched: DataFrame, reports: DataFrame, today: date, patience: int) -> DataFrame:
-    """The orders that moved on or ran out of patience, and since when alerted ones had stalled."""
-    before = watched.join(reports, "order_id", "left_semi").select(
-        "order_id",
-        F.col("progress").alias("old_progress"),
-        F.when(F.isnotnull("raised_on"), F.col("status_since")).alias("stalled_since"),
-    )
-    since = F.coalesce(F.when(F.isnull("old_progress"), F.col("created")), F.lit(today))
-    moved = (
-        reports.join(before, "order_id", "left")
-        .where("old_progress IS NULL OR progress > old_progress")
-        .withColumn("status_since", since)
-        .select("order_id", "progress", "order_status", "status_since", "stalled_since")
-    )
-    stalled = (F.col("progress") < _CLOSED) & (F.datediff(F.lit(today), "status_since") > patience)
-    expired = watched.where(stalled & F.isnull("raised_on")).join(moved, "order_id", "left_anti")
-    return moved.unionByName(expired, allowMissingColumns=True).withColumns(
-        {"raised_on": F.when(stalled, F.lit(today)), "checked_on": F.lit(today)}
-    )
-
-
-def _alerts(changes: DataFrame) -> DataFrame:
-    return (
-        changes.selectExpr(
-            "order_id",
-            "checked_on AS event_date",
-            "order_status",
-            "stack(2, 'cleared', stalled_since, 'raised', nvl2(raised_on, status_since, NULL))"
-            " AS (event, status_since)",
-        )
-        .where(F.isnotnull("status_since"))
-        .withColumn("quiet_days", F.datediff("event_date", "status_since"))
-    )
+_REPORTS = TableSpec(
+    "order_status_reports",
+    required(order_id=BIGINT, order_status=TEXT, day=DATE),
+    clustered_by=("order_id",),
+)
+_CLOCK = TableSpec("order_alerts_clock", required(day=DATE))
+TABLES = (ORDER_ALERTS, _REPORTS, _CLOCK)
 
 
-def watch_stalled_orders(
-    runner: StreamRunner, orders: DataFrame, patience: int = 14
-) -> StreamingQuery:
-    """Log 'raised' when an open order is quiet for over ``patience`` days, 'cleared' when it moves.
+@dataclass(frozen=True)
+class StalledOrderWatch:
+    """Keeps ``order_alerts`` as it stands on the day that ``today`` returns.
 
-    Repeated and outdated statuses are no news. Closed orders stay on record, so that a late copy
-    of an old status cannot reopen them.
+    An alert is 'raised' on the first day on which an open order has had its status for more than
+    ``patience`` days, and 'cleared' on the day of its next status. Repeated and outdated statuses
+    are no news. A late report which shows that an order moved in time withdraws the alert.
     """
-    watched, alerts = runner.table(_WATCHED_ORDERS), runner.table(ORDER_ALERTS)
-
-    def check(reports: DataFrame, tag: str) -> None:
-        known = watched.read()
-        days = known.select("checked_on").union(reports.select("checked_on"))
-        (today,) = days.agg(F.max("checked_on")).first()
-        with staged(_changes(known, reports, today, patience)) as changes:
-            # The alerts go first: once the orders are merged, the changes cannot be found again.
-            alerts.append(_alerts(changes), tag)
-            watched.merge(changes.withColumn(ACTION, F.lit(UPDATED)), tag)
-
-    columns = ["order_id", "order_created_date", "order_completion_date", "order_status"]
-    return runner.start("alerts", orders.select(*columns), check, _latest_reports)
+
+    runner: StreamRunner
+    today: Callable[[], date]
+    patience: int = 14
+
+    def start(self, orders: DataFrame) -> StreamingQuery:
+        """Watch a file stream of ``orders``.
+
+        A row reports 'created' for its created date, and its status for its completion date. If it
+        has none, the status is dated by the day on which its file landed.
+        """
+
+        def take(reports: DataFrame, tag: str) -> None:
+            self.runner.table(_REPORTS).append(reports, tag)
+            self.check(reports)
+
+        landed = F.expr("date(convert_timezone('UTC', _metadata.file_modification_time)) AS landed")
+        rows = orders.select(
+            "order_id", "order_created_date", "order_completion_date", "order_status", landed
+        )
+        return self.runner.start("alerts", rows, take, self._reports)
+
+    def check(self, news: DataFrame | None = None) -> None:
+        """Restate the alerts of the orders in ``news``, and of those that the clock has reached."""
+        today, reports = self.today(), self.runner.table(_REPORTS).read()
+        clock = self.runner.table(_CLOCK)
+        (checked,) = clock.read().first() or [None]
+        concerned = [] if news is None else [news]
+        if checked not in (None, today):
+            days = sorted([checked, today])
+            deadline = F.date_add("day", self.patience + 1)
+            concerned.append(reports.where(F.col("day").between(*days) | deadline.between(*days)))
+        if concerned:
+            with staged(union_all(concerned).select("order_id").distinct()) as orders:
+                alerts = self._alerts(reports.join(orders, "order_id", "left_semi"), today)
+                self.runner.table(ORDER_ALERTS).merge(replacement(orders, alerts))
+        if checked != today:
+            clock.replace(self.runner.spark.range(1).select(F.lit(today).alias("day")))
+
+    def _reports(self, batch: DataFrame) -> DataFrame:
+        created, completed = F.col("order_created_date"), F.col("order_completion_date")
+        status = folded("order_status")
+        # A completion date closes an order whatever its status says.
+        status = F.when(completed.isNull() | status.isin(*CLOSING_STATUSES), status).otherwise(DONE)
+        delivered = F.greatest(created, F.least("landed", F.lit(self.today())))
+        reported = F.when(completed.isNull(), delivered).otherwise(F.greatest(created, completed))
+        reports = F.stack(F.lit(2), F.lit(STATUSES[0]), created, status, reported)
+        return _first_reports(batch.select("order_id", reports.alias("order_status", "day")))
+
+    def _alerts(self, reports: DataFrame, today: date) -> DataFrame:
+        closes = F.col("order_status").isin(*CLOSING_STATUSES)
+        step = F.when(closes, len(STATUSES)).otherwise(progress())
+        within_day = [closes, step == 0, step, "order_status"]
+        course = Window.partitionBy("order_id").orderBy("day", *within_day)
+        furthest = F.zeroifnull(F.max(step).over(course.rowsBetween(Window.unboundedPreceding, -1)))
+        is_news = (furthest < len(STATUSES)) & ((step == 0) | (step > furthest))
+        return (
+            _first_reports(reports.where(F.col("day") <= today))
+            .withColumn("is_news", is_news)
+            .where("is_news")
+            .withColumns(
+                {
+                    "deadline": F.date_add("day", self.patience + 1),
+                    "next_day": F.lead("day").over(course),
+                    "next_status": F.lead("order_status").over(course),
+                }
+            )
+            .where(~closes & (F.coalesce("next_day", F.lit(today)) >= F.col("deadline")))
+            .selectExpr(
+                "order_id",
+                "day AS status_since",
+                "stack(2, 'raised', deadline, order_status, 'cleared', next_day, next_status)"
+                " AS (event, event_date, order_status)",
+            )
+            .where(F.isnotnull("event_date"))
+            .withColumn("quiet_days", F.datediff("event_date", "status_since"))
+        )
+
+
+def _first_reports(reports: DataFrame) -> DataFrame:
+    return reports.dropna().groupBy("order_id", "order_status").agg(F.min("day").alias("day"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,8 +23,9 @@ from stallbook.sources.feeds import accepted, rejected
 from stallbook.streaming.runner import StreamRunner, first_arrivals
 
 CATALOGUE_ORDERS = TableSpec("catalogue_orders", FEED.fields)
-_ORDERS_SEEN = TableSpec("catalogue_orders_seen", S2_ORDERS.fields)
-_PRODUCTS_SEEN = TableSpec("catalogue_products_seen", S2_PRODUCTS.fields)
+_ORDERS_SEEN = TableSpec("catalogue_orders_seen", S2_ORDERS.fields, clustered_by=("product_id",))
+_PRODUCTS_SEEN = replace(_ORDERS_SEEN, name="catalogue_products_seen", fields=S2_PRODUCTS.fields)
+TABLES = (ACCEPTED_ORDERS, REJECTED_ORDERS, CATALOGUE_ORDERS, _ORDERS_SEEN, _PRODUCTS_SEEN)
 
 
 def ingest_orders(runner: StreamRunner, feed: DataFrame) -> StreamingQuery:
@@ -39,12 +41,19 @@ def ingest_orders(runner: StreamRunner, feed: DataFrame) -> StreamingQuery:
     return runner.start("ingest", first_arrivals(feed), route)
 
 
+def _in_range(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ``stored`` rows within the range of product ids that ``arrived`` has; none if empty."""
+    bounds = arrived.agg(F.min("product_id"), F.max("product_id")).first()
+    return stored.where(F.col("product_id").between(*bounds))
+
+
 def join_catalogue(runner: StreamRunner, orders: DataFrame, products: DataFrame) -> StreamingQuery:
     """Append source 2's distinct feed rows, whether an order or its product arrives first.
 
     A match may come at any time, so both sides are kept for good. Spark's stream-to-stream join
     would keep all orders of a bestseller in the state of one task. Here they are kept in tables,
-    and each batch joins its new rows to those of the other side.
+    and each batch joins its new rows to those of the other side. The tables are compacted in
+    product order, so the scan skips the files beyond the batch's range of product ids.
     """
     seen_orders, seen_products = runner.table(_ORDERS_SEEN), runner.table(_PRODUCTS_SEEN)
     key = S2_PRODUCTS.business_key
@@ -52,8 +61,9 @@ def join_catalogue(runner: StreamRunner, orders: DataFrame, products: DataFrame)
     def join(rows: DataFrame, tag: str) -> None:
         new_orders = rows.where("is_order").select(*S2_ORDERS.columns)
         new_products = rows.where("NOT is_order").select(*S2_PRODUCTS.columns)
-        of_new_orders = lookup(new_orders, seen_products.read().unionByName(new_products), key)
-        of_earlier_orders = lookup(seen_orders.read(), new_products, key)
+        offered = _in_range(seen_products.read(), new_orders).unionByName(new_products)
+        of_new_orders = lookup(new_orders, offered, key)
+        of_earlier_orders = lookup(_in_range(seen_orders.read(), new_products), new_products, key)
         # The matches go first: they rely on the two sides not yet holding this batch.
         runner.table(CATALOGUE_ORDERS).append(of_new_orders.unionByName(of_earlier_orders), tag)
         concurrently(

@@ -6,9 +6,12 @@ the same ``output``, it resumes from its checkpoint and takes only the files tha
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.defaults import NEXT_LOAD_TIME
 from stallbook.functions.dates import utc_now
 from stallbook.mart.store import MartStore
 from stallbook.operators.merge import ACTION
@@ -27,7 +30,7 @@ from stallbook.schemas import (
     S3_ORDERS,
 )
 from stallbook.scratch import new_folder
-from stallbook.sources.tables import open_table, read_table
+from stallbook.sources.tables import Table, open_table, read_table
 from stallbook.sources.warehouse import WarehouseStore, read_dimensions
 from stallbook.streaming import alerts, ingest, tallies, upserts
 from stallbook.streaming.runner import StreamRunner, read_stream
@@ -65,7 +68,8 @@ def stream_customer_upsert(
     runner = _runner(spark, output)
     customers = open_table(spark, runner.folder, CUSTOMER, origin=data_dir)
     feed = read_stream(spark, data_dir, S1_ORDERS)
-    upserts.upsert_customers(runner, feed, customers).awaitTermination()
+    facts = (Table(spark, folder, FACT) for folder in (data_dir, runner.folder))
+    upserts.upsert_customers(runner, feed, customers, *facts).awaitTermination()
     return customers.read_with_actions(since=0).drop(LOAD_TIME)
 
 
@@ -136,10 +140,16 @@ def stream_customer_order_bursts(
 
 
 def stream_stalled_order_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, patience: int = 14
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    patience: int = 14,
+    as_of: date = NEXT_LOAD_TIME.date(),
 ) -> DataFrame:
-    """The log of alerts raised and cleared for source 1's orders whose status stopped moving."""
+    """The alerts raised and cleared up to ``as_of`` for source 1's orders that stopped moving."""
     runner = _runner(spark, output)
-    orders = read_stream(spark, data_dir, S1_ORDERS)
-    alerts.watch_stalled_orders(runner, orders, patience).awaitTermination()
+    watch = alerts.StalledOrderWatch(runner, lambda: as_of, patience)
+    watch.start(read_stream(spark, data_dir, S1_ORDERS)).awaitTermination()
+    # Time passes even if no file has arrived.
+    watch.check()
     return runner.table(alerts.ORDER_ALERTS).read()

@@ -8,6 +8,7 @@ if each of its writes either is a keyed merge that can be repeated, or carries t
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,13 +17,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.files import SharedPath
+from stallbook.functions.keys import row_digest
 from stallbook.schemas import TableSpec
 from stallbook.scratch import staged
+from stallbook.session import configured
 from stallbook.sources.tables import Table
 
 # A backlog is worked off in batches of about this size.
 MAX_BATCH_BYTES = 128 * 2**30
 
+# Streams accept rows however late, so their state must be able to outgrow the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+_LANES = 1024
+
 
 def read_stream(
     spark: SparkSession, folder: str, spec: TableSpec, max_batch_bytes: int = MAX_BATCH_BYTES
@@ -38,16 +51,12 @@ def read_stream(
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation folds them before
-    the shuffle, and a row is new as long as all its copies carry the time of one batch.
+    The state holds a digest of each row and not the row. Copies are first thinned out within the
+    partition that they came in, so that those of a very frequent row never meet in one task.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
-        .where("_new")
-        .drop("_new")
-    )
+    keys = {"_digest": row_digest(stream.columns), "_lane": F.spark_partition_id() % _LANES}
+    thinned = stream.withColumns(keys).dropDuplicates(["_digest", "_lane"])
+    return thinned.dropDuplicates(["_digest"]).drop(*keys)
 
 
 @dataclass(frozen=True)
@@ -79,21 +88,17 @@ class StreamRunner:
         does not do in that of a stateful stream.
         """
 
-        def apply_staged(batch: DataFrame, tag: str) -> None:
+        def apply_staged(batch: DataFrame, batch_id: int) -> None:
             with staged(reduce(batch), self.spark) as rows:
-                apply(rows, tag)
-
-        return self.start_unstaged(name, stream, apply_staged)
+                apply(rows, f"{name}{batch_id}")
 
-    def start_unstaged(
-        self, name: str, stream: DataFrame, apply: Callable[[DataFrame, str], None]
-    ) -> StreamingQuery:
-        """Call ``apply`` with each batch as it is, for a job that begins by writing it down."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: apply(batch, f"{name}{batch_id}"))
+            .foreachBatch(apply_staged)
             .option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
             .trigger(**trigger)
-            .start()
         )
+        # A stream copies the session's settings as it starts.
+        with _STARTING, configured(self.spark, _STATE_SETTINGS):
+            return writer.start()

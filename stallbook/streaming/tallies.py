@@ -47,6 +47,7 @@ _CURRENT_STATES = TableSpec(
     + optional(order_created_date=DATE, order_status=TEXT),
     merge_key=("order_id",),
 )
+TABLES = (MONTHLY_STATUS_COUNTS, DAILY_REVENUE, ORDER_BURSTS, _CURRENT_STATES)
 
 
 def count_statuses(runner: StreamRunner, orders: DataFrame) -> StreamingQuery:

@@ -10,22 +10,30 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
 from stallbook.functions.dates import utc_now
 from stallbook.functions.keys import complete, null_columns
-from stallbook.mart.refresh import recompute_customers
+from stallbook.mart.rows import MEMBER_LOAD_TIME, added_up, order_counts, rows_from_counts
 from stallbook.mart.store import MartStore
-from stallbook.operators.merge import ACTION, UPDATED
+from stallbook.operators.joins import lookup
+from stallbook.operators.merge import ACTION, UPDATED, replacement
 from stallbook.plans.load import measure_facts, upsert
 from stallbook.plans.members import resolve_ids, winning_facts, winning_members
 from stallbook.schemas import (
+    BIGINT,
     CUSTOMER,
+    DATE,
     DIMENSIONS,
     FACT,
     FEED,
     LOAD_TIME,
+    MONEY_TOTAL,
+    STATUS_COUNTS,
     TEXT,
+    TIMESTAMP,
     TableSpec,
+    optional,
     required,
 )
 from stallbook.scratch import staged
@@ -39,15 +47,30 @@ _WINNING_STATES = TableSpec(
     "winning_order_states",
     tuple(field for field in FACT.fields if field.name not in (FACT.id, LOAD_TIME)),
     merge_key=FACT.business_key,
+    clustered_by=FACT.clustered_by,
 )
-_FACTS_SEEN = TableSpec("mart_facts_seen", FACT.fields)
+_MART_COUNTS = TableSpec(
+    "customer_mart_counts",
+    required(customer_id=BIGINT, by_days=BooleanType())
+    + optional(month=DATE, days=BIGINT, product_type=TEXT, partner=BIGINT, turnover=MONEY_TOTAL)
+    + required(**dict.fromkeys(("priced", "count_order", *STATUS_COUNTS), BIGINT))
+    + required(**{MEMBER_LOAD_TIME: TIMESTAMP}),
+    merge_key=("customer_id",),
+    clustered_by=("customer_id", "partner"),
+)
+TABLES = (PARKED_ORDERS, _WINNING_STATES, _MART_COUNTS)
+
 
+def upsert_customers(
+    runner: StreamRunner, feed: DataFrame, customers: Table, *facts: Table
+) -> StreamingQuery:
+    """Merge the feed's customers into their dimension. Spark's state holds each key's winner.
 
-def upsert_customers(runner: StreamRunner, feed: DataFrame, customers: Table) -> StreamingQuery:
-    """Merge the feed's customers into their dimension. Spark's state holds each key's winner."""
+    A new customer gets no id that ``facts`` refer to, and so cannot adopt a missing one's orders.
+    """
 
     def merge(winners: DataFrame, _tag: str) -> None:
-        upsert(customers, winners, utc_now())
+        upsert(customers, winners, utc_now(), last_id=customers.last_id(*facts))
 
     return runner.start("customers", winning_members(feed, CUSTOMER), merge)
 
@@ -62,10 +85,10 @@ def _merge_facts(runner: StreamRunner, resolved: DataFrame, facts: Table) -> Non
     # The stream's winners are kept apart from the fact, because the first row of a key overwrites
     # a stored fact even if that is further along.
     states = runner.table(_WINNING_STATES)
-    arrived = winning_facts(resolved).select(*states.spec.columns)
-    earlier = states.read().join(arrived, list(FACT.business_key), "left_semi")
-    with staged(winning_facts(arrived.unionByName(earlier))) as winners:
-        dates, _ = measure_facts(winners)
+    arrived = winning_facts(resolved)
+    dates, _ = measure_facts(arrived)
+    earlier = states.read().where(dates).join(arrived, list(FACT.business_key), "left_semi")
+    with staged(winning_facts(arrived.drop("feed_rows").unionByName(earlier))) as winners:
         concurrently(
             runner.spark,
             partial(states.merge, winners.withColumn(ACTION, F.lit(UPDATED))),
@@ -106,15 +129,27 @@ def retry_parked(runner: StreamRunner, dimensions: Dimensions, facts: Table) ->
 def maintain_mart(
     runner: StreamRunner, facts: DataFrame, dimensions: Dimensions, mart: MartStore
 ) -> StreamingQuery:
-    """Recompute the mart rows of each batch's customers from all facts streamed so far.
+    """Recompute the mart rows of each batch's customers, without reading an earlier fact again.
 
-    Medians and favourites cannot be updated from a mart row, so the facts are kept in a table.
+    Medians and favourites cannot be updated from a mart row. So the counts that they follow from
+    are kept in a table, and each batch adds its own.
     """
-    history = runner.table(_FACTS_SEEN)
+    stored = runner.table(_MART_COUNTS)
 
-    def refresh(batch: DataFrame, tag: str) -> None:
-        arrived = history.append(batch, tag)
+    def count(batch: DataFrame) -> DataFrame:
+        return order_counts(Warehouse(batch, dimensions), CUSTOMER)
+
+    def refresh(arrived: DataFrame, tag: str) -> None:
         with staged(arrived.select(CUSTOMER.id).distinct()) as customers:
-            recompute_customers(Warehouse(history.read(), dimensions), mart, customers)
 
-    return runner.start_unstaged("mart", facts, refresh)
+            def theirs(counts: DataFrame) -> DataFrame:
+                return lookup(counts, customers, [CUSTOMER.id], "left_semi")
+
+            totals = added_up(theirs(stored.read()).unionByName(arrived), CUSTOMER)
+            # A repeated batch is not added again, and goes on from what it wrote the first time.
+            written = stored.merge(replacement(customers, totals), tag)
+            counts = theirs(written.where(F.isnotnull("count_order")).drop(ACTION))
+            with staged(rows_from_counts(counts, dimensions[CUSTOMER])) as candidates:
+                mart.replace_customers(customers, candidates)
+
+    return runner.start("mart", facts, refresh, count)

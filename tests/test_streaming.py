@@ -1,7 +1,8 @@
 """Streams give the same result however their rows are batched, ordered or interrupted."""
 
+import os
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,17 +11,22 @@ from pyspark.errors import StreamingQueryException
 from stallbook.schemas import CUSTOMER, FACT, MART, S1_ORDERS
 from stallbook.sources.tables import Table, read_table
 from stallbook.statements import expand, statement
-from stallbook.streaming import queries, tallies
+from stallbook.streaming import ingest, queries, tallies
+from stallbook.streaming.alerts import ORDER_ALERTS, StalledOrderWatch
 from stallbook.streaming.runner import StreamRunner, read_stream
 from stallbook.streaming.upserts import PARKED_ORDERS
 from tests.comparison import assert_matches_sql
 from tests.samples import (
     TABLES,
     arrow_table,
+    compact_and_clear,
+    craftsman,
     customer,
     fact,
     feed_row,
     odd_tables,
+    plain_values,
+    product,
     values,
     write_tables,
 )
@@ -47,11 +53,14 @@ class Landing:
         self.folder = folder / "landing"
         self.paths = (str(self.folder), str(folder / "output"))
 
-    def deliver(self, table, rows):
+    def deliver(self, table, rows, day=None):
         files = self.folder / f"{table}.parquet"
         files.mkdir(parents=True, exist_ok=True)
         # Spark skips hidden files, so a running stream never sees this one half written.
         pq.write_table(arrow_table(SPECS[table], rows), files / ".arriving")
+        if day:
+            landed = datetime.fromisoformat(f"{day}T23:00Z").timestamp()
+            os.utime(files / ".arriving", (landed, landed))
         (files / ".arriving").rename(files / f"{len(list(files.iterdir()))}.parquet")
 
 
@@ -156,33 +165,87 @@ def test_a_missing_source_is_an_error(spark, tmp_path):
         read_stream(spark, str(tmp_path), FACT)
 
 
-def test_alerts_are_raised_once_and_cleared_by_a_new_status(spark, landing, monkeypatch):
+def test_actions_outlast_housekeeping(spark, landing):
+    landing.deliver(CUSTOMER.name, [customer(1), customer(2)])
+    landing.deliver(S1_ORDERS.name, [feed_row(1), feed_row(2, **customer(7))])
+    queries.stream_customer_upsert(spark, *landing.paths)
+    compact_and_clear(Table(spark, landing.paths[1], CUSTOMER))
+    rows = queries.stream_customer_upsert(spark, *landing.paths)
+    assert values(rows, "stored_id", "action") == [(None, "inserted"), (1, "updated"), (2, "kept")]
+
+
+def test_the_mart_stream_keeps_counts_and_no_facts(spark, landing):
+    for name, row in dict(d_craftsman=craftsman, d_product=product, d_customer=customer).items():
+        landing.deliver(name, [row()])
+    for _ in range(2):
+        landing.deliver(FACT.name, [fact(number) for number in range(500)])
+        mart = queries.stream_mart_refresh(spark, *landing.paths)
+    assert values(mart, "count_order") == [(1000,)]
+    files = (landing.folder.parent / "output").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) < 20
+
+
+def test_deduplication_keeps_narrow_keys_in_rocksdb(spark, landing):
+    source, output = landing.paths
+    landing.deliver(S1_ORDERS.name, [feed_row(1, product_description="long " * 1600)] * 3)
+    feed = read_stream(spark, source, S1_ORDERS)
+    stream = ingest.ingest_orders(StreamRunner(spark, output), feed)
+    stream.awaitTermination()
+    for number, operator in enumerate(stream.lastProgress.stateOperators):
+        assert any(name.startswith("rocksdb") for name in operator.customMetrics)
+        reader = spark.read.format("statestore").option("operatorId", number)
+        (entry,) = reader.load(f"{output}/_checkpoints/ingest").collect()
+        assert set(entry.key.asDict()) <= {"_digest", "_lane"} and len(entry.key[0]) == 16
+
+
+DELIVERIES = {
+    "2024-01-02": [
+        feed_row(1, "2024-01-01"),
+        feed_row(2, "2024-01-01"),
+        feed_row(3, "2024-01-01", status="cancelled"),
+        feed_row(4, "2024-01-01", status="on hold"),
+        feed_row(None, "2020-01-01"),
+    ],
+    # The repeat of order 1 is no news, and the mistyped years concern only their own orders.
+    "2024-01-16": [
+        feed_row(1, "2024-01-01"),
+        feed_row(2, "2024-01-01", "2024-01-15", "Done "),
+        feed_row(5, "9999-01-01"),
+        feed_row(6, "2024-01-16", "2026-01-15", "done"),
+    ],
+    "2024-01-20": [feed_row(1, "2024-01-01", status="delivery")],
+    # Outdated states are no news either.
+    "2024-02-10": [feed_row(order, "2024-01-01", status="in progress") for order in (1, 2)],
+}
+ALERTS = [
+    (1, "cleared", "2024-01-20", "delivery", "2024-01-01", 19),
+    (1, "raised", "2024-01-16", "created", "2024-01-01", 15),
+    (1, "raised", "2024-02-04", "delivery", "2024-01-20", 15),
+    (4, "raised", "2024-01-17", "on hold", "2024-01-02", 15),
+    (6, "raised", "2024-01-31", "created", "2024-01-16", 15),
+]
+
+
+def test_alerts_appear_on_their_day_in_a_live_run_with_restarts(spark, landing, monkeypatch):
     def run():
-        alerts = queries.stream_stalled_order_alerts(spark, *landing.paths, patience=14)
-        return values(alerts, "event_date", "order_id", "event", "quiet_days")
-
-    landing.deliver(
-        S1_ORDERS.name,
-        [
-            feed_row(1, "2024-01-01"),
-            feed_row(2, "2024-01-01", "2024-01-15", "done"),
-            feed_row(3, "2024-01-01", status="cancelled"),
-            feed_row(4, "9999-01-01"),
-            feed_row(None, "2020-01-01"),
-        ],
-    )
-    assert run() == []
-
-    # A day passes. The repeat of order 1 and the outdated state of order 2 are no news.
-    landing.deliver(S1_ORDERS.name, [feed_row(1), feed_row(2), feed_row(5, "2024-01-16")])
-    run_with_a_stop_after_every_write(run, monkeypatch)
-    raised = (date(2024, 1, 16), 1, "raised", 15)
-    assert run() == [raised]
-
-    moves = [feed_row(1, status="delivery"), feed_row(5, "2024-01-16", "2024-01-20", "done")]
-    landing.deliver(S1_ORDERS.name, moves)
-    cleared = (date(2024, 1, 20), 1, "cleared", 19)
-    assert run() == [raised, cleared]
-
-    landing.deliver(S1_ORDERS.name, [feed_row(6, "2024-02-10")])
-    assert run() == [raised, cleared, (date(2024, 2, 10), 1, "raised", 21)]
+        as_of = date.fromisoformat(day)
+        return queries.stream_stalled_order_alerts(spark, *landing.paths, as_of=as_of)
+
+    for day in sorted([*DELIVERIES, "2024-01-17"]):
+        if day in DELIVERIES:
+            landing.deliver(S1_ORDERS.name, DELIVERIES[day], day)
+        if day == "2024-01-16":
+            run_with_a_stop_after_every_write(run, monkeypatch)
+        assert plain_values(run()) == [alert for alert in ALERTS if alert[2] <= day]
+
+
+@pytest.mark.parametrize(("batch_bytes", "batches"), [(2**30, 1), (1, 4)])
+def test_a_backlog_gives_the_alerts_of_the_live_run(spark, landing, batch_bytes, batches):
+    source, output = landing.paths
+    for day, rows in DELIVERIES.items():
+        landing.deliver(S1_ORDERS.name, rows, day)
+    watch = StalledOrderWatch(StreamRunner(spark, output), lambda: date(2024, 2, 10))
+    stream = watch.start(read_stream(spark, source, S1_ORDERS, batch_bytes))
+    stream.awaitTermination()
+    assert stream.lastProgress.batchId + 1 == batches
+    assert plain_values(watch.runner.table(ORDER_ALERTS).read()) == ALERTS
