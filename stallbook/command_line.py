@@ -5,8 +5,8 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -16,13 +16,22 @@ from stallbook.mart.refresh import rebuild_mart, rebuild_mart_strictly, refresh_
 from stallbook.mart.store import MartStore
 from stallbook.plans.load import load_warehouse
 from stallbook.plans.nightly import run_nightly
-from stallbook.plans.repair import repair_customers
-from stallbook.schemas import FEED, REJECTED_ORDERS, WAREHOUSE_TABLES
+from stallbook.plans.repair import CUSTOMER_ID_MAP, repair_customers
+from stallbook.plans.retention import MEMBER_ARCHIVE, erase_dormant_customers, purge_unused_members
+from stallbook.schemas import (
+    CHANGE_LOGS,
+    FEED,
+    MART,
+    MART_QUARANTINE,
+    REJECTED_ORDERS,
+    WAREHOUSE_TABLES,
+)
 from stallbook.session import build_session
 from stallbook.sources.feeds import read_extracts
 from stallbook.sources.partner_files import ingest_partner_files
-from stallbook.sources.tables import publish
+from stallbook.sources.tables import Table, publish
 from stallbook.sources.warehouse import Warehouse, WarehouseStore
+from stallbook.streaming import alerts, ingest, tallies, upserts
 
 _OPTIONS = {
     "--extracts": {"required": True, "help": "folder with the eight source tables"},
@@ -32,6 +41,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder with the source and warehouse tables"},
     "--output": {"required": True, "help": "folder to write the result to"},
     "--now": {"type": datetime.fromisoformat, "help": "time of the run in UTC; default: the clock"},
+    "--cutoff": {"type": date.fromisoformat, "required": True, "help": "first day that is recent"},
     "--changed-only": {"action": "store_true", "help": "stamp only rows whose values change"},
     "--strict": {"action": "store_true", "help": "publish nothing if any row breaks a constraint"},
 }
@@ -91,16 +101,40 @@ def _merge_customers(spark: SparkSession, args: Namespace) -> None:
     repair_customers(WarehouseStore.open(spark, args.warehouse), MartStore(spark, args.mart))
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite each table as one folder, and print the folders that it no longer needs."""
+def _purge_members(spark: SparkSession, args: Namespace) -> None:
+    """Move the craftsmen, products and customers that no fact uses into the archive."""
+    purge_unused_members(WarehouseStore.open(spark, args.warehouse))
+
+
+def _erase_dormant(spark: SparkSession, args: Namespace) -> None:
+    """Write warehouse and mart to a new folder, without the personal data of dormant customers."""
     store, mart = WarehouseStore.open(spark, args.warehouse), MartStore(spark, args.mart)
-    tables = [store.table(spec) for spec in (*WAREHOUSE_TABLES, FEED, REJECTED_ORDERS)]
-    for table in (*tables, mart.rows, mart.quarantine, mart.log):
+    erasure = erase_dormant_customers(store, mart, args.cutoff, args.output)
+    erasure.verdicts.groupBy("erased").count().show()
+
+
+def _compact_each(tables: Iterable[Table]) -> None:
+    for table in tables:
         table.compact()
         for folder in table.superseded():
             print(folder)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite each table as one folder, and print the folders that it no longer needs."""
+    store, mart = WarehouseStore.open(spark, args.warehouse), MartStore(spark, args.mart)
+    beside = (FEED, REJECTED_ORDERS, CUSTOMER_ID_MAP, MEMBER_ARCHIVE, *CHANGE_LOGS.values())
+    _compact_each(map(store.table, (*WAREHOUSE_TABLES, *beside)))
+    _compact_each([mart.rows, mart.quarantine, mart.log])
+
+
+def _compact_streams(spark: SparkSession, args: Namespace) -> None:
+    """Like compact, for the tables in the output folder of streams that are stopped."""
+    own = (*alerts.TABLES, *ingest.TABLES, *tallies.TABLES, *upserts.TABLES)
+    specs = (*own, *WAREHOUSE_TABLES, MART, MART_QUARANTINE)
+    _compact_each(Table(spark, args.output, spec) for spec in specs)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query and store its result under its name, beside what it writes itself."""
     query = ready_made_queries()[args.name]
@@ -127,7 +161,10 @@ def _parser() -> ArgumentParser:
     add("nightly", _nightly, "--extracts", "--warehouse", "--mart", "--now", "--changed-only")
     add("ingest-partner", _ingest_partner, "--delivery", "--output")
     add("merge-customers", _merge_customers, "--warehouse", "--mart")
+    add("purge-members", _purge_members, "--warehouse")
+    add("erase-dormant", _erase_dormant, "--warehouse", "--mart", "--cutoff", "--output")
     add("compact", _compact, "--warehouse", "--mart")
+    add("compact-streams", _compact_streams, "--output")
     add("query", _query, "--data", "--output").add_argument(
         "name", choices=sorted(ready_made_queries()), metavar="name", help="one of %(choices)s"
     )

@@ -10,13 +10,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.defaults import NEXT_LOAD_TIME
-from stallbook.functions.keys import complete
+from stallbook.defaults import NEXT_LOAD_TIME, STATUS_LOG_END
+from stallbook.functions.dates import instant
+from stallbook.functions.keys import UNIFORM_KEY, complete
+from stallbook.operators.joins import union_all
+from stallbook.operators.merge import ACTION, INSERTED
 from stallbook.plans.export import export_orders
 from stallbook.plans.load import load_warehouse, upsert
 from stallbook.plans.members import gap_free_ids, resolve_ids, winning_members
+from stallbook.plans.milestones import milestones
 from stallbook.plans.rehearsal import rehearse_load_restart
 from stallbook.plans.repair import CUSTOMER_ID_MAP, merge_duplicate_customers
+from stallbook.plans.retention import MEMBER_ARCHIVE, in_archive_form, purge_unused_members
 from stallbook.schemas import (
     CRAFTSMAN,
     CUSTOMER,
@@ -25,11 +30,12 @@ from stallbook.schemas import (
     FEED,
     LOAD_TIME,
     PRODUCT,
+    STATUS_LOG,
     Dimension,
 )
 from stallbook.scratch import new_folder, staged
 from stallbook.sources.feeds import read_extracts, source_rows, unify
-from stallbook.sources.tables import Table, open_table
+from stallbook.sources.tables import Table, open_table, publish, read_table
 from stallbook.sources.warehouse import Warehouse, WarehouseStore, read_dimensions
 
 
@@ -80,10 +86,10 @@ def load_change_log(
     output: str | None = None,
     load_time: datetime = NEXT_LOAD_TIME,
 ) -> DataFrame:
-    """Load, and return the audit trail: every stored value that was overwritten, and by what."""
+    """Load, and read the audit trail back: every value that was overwritten, and by what."""
     store = _store(spark, data_dir, output)
-    extracts = read_extracts(spark, data_dir)
-    return load_warehouse(extracts, store, load_time, changed_only=True).overwritten_values()
+    load_warehouse(read_extracts(spark, data_dir), store, load_time)
+    return store.change_log().where(F.col(LOAD_TIME) == instant(load_time)).drop(LOAD_TIME)
 
 
 def warehouse_load_restart(
@@ -100,12 +106,14 @@ def warehouse_load_restart(
 def _upsert(
     spark: SparkSession, data_dir: str, output: str | None, load_time: datetime, spec: Dimension
 ) -> DataFrame:
-    table = open_table(spark, output or new_folder(spark, "warehouse"), spec, origin=data_dir)
+    output = output or new_folder(spark, "warehouse")
+    table = open_table(spark, output, spec, origin=data_dir)
     version = table.version()
+    last_id = table.last_id(*(Table(spark, folder, FACT) for folder in (data_dir, output)))
     # Repeats cannot change which row wins, so the sources need not be unified first.
     feed = source_rows(read_extracts(spark, data_dir))
     with staged(winning_members(feed, spec)) as members:
-        upsert(table, members, load_time)
+        upsert(table, members, load_time, last_id=last_id)
     return table.read_with_actions(version)
 
 
@@ -176,3 +184,35 @@ def duplicate_customer_merge(
     customers, facts = (open_table(spark, output, spec, data_dir) for spec in (CUSTOMER, FACT))
     id_map = Table(spark, output, CUSTOMER_ID_MAP)
     return merge_duplicate_customers(customers, facts, id_map).summary()
+
+
+def unused_member_purge(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_time: datetime = NEXT_LOAD_TIME,
+) -> DataFrame:
+    """Archive the members that no fact uses, then load; return what became of every member."""
+    purged = _store(spark, data_dir, output)
+    purge_unused_members(purged)
+
+    store = WarehouseStore.open(spark, purged.folder)
+    versions = {spec: store.table(spec).version() for spec in DIMENSIONS}
+    load_warehouse(read_extracts(spark, data_dir), store, load_time)
+
+    archive = store.table(MEMBER_ARCHIVE).read()
+    parts = [archive.withColumns({"stored_id": F.col("member_id"), ACTION: F.lit("purged")})]
+    action = F.when(F.col(ACTION) == INSERTED, INSERTED).otherwise("retained")
+    for spec, version in versions.items():
+        members = store.table(spec).read_with_actions(version).withColumn(ACTION, action)
+        parts.append(in_archive_form(members, spec, "stored_id", ACTION))
+    columns = ["dimension", "member_id", "stored_id", *UNIFORM_KEY, ACTION]
+    return union_all(part.select(*columns) for part in parts)
+
+
+def order_milestones(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = STATUS_LOG_END
+) -> DataFrame:
+    """Store when each of source 1's orders reached each status and how long it stayed there."""
+    rows = milestones(read_table(spark, data_dir, STATUS_LOG), as_of)
+    return publish(rows, output or new_folder(spark, "warehouse"), "f_order_milestones")

@@ -30,11 +30,15 @@ def test_from_empty_folders_to_a_compacted_mart(spark, run, small_dir, tmp_path,
     run("load", "--extracts", small_dir, *warehouse, "--changed-only")
     run("refresh", *warehouse, *mart)
     run("merge-customers", *warehouse, *mart)
+    run("purge-members", *warehouse)
     run("compact", *warehouse, *mart)
     assert "f_order/00000002-merge" in capsys.readouterr().out
     assert values(spark.read.parquet(stored.rows.versions()[-1].path)) == rows
     assert_equals_rebuild(stored, Warehouse.read(spark, str(tmp_path / "warehouse")))
 
+    run("erase-dormant", *warehouse, *mart, "--cutoff", "2025-01-15", "--output", tmp_path / "new")
+    assert set() < set(values(MartStore(spark, str(tmp_path / "new")).rows.read())) < set(rows)
+
 
 def test_a_strict_rebuild_fails_on_a_broken_constraint(run, odd_dir, tmp_path):
     with pytest.raises(SystemExit, match="constraints are broken"):
@@ -51,5 +55,6 @@ def test_a_query_is_stored_under_its_name(spark, run, small_dir, tmp_path):
 def test_a_stream_resumes_from_its_output_folder(run, small_dir, tmp_path):
     for _ in range(2):
         run("query", "stream_daily_revenue", "--data", small_dir, "--output", tmp_path)
+    run("compact-streams", "--output", tmp_path)
     written = [path.name for path in tmp_path.glob("daily_revenue/*")]
     assert written == ["00000001-snapshot-revenue0"]

@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallbook.catalog import ready_made_queries
 from stallbook.session import concurrently
@@ -19,6 +20,7 @@ FREE_IDS = {
     "upsert_craftsman": ["craftsman_id"],
     "upsert_product": ["product_id"],
     "upsert_customer": ["customer_id"],
+    "unused_member_purge": ["member_id"],
     "mart_full_rebuild": ["id"],
     "stream_customer_upsert": ["customer_id"],
     "stream_fact_upsert": ["order_id"],
@@ -31,6 +33,9 @@ FREE_IDS = {
 def test_query_matches_its_statement(spark, small_dir, odd_dir, empty_dir, name):
     def check(folder):
         result = QUERIES[name](spark, folder)
+        if "member_id" in FREE_IDS.get(name, []):
+            # A member's id is unique only together with its dimension.
+            result = result.withColumn("member_id", F.concat("dimension", "member_id"))
         assert_matches_sql(result, folder, statement(name), FREE_IDS.get(name, []))
 
     concurrently(spark, *(partial(check, folder) for folder in (small_dir, odd_dir, empty_dir)))
