@@ -9,13 +9,14 @@ best member, although no pair is ever formed and no candidate is dropped.
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.keys import folded, known_birthday, names_where
+from stallbook.functions.keys import folded, known_birthday, names_where, row_digest
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import greatest_per_key
 from stallbook.schemas import CUSTOMER
@@ -27,6 +28,13 @@ _PATTERNS = np.arange(2 ** len(FIELDS))
 _AGREES = (_PATTERNS[:, None] >> np.arange(len(FIELDS))) & 1
 _RECORD = (*CUSTOMER.business_key, *CUSTOMER.attributes)
 
+# The Latin, Greek and Cyrillic letters that are a base letter with accents.
+_ACCENTED = "".join(
+    letter
+    for letter in map(chr, [*range(0xC0, 0x500), *range(0x1E00, 0x2000)])
+    if letter.isalpha() and not unicodedata.is_normalized("NFD", letter)
+)
+
 
 @dataclass(frozen=True)
 class LinkageModel:
@@ -65,9 +73,10 @@ class LinkageModel:
 
 
 def _plain(text: str) -> Column:
-    """Text without case, accents or repeated white space, whatever its Unicode form."""
+    """Text without accents or repeated white space, whatever its Unicode form."""
     spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " ")
-    return F.reflect(F.lit("org.apache.commons.lang3.StringUtils"), F.lit("stripAccents"), spaced)
+    bases = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+    return F.translate(F.regexp_replace(spaced, r"[\u0300-\u036f]", ""), _ACCENTED, bases)
 
 
 def _has(index: int) -> Column:
@@ -117,13 +126,15 @@ def link_customers(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """
     key, block = CUSTOMER.business_key, ["pattern", "signature"]
     stored_keys = customers.select(*key).distinct()
-    records = materialize(lookup(feed.select(*_RECORD).distinct(), stored_keys, key, "left_anti"))
+    unknown = lookup(feed.select(*_RECORD).distinct(), stored_keys, key, "left_anti")
+    # Only this key is repeated for every pattern. The text rejoins once the best member is chosen.
+    records = materialize(unknown.withColumn("record", row_digest(_RECORD)))
     blocks = (
         _signatures(customers, CUSTOMER.id)
         .groupBy(*block)
         .agg(F.min(CUSTOMER.id).alias(CUSTOMER.id), F.count("*").alias("equal_candidates"))
     )
-    hits = materialize(lookup(_signatures(records, *_RECORD), blocks, block).drop("signature"))
+    hits = materialize(lookup(_signatures(records, "record"), blocks, block).drop("signature"))
 
     record_count = records.count()
     at_least = np.zeros(len(_PATTERNS))
@@ -134,12 +145,8 @@ def link_customers(feed: DataFrame, customers: DataFrame) -> DataFrame:
     model = LinkageModel.fit(pairs_per_pattern(at_least), record_count)
 
     scored = hits.withColumn("log_odds", F.get(F.lit(model.log_odds()), "pattern"))
-    best = greatest_per_key(
-        scored.unionByName(records, allowMissingColumns=True),
-        _RECORD,
-        ["log_odds", "pattern", CUSTOMER.id, "equal_candidates"],
-    )
-    return best.select(
+    ranking = ["log_odds", "pattern", CUSTOMER.id, "equal_candidates"]
+    return records.join(greatest_per_key(scored, ["record"], ranking), "record", "left").select(
         *_RECORD,
         CUSTOMER.id,
         names_where({field: _has(i) for i, field in enumerate(FIELDS)}).alias("agreeing_fields"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import instant
 from stallbook.schemas import LOAD_TIME, TEXT
 
-_HASH_BUCKETS = 2**14
 # Most buckets stay empty, so the usual smoothing of 1 would drown the smaller categories.
 _SMOOTHING = 0.05
 
@@ -32,11 +31,12 @@ def _terms() -> Column:
     return F.concat(name_words, words("product_description"), F.array(price_band))
 
 
-def predict_categories(products: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the typed products loaded before ``cutoff``, and predict all the others."""
-    hashing = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True
-    )
+def predict_categories(products: DataFrame, cutoff: date, buckets: int = 2**14) -> DataFrame:
+    """Learn from the typed products loaded before ``cutoff``, and predict all the others.
+
+    Words share ``buckets`` weights per category; a larger vocabulary needs more.
+    """
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True)
     described = hashing.transform(products.withColumn("terms", _terms()))
     trusted = F.isnotnull("product_type") & (F.col(LOAD_TIME) < instant(cutoff))
     examples, others = described.where(trusted), described.where(~trusted)

@@ -54,7 +54,7 @@ class LeadTimeModel:
         effects = {}
         for factor in _factors():
             effect = (weighted_rest / (orders + _PRIOR_ORDERS)).alias("effect")
-            effects[factor] = cells.groupBy(factor).agg(effect)
+            effects[factor] = materialize(cells.groupBy(factor).agg(effect))
             cells = _add_effect(cells, effects[factor], factor, "rest", sign=-1)
         return cls(usual, effects)
 

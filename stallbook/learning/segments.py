@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from stallbook.scratch import materialize
 
 _TRAITS = ("spend", "orders", "recency_days")
-# The width of a grid cell, and the move of a centre that counts as none, in standard deviations.
-_CELL_WIDTH = 0.05
+# The move of a centre that counts as none, in standard deviations.
 _TOLERANCE = 0.005
 
 
@@ -46,11 +45,14 @@ def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Col
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_customers(
+    customers: DataFrame, segments: int = 5, seed: int = 0, cell_width: float = 0.05
+) -> DataFrame:
     """Add a ``segment`` to rows of ``recency_days``, ``orders`` and ``spend``; 0 spends least.
 
     The centres are fitted to the occupied cells of a fine grid, weighted by their customers. So
     every customer counts, but the cost of an iteration does not grow with their number.
+    ``cell_width`` is the grid's step in standard deviations.
     """
     customers = materialize(customers)
     if customers.isEmpty():
@@ -58,7 +60,7 @@ def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 0) ->
 
     point = _standardized(customers)
     cells = materialize(
-        customers.groupBy(F.array(*(F.floor(axis / _CELL_WIDTH) for axis in point)).alias("cell"))
+        customers.groupBy(F.array(*(F.floor(axis / cell_width) for axis in point)).alias("cell"))
         .agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("customers"))
         .sortWithinPartitions("cell")
     )

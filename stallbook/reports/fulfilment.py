@@ -16,6 +16,7 @@ from stallbook.functions.money import total
 from stallbook.functions.status import UNFINISHED
 from stallbook.operators.joins import lookup
 from stallbook.schemas import MONEY_TOTAL
+from stallbook.scratch import materialize
 from stallbook.sources.warehouse import Warehouse
 
 PERCENTILES = (50, 90, 99)
@@ -95,7 +96,7 @@ def overdue_orders(warehouse: Warehouse, report_date: date, percent: int = 90) -
     )
     category = Window.partitionBy("product_type")
     within, completed = F.sum("count").over(category.orderBy("days")), F.sum("count").over(category)
-    limits = (
+    limits = materialize(
         histogram.withColumn("enough", 100 * within >= percent * completed)
         .where("enough")
         .groupBy("product_type")
