@@ -9,6 +9,7 @@ from stallbook.functions.keys import names_where
 from stallbook.schemas import MONEY
 
 PERIOD_LENGTH = 7
+IS_VALID = "broken_rules = ''"
 
 # The required columns that can come out null. Counts and ids cannot, and the other amounts are
 # null, or too large, only if the spend is.
@@ -32,11 +33,14 @@ def rules() -> dict[str, Column]:
     }
 
 
-def split_valid(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The candidates that meet every rule, and the others with their ``broken_rules``."""
-    checked = candidates.withColumn("broken_rules", names_where(rules()))
-    passes = F.col("broken_rules") == ""
-    return checked.where(passes).drop("broken_rules"), checked.where(~passes)
+def checked(candidates: DataFrame) -> DataFrame:
+    """The candidates with their ``broken_rules``; see :data:`IS_VALID`."""
+    return candidates.withColumn("broken_rules", names_where(rules()))
+
+
+def split_valid(checked_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`checked` candidates that meet every rule, and the others."""
+    return checked_rows.where(IS_VALID), checked_rows.where(f"NOT ({IS_VALID})")
 
 
 def violations(candidates: DataFrame) -> DataFrame:

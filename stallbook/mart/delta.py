@@ -53,6 +53,11 @@ def delta(warehouse: Warehouse, mark: date) -> DataFrame:
     return Warehouse(sifted_facts(warehouse, mark), warehouse.dimensions).orders()
 
 
+def touched_customers(warehouse: Warehouse, mark: date) -> DataFrame:
+    """The ids of all customers in the delta and perhaps some more, found without any wide join."""
+    return sifted_facts(warehouse.superset(), mark).select(CUSTOMER.id).distinct()
+
+
 def changed_orders(warehouse: Warehouse, mark: date) -> DataFrame:
     """The delta: each changed order once, with what the mart needs and the four load times."""
     return delta(warehouse, mark).select(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.mart.constraints import violations
-from stallbook.mart.delta import sifted_facts
+from stallbook.mart.delta import touched_customers
 from stallbook.mart.rows import DELTA_LOAD_TIME, MEMBER_LOAD_TIME, candidate_rows, changed_rows
 from stallbook.mart.store import MartStore
 from stallbook.operators.merge import ACTION, INSERTED, KEPT, UPDATED
@@ -71,7 +71,7 @@ def _publish(mart: MartStore, candidates: DataFrame, run_date: date) -> None:
 
 def rebuild_mart(warehouse: Warehouse, mart: MartStore, run_date: date) -> None:
     """Build the mart from the whole warehouse, quarantine the rows that fail, and log the load."""
-    with staged(candidate_rows(warehouse)) as candidates:
+    with mart.stage(candidate_rows(warehouse)) as candidates:
         _publish(mart, candidates, run_date)
 
 
@@ -80,7 +80,7 @@ def rebuild_mart_strictly(warehouse: Warehouse, mart: MartStore, run_date: date)
 
     Returns the violations of each rule, and whether the mart was ``published``.
     """
-    with staged(candidate_rows(warehouse)) as candidates:
+    with mart.stage(candidate_rows(warehouse)) as candidates:
         report = materialize(violations(candidates))
         clean = report.where(F.col("bad_rows") > 0).isEmpty()
         if clean:
@@ -90,7 +90,7 @@ def rebuild_mart_strictly(warehouse: Warehouse, mart: MartStore, run_date: date)
 
 def recompute_customers(warehouse: Warehouse, mart: MartStore, customers: DataFrame) -> None:
     """Recompute all mart rows of the distinct ``customers`` from their whole history."""
-    with staged(candidate_rows(warehouse.of_customers(customers))) as candidates:
+    with mart.stage(candidate_rows(warehouse.of_customers(customers)), customers) as candidates:
         mart.replace_customers(customers, candidates)
 
 
@@ -102,10 +102,9 @@ def apply_delta(warehouse: Warehouse, mart: MartStore, run_date: date) -> Refres
     the delta is empty.
     """
     old_mark, version = mart.mark(), mart.rows.version()
-    touched = sifted_facts(warehouse.superset(), old_mark).select(CUSTOMER.id).distinct()
     with (
-        staged(touched) as touched,
-        staged(changed_rows(warehouse.of_customers(touched), old_mark)) as candidates,
+        staged(touched_customers(warehouse, old_mark)) as touched,
+        mart.stage(changed_rows(warehouse.of_customers(touched), old_mark), touched) as candidates,
     ):
         customers, orders, new_mark = candidates.agg(
             F.count_distinct(CUSTOMER.id), F.sum("delta_orders"), F.to_date(F.max(DELTA_LOAD_TIME))

@@ -1,6 +1,6 @@
 """What the mart says about a customer and month.
 
-The star is joined once, and its orders are reduced to counts under keys that spread evenly. Only
+The star is shuffled once, and its orders are reduced to counts under keys that spread evenly. Only
 as many counts as the calendar allows meet by customer. So a customer with a third of all orders is
 no hot key. The counts add up, which lets a stream keep them in place of its facts.
 """
@@ -17,6 +17,7 @@ from stallbook.functions.dates import instant, lead_days, order_month, report_pe
 from stallbook.functions.money import mean_price, platform_share
 from stallbook.functions.status import status_counts
 from stallbook.operators.ordered import histogram_median
+from stallbook.operators.projections import select_once
 from stallbook.operators.ranking import most_frequent
 from stallbook.schemas import CRAFTSMAN, CUSTOMER, DAYS, DIMENSIONS, LOAD_TIME, Dimension
 from stallbook.sources.warehouse import Warehouse
@@ -25,31 +26,42 @@ MEMBER_LOAD_TIME = "member_load_dttm"
 DELTA_LOAD_TIME = "delta_load_dttm"
 
 _PARTNERS = {CUSTOMER: CRAFTSMAN, CRAFTSMAN: CUSTOMER}
-_DAY_KEY = ["by_days", "month", "days"]
 _CHOICES = ["product_type", "partner"]
 
 
 def order_counts(
-    warehouse: Warehouse, dimension: Dimension, scope: Sequence[str] = (), *more: Column
+    warehouse: Warehouse, dimension: Dimension, scope: Sequence[str] = (), mark: date | None = None
 ) -> DataFrame:
-    """Additive measures of the orders of each customer or craftsman id, from one pass.
+    """Additive measures of the orders of each customer or craftsman id.
 
-    A row counts ``by_days``, that is a ``month`` and lead time, or else a ``product_type`` or a
-    ``partner``. Those two are counted within ``scope``: per month, or by default over all time.
-    The caller joins ``dimension``, so ``member_load_dttm`` is the latest load in the other two.
+    A row measures ``by_days``, that is a ``month`` and lead time, or else counts a ``product_type``
+    or a ``partner`` within ``scope``: per month, or by default over all time. With a ``mark``, the
+    orders that changed since are measured too. The caller joins ``dimension``, so load times are
+    those of the other two.
+
+    The two kinds are aggregated apart, which keeps the many rows of choices narrow, but from the
+    same shuffles of the star.
     """
-    partner = F.col(_PARTNERS[dimension].id)
-    orders = _orders(warehouse, dimension).withColumn("partner", partner)
-    sets = [["month", "days"], *([*scope, choice] for choice in _CHOICES)]
-    grouped = orders.groupingSets(
-        [[dimension.id, *columns] for columns in sets], dimension.id, "month", "days", *_CHOICES
+    measures = _measures()
+    columns = [dimension.id, "month", "days", "product_price", "order_status", MEMBER_LOAD_TIME]
+    if mark:
+        columns.append((F.greatest(LOAD_TIME, MEMBER_LOAD_TIME) > instant(mark)).alias("changed"))
+        latest = F.max(F.when(F.col("changed"), F.col(MEMBER_LOAD_TIME)))
+        measures += [F.count_if("changed").alias("delta_orders"), latest.alias(DELTA_LOAD_TIME)]
+    partner = F.col(_PARTNERS[dimension].id).alias("partner")
+    orders = select_once(_orders(warehouse, dimension), *columns, "product_type", partner)
+
+    by_days = orders.groupBy(dimension.id, "month", "days").agg(*measures)
+    choices = choice_counts(orders, [dimension.id, *scope], "partner")
+    return by_days.withColumn("by_days", F.lit(True)).unionByName(
+        choices.withColumnRenamed("orders", "count_order").withColumn("by_days", F.lit(False)),
+        allowMissingColumns=True,
     )
-    return grouped.agg((F.grouping("days") == 0).alias("by_days"), *_measures(dimension), *more)
 
 
 def added_up(counts: DataFrame, dimension: Dimension) -> DataFrame:
     """The :func:`order_counts` of several sets of orders as those of all of them."""
-    key = [dimension.id, *_DAY_KEY, *_CHOICES]
+    key = [dimension.id, "by_days", "month", "days", *_CHOICES]
     return counts.groupBy(*key).agg(*_totals(counts, key))
 
 
@@ -58,24 +70,18 @@ def member_months(counts: DataFrame, dimension: Dimension, scope: Sequence[str]
 
     Ties for ``top_product_category`` and ``top_partner`` go to the smallest.
     """
-    key = [dimension.id, *_DAY_KEY]
-    choices = {
-        "top_product_category": most_frequent("product_type", "count_order"),
-        "top_partner": most_frequent("partner", "count_order"),
-        "partners": F.count("partner"),
-    }
-    # Partners can be many, so they are folded into one row before a member's rows meet.
-    folded = counts.groupBy(*key).agg(
-        *_totals(counts, key + _CHOICES), *(value.alias(name) for name, value in choices.items())
-    )
-    in_scope = Window.partitionBy(dimension.id, *scope)
-    histogram = (
-        _by_member(folded, dimension)
-        .withColumns({name: F.max(name).over(in_scope) for name in choices})
-        .where("by_days")
-        .drop("by_days")
+    key = [dimension.id, *scope]
+    favourites = (
+        counts.where("NOT by_days")
+        .groupBy(*key)
+        .agg(
+            most_frequent("product_type", "count_order").alias("top_product_category"),
+            most_frequent("partner", "count_order").alias("top_partner"),
+            F.count("partner").alias("partners"),
+        )
     )
-    return _months(histogram, dimension, list(choices))
+    histogram = counts.where("by_days").drop("by_days", *_CHOICES)
+    return _months(histogram, dimension).join(favourites, key)
 
 
 def month_figures(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
@@ -84,17 +90,18 @@ def month_figures(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     Money skips null prices and is null without any.
     """
     orders = _orders(warehouse, dimension)
-    histogram = orders.groupBy(dimension.id, "month", "days").agg(*_measures(dimension))
-    return _months(_by_member(histogram, dimension), dimension)
+    return _months(orders.groupBy(dimension.id, "month", "days").agg(*_measures()), dimension)
 
 
-def choice_counts(orders: DataFrame) -> DataFrame:
-    """Each customer's ``orders`` per category and, in further rows, per craftsman, in one pass.
+def choice_counts(
+    orders: DataFrame, group: Sequence[str] = ("customer_id",), partner: str = "craftsman_id"
+) -> DataFrame:
+    """Each group's ``orders`` per category and, in further rows, per ``partner``, in one pass.
 
-    A row counts a craftsman if that id is set, and otherwise a ``product_type``.
+    A row counts a partner if that id is set, and otherwise a ``product_type``.
     """
-    choices = ["product_type", CRAFTSMAN.id]
-    grouped = orders.groupingSets([[CUSTOMER.id, one] for one in choices], CUSTOMER.id, *choices)
+    sets = [[*group, "product_type"], [*group, partner]]
+    grouped = orders.groupingSets(sets, *group, "product_type", partner)
     return grouped.agg(F.count("*").alias("orders"))
 
 
@@ -111,15 +118,7 @@ def changed_rows(warehouse: Warehouse, mark: date) -> DataFrame:
 
     Each has the number of its ``delta_orders``, and their members' latest ``delta_load_dttm``.
     """
-    other_loads = _other_loads(CUSTOMER)
-    changed = F.greatest(LOAD_TIME, other_loads) > instant(mark)
-    counts = order_counts(
-        warehouse,
-        CUSTOMER,
-        (),
-        F.count_if(changed).alias("delta_orders"),
-        F.max(F.when(changed, other_loads)).alias(DELTA_LOAD_TIME),
-    )
+    counts = order_counts(warehouse, CUSTOMER, mark=mark)
     # A change of the customer is a change of all their orders.
     whole = F.col(LOAD_TIME) > instant(mark)
     latest = F.when(F.col("delta_orders") > 0, F.greatest(DELTA_LOAD_TIME, LOAD_TIME))
@@ -149,21 +148,18 @@ def rows_from_counts(counts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _orders(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    orders = warehouse.orders(without=dimension)
-    return orders.withColumns({"month": order_month(), "days": lead_days()})
+    other_loads = F.greatest(*(spec.load_time for spec in DIMENSIONS if spec != dimension))
+    derived = {"month": order_month(), "days": lead_days(), MEMBER_LOAD_TIME: other_loads}
+    return warehouse.orders(without=dimension).withColumns(derived)
 
 
-def _other_loads(dimension: Dimension) -> Column:
-    return F.greatest(*(spec.load_time for spec in DIMENSIONS if spec != dimension))
-
-
-def _measures(dimension: Dimension) -> list[Column]:
+def _measures() -> list[Column]:
     return [
         F.sum("product_price").alias("turnover"),
         F.count("product_price").alias("priced"),
         F.count("*").alias("count_order"),
         *status_counts(),
-        F.max(_other_loads(dimension)).alias(MEMBER_LOAD_TIME),
+        F.max(MEMBER_LOAD_TIME).alias(MEMBER_LOAD_TIME),
     ]
 
 
@@ -176,19 +172,15 @@ def _totals(counts: DataFrame, key: Sequence[str]) -> list[Column]:
     ]
 
 
-def _by_member(histogram: DataFrame, dimension: Dimension) -> DataFrame:
-    # Partitioning by the id alone serves the months, the favourites and the caller's join alike.
-    return histogram.repartition(dimension.id).sortWithinPartitions(dimension.id, "month", "days")
-
-
-def _months(histogram: DataFrame, dimension: Dimension, constant: Sequence[str] = ()) -> DataFrame:
+def _months(histogram: DataFrame, dimension: Dimension) -> DataFrame:
     key = [dimension.id, "month"]
-    totals = _totals(histogram, [*key, "days", *constant])
-    kept = (F.any_value(name).alias(name) for name in constant)
+    totals = _totals(histogram, [*key, "days"])
     figures = {
         "platform_money": platform_share(F.col("turnover")),
         "avg_price_order": mean_price(F.col("turnover"), F.col("priced")),
         "median_time_order_completed": F.col("median").cast(DAYS),
     }
-    months = histogram_median(histogram, key, "days", "count_order", *totals, *kept)
+    # Partitioning by the id alone serves the months here and the caller's joins alike.
+    by_member = histogram.repartition(dimension.id)
+    months = histogram_median(by_member, key, "days", "count_order", *totals)
     return months.withColumns(figures).drop("median", "priced")

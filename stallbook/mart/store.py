@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.mart.constraints import split_valid
-from stallbook.operators.ids import fill_ids
+from stallbook.mart.constraints import IS_VALID, checked, split_valid
+from stallbook.operators.ids import staged_with_ids
 from stallbook.operators.merge import ACTION, INSERTED, UPDATED, replacement
 from stallbook.schemas import LOAD_LOG, LOAD_TIME, MART, MART_QUARANTINE
-from stallbook.scratch import staged
 from stallbook.session import concurrently
 from stallbook.sources.tables import Table
 
@@ -46,25 +46,35 @@ class MartStore:
         next_id = F.coalesce(F.max("id"), F.lit(0)) + 1
         self.log.append(self.log.read().agg(next_id.alias("id"), F.lit(day).alias(LOAD_TIME)))
 
-    def replace_all(self, candidates: DataFrame) -> None:
-        """Make the valid ``candidates`` the whole mart, and the others the whole quarantine.
+    def stage(
+        self, candidates: DataFrame, of: DataFrame | None = None
+    ) -> AbstractContextManager[DataFrame]:
+        """Check ``candidates``, give the valid ones ids, and write them down for a replacement.
+
+        If they are those ``of`` some distinct customers, a period that the mart has keeps its id.
+        """
+        rows, key = checked(candidates), list(MART.business_key)
+        if of is not None:
+            stored = self.rows.read().join(of, list(MART.merge_key), "left_semi")
+            action = F.when(F.isnull(MART.id), INSERTED).otherwise(UPDATED)
+            rows = rows.join(stored.select(*key, MART.id), key, "left").withColumn(ACTION, action)
+        return staged_with_ids(rows, MART.id, key, self.rows.last_id(), IS_VALID)
+
+    def replace_all(self, staged_rows: DataFrame) -> None:
+        """Make the valid ``staged_rows`` the whole mart, and the others the whole quarantine.
 
         The mart goes first: if its ids fail their check, both stay as they were.
         """
-        valid, invalid = split_valid(candidates)
-        self.rows.replace(fill_ids(valid, MART.id, MART.business_key, self.rows.last_id()))
+        valid, invalid = split_valid(staged_rows)
+        self.rows.replace(valid)
         self.quarantine.replace(invalid)
 
-    def replace_customers(self, customers: DataFrame, candidates: DataFrame) -> None:
-        """Replace all rows of the distinct ``customers`` by their ``candidates``.
+    def replace_customers(self, customers: DataFrame, staged_rows: DataFrame) -> None:
+        """Replace all rows of the distinct ``customers``; other customers' are not written.
 
-        A customer and period that the mart had keeps its id, and one that is no longer valid moves
-        to the quarantine. Other customers' rows are not written.
+        A row that is no longer valid moves to the quarantine, and one that has become valid back.
         """
-        valid, invalid = split_valid(candidates)
-        ids, key = customers.select(*MART.merge_key), list(MART.business_key)
-        stored = self.rows.read().join(ids, ids.columns, "left_semi").select(*key, MART.id)
-        action = F.when(F.isnull(MART.id), INSERTED).otherwise(UPDATED)
-        with staged(valid.join(stored, key, "left").withColumn(ACTION, action)) as rows:
-            self.rows.merge(replacement(ids, fill_ids(rows, MART.id, key, self.rows.last_id())))
-        self.quarantine.merge(replacement(ids, invalid))
+        valid, invalid = split_valid(staged_rows)
+        ids = customers.select(*MART.merge_key)
+        self.rows.merge(replacement(ids, valid))
+        self.quarantine.merge(replacement(ids, invalid.drop(ACTION)))

@@ -2,38 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.schemas import TableSpec
+from stallbook.scratch import staged
 
-_BUCKETS_PER_PARTITION = 8
+# Spark's increasing ids count within a partition in this many bits, and number it in the others.
+_COUNTER_BITS = 33
 
 
-def fill_ids(rows: DataFrame, id_column: str, key: Sequence[str], last_id: int) -> DataFrame:
-    """Number the rows whose ``id_column`` is missing or null on from ``last_id``, without gaps.
+@contextmanager
+def staged_with_ids(
+    rows: DataFrame, id_column: str, key: Sequence[str], last_id: int, eligible: str = "true"
+) -> Iterator[DataFrame]:
+    """Stage ``rows``, numbering the ``eligible`` ones without an id on from ``last_id``.
 
-    They are dealt into buckets by their unique ``key``, and each bucket counts on from the sizes
-    of those before it. So the ids depend on the keys alone, and a task that is run again gives the
-    same ones. ``rows`` are read more than once and should be staged.
+    Each partition counts its own as it is written, in the order of their unique ``key``, so a task
+    that is run again counts alike. It then continues from the counts of the partitions before it.
+    This takes no shuffle and leaves no gaps.
     """
-    spark = rows.sparkSession
     if id_column not in rows.columns:
         rows = rows.withColumn(id_column, F.lit(None).cast("long"))
-    n_buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*key), F.lit(n_buckets))
-    new = rows.where(F.isnull(id_column)).withColumn("_bucket", bucket)
-
-    buckets, sizes = new.groupBy("_bucket").count().toArrow().sort_by("_bucket").columns
-    starts = last_id + np.cumsum(sizes.to_numpy()) - sizes.to_numpy()
-    offsets = spark.createDataFrame(pa.table({"_bucket": buckets, "_start": starts}))
-    new_id = F.col("_start") + F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))
-    numbered = new.join(F.broadcast(offsets), "_bucket").withColumn(id_column, new_id)
-    return rows.where(F.isnotnull(id_column)).unionByName(numbered.drop("_bucket", "_start"))
+    is_new = F.isnull(id_column) & F.expr(eligible)
+    serial = F.when(is_new, F.monotonically_increasing_id())
+    with staged(rows.sortWithinPartitions(~is_new, *key).withColumn("_serial", serial)) as counted:
+        partition = f"int(shiftright(_serial, {_COUNTER_BITS}))"
+        new = counted.where("_serial IS NOT NULL")
+        counts = dict(new.groupBy(F.expr(partition)).count().collect())
+        earlier = (counts.get(number, 0) for number in range(max(counts, default=0)))
+        firsts = ", ".join(f"{first}L" for first in accumulate(earlier, initial=last_id + 1))
+        new_id = F.expr(f"array({firsts})[{partition}] + _serial % {1 << _COUNTER_BITS}")
+        yield counted.withColumn(id_column, F.coalesce(id_column, new_id)).drop("_serial")
 
 
 def greatest_ids(rows: DataFrame, *columns: str) -> dict[str, int]:

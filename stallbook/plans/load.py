@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant, month_number
-from stallbook.operators.ids import fill_ids
+from stallbook.operators.ids import staged_with_ids
 from stallbook.operators.joins import union_all
 from stallbook.operators.merge import (
     ACTION,
@@ -107,14 +107,13 @@ def upsert(
     spec, stored = table.spec, table.read()
     last_id = table.last_id() if last_id is None else last_id
     relevant = stored if within is None else stored.where(within)
-    matched = upsert_outcomes(relevant, incoming, spec, changed_only)
-    with staged(matched.withColumn(LOAD_TIME, instant(load_time))) as matched:
-        steps = [partial(fill_ids, matched.drop("old"), spec.id, spec.business_key, last_id)]
+    outcomes = upsert_outcomes(relevant, incoming, spec, changed_only)
+    with staged_with_ids(outcomes, spec.id, spec.business_key, last_id) as outcomes:
+        outcomes = outcomes.withColumn(LOAD_TIME, instant(load_time))
         if change_log:
-            steps.append(partial(_log_changes, change_log, table, matched))
-        outcomes, *_ = concurrently(table.spark, *steps)
+            _log_changes(change_log, table, outcomes)
         if changed_only:
-            outcomes = materialize(outcomes)
+            outcomes = materialize(outcomes.drop("old"))
             table.merge(outcomes.where(F.col(ACTION) != UNCHANGED))
         else:
             outcomes = table.merge(outcomes)
@@ -232,8 +231,8 @@ def add_missing_members(store: WarehouseStore, feed: DataFrame, load_time: datet
     def add(spec: Dimension) -> None:
         table = store.table(spec)
         outcomes = upsert_outcomes(table.read(), winning_members(feed, spec), spec)
-        with staged(outcomes.where(F.col(ACTION) == INSERTED)) as new:
-            numbered = fill_ids(new, spec.id, spec.business_key, last_ids[spec.id])
+        new = outcomes.where(F.col(ACTION) == INSERTED)
+        with staged_with_ids(new, spec.id, spec.business_key, last_ids[spec.id]) as numbered:
             table.merge(numbered.withColumn(LOAD_TIME, instant(load_time)))
 
     concurrently(store.spark, *(partial(add, spec) for spec in DIMENSIONS))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.keys import complete, uniform_key
-from stallbook.mart.constraints import split_valid
+from stallbook.mart.constraints import checked
 from stallbook.mart.delta import mart_row_counts
 from stallbook.mart.store import MartStore
 from stallbook.operators.joins import lookup, union_all
@@ -139,7 +139,7 @@ def erase_dormant_customers(
     successors = [
         (new_store.table(CUSTOMER), store.table(CUSTOMER), blanked(customers)),
         (new_mart.rows, mart.rows, rows.join(dormant, CUSTOMER.id, "left_anti")),
-        (new_mart.quarantine, mart.quarantine, split_valid(blanked(refused))[1]),
+        (new_mart.quarantine, mart.quarantine, checked(blanked(refused))),
         *((new_store.table(spec), store.table(spec), None) for spec in (CRAFTSMAN, PRODUCT, FACT)),
     ]
     concurrently(spark, *(partial(new.start_from, old, kept) for new, old, kept in successors))

@@ -53,8 +53,8 @@ _MART_COUNTS = TableSpec(
     "customer_mart_counts",
     required(customer_id=BIGINT, by_days=BooleanType())
     + optional(month=DATE, days=BIGINT, product_type=TEXT, partner=BIGINT, turnover=MONEY_TOTAL)
-    + required(**dict.fromkeys(("priced", "count_order", *STATUS_COUNTS), BIGINT))
-    + required(**{MEMBER_LOAD_TIME: TIMESTAMP}),
+    + optional(**dict.fromkeys(("priced", "count_order", *STATUS_COUNTS), BIGINT))
+    + optional(**{MEMBER_LOAD_TIME: TIMESTAMP}),
     merge_key=("customer_id",),
     clustered_by=("customer_id", "partner"),
 )
@@ -149,7 +149,7 @@ def maintain_mart(
             # A repeated batch is not added again, and goes on from what it wrote the first time.
             written = stored.merge(replacement(customers, totals), tag)
             counts = theirs(written.where(F.isnotnull("count_order")).drop(ACTION))
-            with staged(rows_from_counts(counts, dimensions[CUSTOMER])) as candidates:
-                mart.replace_customers(customers, candidates)
+            with mart.stage(rows_from_counts(counts, dimensions[CUSTOMER]), customers) as rows:
+                mart.replace_customers(customers, rows)
 
     return runner.start("mart", facts, refresh, count)

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stallbook.mart.constraints import split_valid
+from stallbook.mart.constraints import checked, split_valid
 from stallbook.mart.rows import candidate_rows
 from stallbook.mart.store import MartStore
 from stallbook.operators.ids import require_unique_ids
@@ -57,7 +57,7 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str, free: Sequence[
 
 def assert_equals_rebuild(mart: MartStore, warehouse: Warehouse) -> None:
     """The stored mart and quarantine are what a rebuild would give, and the ids are unique."""
-    valid, invalid = split_valid(candidate_rows(warehouse))
+    valid, invalid = split_valid(checked(candidate_rows(warehouse)))
     for table, expected in ((mart.rows, valid), (mart.quarantine, invalid)):
         columns = [column for column in table.spec.columns if column != "id"]
         assert values(table.read(), *columns) == values(expected, *columns)

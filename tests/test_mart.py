@@ -16,6 +16,7 @@ from stallbook.mart.rows import candidate_rows
 from stallbook.mart.store import FIRST_MARK, MartStore
 from stallbook.operators.ids import require_unique_ids
 from stallbook.schemas import MART, STATUS_COUNTS
+from stallbook.scratch import staged
 from stallbook.sources.warehouse import Warehouse
 from stallbook.statements import statement
 from tests.comparison import assert_equals_rebuild, assert_matches_sql
@@ -32,7 +33,8 @@ def mart(spark, tmp_path):
 
 
 def build_until_mark(warehouse, mart):
-    mart.replace_all(candidate_rows(warehouse))
+    with mart.stage(candidate_rows(warehouse)) as rows:
+        mart.replace_all(rows)
     mart.log_load(MARK)
 
 
@@ -110,11 +112,14 @@ def test_a_clash_of_ids_leaves_the_earlier_mart_current(spark, mart, monkeypatch
     def contents():
         return [values(table.read()) for table in (mart.rows, mart.quarantine, mart.log)]
 
+    def all_with_one_id(rows, *_):
+        return staged(rows.withColumn("id", F.lit(1)))
+
     build_until_mark(warehouse_of(spark, [fact(1)]), mart)
     before = contents()
     facts = [fact(1), *(fact(n, day, customer_id=2) for n, day in ((2, "2024-01-01"), (3, None)))]
     grown = warehouse_of(spark, facts, customers=[customer(1), customer(2, load_dttm=LATER)])
-    monkeypatch.setattr(store, "fill_ids", lambda rows, *_: rows.withColumn("id", F.lit(1)))
+    monkeypatch.setattr(store, "staged_with_ids", all_with_one_id)
     with pytest.raises(ValueError, match="mart rows have the id 1"):
         job(grown, mart, RUN_DATE)
     assert contents() == before

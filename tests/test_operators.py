@@ -11,11 +11,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stallbook.operators import graphs, ordered, similarity
-from stallbook.operators.ids import fill_ids
+from stallbook.operators.ids import staged_with_ids
 from stallbook.operators.intervals import merge_close_ranges
 from stallbook.operators.joins import lookup, match_stored
 from stallbook.operators.ranking import greatest_per_key, most_frequent
-from stallbook.scratch import materialize
+from stallbook.scratch import staged
 from tests.samples import values
 
 
@@ -57,9 +57,14 @@ def test_match_stored_gives_the_two_halves_of_a_left_join(spark):
     assert values(unmatched) == [("c", None)]
 
 
+def numbered(rows, last_id=0):
+    with staged_with_ids(rows, "id", ["key"], last_id) as staged_rows:
+        return values(staged_rows)
+
+
 def test_new_ids_are_unique_above_the_last_and_spare_the_stored(spark):
     rows = spark.range(1000, numPartitions=7).selectExpr("id AS key", "if(id < 10, id, NULL) AS id")
-    ids = dict(fill_ids(rows, "id", ["key"], last_id=50).collect())
+    ids = dict(numbered(rows, last_id=50))
     assert [ids[key] for key in range(10)] == list(range(10))
     assert sorted(ids[key] for key in range(10, 1000)) == list(range(51, 51 + 990))
 
@@ -67,22 +72,26 @@ def test_new_ids_are_unique_above_the_last_and_spare_the_stored(spark):
 def test_new_ids_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
     keys = spark.range(500).toDF("key")
     one, other = (
-        values(fill_ids(rows.repartition(5, "key"), "id", ["key"], 0))
+        numbered(rows.repartition(5, "key"))
         for rows in (keys, keys.selectExpr("499 - key AS key"))
     )
     assert one == other
 
 
-def test_new_ids_are_the_same_when_tasks_fail_midway_and_are_run_again(spark):
+def test_new_ids_are_the_same_when_tasks_fail_midway_and_are_run_again(spark, monkeypatch):
     @F.udf("long")
     def lost_on_the_first_attempt(row_id):
-        if row_id % 100 == 20 and TaskContext.get().attemptNumber() == 0:
+        if row_id % 2**33 == 20 and TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("executor lost")
         return row_id
 
-    rows = fill_ids(spark.range(500).toDF("key").repartition(4, "key"), "id", ["key"], 0)
-    written = materialize(rows.withColumn("id", lost_on_the_first_attempt("id")))
-    assert values(written) == values(rows)
+    def staged_with_failures(counted):
+        return staged(counted.withColumn("_serial", lost_on_the_first_attempt("_serial")))
+
+    rows = spark.range(500).toDF("key").repartition(4, "key")
+    undisturbed = numbered(rows)
+    monkeypatch.setattr("stallbook.operators.ids.staged", staged_with_failures)
+    assert numbered(rows) == undisturbed
 
 
 def test_the_greatest_row_ranks_nulls_lowest_and_text_by_code_point(spark):

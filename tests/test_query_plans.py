@@ -5,10 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.defaults import LAST_MARK, NEXT_LOAD_TIME, REFRESH_DATE
-from stallbook.mart import delta, refresh
-from stallbook.mart.rows import candidate_rows
-from stallbook.mart.store import MartStore
+from stallbook.defaults import LAST_MARK, NEXT_LOAD_TIME
+from stallbook.mart import delta
+from stallbook.mart.rows import candidate_rows, changed_rows
 from stallbook.operators.joins import lookup
 from stallbook.operators.merge import upsert_outcomes
 from stallbook.operators.ranking import top_per_group
@@ -16,7 +15,7 @@ from stallbook.plans.load import load_warehouse
 from stallbook.plans.members import winning_members
 from stallbook.reports.craftsmen import month_report
 from stallbook.schemas import CUSTOMER, S1_ORDERS, WAREHOUSE_TABLES
-from stallbook.scratch import staged
+from stallbook.scratch import materialize
 from stallbook.sources.feeds import read_extracts
 from stallbook.sources.tables import read_table
 from stallbook.sources.warehouse import Warehouse, WarehouseStore
@@ -69,28 +68,25 @@ def test_the_mart_reads_no_needless_text_and_has_no_single_task_step(warehouse,
 
 
 @pytest.mark.parametrize("report", [candidate_rows, month_report])
-def test_a_monthly_report_joins_the_star_once(warehouse, plan_of, report):
+def test_a_monthly_report_reads_and_shuffles_the_star_once(warehouse, plan_of, report):
     plan = plan_of(report(warehouse))
     assert (plan.count("f_order.parquet"), plan.count("FileScan")) == (1, 4)
-    assert plan.count("Exchange") == 8
+    assert plan.count("ReusedExchange") == 2
 
 
-def test_mart_jobs_apply_each_tables_pending_merges_once(spark, small_dir, tmp_path, monkeypatch):
-    def pending_merges(rows):
-        plan = rows._jdf.queryExecution().optimizedPlan().toString()
-        return len(re.findall(r"Join LeftAnti.*_version", plan))
-
-    def counted(rows):
-        applied.append(pending_merges(rows))
-        return staged(rows)
+def test_mart_jobs_apply_each_tables_pending_merges_once(spark, small_dir, tmp_path, plan_of):
+    def merges_applied(rows):
+        return len(re.findall(r"LeftAnti.*_version", plan_of(rows)))
 
     store = WarehouseStore.open(spark, str(tmp_path), origin=small_dir)
     load_warehouse(read_extracts(spark, small_dir), store, NEXT_LOAD_TIME)
-    monkeypatch.setattr(refresh, "staged", counted)
-    for job in (refresh.rebuild_mart, refresh.refresh_mart):
-        applied = []
-        job(store.read(), MartStore(spark, str(tmp_path)), REFRESH_DATE)
-        assert sum(applied) == len(WAREHOUSE_TABLES)
+    loaded = store.read()
+    touched = delta.touched_customers(loaded, LAST_MARK)
+    history = loaded.of_customers(materialize(touched))
+
+    assert merges_applied(candidate_rows(loaded)) == len(WAREHOUSE_TABLES)
+    assert merges_applied(touched) == 0
+    assert merges_applied(changed_rows(history, LAST_MARK)) == len(WAREHOUSE_TABLES)
 
 
 def test_the_delta_is_sifted_before_any_shuffle_of_the_facts(warehouse, plan_of):
