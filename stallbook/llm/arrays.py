@@ -18,11 +18,14 @@ _SECOND_MIX = np.uint64(0x94D049BB133111EB)
 def sized_batches(
     batches: Iterable[pa.RecordBatch], column: str, size: int
 ) -> Iterator[pa.RecordBatch]:
-    """Slices of whole rows that hold about ``size`` bytes or list elements of ``column``."""
+    """Slices of whole rows that hold about ``size`` of ``column``: its bytes, elements or sum."""
     for batch in batches:
-        values = batch[column]
-        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        slices = offsets_of(measure(values).fill_null(0).to_numpy())[:-1] // size
+        weights = batch[column]
+        if pa.types.is_list(weights.type):
+            weights = pc.list_value_length(weights)
+        elif not pa.types.is_integer(weights.type):
+            weights = pc.binary_length(weights)
+        slices = offsets_of(weights.fill_null(0).to_numpy())[:-1] // size
         cuts = [*np.flatnonzero(np.diff(slices, prepend=-1)), batch.num_rows]
         for start, stop in pairwise(cuts):
             yield batch.slice(start, stop - start)

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-
-from stallbook.llm.arrays import joined_code_points
 
 # The band of 2 * edits + 1 diagonals must fit into one 64-bit word.
 MOST_EDITS = 31
 
 
-def banded_distances(left: pa.Array, right: pa.Array, max_edits: int) -> np.ndarray:
-    """The Levenshtein distance of each pair in code points; ``max_edits + 1`` for any greater one.
+def banded_distances(
+    characters: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray, max_edits: int
+) -> np.ndarray:
+    """The Levenshtein distance of each pair of strings; ``max_edits + 1`` for any greater one.
+
+    String ``i`` is ``characters[offsets[i] : offsets[i + 1]]``; ``left`` and ``right`` hold such i.
 
     Only the diagonals within ``max_edits`` of the main one can lead to a small distance. One word
     per pair holds the differences between their neighbouring cells in the current column, and
@@ -20,10 +21,9 @@ def banded_distances(left: pa.Array, right: pa.Array, max_edits: int) -> np.ndar
     and Damerau Edit Distances", 2003). The distance is followed along the diagonal that ends in
     the last cell. It never falls there, so a pair is given up as soon as it is too far apart.
     """
-    rows, row_offsets = joined_code_points(left)
-    columns, column_offsets = joined_code_points(right)
-    rows = np.append(rows, np.uint32(0))
-    surplus = np.diff(row_offsets) - np.diff(column_offsets)
+    row_starts, row_ends, column_starts = offsets[left], offsets[left + 1], offsets[right]
+    n_columns = offsets[right + 1] - column_starts
+    surplus = row_ends - row_starts - n_columns
     # A diagonal that starts above the first row gathers its cost on the way down to it.
     distances = np.where(np.abs(surplus) > max_edits, max_edits + 1, np.maximum(surplus, 0))
     final_diagonal = np.maximum(surplus + max_edits, 0).astype(np.uint64)
@@ -34,15 +34,15 @@ def banded_distances(left: pa.Array, right: pa.Array, max_edits: int) -> np.ndar
     rises = np.full(len(left), bits[max_edits:].sum())
     falls = np.zeros(len(left), np.uint64)
 
-    n_columns = np.diff(column_offsets)
     pairs = np.arange(len(left))
     for column in range(n_columns.max(initial=0)):
         pairs = pairs[(distances[pairs] <= max_edits) & (column < n_columns[pairs])]
         if not len(pairs):
             break
-        first, end = row_offsets[pairs, None], row_offsets[pairs + 1, None]
+        first, end = row_starts[pairs, None], row_ends[pairs, None]
         cells = first + column + diagonals
-        same = rows.take(cells, mode="clip") == columns[column_offsets[pairs, None] + column]
+        current = characters[column_starts[pairs, None] + column]
+        same = characters.take(cells, mode="clip") == current
         equal = (same & (cells >= first) & (cells < end)) @ bits
 
         up, down = rises[pairs], falls[pairs]

@@ -2,19 +2,25 @@
 
 ``k`` edits leave at least one of a string's ``k + 1`` segments intact. So every string is indexed
 under its segments, and probes the indexes of its own and the ``k`` shorter lengths with the few
-substrings that could be such a segment (Li et al., "Pass-Join", 2011). The join moves only hashes.
-Text is fetched for the candidates that remain, which are verified exactly.
+substrings that could be such a segment (Li et al., "Pass-Join", 2011).
+
+Probing moves only hashes and only asks whether a probe hits. Text is fetched for the index lists
+that are hit and for their probes, once per string and not per pair. A long list is cut into tiles,
+and pairs exist only inside the task that verifies a tile.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stallbook.llm.arrays import SpanHasher, joined_code_points, lists_of, mixed, sized_batches
 from stallbook.llm.documents import releasing_shuffles
@@ -23,60 +29,82 @@ from stallbook.operators.joins import lookup
 from stallbook.scratch import materialize, staged
 
 _BYTES_PER_SIGNING = 1 << 18
-_BYTES_PER_VERIFICATION = 4 << 20
+_BYTES_PER_TILE = 1 << 20
+_PAIRS_PER_VERIFICATION = 1 << 16
 
 # A substitution takes two pairs of neighbouring characters away and adds two.
 _PARITIES_PER_EDIT = 4
 
+_SIGNATURE = "id long, bytes int, parities long, segments array<long>, substrings array<long>"
+
 
-def edit_join(strings: DataFrame, max_edits: int, tile_size: int = 2000) -> DataFrame:
-    """Each pair of different strings within ``max_edits``, once: ``left``, ``right``, ``distance``.
+def edit_join(
+    strings: DataFrame, max_edits: int, every_pair: bool = True, tile_size: int = 2000
+) -> DataFrame:
+    """Pairs of different strings within ``max_edits``: ``earlier``, ``later`` and ``distance``.
 
-    ``strings`` has one column. Nulls match nothing, and copies of a string count as one. An index
-    list of more than ``tile_size`` strings is cut into tiles that are probed in separate tasks.
+    ``strings`` has two columns: a string, and a rank of any orderable type that names it. Copies of
+    a string count as one, with their lowest rank, and nulls match nothing. Without ``every_pair``
+    a string's search ends at its first match: each that has an earlier one is ``later`` just once.
+
+    ``tile_size`` is about the most strings of one index list, and of its probes, in one task.
     """
     if not 0 <= max_edits <= MOST_EDITS:
         raise ValueError(f"max_edits must lie between 0 and {MOST_EDITS}")
-    strings = strings.toDF("string").dropna().withColumn("id", F.xxhash64("string"))
-    signatures = strings.mapInArrow(
-        partial(_signatures, max_edits),
-        "id long, parities long, segments array<long>, substrings array<long>",
-    )
-    with releasing_shuffles(strings.sparkSession):
+    spark, rank = strings.sparkSession, strings.schema[1].dataType
+    strings = strings.toDF("string", "rank").dropna().withColumn("id", F.xxhash64("string"))
+    signatures = strings.drop("rank").mapInArrow(partial(_signatures, max_edits), _SIGNATURE)
+    with releasing_shuffles(spark):
         with staged(signatures.distinct()) as signed:
-            candidates = materialize(_candidates(signed, max_edits, tile_size))
-        wanted = candidates.select(F.explode(F.array("left_id", "right_id")).alias("id")).distinct()
-        texts = materialize(lookup(strings, wanted, ["id"], "left_semi").distinct())
-
-    for side in ("left", "right"):
-        candidates = lookup(candidates, texts.toDF(side, f"{side}_id"), [f"{side}_id"])
-    return candidates.select("left", "right").mapInArrow(
-        partial(_verified, max_edits), "left string, right string, distance long"
+            members = materialize(_tile_members(signed, max_edits, tile_size))
+        wanted = lookup(strings, members.select("id").distinct(), ["id"], "left_semi")
+        texts = materialize(wanted.groupBy("id", "string").agg(F.min("rank").alias("rank")))
+
+    tiles = (
+        lookup(members, texts, ["id"])
+        # Tiles are small but slow, so their partitions must not be merged for their size.
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "tile")
+        .groupBy("tile")
+        .agg(
+            F.sort_array(F.collect_set(F.struct("rank", "string"))).alias("members"),
+            F.sum(F.octet_length("string")).alias("bytes"),
+        )
     )
+    pair = StructType().add("earlier", rank).add("later", rank).add("distance", "long")
+    found = tiles.mapInArrow(partial(_verified, max_edits, every_pair), pair)
+    return found.dropDuplicates(None if every_pair else ["later"])
 
 
-def _candidates(signed: DataFrame, max_edits: int, tile_size: int) -> DataFrame:
-    index = signed.selectExpr("id", "parities", "explode(segments) AS key")
-    probes = signed.selectExpr(
-        "id AS probe", "parities AS probe_parities", "explode(concat(segments, substrings)) AS key"
-    )
-    tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
-    long_lists = materialize(index.groupBy("key").agg(tiles).where("tiles > 1"))
-    index = lookup(index, long_lists, ["key"], "left").selectExpr(
-        "id", "parities", "key ^ pmod(id, ifnull(tiles, 1)) AS key"
-    )
-    probes = (
-        lookup(probes, long_lists, ["key"], "left")
-        .selectExpr("*", "explode(sequence(0, ifnull(tiles, 1) - 1)) AS tile")
-        .selectExpr("probe", "probe_parities", "key ^ tile AS key")
-    )
-    return (
-        lookup(probes, index, ["key"])
-        .where("probe != id")
-        .where(F.expr("bit_count(parities ^ probe_parities)") <= _PARITIES_PER_EDIT * max_edits)
-        .selectExpr("least(probe, id) AS left_id", "greatest(probe, id) AS right_id")
-        .distinct()
+def _tile_members(signed: DataFrame, max_edits: int, tile_size: int) -> DataFrame:
+    """The ``id`` of each string in each ``tile``; close strings meet in at least one."""
+    n_parts = F.ceil(F.greatest(F.count("*") / tile_size, F.sum("bytes") / _BYTES_PER_TILE))
+
+    def parts_of(postings: DataFrame) -> DataFrame:
+        return postings.groupBy("key").agg(n_parts.alias("parts"))
+
+    def postings(keys: str) -> DataFrame:
+        return signed.selectExpr("id", "bytes", "parities", f"explode({keys}) AS key")
+
+    def divided(rows: DataFrame, parts: DataFrame, part: Column, how: str) -> DataFrame:
+        rows = lookup(rows, parts, ["key"], how).fillna({"parts": 1}).withColumn("part", part)
+        return rows.withColumn("key", F.xxhash64("key", "part")).drop("parts", "part")
+
+    # A string goes to one part of its own side, and to every part of the other side.
+    one, every = F.expr("pmod(id, parts)"), F.expr("explode(sequence(0, parts - 1))")
+    long_lists = materialize(parts_of(postings("segments")).where("parts > 1"))
+    index = divided(postings("segments"), long_lists, one, "left")
+    probes = divided(postings("concat(segments, substrings)"), long_lists, every, "left")
+
+    entries = index.selectExpr("key AS entry_key", "id AS entry", "parities AS entry_parities")
+    may_be_close = F.expr(
+        "key = entry_key AND id != entry"
+        f" AND bit_count(parities ^ entry_parities) <= {_PARITIES_PER_EDIT * max_edits}"
     )
+    hits = materialize(probes.join(entries, may_be_close, "left_semi"))
+    hit_lists = parts_of(hits)
+    probing = divided(hits, hit_lists, one, "inner")
+    probed = divided(index, hit_lists, every, "inner")
+    return probing.union(probed).selectExpr("key AS tile", "id").distinct()
 
 
 def _selections(max_edits: int) -> Iterator[tuple[int, int, int]]:
@@ -110,9 +138,14 @@ def _signatures(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         keys = mixed(contents + (indexed * n_segments + segment).astype(np.uint64)).view(np.int64)
         chosen = fits & is_own, fits & ~is_own
         own, other = (lists_of(used.sum(axis=1), keys[used]) for used in chosen)
-        parities = _pair_parities(characters, offsets).view(np.int64)
         yield pa.record_batch(
-            {"id": batch["id"], "parities": parities, "segments": own, "substrings": other}
+            {
+                "id": batch["id"],
+                "bytes": pc.binary_length(batch["string"]),
+                "parities": _pair_parities(characters, offsets).view(np.int64),
+                "segments": own,
+                "substrings": other,
+            }
         )
 
 
@@ -127,7 +160,34 @@ def _pair_parities(characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return so_far[offsets[:-1]] ^ so_far[np.maximum(offsets[1:] - 1, offsets[:-1])]
 
 
-def _verified(max_edits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sized_batches(batches, "left", _BYTES_PER_VERIFICATION):
-        distances = banded_distances(batch["left"], batch["right"], max_edits)
-        yield batch.append_column("distance", pa.array(distances)).filter(distances <= max_edits)
+def _verified(
+    max_edits: int, every_pair: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Compare each member of a tile with those before it, the nearest first."""
+    for batch in sized_batches(batches, "bytes", _BYTES_PER_TILE):
+        sizes = batch["members"].value_lengths().to_numpy()
+        ranks, strings = batch["members"].flatten().flatten()
+        characters, offsets = joined_code_points(strings)
+        parities, lengths = _pair_parities(characters, offsets), np.diff(offsets)
+        tile_starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        searching, pending, n_pending = np.arange(len(strings)), [], 0
+        for gap in count(1):
+            searching = searching[searching - gap >= tile_starts[searching]]
+            changed = np.bitwise_count(parities[searching] ^ parities[searching - gap])
+            alike = searching[changed <= _PARITIES_PER_EDIT * max_edits]
+            alike = alike[np.abs(lengths[alike] - lengths[alike - gap]) <= max_edits]
+            pending.append(np.stack([alike - gap, alike]))
+            n_pending += len(alike)
+            if len(searching) and n_pending < _PAIRS_PER_VERIFICATION:
+                continue
+
+            pairs, pending, n_pending = np.concatenate(pending, axis=1), [], 0
+            distances = banded_distances(characters, offsets, *pairs, max_edits)
+            close = np.flatnonzero(distances <= max_edits)
+            if not every_pair:
+                matched, firsts = np.unique(pairs[1, close], return_index=True)
+                searching, close = np.setdiff1d(searching, matched), close[firsts]
+            earlier, later = (ranks.take(side) for side in pairs[:, close])
+            yield pa.record_batch(dict(earlier=earlier, later=later, distance=distances[close]))
+            if not len(searching):
+                break

@@ -37,9 +37,12 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
         select_once(docs, *key_columns(), F.split("text", "\n").alias("lines"))
         .select(*KEY, F.posexplode("lines").alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
+        .select("line", precedence("line_no").alias("place"))
     )
-    similar = edit_join(lines.where(F.length("line") >= min_length).select("line"), max_edits)
-    places = lines.select(_digest("line").alias("digest"), precedence("line_no").alias("place"))
+    comparable = lines.where(F.length("line") >= min_length)
+    similar = edit_join(comparable, max_edits, every_pair=False)
+    # 128 bits stand for a line, so that exact repeats are found without moving text.
+    places = lines.select(F.unhex(F.md5("line")).alias("digest"), "place")
     with releasing_shuffles(docs.sparkSession), staged(places) as places:
         repeats = materialize(_repeats(places, similar))
 
@@ -53,21 +56,11 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
     return with_findings(docs, repeats, results)
 
 
-def _digest(line: str) -> Column:
-    """128 bits that stand for the line, so that exact repeats are found without moving text."""
-    return F.unhex(F.md5(line))
-
-
 def _repeats(places: DataFrame, similar: DataFrame) -> DataFrame:
     """Per document that has any, the numbers of its ``removed`` lines and how many of each kind."""
-    firsts = materialize(
-        places.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    )
-    links = similar.select(_digest("left").alias("left"), _digest("right").alias("right"))
-    for side in ("left", "right"):
-        links = lookup(links, firsts.select("digest", "first").toDF(side, f"{side}_first"), [side])
-    near = links.select(F.greatest("left_first", "right_first").alias("place")).distinct()
-    exact = lookup(places, firsts.where("copies > 1"), ["digest"]).where("place != first")
+    firsts = places.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    exact = lookup(places, firsts.where("n > 1"), ["digest"]).where("place != first")
+    near = similar.selectExpr("later AS place")
     return (
         near.selectExpr("place.*", "false AS exact")
         .unionByName(exact.selectExpr("place.*", "true AS exact"))

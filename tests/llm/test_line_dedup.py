@@ -1,9 +1,11 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from stallbook.llm.arrays import joined_code_points
 from stallbook.llm.edit_distance import banded_distances
 from stallbook.llm.edit_join import edit_join
 from stallbook.llm.line_dedup import dedup_lines
@@ -19,7 +21,8 @@ def test_the_banded_distance_is_levenshteins_up_to_the_threshold(max_edits):
     left = ["".join(rng.choices(LETTERS, k=rng.randint(0, 80))) for _ in range(400)]
     right = [edited(rng, text, rng.randint(0, 2 * max_edits + 3), LETTERS) for text in left]
     expected = [min(levenshtein(*pair), max_edits + 1) for pair in zip(left, right)]
-    assert banded_distances(pa.array(left), pa.array(right), max_edits).tolist() == expected
+    strings, pairs = joined_code_points(pa.array(left + right)), np.arange(800).reshape(2, -1)
+    assert banded_distances(*strings, *pairs, max_edits).tolist() == expected
 
 
 @pytest.mark.parametrize(("max_edits", "tile_size"), [(1, 2000), (2, 3), (3, 2000)])
@@ -29,14 +32,21 @@ def test_the_join_finds_exactly_the_close_pairs(spark, max_edits, tile_size):
     strings = [edited(rng, text, rng.randint(0, 4), LETTERS) for text in originals * 30]
     distances = {pair: levenshtein(*pair) for pair in combinations(sorted(set(strings)), 2)}
 
-    rows = table(spark, [(text,) for text in [None, *strings]], id=pa.string())
-    found = edit_join(rows, max_edits, tile_size).collect()
+    rows = table(spark, zip([None, *strings]), id=pa.string()).selectExpr("id", "id AS rank")
+    found = edit_join(rows, max_edits, tile_size=tile_size).collect()
 
-    assert sorted((tuple(sorted(row[:2])), row.distance) for row in found) == [
-        (pair, distance) for pair, distance in distances.items() if distance <= max_edits
+    assert sorted(map(tuple, found)) == [
+        (*pair, distance) for pair, distance in distances.items() if distance <= max_edits
     ]
 
 
+def test_a_large_group_of_near_copies_is_not_expanded_into_its_pairs(spark):
+    lines = spark.range(10_000).selectExpr("format_string('Viewed %04d times so far.', id)", "id")
+    found = edit_join(lines, 2, every_pair=False).toArrow()
+    # Substitutions alone link 2.6 million pairs of them.
+    assert sorted(found["later"].to_pylist()) == list(range(1, 10_000))
+
+
 def test_lines_go_as_comparing_each_with_all_earlier_ones_decides(spark):
     rng = random.Random(2)
     common = [prose(rng, count) for count in (1, 2, 3, 4, 5, 6)]
