@@ -57,7 +57,9 @@ def edit_join(
     with releasing_shuffles(spark):
         with staged(signatures.distinct()) as signed:
             members = materialize(_tile_members(signed, max_edits, tile_size))
-        wanted = lookup(strings, members.select("id").distinct(), ["id"], "left_semi")
+        # The ids grow with the corpus, so they are never broadcast; hashing them spares a sort.
+        ids = members.select("id").distinct().hint("shuffle_hash")
+        wanted = lookup(strings, ids, ["id"], "left_semi")
         texts = materialize(wanted.groupBy("id", "string").agg(F.min("rank").alias("rank")))
 
     tiles = (
