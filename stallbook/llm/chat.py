@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.llm.documents import let, record, select_once
+from stallbook.llm.documents import let, record
+from stallbook.operators.projections import select_once
 
 SYSTEM = "system"
 ASSISTANT = "assistant"

@@ -15,8 +15,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.documents import KEY, key_columns, matches, select_once, without
+from stallbook.llm.documents import KEY, key_columns, matches, without
 from stallbook.operators.joins import lookup, union_all
+from stallbook.operators.projections import select_once
 from stallbook.scratch import materialize
 
 # The most seed hashes that are broadcast at once. A larger benchmark takes several scans.

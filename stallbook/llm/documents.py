@@ -35,11 +35,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """A projection that Spark neither repeats in later filters nor defers into a later explode."""
-    return rows.select(F.inline(F.array(F.struct(*columns))))
-
-
 def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 

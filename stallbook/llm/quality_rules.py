@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.documents import WORD, let, matches, record, select_once
+from stallbook.llm.documents import WORD, let, matches, record
+from stallbook.operators.projections import select_once
 
 # When each rule fails. A rule's bit is its position here, so new rules go at the end.
 RULES = {
