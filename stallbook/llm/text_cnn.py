@@ -32,15 +32,14 @@ class Design:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    stem_length: int = 5
+    stem_lengths: tuple[int, ...] = (4, 6)
     steps: int = 10_000
     learning_rate: float = 0.02
-    dropout: float = 0.2
     seed: int = 0
 
 
 class TextCnn:
-    """The network. A word's embedding is that of the word plus that of its first few letters."""
+    """The network. A word's embedding is that of the word plus those of its first letters."""
 
     def __init__(self, design: Design):
         self.design = design
@@ -57,7 +56,7 @@ class TextCnn:
 
     def score(self, text: str) -> float:
         """The probability of label 1."""
-        responses, _ = self._pooled(self._hashed(text))
+        responses, _ = self._pooled(self._hashed(text), None)
         return self._output(responses)
 
     def fit(self, texts: Sequence[str], labels: Sequence[bool]) -> TextCnn:
@@ -70,14 +69,13 @@ class TextCnn:
         if not all(classes):
             self.bias = -10.0
             return self
-        self._initialise(*classes)
+        own = self._initialise(*classes)
         steps = self.design.steps
         for step in range(steps):
-            examples = classes[step % 2]
+            label = step % 2
             rate = self.design.learning_rate * (1 - step / steps)
-            rows = examples[self._random.integers(len(examples))]
-            dropped = self._random.random(rows.shape) < self.design.dropout
-            self._descend(np.where(dropped, _PADDING, rows), step % 2, rate)
+            rows = classes[label][self._random.integers(len(classes[label]))]
+            self._descend(rows, own[label], label, rate)
         return self
 
     def _noise(self, scale: float, shape: tuple[int, ...]) -> np.ndarray:
@@ -86,22 +84,26 @@ class TextCnn:
     def _hashed(self, text: str) -> np.ndarray:
         """The buckets of the words and of their stems, padded so that each word starts a window."""
         words = _WORDS.findall(text.lower())
-        stems = map(itemgetter(slice(self.design.stem_length)), words)
-        rows = np.full((2, len(words) + self._span), _PADDING, np.int32)
-        for row, forms in zip(rows, (words, stems)):
+        stems = [map(itemgetter(slice(length)), words) for length in self.design.stem_lengths]
+        rows = np.full((1 + len(stems), len(words) + self._span), _PADDING, np.int32)
+        for row, forms in zip(rows, (words, *stems)):
             hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, forms)), np.uint64)
             row[: len(words)] = 1 + hashes % np.uint64(self.design.buckets - 1)
         return rows
 
-    def _embedded(self, rows: np.ndarray) -> np.ndarray:
-        return self.embeddings.take(rows[0], axis=0) + self.embeddings.take(rows[1], axis=0)
+    def _embedded(self, rows: np.ndarray, own: np.ndarray | None) -> np.ndarray:
+        words = self.embeddings.take(rows, axis=0).sum(axis=0)
+        if own is not None:
+            words[..., 0] -= own.take(rows).sum(axis=0)
+        return words
 
-    def _pooled(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _pooled(self, rows: np.ndarray, own: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's strongest rectified response, and the word at which its window starts."""
         strongest = np.full(len(self.filters), -np.inf, np.float32)
         starts = np.zeros(len(self.filters), np.int64)
         for first in range(0, rows.shape[1] - self._span + 1, _WINDOWS_PER_PRODUCT):
-            words = self._embedded(rows[:, first : first + _WINDOWS_PER_PRODUCT + self._span - 1])
+            end = first + _WINDOWS_PER_PRODUCT + self._span - 1
+            words = self._embedded(rows[:, first:end], own)
             n_windows = len(words) - self._span + 1
             windows = np.hstack([words[skip : skip + n_windows] for skip in range(self._span)])
             responses = self.filters @ windows.T
@@ -114,33 +116,42 @@ class TextCnn:
     def _output(self, responses: np.ndarray) -> float:
         return (1 + math.tanh((float(self.weights @ responses) + self.bias) / 2)) / 2
 
-    def _initialise(self, negatives: list[np.ndarray], positives: list[np.ndarray]) -> None:
+    def _initialise(self, negatives: list[np.ndarray], positives: list[np.ndarray]) -> np.ndarray:
         """Start the first dimension at how much likelier a word is in a positive text.
 
         Gradients reach only the windows that win the pooling. From a purely random start the few
         telling words of long texts rarely win, and the network memorises other words instead.
+
+        Returns, for either label, what one text contributes to each word's start. Training takes
+        that off again, so that the filters see a text as they would see a new one.
         """
         against, towards = (
             np.bincount(np.concatenate([*map(np.unique, texts)]), minlength=self.design.buckets)
             for texts in (negatives, positives)
         )
+        balance = towards.sum() / against.sum()
+        against[_PADDING] = towards[_PADDING] = 0
+
+        def evidence(fewer_against: int, fewer_towards: int) -> np.ndarray:
+            found = np.maximum(towards - fewer_towards, 0)
+            expected = np.maximum(against - fewer_against, 0) * balance
+            return np.log((found + _PRIOR_DOCUMENTS) / (expected + _PRIOR_DOCUMENTS))
+
         seen = np.flatnonzero(against + towards > 1)
-        expected = against[seen] * towards.sum() / against.sum()
         self.embeddings[seen] = self._noise(0.05, (len(seen), self.design.dimensions))
-        odds = (towards[seen] + _PRIOR_DOCUMENTS) / (expected + _PRIOR_DOCUMENTS)
-        self.embeddings[seen, 0] = np.log(odds)
-        self.embeddings[_PADDING] = 0
+        self.embeddings[:, 0] = evidence(0, 0)
         self.weights = self._noise(0.3, self.weights.shape)
+        return np.float32(evidence(0, 0) - [evidence(1, 0), evidence(0, 1)])
 
-    def _descend(self, rows: np.ndarray, label: int, rate: float) -> None:
-        responses, starts = self._pooled(rows)
+    def _descend(self, rows: np.ndarray, own: np.ndarray, label: int, rate: float) -> None:
+        responses, starts = self._pooled(rows, own)
         step = rate * (label - self._output(responses))
         per_filter = step * self.weights * (responses > 0)
         winners = rows[:, starts[:, None] + np.arange(self._span)]
-        windows = self._embedded(winners)
+        windows = self._embedded(winners, own)
 
         per_word = (per_filter[:, None] * self.filters).reshape(windows.shape)
-        np.add.at(self.embeddings, winners, np.stack([per_word, per_word]))
+        np.add.at(self.embeddings, winners, np.stack([per_word] * len(winners)))
         self.embeddings[_PADDING] = 0
         self.filters += per_filter[:, None] * windows.reshape(self.filters.shape) * self._in_use
         self.filter_biases += per_filter
