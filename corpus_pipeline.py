@@ -7,6 +7,8 @@ input gives an empty result.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from stallbook.llm.language import keep_identified, learn_profiles
 from stallbook.llm.line_dedup import dedup_lines
 from stallbook.llm.queries import standard_vocabulary
 from stallbook.llm.simhash import drop_near_duplicates
-from stallbook.scratch import materialize
+from stallbook.scratch import materialize, staged
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -70,9 +72,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
+    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet.
+
+    A stage's files are removed once the next stage has written its own.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with releasing_shuffles(spark), ExitStack() as written:
+        for _, stage in earlier:
+            with written.pop_all():
+                docs = written.enter_context(staged(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
