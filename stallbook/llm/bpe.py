@@ -80,6 +80,8 @@ class Vocabulary:
     def __post_init__(self):
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        if regex.compile(self.pattern).groups:
+            raise ValueError("the split pattern must not have capturing groups")
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:

@@ -21,7 +21,7 @@ from stallbook.operators.projections import select_once
 from stallbook.scratch import materialize
 
 # The most seed hashes that are broadcast at once. A larger benchmark takes several scans.
-SEEDS_PER_SCAN = 8_000_000
+SEEDS_PER_SCAN = 4_000_000
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 

@@ -51,8 +51,7 @@ def precedence(*more: str) -> Column:
 
 def with_results(docs: DataFrame, results: Column) -> DataFrame:
     """``docs`` with the fields of the struct ``results``, which replace columns of their name."""
-    packed = docs.select(F.struct("*").alias("document"), results.alias("results"))
-    return _unpacked(packed.select("document", F.explode(F.array("results")).alias("results")))
+    return _unpacked(docs.select(F.struct("*").alias("document"), results.alias("results")))
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, results: Column) -> DataFrame:
@@ -91,5 +90,6 @@ def _unpacked(rows: DataFrame) -> DataFrame:
     spare = "results"
     while spare in map(str.lower, document):
         spare += "_"
-    spread = rows.select("document.*", F.col("results").alias(spare))
+    # Behind an explode, the results are not computed again for a later filter on them.
+    spread = rows.select("document.*", F.explode(F.array("results")).alias(spare))
     return spread.withColumns({name: F.col(spare)[name] for name in results}).drop(spare)

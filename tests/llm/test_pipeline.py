@@ -5,9 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from stallbook import scratch
 from stallbook.llm import bpe
 from stallbook.llm.queries import standard_vocabulary
-from stallbook.scratch import materialize
 from tests.llm.corpora import in_order, prose, table, with_clashes
 
 TYPES = dict(zip(corpus_pipeline.COLUMNS, [pa.int64(), *[pa.string()] * 3, pa.int64()]))
@@ -46,7 +46,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, folder, item)
     for name, stage in corpus_pipeline.STAGES:
         previous = docs
         given = with_clashes(docs, "score n_exact fingerprint ids")
-        docs = materialize(stage(spark, given, folder))
+        docs = scratch.materialize(stage(spark, given, folder))
         survivors[name] = sorted(row.doc_id or 0 for row in docs.select("doc_id").collect())
         assert previous.schema == table(spark, [], **TYPES).schema
 
@@ -64,6 +64,14 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, folder, item)
     assert in_order(decoded) == in_order((doc_id, text.encode()) for doc_id, text, *_ in kept)
 
 
+def test_a_run_keeps_most_documents_and_no_stale_copy(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _spark: str(tmp_path))
+    result = corpus_pipeline.run(spark, small_dir)
+    total = spark.read.parquet(f"{small_dir}/documents.parquet").count()
+    assert 0.8 * total < result.where("n_tokens > 0").count() == result.count() < total
+    assert not any("source" in pq.read_schema(file).names for file in tmp_path.rglob("*.parquet"))
+
+
 def test_no_documents_give_no_rows(spark, folder):
     pq.write_table(pa.schema(TYPES).empty_table(), f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -2,10 +2,12 @@ import random
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from stallbook.llm.queries import substring_dedup
-from stallbook.llm.substring_dedup import remove_repeated_passages
+from stallbook.llm.substring_dedup import _Block, remove_repeated_passages
 from stallbook.statements import statement
 from tests.llm.corpora import documents, in_order, prose, with_clashes
 
@@ -68,6 +70,21 @@ def test_odd_rows_have_their_stated_results(spark):
     )
 
 
+def test_passes_that_fail_and_run_again_number_the_words_alike(spark, small_dir, monkeypatch):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    undisturbed = remove_repeated_passages(docs, counters_per_window=0.5).collect()
+    read_block = _Block.__init__
+
+    def lost_once_and_reordered(block, rows, *arguments):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        read_block(block, rows.take(np.random.default_rng().permutation(len(rows))), *arguments)
+
+    monkeypatch.setattr(_Block, "__init__", lost_once_and_reordered)
+    disturbed = remove_repeated_passages(docs, counters_per_window=0.5).collect()
+    assert in_order(disturbed) == in_order(undisturbed)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
