@@ -70,10 +70,12 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each :data:`KEY` among ``keys``."""
-    key = F.struct(*KEY).alias("key")
-    chosen = _packed(docs).select(key, "document").join(keys.select(key), "key", "left_semi")
-    return chosen.dropDuplicates(["key"]).select("document.*")
+    """One row of ``docs`` for each :data:`KEY` among the distinct ``keys``."""
+    # Columns without nulls let the join and the choice among repeated rows share one shuffle.
+    plain = {"anonymous": F.isnull("doc_id"), "doc_id": F.zeroifnull("doc_id")}
+    key = ["text_key", *plain]
+    rows, keys = (side.withColumns(plain) for side in (_packed(docs), keys.select(*KEY)))
+    return rows.join(keys, key).dropDuplicates(key).select("document.*")
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
