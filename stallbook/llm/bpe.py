@@ -179,7 +179,10 @@ class _Codec:
         self._byte_ids = ids.take(pc.index_in(single_bytes, self._known_pieces)).to_numpy()
 
     def close(self) -> None:
+        """Also gives the memory back, since the process stays on for other tasks."""
         self._database.close()
+        del self._known_pieces, self._known_ids
+        pa.default_memory_pool().release_unused()
 
     def _query(self, sql: str, name: str, rows: pa.Table) -> pa.Table:
         self._database.register(name, rows)
