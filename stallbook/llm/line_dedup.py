@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.documents import (
     KEY,
-    WORD,
     key_columns,
     let,
     precedence,
@@ -36,10 +37,10 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> Da
     lines = (
         select_once(docs, *key_columns(), F.split("text", "\n").alias("lines"))
         .select(*KEY, F.posexplode("lines").alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD))
+        .where(F.ltrim("line", F.lit(string.whitespace)) != "")
         .select("line", precedence("line_no").alias("place"))
     )
-    comparable = lines.where(F.length("line") >= min_length)
+    comparable = lines.where(F.length(F.left("line", F.lit(min_length))) == min_length)
     similar = edit_join(comparable, max_edits, every_pair=False)
     # 128 bits stand for a line, so that exact repeats are found without moving text.
     places = lines.select(F.unhex(F.md5("line")).alias("digest"), "place")
