@@ -32,9 +32,9 @@ from stallbook.schemas import (
     optional,
     required,
 )
-from stallbook.scratch import materialize, staged
+from stallbook.scratch import materialize
 from stallbook.session import concurrently
-from stallbook.sources.warehouse import WarehouseStore
+from stallbook.sources.warehouse import WarehouseStore, referenced_ids
 
 # A member's columns beside its business key are kept as JSON, so that one table takes them all.
 MEMBER_ARCHIVE = TableSpec(
@@ -66,20 +66,15 @@ def purge_unused_members(store: WarehouseStore) -> None:
     The archive is written first, so a purge that stopped is finished by running it again. Each
     dimension is then rewritten whole, so that its current files hold no purged row.
     """
-    ids = [spec.id for spec in DIMENSIONS]
-    references = store.table(FACT).read().unpivot([], ids, "column", "id").distinct()
-    with staged(references) as used:
-
-        def members(spec: Dimension, how: str) -> DataFrame:
-            own = used.where(F.col("column") == spec.id).select(F.col("id").alias(spec.id))
-            return store.table(spec).read().join(own, spec.id, how)
-
-        unused = union_all(in_archive_form(members(spec, "left_anti"), spec) for spec in DIMENSIONS)
-        store.table(MEMBER_ARCHIVE).merge(unused.withColumn(ACTION, F.lit(UPDATED)))
-        concurrently(
-            store.spark,
-            *(partial(store.table(one).replace, members(one, "left_semi")) for one in DIMENSIONS),
-        )
+    used = referenced_ids(store.table(FACT).read())
+
+    def members(spec: Dimension, how: str) -> DataFrame:
+        return store.table(spec).read().join(used[spec], spec.id, how)
+
+    unused = union_all(in_archive_form(members(spec, "left_anti"), spec) for spec in DIMENSIONS)
+    store.table(MEMBER_ARCHIVE).merge(unused.withColumn(ACTION, F.lit(UPDATED)))
+    rewrites = (partial(store.table(spec).replace, members(spec, "left_semi")) for spec in used)
+    concurrently(store.spark, *rewrites)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from stallbook.operators.joins import lookup, union_all
 from stallbook.operators.ordered import exact_median
 from stallbook.schemas import DIMENSIONS, FACT, MONEY_TOTAL, Dimension
 from stallbook.scratch import materialize
-from stallbook.sources.warehouse import Warehouse
+from stallbook.sources.warehouse import Warehouse, referenced_ids
 
 _MEDIAN_TYPE = "decimal(19,4)"
 
@@ -40,10 +40,9 @@ def _audit(
     return keys.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def _dimension_audit(warehouse: Warehouse, spec: Dimension) -> DataFrame:
-    uses = warehouse.facts.groupBy(spec.id).count()
-    rules = {"incomplete_key": ~complete(spec.business_key), "unused": F.isnull("count")}
-    members = warehouse.dimensions[spec].join(uses, spec.id, "left")
+def _dimension_audit(warehouse: Warehouse, spec: Dimension, used: DataFrame) -> DataFrame:
+    rules = {"incomplete_key": ~complete(spec.business_key), "unused": F.isnull("used")}
+    members = warehouse.dimensions[spec].join(used.withColumn("used", F.lit(True)), spec.id, "left")
     return _audit(spec.name, members, spec.business_key, rules)
 
 
@@ -64,7 +63,8 @@ def _fact_audit(warehouse: Warehouse) -> DataFrame:
 
 def integrity_audit(warehouse: Warehouse) -> DataFrame:
     """Per table and rule, the rows with a broken key, a missing member or an impossible state."""
-    audits = [_dimension_audit(warehouse, spec) for spec in DIMENSIONS]
+    used = referenced_ids(warehouse.facts)
+    audits = [_dimension_audit(warehouse, spec, used[spec]) for spec in DIMENSIONS]
     return union_all([*audits, _fact_audit(warehouse)])
 
 

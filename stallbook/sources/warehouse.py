@@ -25,6 +25,7 @@ from stallbook.schemas import (
     Dimension,
     TableSpec,
 )
+from stallbook.scratch import materialize
 from stallbook.session import concurrently
 from stallbook.sources.tables import Table, existing_table, open_table, read_table
 
@@ -39,6 +40,16 @@ def read_dimensions(spark: SparkSession, folder: str) -> Dimensions:
     return {dimension: read_table(spark, folder, dimension) for dimension in DIMENSIONS}
 
 
+def referenced_ids(facts: DataFrame) -> Dimensions:
+    """For each dimension, the distinct ids that ``facts`` refer to, found in one scan."""
+    ids = [spec.id for spec in DIMENSIONS]
+    found = materialize(facts.unpivot([], ids, "column", "id").distinct())
+    return {
+        spec: found.where(F.col("column") == spec.id).select(F.col("id").alias(spec.id))
+        for spec in DIMENSIONS
+    }
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The warehouse at one moment. An *order* is a fact whose three members all exist."""
