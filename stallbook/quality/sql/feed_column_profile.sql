@@ -14,7 +14,7 @@ WITH extracts AS (
 ), declared AS (
     SELECT table_name, column_name, data_type = 'VARCHAR' AS is_text
     FROM information_schema.columns
-    WHERE regexp_matches(table_name, '^s[1-4]_')
+    WHERE regexp_matches(table_name, '^s[1-4]_') AND table_name != 's1_status_log'
 )
 SELECT table_name, column_name,
     count(present) AS total_rows,
