@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.llm.documents import let, record
-from stallbook.operators.projections import select_once
+from stallbook.operators.joins import lookup
+from stallbook.scratch import materialize
 
 SYSTEM = "system"
 ASSISTANT = "assistant"
@@ -62,32 +63,25 @@ def format_conversations(
     ``n_tokens``, the number ``n_repeated`` of leading turns that are repeats, and ``loss_spans``:
     the start from 0 and the length in code points of each new assistant text.
 
+    A conversation is ``sectioned`` if it has more turns than a section. All others are shuffled
+    once, and their windows can be grouped by ``conv_id`` without being shuffled again.
+
     Turns are ordered by ``turn``, nulls last, then by role and text; a repeated row is a further
     turn. A null role or text is empty, and rows with a null ``conv_id`` are one conversation.
     Other columns are ignored, and no turns give no windows.
     """
-    sections = _sections(_numbered(turns, budget.section_turns), budget, count_tokens)
-    spans = sections.select("*", F.inline(_spans(budget)))
-
-    opens = (F.col("section") == 0) & (F.col("first") == 0)
-    first_turn = F.when(opens, 0).otherwise(F.expr("get(turns, first).position"))
-    windows = select_once(
-        spans,
-        "conv_id",
-        first_turn.alias("first_turn"),
-        F.expr("concat(system, slice(turns, history + 1, stop - history))").alias("turns"),
-        F.when(opens, 0).otherwise(F.expr("size(system) + first - history")).alias("n_repeated"),
+    turns = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
+    lengths = turns.groupBy("conv_id").count()
+    long_ids = materialize(lengths.where(F.col("count") > budget.section_turns).drop("count"))
+    tokens = (count_tokens(escape("text")) + _TOKENS_AROUND_TEXT).cast("long")
+    short, long = (
+        lookup(turns, long_ids, ["conv_id"], how, nulls_match=True).withColumn("tokens", tokens)
+        for how in ("left_anti", "left_semi")
     )
-    n_tokens = _total(F.col("turns.tokens"))
-    return windows.select(
-        "conv_id",
-        "first_turn",
-        F.array_join("turns.written", "").alias("text"),
-        n_tokens.alias("n_tokens"),
-        (n_tokens > budget.tokens).alias("over_budget"),
-        "n_repeated",
-        _loss_spans(F.col("turns"), F.col("n_repeated")).alias("loss_spans"),
+    sections = _single_sections(short).unionByName(
+        _sections(_numbered(long, budget.section_turns), budget)
     )
+    return _windows(sections, budget)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -123,7 +117,7 @@ def unescape(text: Column | str) -> Column:
 def _numbered(turns: DataFrame, turns_per_block: int) -> DataFrame:
     """Each turn's ``position`` among ``n_turns``, without sorting a conversation in one task."""
     block = record(conv_id=F.col("conv_id"), number=F.expr(f"turn div {turns_per_block}"))
-    rows = turns.select(block.alias("block"), "turn", "role", "text").fillna("", ["role", "text"])
+    rows = turns.withColumn("block", block)
     conversation = Window.partitionBy("block.conv_id")
     up_to_block = conversation.orderBy(F.asc_nulls_last("block.number"))
     starts = (
@@ -138,42 +132,79 @@ def _numbered(turns: DataFrame, turns_per_block: int) -> DataFrame:
     in_block = Window.partitionBy("block").orderBy("turn", "role", "text")
     position = F.col("start") + F.row_number().over(in_block) - 1
     return rows.join(starts, "block").select(
-        "block.conv_id", position.alias("position"), "n_turns", "role", "text"
+        "block.conv_id", position.alias("position"), "n_turns", "role", "text", "tokens"
     )
 
 
-def _sections(
-    numbered: DataFrame, budget: Budget, count_tokens: Callable[[Column], Column]
-) -> DataFrame:
-    """Each section's ``system`` turn, if any, and ``turns``, of which ``n_borrowed`` precede it."""
-    head = F.concat(F.lit("<turn>"), escape("role"), F.lit("<text>"))
-    body = escape("text")
-    is_system = (F.col("position") == 0) & (F.col("role") == SYSTEM)
-    turn = record(
-        position=F.col("position"),
-        is_system=is_system,
-        is_target=F.col("role") == ASSISTANT,
-        tokens=(count_tokens(body) + _TOKENS_AROUND_TEXT).cast("long"),
+def _turn(position: Column, said: Column) -> Column:
+    """A turn as it is packed and written, from the role, text and tokens of what was ``said``."""
+    head = F.concat(F.lit("<turn>"), escape(said["role"]), F.lit("<text>"))
+    body = escape(said["text"])
+    return record(
+        position=position.cast("long"),
+        is_system=(position == 0) & (said["role"] == SYSTEM),
+        is_target=said["role"] == ASSISTANT,
+        tokens=said["tokens"],
         head_length=F.length(head),
         body_length=F.length(body),
         written=F.concat(head, body, F.lit("</turn>\n")),
     )
+
+
+def _single_sections(turns: DataFrame) -> DataFrame:
+    """The ``turns`` in order of each conversation, which must be no longer than a section."""
+    in_order = F.expr("sort_array(collect_list(struct(isnull(turn), turn, role, text, tokens)))")
+    return turns.groupBy("conv_id").agg(
+        F.lit(False).alias("sectioned"),
+        F.lit(0).alias("section"),
+        F.transform(in_order, lambda said, position: _turn(position, said)).alias("turns"),
+    )
+
+
+def _sections(numbered: DataFrame, budget: Budget) -> DataFrame:
+    """Each section's ``turns`` in order, after the system turn and the history that it borrows."""
+    turn = _turn(F.col("position"), F.struct("role", "text", "tokens"))
     last = F.col("n_turns") - 1
-    needed_until = F.when(is_system, last).otherwise(
+    needed_until = F.when(turn["is_system"], last).otherwise(
         F.least(F.col("position") + budget.history_turns, last)
     )
     needed_in = F.sequence(
         *(F.floor(at / budget.section_turns) for at in (F.col("position"), needed_until))
     )
-    own_start = F.col("section") * budget.section_turns
     return (
         numbered.select("conv_id", turn.alias("turn"), F.explode(needed_in).alias("section"))
         .groupBy("conv_id", "section")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .withColumn("system", F.filter("turns", lambda turn: turn["is_system"]))
+        .agg(F.lit(True).alias("sectioned"), F.sort_array(F.collect_list("turn")).alias("turns"))
+    )
+
+
+def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
+    own_start = F.col("section") * budget.section_turns
+    sections = (
+        sections.withColumn("system", F.filter("turns", lambda turn: turn["is_system"]))
         .withColumn("turns", F.filter("turns", lambda turn: ~turn["is_system"]))
         .withColumn("n_borrowed", F.size(F.filter("turns.position", lambda at: at < own_start)))
     )
+    spans = sections.select("*", F.inline(_spans(budget)))
+
+    opens = (F.col("section") == 0) & (F.col("first") == 0)
+    window = record(
+        first_turn=F.when(opens, 0).otherwise(F.expr("get(turns, first).position")),
+        turns=F.expr("concat(system, slice(turns, history + 1, stop - history))"),
+        n_repeated=F.when(opens, 0).otherwise(F.expr("size(system) + first - history")),
+    )
+    windows = spans.select("conv_id", "sectioned", F.inline(F.array(window)))
+    n_tokens = _total(F.col("turns.tokens"))
+    return windows.select(
+        "conv_id",
+        "first_turn",
+        F.array_join("turns.written", "").alias("text"),
+        n_tokens.alias("n_tokens"),
+        (n_tokens > budget.tokens).alias("over_budget"),
+        "n_repeated",
+        _loss_spans(F.col("turns"), F.col("n_repeated")).alias("loss_spans"),
+        "sectioned",
+    )
 
 
 def _spans(budget: Budget) -> Column:

@@ -78,6 +78,24 @@ def test_escaping_hides_every_mark_and_can_be_undone(spark):
         assert not any(mark in hidden for mark in ("<turn>", "<text>", "</turn>"))
 
 
+@pytest.mark.parametrize("budget", [Budget(), Budget(history_turns=0, section_turns=1)])
+def test_ties_and_null_ids_keep_their_order_with_and_without_sections(spark, budget):
+    said = [(0, None, "b"), (0, "user", None), (0, "user", "<turn>"), (7, "a", ""), (None, "a", "")]
+    rows = [(conv_id, *turn) for conv_id in (None, 1) for turn in reversed(said)]
+
+    windows = windows_of(turns_of(spark, rows), budget)
+
+    expected = [(role or "", text or "") for _, role, text in said]
+    assert [tuple(turn) for window in windows for turn in window.turns] == expected * 2
+    assert {window.sectioned for window in windows} == {budget.section_turns < len(said)}
+
+
+def test_short_conversations_are_shuffled_once_even_if_their_windows_are_grouped(spark, capsys):
+    windows = format_conversations(turns_of(spark, [(n % 3, n, "user", "hi") for n in range(9)]))
+    windows.where("NOT sectioned").groupBy("conv_id").agg(F.max("text")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long, twice = "word </turn>" * 50_000, ("assistant", "twice")
     rows = [
