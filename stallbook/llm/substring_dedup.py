@@ -13,6 +13,9 @@ A sketch must grow with the corpus or it fills up, so it is neither collected no
 divided into shards, and all counters of a window lie in one shard and follow from a 32-bit
 address. A block's sketch is sparse and travels as its addresses, four bytes a window. Each shard
 adds these up in dense counters and tells each block which of its addresses look repeated.
+
+Documents are dealt to blocks by id and text. Rows that repeat both would all meet in one block, so
+one of them stands in for the others there. Their own result needs no count: every window repeats.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from stallbook.llm.arrays import SpanHasher, lists_of, offsets_of, ranges
+from stallbook.llm.documents import KEY, WORD, key_columns, matches, without
+from stallbook.operators.joins import lookup
+from stallbook.operators.projections import select_once
+from stallbook.scratch import materialize, staged
 
 WINDOW_WORDS = 35
 
@@ -44,7 +51,7 @@ _SKETCH = "block long, shard long, addresses array<int>"
 _SPAN = pa.struct([("first_word", pa.int64()), ("n_words", pa.int64())])
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
-    "removed array<struct<first_word: long, n_words: long>>"
+    "removed array<struct<first_word: long, n_words: long>>, stands_in boolean"
 )
 
 
@@ -64,14 +71,44 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    docs = docs.select(*key_columns(), "text", F.lit(False).alias("stands_in"))
+    with staged(docs.groupBy(*KEY, F.octet_length("text").alias("bytes")).count()) as census:
+        size, n_repeated = census.selectExpr("ifnull(sum(bytes), 0)", "count_if(count > 1)").first()
+        if not n_repeated:
+            return _cut_in_blocks(docs, size, window, counters_per_window)
+        repeated = materialize(census.where("count > 1").select(*KEY))
+
+    copies = lookup(docs, repeated, KEY, "left_semi", nulls_match=True)
+    stand_ins = copies.distinct().withColumn("stands_in", F.lit(True))
+    distinct = without(docs, repeated).unionByName(stand_ins)
+    cut = _cut_in_blocks(distinct, size, window, counters_per_window)
+    return cut.unionByName(_cut_whole(copies, window))
+
+
+def _cut_whole(copies: DataFrame, window: int) -> DataFrame:
+    """The result for texts all of whose windows are repeated."""
+    n_words = F.size(matches("text", WORD)).cast("long").alias("n_words")
+    return select_once(copies, "doc_id", "text", n_words).selectExpr(
+        "doc_id",
+        f"if(n_words < {window}, text, '') AS text",
+        "n_words",
+        f"if(n_words < {window}, 0, n_words) AS n_removed",
+        f"if(n_words < {window}, array(), array(struct(0L AS first_word, n_words))) AS removed",
+    )
+
+
+def _cut_in_blocks(
+    docs: DataFrame, size: int, window: int, counters_per_window: float
+) -> DataFrame:
+    """The three passes over ``docs`` of ``size`` bytes. Stand-ins count, but give no row."""
     slots = docs.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(4 * slots, math.ceil(size / _TEXT_BYTES_PER_BLOCK))
     n_shards = max(slots, math.ceil(size / _TEXT_BYTES_PER_SHARD))
     passes = _Passes(window, n_shards, counters_per_window)
     blocks = docs.selectExpr(
-        "bigint(doc_id) AS doc_id",
+        "doc_id",
         "binary(text) AS text",
+        "stands_in",
         f"pmod(xxhash64(doc_id, text), {n_blocks}) AS block",
     ).groupBy("block")
 
@@ -88,9 +125,10 @@ def remove_repeated_passages(
         .agg(F.expr("collect_list(place & 4294967295) AS acquitted"))
     )
     verdicts = estimates.unionByName(acquitted, allowMissingColumns=True)
-    return blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
+    cut = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
         lambda block, verdict: passes.cut(block, verdict), _RESULT
     )
+    return cut.where("NOT stands_in").drop("stands_in")
 
 
 class _Block:
@@ -186,6 +224,7 @@ class _Passes:
                 "n_words": block.n_words,
                 "n_removed": [sum(length for _, length in removed) for removed in spans],
                 "removed": pa.array(spans, pa.list_(_SPAN)),
+                "stands_in": block.docs["stands_in"],
             }
         )
 

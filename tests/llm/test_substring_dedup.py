@@ -85,6 +85,28 @@ def test_passes_that_fail_and_run_again_number_the_words_alike(spark, small_dir,
     assert in_order(disturbed) == in_order(undisturbed)
 
 
+def test_a_row_with_many_copies_fills_no_block_and_still_counts_against_others(spark, monkeypatch):
+    read_block = _Block.__init__
+
+    def small_only(block, rows, *arguments):
+        assert len(rows) <= 5
+        read_block(block, rows, *arguments)
+
+    monkeypatch.setattr(_Block, "__init__", small_only)
+    copied = [(None, " a b c d"), (1, "a b"), (2, None)]
+    docs = documents(spark, [*copied * 500, (None, "x b c d y"), (1, "a b d")])
+
+    result = remove_repeated_passages(docs, window=3).drop("removed").collect()
+
+    assert Counter(map(tuple, result)) == {
+        (None, "", 4, 4): 500,
+        (1, "a b", 2, 0): 500,
+        (2, None, 0, 0): 500,
+        (None, "x y", 5, 3): 1,
+        (1, "a b d", 3, 0): 1,
+    }
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
