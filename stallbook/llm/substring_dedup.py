@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -43,11 +43,13 @@ WINDOW_WORDS = 35
 
 _TEXT_BYTES_PER_BLOCK = 8 << 20
 _TEXT_BYTES_PER_SHARD = 24 << 20
+_WINDOWS_PER_HASHING = 1 << 16
 
 # One odd multiplier for each row of the sketch.
 _ROW_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 _SKETCH = "block long, shard long, addresses array<int>"
+_SUSPECT = "high long, low long, place long"
 _SPAN = pa.struct([("first_word", pa.int64()), ("n_words", pa.int64())])
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
@@ -112,10 +114,11 @@ def _cut_in_blocks(
         f"pmod(xxhash64(doc_id, text), {n_blocks}) AS block",
     ).groupBy("block")
 
-    sketches = blocks.applyInArrow(lambda block: passes.sketch(block), _SKETCH)
-    estimates = sketches.groupBy("shard").applyInArrow(lambda shard: passes.merge(shard), _SKETCH)
+    sketches = blocks.applyInArrow(lambda block: _run(passes.sketch, block), _SKETCH)
+    shards = sketches.groupBy("shard")
+    estimates = shards.applyInArrow(lambda shard: _run(passes.merge, shard), _SKETCH)
     suspects = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
-        lambda block, repeated: passes.digest(block, repeated), "high long, low long, place long"
+        lambda block, repeated: _run(passes.digest, block, repeated), _SUSPECT
     )
     acquitted = (
         suspects.groupBy("high", "low")
@@ -126,11 +129,18 @@ def _cut_in_blocks(
     )
     verdicts = estimates.unionByName(acquitted, allowMissingColumns=True)
     cut = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
-        lambda block, verdict: passes.cut(block, verdict), _RESULT
+        lambda block, verdict: _run(passes.cut, block, verdict), _RESULT
     )
     return cut.where("NOT stands_in").drop("stands_in")
 
 
+def _run(step: Callable[..., pa.Table], *tables: pa.Table) -> pa.Table:
+    """Run ``step`` and give its memory back, since the process stays on for the other passes."""
+    result = step(*tables)
+    pa.default_memory_pool().release_unused()
+    return result
+
+
 class _Block:
     """A block's documents, with their words numbered through, and where their windows are counted.
 
@@ -146,10 +156,14 @@ class _Block:
             for text in self.texts
         ]
         self.n_words = np.array([len(hashes) for hashes in words])
+        words = np.concatenate(words)
         self.offsets = offsets_of(self.n_words)
         self.starts = ranges(self.offsets[:-1], np.maximum(self.n_words - window + 1, 0))
-        hashes = SpanHasher(np.concatenate(words))(self.starts, window)
-        self.locations = (hashes % np.uint64(n_shards << 32)).astype(np.int64)
+        self.locations = np.empty_like(self.starts)
+        for at in range(0, len(self.starts), _WINDOWS_PER_HASHING):
+            starts = self.starts[at : at + _WINDOWS_PER_HASHING]
+            hashes = SpanHasher(words[starts[0] : starts[-1] + window])(starts - starts[0], window)
+            self.locations[at : at + len(starts)] = hashes % np.uint64(n_shards << 32)
 
     def suspects(self, estimates: pa.Table) -> np.ndarray:
         """The starts of the windows that the merged sketch has seen more than once."""
@@ -187,9 +201,10 @@ class _Passes:
         addresses = lists.flatten().to_numpy().view(np.uint32)
         width = math.ceil(self.counters_per_window * len(addresses)) + 1
         repeated = np.ones(len(addresses), bool)
+        counters = np.empty(width, np.uint32)
         for multiplier in _ROW_MULTIPLIERS:
             cells = addresses * multiplier // np.uint32(math.ceil(2**32 / width))
-            counters = np.zeros(width, np.uint32)
+            counters.fill(0)
             np.add.at(counters, cells, np.uint32(1))
             repeated &= counters[cells] > 1
         lengths = np.add.reduceat(repeated, offsets_of(lists.value_lengths())[:-1], dtype=np.int32)
