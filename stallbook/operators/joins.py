@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+_ID_RANGES = 4096
+
 
 def lookup(
     rows: DataFrame,
@@ -62,6 +64,32 @@ def match_stored(
     return matched, unmatched
 
 
+def sift_by_id(
+    rows: DataFrame,
+    others: DataFrame,
+    column: str,
+    max_broadcast: int,
+    sift: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """``sift(rows, others)``, a semi or anti join on the id ``column``, sparing old rows a shuffle.
+
+    Ids are issued in ascending order, and most changes concern recent rows. So the lowest ids of
+    ``others``, at most ``max_broadcast`` rows, are broadcast, and only the rows above are shuffled.
+    Ids must not be null.
+    """
+    ids = F.col(column)
+    least, greatest = others.agg(F.zeroifnull(F.min(ids)), F.zeroifnull(F.max(ids))).first()
+    id_range = F.expr(f"{column} div {(greatest - least) // _ID_RANGES + 1}")
+    ranges = others.groupBy(id_range).agg(F.min(ids), F.count("*")).collect()
+    so_far = 0
+    for _, first_id, count in sorted(ranges):
+        so_far += count
+        if so_far > max_broadcast:
+            old = sift(rows.where(ids < first_id), F.broadcast(others.where(ids < first_id)))
+            return old.unionByName(sift(rows.where(ids >= first_id), others))
+    return sift(rows, F.broadcast(others))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from stallbook.files import SharedPath
 from stallbook.operators.ids import greatest_ids, require_unique_ids
-from stallbook.operators.joins import union_all
+from stallbook.operators.joins import sift_by_id, union_all
 from stallbook.operators.merge import ACTION, INSERTED, KEPT, REMOVED, UPDATED
 from stallbook.schemas import BIGINT, TEXT, TableSpec
 
@@ -40,6 +40,10 @@ MAX_PENDING_MERGES = 50
 MAX_PENDING_SHARE = 0.25
 SMALL_PENDING_BYTES = 256 * 2**20
 
+# Spark broadcasts tiny merges by itself. The keys of larger ones are counted before any are.
+TINY_PENDING_BYTES = 10 * 2**20
+MAX_BROADCAST_KEYS = 2_000_000
+
 _FOLDER_NAME = re.compile(r".*/(\d{8})-([a-z]+)(?:-([^/]+))?")
 
 
@@ -204,6 +208,12 @@ class Table:
         if not amendments:
             return rows
         later = self._changes(amendments).where(F.col(ACTION) != INSERTED)
+        if not self.spec.ids or sum(map(self._size, amendments)) <= TINY_PENDING_BYTES:
+            return self._not_displaced(rows, later)
+        key = self.spec.merge_key[0]
+        return sift_by_id(rows, later, key, MAX_BROADCAST_KEYS, self._not_displaced)
+
+    def _not_displaced(self, rows: DataFrame, later: DataFrame) -> DataFrame:
         same_key = " AND ".join(f"stored.{name} = later.{name}" for name in self.spec.merge_key)
         displaced = F.expr(f"{same_key} AND stored._version < later._version")
         return rows.alias("stored").join(later.alias("later"), displaced, "left_anti")

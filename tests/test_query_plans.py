@@ -14,8 +14,9 @@ from stallbook.operators.ranking import top_per_group
 from stallbook.plans.load import load_warehouse
 from stallbook.plans.members import winning_members
 from stallbook.reports.craftsmen import month_report
-from stallbook.schemas import CUSTOMER, S1_ORDERS, WAREHOUSE_TABLES
+from stallbook.schemas import CUSTOMER, FACT, S1_ORDERS, WAREHOUSE_TABLES
 from stallbook.scratch import materialize
+from stallbook.sources import tables
 from stallbook.sources.feeds import read_extracts
 from stallbook.sources.tables import read_table
 from stallbook.sources.warehouse import Warehouse, WarehouseStore
@@ -89,6 +90,23 @@ def test_mart_jobs_apply_each_tables_pending_merges_once(spark, small_dir, tmp_p
     assert merges_applied(changed_rows(history, LAST_MARK)) == len(WAREHOUSE_TABLES)
 
 
+def test_a_large_merge_makes_readers_shuffle_only_the_recent_facts(
+    spark, small_dir, tmp_path, plan_of, monkeypatch
+):
+    monkeypatch.setattr(tables, "TINY_PENDING_BYTES", 0)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 3)
+    facts = tables.open_table(spark, str(tmp_path), FACT, origin=small_dir)
+    ids = sorted(row.order_id for row in facts.read().collect())
+    changed = F.col("order_id").isin(ids[:3]) | (F.col("order_id") >= ids[-100])
+    facts.merge(facts.read().where(changed).withColumn("action", F.lit("updated")))
+
+    old, recent = plan_of(facts.read()).split("Exchange hashpartitioning", 1)
+
+    assert "BroadcastHashJoin" in old and f"LessThan(order_id,{ids[-100]})" in old
+    assert f"GreaterThanOrEqual(order_id,{ids[-100]})" in recent and "LessThan" not in recent
+    assert sorted(row.order_id for row in facts.read().collect()) == ids
+
+
 def test_the_delta_is_sifted_before_any_shuffle_of_the_facts(warehouse, plan_of):
     plan = plan_of(delta.changed_customers(warehouse, LAST_MARK))
     since_last_shuffle = plan.split("f_order.parquet")[0].rsplit("Exchange hashpartitioning")[-1]

@@ -57,6 +57,23 @@ def test_later_merges_win_and_only_the_changes_are_written(spark, table):
     assert spark.read.parquet(table.versions()[-1].path).count() == 2
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 2, 100])
+def test_the_share_of_keys_that_is_broadcast_changes_no_row(
+    spark, numbered, monkeypatch, max_broadcast
+):
+    monkeypatch.setattr(tables, "TINY_PENDING_BYTES", 0)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", max_broadcast)
+    numbered.merge(changes(spark, (4, "d", "inserted"), (2**62, "e", "inserted")))
+    assert numbered.read().count() == 5
+    numbered.merge(changes(spark, (1, "x", "updated"), (3, None, "removed"), (4, "f", "updated")))
+    numbered.merge(changes(spark, (1, "y", "updated"), (2**62, None, "removed")))
+    assert values(numbered.read_with_actions(since=1)) == [
+        (1, "y", 1, "updated"),
+        (2, "b", 2, "kept"),
+        (4, "f", None, "inserted"),
+    ]
+
+
 def test_a_replacement_swaps_all_rows_of_a_key(spark, table):
     table.merge(replacement(spark.range(1, 3), notes(spark, (1, "x"), (1, "y"))))
     assert values(table.read()) == [(1, "x"), (1, "y"), (3, "c")]
