@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.operators.joins import lookup
+from stallbook.scratch import materialize
 from stallbook.session import configured
 
 # A word is a run of anything but ASCII white space, which is also how ``bytes.split`` sees it.
@@ -70,12 +71,21 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each :data:`KEY` among the distinct ``keys``."""
-    # Columns without nulls let the join and the choice among repeated rows share one shuffle.
-    plain = {"anonymous": F.isnull("doc_id"), "doc_id": F.zeroifnull("doc_id")}
-    key = ["text_key", *plain]
-    rows, keys = (side.withColumns(plain) for side in (_packed(docs), keys.select(*KEY)))
-    return rows.join(keys, key).dropDuplicates(key).select("document.*")
+    """One row of ``docs`` for each :data:`KEY` in ``keys``, which also counts its ``copies`` there.
+
+    Only repeated rows are grouped, and they are thinned out before their shuffle.
+    """
+
+    def rows_of(wanted: DataFrame) -> DataFrame:
+        return lookup(_packed(docs), wanted, KEY, "left_semi", nulls_match=True)
+
+    keys = materialize(keys)
+    # These keys grow with the corpus, so they are never broadcast; hashing them spares a sort.
+    rows = rows_of(keys.where("copies = 1").select(*KEY).hint("shuffle_hash"))
+    repeated = keys.where("copies > 1").select(*KEY)
+    if not repeated.isEmpty():
+        rows = rows.unionByName(rows_of(materialize(repeated)).dropDuplicates(KEY))
+    return rows.select("document.*")
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

@@ -71,7 +71,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each of :func:`near_duplicate_groups`, with its smallest id."""
     members = _members(docs, shingle_words, max_distance)
-    leaders = members.groupBy("group").agg(F.min(precedence()).alias("leader"))
+    counted = members.groupBy("group", *KEY).agg(F.count("*").alias("copies"))
+    leaders = counted.groupBy("group").agg(F.min(precedence("copies")).alias("leader"))
     return one_row_each(docs, leaders.select("leader.*"))
 
 

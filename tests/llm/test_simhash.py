@@ -97,3 +97,13 @@ def test_exactly_one_row_of_each_group_stays(spark, odd_rows):
 
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+def test_one_of_very_many_identical_rows_stays(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    copied = [(None, "a row without an id"), (1, None)]
+    docs = documents(spark, [*copied * 1000, (2, "this one comes only once"), (3, "")])
+
+    kept = drop_near_duplicates(docs).select("doc_id", "text").collect()
+
+    assert in_order(kept) == in_order([*copied, (2, "this one comes only once")])
