@@ -7,6 +7,8 @@ import numpy as np
 # The band of 2 * edits + 1 diagonals must fit into one 64-bit word.
 MOST_EDITS = 31
 
+_CELLS_PER_STEP = 1 << 15
+
 
 def banded_distances(
     characters: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray, max_edits: int
@@ -20,6 +22,9 @@ def banded_distances(
     slides down one row with each column (Hyyrö, "A Bit-Vector Algorithm for Computing Levenshtein
     and Damerau Edit Distances", 2003). The distance is followed along the diagonal that ends in
     the last cell. It never falls there, so a pair is given up as soon as it is too far apart.
+
+    A column in which no diagonal grows leaves the word as it is, and all but a few are like that.
+    So each pair skips to its next other column, looking further ahead the fewer pairs are left.
     """
     row_starts, row_ends, column_starts = offsets[left], offsets[left + 1], offsets[right]
     n_columns = offsets[right + 1] - column_starts
@@ -34,19 +39,24 @@ def banded_distances(
     rises = np.full(len(left), bits[max_edits:].sum())
     falls = np.zeros(len(left), np.uint64)
 
-    pairs = np.arange(len(left))
-    for column in range(n_columns.max(initial=0)):
-        pairs = pairs[(distances[pairs] <= max_edits) & (column < n_columns[pairs])]
-        if not len(pairs):
-            break
-        first, end = row_starts[pairs, None], row_ends[pairs, None]
-        cells = first + column + diagonals
-        current = characters[column_starts[pairs, None] + column]
-        same = characters.take(cells, mode="clip") == current
+    pairs, done = np.arange(len(left)), np.zeros(len(left), np.int64)
+    while len(pairs := pairs[(distances[pairs] <= max_edits) & (done[pairs] < n_columns[pairs])]):
+        column, last = done[pairs, None], n_columns[pairs, None] - 1
+        reach = min((last - column).max(), _CELLS_PER_STEP // (len(pairs) * len(bits))) + 1
+        ahead = np.minimum(column + np.arange(reach), last)
+        first, end = row_starts[pairs, None, None], row_ends[pairs, None, None]
+        cells = first + ahead[..., None] + diagonals
+        current = characters[column_starts[pairs, None] + ahead]
+        same = characters.take(cells, mode="clip") == current[..., None]
         equal = (same & (cells >= first) & (cells < end)) @ bits
 
         up, down = rises[pairs], falls[pairs]
-        unchanged = ((((equal & up) + up) ^ up) | equal | down) & band
+        outcomes = ((((equal.T & up) + up) ^ up) | equal.T | down) & band
+        stops = outcomes != band
+        stops[-1] = True
+        taken = stops.argmax(axis=0), np.arange(len(pairs))
+        unchanged, done[pairs] = outcomes[taken], ahead.T[taken] + 1
+
         right_up = down | ~(unchanged | up)
         rises[pairs] = ((unchanged & up) | ~((unchanged >> 1) | right_up)) & band
         falls[pairs] = (unchanged >> 1) & right_up

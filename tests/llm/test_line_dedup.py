@@ -25,6 +25,14 @@ def test_the_banded_distance_is_levenshteins_up_to_the_threshold(max_edits):
     assert banded_distances(*strings, *pairs, max_edits).tolist() == expected
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", LETTERS])
+def test_edits_are_counted_anywhere_in_a_line_of_a_million_characters(letters):
+    half = "".join(random.Random(1).choices(letters, k=500_000))
+    changed = [half * 2, f"x{half}{half}", f"x{half}{half[:-1]}y", f"x{half}y{half}z"]
+    strings = joined_code_points(pa.array(changed))
+    assert banded_distances(*strings, np.zeros(4, int), np.arange(4), 2).tolist() == [0, 1, 2, 3]
+
+
 @pytest.mark.parametrize(("max_edits", "tile_size"), [(1, 2000), (2, 3), (3, 2000)])
 def test_the_join_finds_exactly_the_close_pairs(spark, max_edits, tile_size):
     rng = random.Random(1)
