@@ -70,12 +70,15 @@ class TextCnn:
             self.bias = -10.0
             return self
         own = self._initialise(*classes)
-        steps = self.design.steps
+        steps, leaders = self.design.steps, {}
         for step in range(steps):
             label = step % 2
             rate = self.design.learning_rate * (1 - step / steps)
-            rows = classes[label][self._random.integers(len(classes[label]))]
-            self._descend(rows, own[label], label, rate)
+            number = self._random.integers(len(classes[label]))
+            rows = classes[label][number]
+            responses, starts = self._pooled(rows, own[label], leaders.get((label, number)))
+            self._descend(self._windows_at(rows, starts), responses, own[label], label, rate)
+            leaders[label, number] = starts
         return self
 
     def _noise(self, scale: float, shape: tuple[int, ...]) -> np.ndarray:
@@ -97,11 +100,25 @@ class TextCnn:
             words[..., 0] -= own.take(rows).sum(axis=0)
         return words
 
-    def _pooled(self, rows: np.ndarray, own: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest rectified response, and the word at which its window starts."""
+    def _windows_at(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return rows[:, starts[:, None] + np.arange(self._span)]
+
+    def _pooled(
+        self, rows: np.ndarray, own: np.ndarray | None, leaders: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's strongest rectified response, and the word at which its window starts.
+
+        Training comes back to a text many times. After the first, the ``leaders`` that won last
+        are challenged by one random stretch of it, so a step costs the same however long it is.
+        """
         strongest = np.full(len(self.filters), -np.inf, np.float32)
         starts = np.zeros(len(self.filters), np.int64)
-        for first in range(0, rows.shape[1] - self._span + 1, _WINDOWS_PER_PRODUCT):
+        stretches = range(0, rows.shape[1] - self._span + 1, _WINDOWS_PER_PRODUCT)
+        if leaders is not None and len(stretches) > 1:
+            leading = self._embedded(self._windows_at(rows, leaders), own)
+            strongest = (self.filters * leading.reshape(self.filters.shape)).sum(axis=1)
+            starts, stretches = leaders, [self._random.choice(stretches)]
+        for first in stretches:
             end = first + _WINDOWS_PER_PRODUCT + self._span - 1
             words = self._embedded(rows[:, first:end], own)
             n_windows = len(words) - self._span + 1
@@ -143,11 +160,11 @@ class TextCnn:
         self.weights = self._noise(0.3, self.weights.shape)
         return np.float32(evidence(0, 0) - [evidence(1, 0), evidence(0, 1)])
 
-    def _descend(self, rows: np.ndarray, own: np.ndarray, label: int, rate: float) -> None:
-        responses, starts = self._pooled(rows, own)
+    def _descend(
+        self, winners: np.ndarray, responses: np.ndarray, own: np.ndarray, label: int, rate: float
+    ) -> None:
         step = rate * (label - self._output(responses))
         per_filter = step * self.weights * (responses > 0)
-        winners = rows[:, starts[:, None] + np.arange(self._span)]
         windows = self._embedded(winners, own)
 
         per_word = (per_filter[:, None] * self.filters).reshape(windows.shape)

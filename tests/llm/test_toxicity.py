@@ -41,6 +41,23 @@ def test_wider_filters_learn_what_no_single_word_tells():
     assert sum((network.score(texts[n]) >= 0.5) == labels[n] for n in range(600, 800)) >= 190
 
 
+def test_a_step_on_a_very_long_text_reads_a_bounded_part_but_learns_from_all(monkeypatch):
+    rng = random.Random(3)
+    endings = ["", " grumbo blat"] * 6
+    texts = [" ".join(rng.choices(VOCABULARY, k=60_000)) + ending for ending in endings]
+    embedded, n_words = TextCnn._embedded, []
+
+    def counting(network, rows, own):
+        n_words.append(rows[0].size)
+        return embedded(network, rows, own)
+
+    monkeypatch.setattr(TextCnn, "_embedded", counting)
+    network = TextCnn(Design(buckets=1 << 14, steps=1000)).fit(texts, [*map(bool, endings)])
+
+    assert sum(n_words) < 1000 * 10_000
+    assert network.score(sentence(rng)) < 0.5 < network.score(sentence(rng) + " grumbo blat")
+
+
 def test_unseen_and_odd_texts_are_scored_by_their_whole_text(spark):
     rng = random.Random(2)
     texts = [sentence(rng, *rng.sample(INSULTS, number % 2 * 2)) for number in range(400)]
