@@ -4,6 +4,9 @@ A spaced seed hashes the tokens under a fixed mask and ignores those in its gaps
 chosen so that, wherever the substitutions fall in a window, one of them fits around all of them
 (Kucherov et al., "Multiseed Lossless Filtration", 2005). Seeds of the documents are joined with
 those of the benchmark, and the windows around each hit are compared token by token.
+
+That comparison depends only on a hit's context, the few tokens around it. So each distinct context
+is verified once, however many documents share it, and documents meet only the items that they hold.
 """
 
 from __future__ import annotations
@@ -83,25 +86,33 @@ def find_overlaps(
     items = select_once(benchmark, "item_id", _tokens().alias("tokens"))
     item_seeds = materialize(
         _seeds(items, overlap)
-        .select("item_id", "seed", F.size("tokens").alias("length"), *_place("item", overlap))
+        .select("item_id", "at", F.size("tokens").alias("length"), *_context("item", overlap))
         .distinct()
     )
     n_scans = max(1, math.ceil(item_seeds.count() / seeds_per_scan))
     doc_seeds = _seeds(select_once(docs, *key_columns(), _tokens().alias("tokens")), overlap)
+    digest = F.unhex(F.md5(F.concat_ws(" ", "seed", "doc_lead", "doc_tokens")))
 
     def hits(scan: int) -> DataFrame:
         wanted = item_seeds.where(F.pmod("seed", F.lit(n_scans)) == scan).select("seed").distinct()
         found = doc_seeds.join(F.broadcast(wanted), "seed", "left_semi")
-        return materialize(found.select(*KEY, "seed", *_place("doc", overlap)))
+        return materialize(
+            found.select(*KEY, "at", *_context("doc", overlap)).withColumn("context", digest)
+        )
 
-    aligned = lookup(union_all(map(hits, range(n_scans))), item_seeds, ["seed"])
+    all_hits = union_all(map(hits, range(n_scans)))
+    contexts = all_hits.drop(*KEY, "at").distinct()
+    windows = _verified_windows(lookup(contexts, item_seeds, ["seed"]), overlap)
+    places = all_hits.groupBy(*KEY, "context").agg(
+        F.min("at").alias("first_at"), F.max("at").alias("last_at")
+    )
     return (
-        _verified_windows(aligned, overlap)
+        lookup(places, windows, ["context"])
         .groupBy(*KEY, "item_id")
         .agg(
-            F.expr("count(DISTINCT item_start) / max(length - width + 1) AS share"),
-            F.expr("min(doc_start) AS first_token"),
-            F.expr("max(doc_start + width - 1) AS last_token"),
+            F.expr("size(collect_set(item_start)) / max(length - width + 1) AS share"),
+            F.expr("min(first_at - back) AS first_token"),
+            F.expr("max(last_at - back + width - 1) AS last_token"),
         )
     )
 
@@ -149,32 +160,30 @@ def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _place(side: str, overlap: Overlap) -> list[Column]:
-    """A seed's position, and the few tokens around it that its windows can cover."""
-    first = f"greatest(at - {overlap.reach}, 0)"
+def _context(side: str, overlap: Overlap) -> list[Column]:
+    """A seed, the few tokens around it that its windows can cover, and how many lead up to it."""
+    lead, length = f"least(at, {overlap.reach})", overlap.reach + overlap.window
     return [
-        F.expr(f"at AS {side}_at"),
-        F.expr(f"{first} AS {side}_from"),
-        F.expr(f"slice(tokens, {first} + 1, {overlap.reach + overlap.window}) AS {side}_tokens"),
+        F.col("seed"),
+        F.expr(f"{lead} AS {side}_lead"),
+        F.expr(f"slice(tokens, at - {lead} + 1, {length}) AS {side}_tokens"),
     ]
 
 
 def _verified_windows(aligned: DataFrame, overlap: Overlap) -> DataFrame:
-    """The windows around each hit that lie wholly in both texts and have enough equal tokens."""
-    doc, item = (
-        F.expr(f"slice({side}_tokens, greatest({side}_start - {side}_from, 0) + 1, width)")
-        for side in ("doc", "item")
+    """The windows of each context that lie wholly in both texts and have enough equal tokens.
+
+    A window starts ``back`` tokens before its seed, and at ``item_start`` in the item.
+    """
+    n_equal = " + ".join(
+        f"if({at} < width AND get(doc_tokens, doc_lead - back + {at})"
+        f" = get(item_tokens, item_lead - back + {at}), 1, 0)"
+        for at in range(overlap.window)
     )
-    equal = F.filter(F.zip_with(doc, item, lambda ours, theirs: ours == theirs), lambda same: same)
     return (
-        aligned.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(overlap.reach))))
-        .selectExpr(
-            "*",
-            f"least(length, {overlap.window}) AS width",
-            "doc_at - back AS doc_start",
-            "item_at - back AS item_start",
-        )
-        .where("doc_start >= 0 AND doc_start + width <= doc_from + size(doc_tokens)")
-        .where("item_start >= 0 AND item_start + width <= length")
-        .where(F.size(equal) >= F.least("width", F.lit(overlap.window - overlap.substitutions)))
+        aligned.withColumn("width", F.least("length", F.lit(overlap.window)))
+        .withColumn("back", F.expr("explode(sequence(0, least(doc_lead, item_lead)))"))
+        .where("doc_lead - back + width <= size(doc_tokens) AND at - back + width <= length")
+        .where(f"{n_equal} >= least(width, {overlap.window - overlap.substitutions})")
+        .selectExpr("context", "item_id", "length", "width", "back", "at - back AS item_start")
     )

@@ -6,6 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from stallbook.llm import decontamination
 from stallbook.llm.decontamination import Overlap, decontaminate, find_overlaps, flag_contaminated
 from tests.llm.corpora import documents, in_order, prose, table, with_clashes, words
 
@@ -72,6 +73,22 @@ def test_odd_rows_have_their_stated_results(spark):
     assert in_order(kept) == in_order((*row, "extra") for row in rows[:3])
 
 
+def test_a_context_is_verified_once_however_often_it_occurs(spark, monkeypatch):
+    verify, compared = decontamination._verified_windows, []
+
+    def counting(aligned, overlap):
+        compared.append(aligned.count())
+        return verify(aligned, overlap)
+
+    monkeypatch.setattr(decontamination, "_verified_windows", counting)
+    docs = documents(spark, [(doc_id, "ha " * 1000) for doc_id in range(100)])
+    result = find_overlaps(docs, benchmark_of(spark, [(1, "ha " * 40)])).drop("text_key")
+
+    assert sorted(map(tuple, result.collect())) == [(n, 1, 1.0, 0, 999) for n in range(100)]
+    # Hit by hit, there would be over six million comparisons.
+    assert sum(compared) < 1000
+
+
 def test_an_empty_side_finds_nothing(spark):
     rows = [(1, prose(random.Random(4), 20))]
     assert flag_contaminated(documents(spark, []), benchmark_of(spark, rows)).collect() == []
