@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.documents import let, record
 from stallbook.operators.joins import lookup
+from stallbook.operators.ordered import count_out, running_totals
 from stallbook.scratch import materialize
 
 SYSTEM = "system"
@@ -22,8 +23,12 @@ ASSISTANT = "assistant"
 
 _REST_OF_MARK = r"(?=\\*(?:turn|text|/turn)>)"
 _TOKENS_AROUND_TEXT = 4
+_TURN_ORDER = ("turn", "role", "text")
 _SPANS = "array<struct<start: int, length: int>>"
 
+# A block of turn numbers with more rows than this for each number is not sorted in one task.
+_ROWS_PER_TURN_NUMBER = 64
+
 
 def estimate_tokens(text: Column) -> Column:
     """About what a subword tokenizer gives: one per four letters or digits, one per other sign."""
@@ -116,24 +121,45 @@ def unescape(text: Column | str) -> Column:
 
 def _numbered(turns: DataFrame, turns_per_block: int) -> DataFrame:
     """Each turn's ``position`` among ``n_turns``, without sorting a conversation in one task."""
-    block = record(conv_id=F.col("conv_id"), number=F.expr(f"turn div {turns_per_block}"))
-    rows = turns.withColumn("block", block)
-    conversation = Window.partitionBy("block.conv_id")
-    up_to_block = conversation.orderBy(F.asc_nulls_last("block.number"))
-    starts = (
-        rows.groupBy("block")
+    key = ["conv_id", "number"]
+    rows = turns.withColumn("number", F.expr(f"turn div {turns_per_block}"))
+    conversation = Window.partitionBy("conv_id")
+    up_to_block = conversation.orderBy(F.asc_nulls_last("number"))
+    blocks = materialize(
+        rows.groupBy(*key)
         .count()
         .select(
-            "block",
+            *key,
             (F.sum("count").over(up_to_block) - F.col("count")).alias("start"),
             F.sum("count").over(conversation).alias("n_turns"),
+            (F.col("count") > _ROWS_PER_TURN_NUMBER * turns_per_block).alias("crowded"),
         )
     )
-    in_block = Window.partitionBy("block").orderBy("turn", "role", "text")
-    position = F.col("start") + F.row_number().over(in_block) - 1
-    return rows.join(starts, "block").select(
-        "block.conv_id", position.alias("position"), "n_turns", "role", "text", "tokens"
-    )
+    crowded = blocks.where("crowded")
+    if crowded.isEmpty():
+        return _numbered_in_blocks(rows, blocks, key)
+    tied = lookup(rows, crowded, key, nulls_match=True)
+    others = lookup(rows, crowded, key, "left_anti", nulls_match=True)
+    return _numbered_in_blocks(others, blocks, key).unionByName(_numbered_in_slices(tied, key))
+
+
+def _numbered_in_blocks(rows: DataFrame, blocks: DataFrame, key: list[str]) -> DataFrame:
+    # Nulls in a struct are equal, so this join and the window can share a shuffle.
+    rows, blocks = (side.withColumn("block", F.struct(*key)) for side in (rows, blocks))
+    rank = F.row_number().over(Window.partitionBy("block").orderBy(*_TURN_ORDER))
+    return _positioned(rows.join(blocks.drop(*key), "block"), rank - 1)
+
+
+def _numbered_in_slices(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Copies of a row are counted, not sorted, and are dealt out again with their positions."""
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    counted = running_totals(distinct, _TURN_ORDER, {"so_far": F.col("copies")}, key)
+    return _positioned(count_out(counted, "copies", "copy"), F.expr("so_far - copy"))
+
+
+def _positioned(rows: DataFrame, in_block: Column) -> DataFrame:
+    position = (F.col("start") + in_block).alias("position")
+    return rows.select("conv_id", position, "n_turns", "role", "text", "tokens")
 
 
 def _turn(position: Column, said: Column) -> Column:

@@ -90,6 +90,19 @@ def test_ties_and_null_ids_keep_their_order_with_and_without_sections(spark, bud
     assert {window.sectioned for window in windows} == {budget.section_turns < len(said)}
 
 
+@pytest.mark.parametrize("tied", [5, None])
+def test_a_crowd_of_rows_with_one_turn_number_keeps_its_order(spark, tied):
+    crowd = [(tied, "assistant", f"{n:04}") for n in range(600)] + [(tied, "user", "hi")] * 12_000
+    said = [(0, "system", "rules"), (4, "user", "before"), *crowd, (None, "zed", "after")]
+    rows = [(None, *turn) for turn in said] + [(1, n, "user", str(n)) for n in range(9)]
+    random.Random(3).shuffle(rows)
+
+    windows = windows_of(turns_of(spark, rows), Budget(section_turns=4))
+
+    expected = [turn[1:] for turn in said] + [("user", str(n)) for n in range(9)]
+    assert [tuple(turn) for window in windows for turn in window.turns] == expected
+
+
 def test_short_conversations_are_shuffled_once_even_if_their_windows_are_grouped(spark, capsys):
     windows = format_conversations(turns_of(spark, [(n % 3, n, "user", "hi") for n in range(9)]))
     windows.where("NOT sectioned").groupBy("conv_id").agg(F.max("text")).explain()
