@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass
@@ -34,6 +35,7 @@ LONGEST_RECURSIVE_PIECE = 256
 _BYTES_PER_SLICE = 2 << 20
 _IDS_PER_SLICE = 1 << 19
 _MEMO_BYTES = 16 << 20
+_NO_TOKEN = -1
 
 # ``best`` packs a pair's rank, start and length into one number, in that order of significance.
 _CONTRACT = """
@@ -230,25 +232,29 @@ class _Codec:
             left, right, rank, _ = (column.to_pylist() for column in self._merges.columns)
             self._ranks_of_pairs = dict(zip(zip(left, right), rank))
         # A linked list of tokens by their first byte; the last entry stands beyond both ends.
-        ids = [*self._byte_ids[np.frombuffer(piece, np.uint8)].tolist(), None]
-        before, after = list(range(-1, len(piece))), [*range(1, len(piece) + 1), -1]
+        size, rank_of = len(piece), self._ranks_of_pairs.get
+        ids = array("i", self._byte_ids[np.frombuffer(piece, np.uint8)].tobytes())
+        ids.append(_NO_TOKEN)
+        before, after = array("i", range(-1, size)), array("i", range(1, size + 1))
+        after.append(-1)
 
         def rank_at(start: int) -> int | None:
-            return self._ranks_of_pairs.get((ids[start], ids[after[start]]))
+            return rank_of((ids[start], ids[after[start]]))
 
-        pairs = [(rank, at) for at in range(len(piece)) if (rank := rank_at(at)) is not None]
+        # A pair's rank and start are packed into one number, which is far smaller than a tuple.
+        pairs = [rank * size + at for at in range(size) if (rank := rank_at(at)) is not None]
         heapq.heapify(pairs)
         while pairs:
-            rank, start = heapq.heappop(pairs)
+            rank, start = divmod(heapq.heappop(pairs), size)
             if rank_at(start) != rank:
                 continue
             absorbed = after[start]
-            ids[start], ids[absorbed] = rank, None
+            ids[start], ids[absorbed] = rank, _NO_TOKEN
             after[start], before[after[absorbed]] = after[absorbed], start
             for changed in (before[start], start):
                 if (rank := rank_at(changed)) is not None:
-                    heapq.heappush(pairs, (rank, changed))
-        return [token for token in ids if token is not None]
+                    heapq.heappush(pairs, rank * size + changed)
+        return [token for token in ids if token != _NO_TOKEN]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         counts = pc.list_value_length(ids).fill_null(0).to_numpy()
