@@ -22,8 +22,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.llm.arrays import lists_of, offsets_of, sized_batches
+from stallbook.llm.documents import readable_text
 
 # The split pattern that belongs to the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -110,7 +112,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the token ``ids`` of ``text``, for every row, repeated ones included.
 
-    A null or empty text has no ids. Special tokens are ordinary text. Other columns are ignored.
+    A null or empty text has no ids. Special tokens are ordinary text, and bytes that are not UTF-8
+    are encoded as U+FFFD. Other columns are ignored.
     """
     return _per_slice(docs, "text", vocabulary, "ids array<int>", _encoded)
 
@@ -149,14 +152,15 @@ def _per_slice(
     convert: Callable[[_Codec, pa.Array], dict[str, pa.Array]],
 ) -> DataFrame:
     tables = vocabulary.tokens(), vocabulary.merges(), vocabulary.pattern
-    size = _BYTES_PER_SLICE if column == "text" else _IDS_PER_SLICE
+    is_text = column == "text"
+    given, size = (readable_text(), _BYTES_PER_SLICE) if is_text else (column, _IDS_PER_SLICE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(_Codec(*tables)) as codec:
             for batch in sized_batches(batches, column, size):
                 yield pa.record_batch({"doc_id": batch["doc_id"], **convert(codec, batch[column])})
 
-    inputs = rows.selectExpr("bigint(doc_id) AS doc_id", column)
+    inputs = rows.select(F.col("doc_id").cast("long").alias("doc_id"), given)
     return inputs.mapInArrow(run, f"doc_id long, {results}")
 
 

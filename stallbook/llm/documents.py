@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def readable_text() -> Column:
+    """The column ``text`` as Python can take it: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """All matches of ``pattern`` in ``text``; none if it is null."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)

@@ -3,7 +3,7 @@
 A profile lists the most frequent character n-grams of a language or a document, the most frequent
 first. A document's distance to a language adds up how far each of its n-grams is out of place in
 the language's profile. N-grams have one to three characters and come from lower-cased runs of
-letters with a space on either side.
+letters with a space on either side. Bytes that are not UTF-8 are no letters.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.llm.arrays import code_points, sized_batches
-from stallbook.llm.documents import with_results
+from stallbook.llm.documents import readable_text, with_results
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
@@ -44,7 +44,7 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[
     Rows with a null ``lang`` or without a letter teach nothing, and repeated rows count each time.
     Equally frequent n-grams are ordered by length and then by code points.
     """
-    labelled = docs.select("lang", "text").dropna()
+    labelled = docs.dropna(subset=["lang", "text"]).select("lang", readable_text())
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
     ranked = (
         labelled.mapInArrow(_counts_by_language, "lang string, gram long, count long")
@@ -76,7 +76,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles, size: int = PROFILE_
         for texts in batches:
             yield pa.array([identifier.nearest(text.as_py() or "") for text in texts], result)
 
-    return with_results(docs, F.arrow_udf(identify, "lang_pred string, score double")("text"))
+    nearest = F.arrow_udf(identify, "lang_pred string, score double")
+    return with_results(docs, nearest(readable_text()))
 
 
 def keep_identified(

@@ -65,8 +65,8 @@ def remove_repeated_passages(
     All occurrences go, in the same document or another; a repeated row is another occurrence,
     whatever its id. Returns for each row ``doc_id``, the remaining ``text``, its former
     ``n_words``, ``n_removed`` and the ``removed`` spans in words from 0. A kept word keeps the
-    space after it. A null or empty text, or one shorter than a window, comes back as it is. Other
-    columns are ignored.
+    space after it. A null or empty text, or one shorter than a window, comes back as it is. Words
+    are compared and kept as bytes, even if those are not UTF-8. Other columns are ignored.
 
     ``counters_per_window`` sets the width of the sketch. It changes how many unique windows are
     grouped in vain, about 1% by default, and never the result.
@@ -235,7 +235,7 @@ class _Passes:
         return pa.table(
             {
                 "doc_id": block.docs["doc_id"],
-                "text": pa.array(texts, pa.string()),
+                "text": pa.array(texts, pa.binary()).view(pa.string()),
                 "n_words": block.n_words,
                 "n_removed": [sum(length for _, length in removed) for removed in spans],
                 "removed": pa.array(spans, pa.list_(_SPAN)),

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.llm.documents import record, with_results
+from stallbook.llm.documents import readable_text, record, with_results
 from stallbook.llm.text_cnn import Design, TextCnn
 from stallbook.operators.joins import lookup, union_all
 from stallbook.scratch import materialize
@@ -49,13 +49,14 @@ def train_classifier(
 def score_toxicity(docs: DataFrame, classifier: TextCnn) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1, which replaces a column of that name.
 
-    It depends on the row's whole text and nothing else. A null text scores like an empty one.
+    It depends on the row's whole text and nothing else. A null text scores like an empty one, and
+    bytes that are not UTF-8 separate words.
     """
 
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array([classifier.score(text.as_py() or "") for text in texts], pa.float64())
 
-    return with_results(docs, record(score=F.arrow_udf(scores, "double")("text")))
+    return with_results(docs, record(score=F.arrow_udf(scores, "double")(readable_text())))
 
 
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_toxic: int = 20) -> DataFrame:
