@@ -7,6 +7,8 @@ input gives an empty result.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,9 @@ from stallbook.llm.language import keep_identified, learn_profiles
 from stallbook.llm.line_dedup import dedup_lines
 from stallbook.llm.queries import standard_vocabulary
 from stallbook.llm.simhash import drop_near_duplicates
+from stallbook.llm.stages import row_counts, run_resumably
 from stallbook.scratch import materialize, staged
+from stallbook.session import build_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -83,3 +87,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with written.pop_all():
                 docs = written.enter_context(staged(stage(spark, docs, sf_dir)))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages, keep each one's result, and show how many rows it has.
+
+    A run that stopped is finished by starting it again with the same output folder.
+    """
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder to write a table per stage to")
+    args = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    row_counts(run_resumably(spark, STAGES, args.data, args.output)).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
