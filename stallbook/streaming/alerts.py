@@ -8,18 +8,20 @@ change them, and a mistyped date affects no other order.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import WindowSpec
 
 from stallbook.functions.keys import folded
 from stallbook.functions.status import DONE, STATUSES, progress
 from stallbook.operators.joins import union_all
 from stallbook.operators.merge import replacement
-from stallbook.schemas import BIGINT, DATE, TEXT, TableSpec, required
+from stallbook.schemas import BIGINT, DATE, TEXT, TIMESTAMP, TableSpec, required
 from stallbook.scratch import staged
 from stallbook.streaming.runner import StreamRunner
 
@@ -38,7 +40,14 @@ _REPORTS = TableSpec(
     clustered_by=("order_id",),
 )
 _CLOCK = TableSpec("order_alerts_clock", required(day=DATE))
-TABLES = (ORDER_ALERTS, _REPORTS, _CLOCK)
+
+STATUS_LOG_ALERTS = replace(ORDER_ALERTS, name="status_log_alerts")
+_LOG_REPORTS = replace(
+    _REPORTS, name="status_log_reports", fields=_REPORTS.fields + required(last_seen=TIMESTAMP)
+)
+_LOG_CLOCK = replace(_CLOCK, name="status_log_alerts_clock")
+
+TABLES = (ORDER_ALERTS, _REPORTS, _CLOCK, STATUS_LOG_ALERTS, _LOG_REPORTS, _LOG_CLOCK)
 
 
 @dataclass(frozen=True)
@@ -54,27 +63,26 @@ class StalledOrderWatch:
     today: Callable[[], date]
     patience: int = 14
 
+    alerts_table: ClassVar[TableSpec] = ORDER_ALERTS
+    _reports_table: ClassVar[TableSpec] = _REPORTS
+    _clock_table: ClassVar[TableSpec] = _CLOCK
+
     def start(self, orders: DataFrame) -> StreamingQuery:
         """Watch a file stream of ``orders``.
 
         A row reports 'created' for its created date, and its status for its completion date. If it
         has none, the status is dated by the day on which its file landed.
         """
-
-        def take(reports: DataFrame, tag: str) -> None:
-            self.runner.table(_REPORTS).append(reports, tag)
-            self.check(reports)
-
         landed = F.expr("date(convert_timezone('UTC', _metadata.file_modification_time)) AS landed")
         rows = orders.select(
             "order_id", "order_created_date", "order_completion_date", "order_status", landed
         )
-        return self.runner.start("alerts", rows, take, self._reports)
+        return self.runner.start("alerts", rows, self._take, self._reports)
 
     def check(self, news: DataFrame | None = None) -> None:
         """Restate the alerts of the orders in ``news``, and of those that the clock has reached."""
-        today, reports = self.today(), self.runner.table(_REPORTS).read()
-        clock = self.runner.table(_CLOCK)
+        today, reports = self.today(), self.runner.table(self._reports_table).read()
+        clock = self.runner.table(self._clock_table)
         (checked,) = clock.read().first() or [None]
         concerned = [] if news is None else [news]
         if checked not in (None, today):
@@ -84,10 +92,14 @@ class StalledOrderWatch:
         if concerned:
             with staged(union_all(concerned).select("order_id").distinct()) as orders:
                 alerts = self._alerts(reports.join(orders, "order_id", "left_semi"), today)
-                self.runner.table(ORDER_ALERTS).merge(replacement(orders, alerts))
+                self.runner.table(self.alerts_table).merge(replacement(orders, alerts))
         if checked != today:
             clock.replace(self.runner.spark.range(1).select(F.lit(today).alias("day")))
 
+    def _take(self, reports: DataFrame, tag: str) -> None:
+        self.runner.table(self._reports_table).append(reports, tag)
+        self.check(reports)
+
     def _reports(self, batch: DataFrame) -> DataFrame:
         created, completed = F.col("order_created_date"), F.col("order_completion_date")
         status = folded("order_status")
@@ -98,25 +110,25 @@ class StalledOrderWatch:
         reports = F.stack(F.lit(2), F.lit(STATUSES[0]), created, status, reported)
         return _first_reports(batch.select("order_id", reports.alias("order_status", "day")))
 
-    def _alerts(self, reports: DataFrame, today: date) -> DataFrame:
-        closes = F.col("order_status").isin(*CLOSING_STATUSES)
-        step = F.when(closes, len(STATUSES)).otherwise(progress())
-        within_day = [closes, step == 0, step, "order_status"]
-        course = Window.partitionBy("order_id").orderBy("day", *within_day)
+    def _news(self, reports: DataFrame) -> tuple[DataFrame, WindowSpec]:
+        """The reports with which an order moves on, and their order within it."""
+        step = _step()
+        course = Window.partitionBy("order_id").orderBy("day", *_usual_course())
         furthest = F.zeroifnull(F.max(step).over(course.rowsBetween(Window.unboundedPreceding, -1)))
         is_news = (furthest < len(STATUSES)) & ((step == 0) | (step > furthest))
+        return _first_reports(reports).withColumn("is_news", is_news).where("is_news"), course
+
+    def _alerts(self, reports: DataFrame, today: date) -> DataFrame:
+        news, course = self._news(reports.where(F.col("day") <= today))
         return (
-            _first_reports(reports.where(F.col("day") <= today))
-            .withColumn("is_news", is_news)
-            .where("is_news")
-            .withColumns(
+            news.withColumns(
                 {
                     "deadline": F.date_add("day", self.patience + 1),
                     "next_day": F.lead("day").over(course),
                     "next_status": F.lead("order_status").over(course),
                 }
             )
-            .where(~closes & (F.coalesce("next_day", F.lit(today)) >= F.col("deadline")))
+            .where(~_closes() & (F.coalesce("next_day", F.lit(today)) >= F.col("deadline")))
             .selectExpr(
                 "order_id",
                 "day AS status_since",
@@ -128,5 +140,50 @@ class StalledOrderWatch:
         )
 
 
+class StatusLogWatch(StalledOrderWatch):
+    """The same watch for a source that says when each status held; it keeps ``status_log_alerts``.
+
+    Such times tell a late report from a step back. So every change of status is news here: an order
+    that resumes after a hold has moved, and one that is reopened is watched again.
+    """
+
+    alerts_table = STATUS_LOG_ALERTS
+    _reports_table = _LOG_REPORTS
+    _clock_table = _LOG_CLOCK
+
+    def start(self, orders: DataFrame) -> StreamingQuery:
+        """Watch a stream of the status log of ``orders``. Incomplete reports are ignored."""
+        return self.runner.start("log_alerts", orders, self._take, self._reports)
+
+    def _reports(self, batch: DataFrame) -> DataFrame:
+        status, day = folded("order_status"), F.col("status_dttm").cast("date")
+        reports = batch.groupBy("order_id", status.alias("order_status"), day.alias("day"))
+        return reports.agg(F.max("status_dttm").alias("last_seen")).dropna()
+
+    def _news(self, reports: DataFrame) -> tuple[DataFrame, WindowSpec]:
+        """The days on which an order's status changes, with the status that it ends them in."""
+        status = F.col("order_status")
+        days = reports.groupBy("order_id", "day").agg(
+            (F.min(status) != F.max(status)).alias("changed"),
+            F.max_by(status, F.struct("last_seen", *_usual_course())).alias("order_status"),
+        )
+        course = Window.partitionBy("order_id").orderBy("day")
+        is_news = F.col("changed") | ~status.eqNullSafe(F.lag(status).over(course))
+        return days.withColumn("is_news", is_news).where("is_news"), course
+
+
+def _closes() -> Column:
+    return F.col("order_status").isin(*CLOSING_STATUSES)
+
+
+def _step() -> Column:
+    return F.when(_closes(), len(STATUSES)).otherwise(progress())
+
+
+def _usual_course() -> list[Column]:
+    """Orders statuses that have the same time: open ones, then unknown ones, then closing ones."""
+    return [_closes(), _step() == 0, _step(), F.col("order_status")]
+
+
 def _first_reports(reports: DataFrame) -> DataFrame:
     return reports.dropna().groupBy("order_id", "order_status").agg(F.min("day").alias("day"))

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.defaults import NEXT_LOAD_TIME
+from stallbook.defaults import NEXT_LOAD_TIME, STATUS_LOG_END
 from stallbook.functions.dates import utc_now
 from stallbook.mart.store import MartStore
 from stallbook.operators.merge import ACTION
@@ -28,6 +28,7 @@ from stallbook.schemas import (
     S2_ORDERS,
     S2_PRODUCTS,
     S3_ORDERS,
+    STATUS_LOG,
 )
 from stallbook.scratch import new_folder
 from stallbook.sources.tables import Table, open_table, read_table
@@ -147,9 +148,24 @@ def stream_stalled_order_alerts(
     as_of: date = NEXT_LOAD_TIME.date(),
 ) -> DataFrame:
     """The alerts raised and cleared up to ``as_of`` for source 1's orders that stopped moving."""
-    runner = _runner(spark, output)
-    watch = alerts.StalledOrderWatch(runner, lambda: as_of, patience)
-    watch.start(read_stream(spark, data_dir, S1_ORDERS)).awaitTermination()
+    watch = alerts.StalledOrderWatch(_runner(spark, output), lambda: as_of, patience)
+    return _watched(watch, read_stream(spark, data_dir, S1_ORDERS))
+
+
+def stream_status_log_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    patience: int = 14,
+    as_of: date = STATUS_LOG_END.date(),
+) -> DataFrame:
+    """The same alerts from source 1's status log, which also shows holds and reopened orders."""
+    watch = alerts.StatusLogWatch(_runner(spark, output), lambda: as_of, patience)
+    return _watched(watch, read_stream(spark, data_dir, STATUS_LOG))
+
+
+def _watched(watch: alerts.StalledOrderWatch, orders: DataFrame) -> DataFrame:
+    watch.start(orders).awaitTermination()
     # Time passes even if no file has arrived.
     watch.check()
-    return runner.table(alerts.ORDER_ALERTS).read()
+    return watch.runner.table(watch.alerts_table).read()

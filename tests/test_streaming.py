@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stallbook.schemas import CUSTOMER, FACT, MART, S1_ORDERS
+from stallbook.schemas import CUSTOMER, FACT, MART, S1_ORDERS, STATUS_LOG
 from stallbook.sources.tables import Table, read_table
 from stallbook.statements import expand, statement
 from stallbook.streaming import ingest, queries, tallies
@@ -43,6 +43,7 @@ JOBS = [
     (queries.stream_status_counts, ["s3_orders"], None),
     (queries.stream_daily_revenue, ["f_order"], None),
     (queries.stream_customer_order_bursts, ["f_order"], None),
+    (queries.stream_status_log_alerts, ["s1_status_log"], None),
 ]
 
 
@@ -249,3 +250,26 @@ def test_a_backlog_gives_the_alerts_of_the_live_run(spark, landing, batch_bytes,
     stream.awaitTermination()
     assert stream.lastProgress.batchId + 1 == batches
     assert plain_values(watch.runner.table(ORDER_ALERTS).read()) == ALERTS
+
+
+def test_the_status_log_shows_holds_reopenings_and_late_reports(spark, landing):
+    def alerts_after(*reports):
+        rows = [
+            dict(order_id=order, order_status=status, status_dttm=datetime(2024, *time))
+            for order, status, *time in reports
+        ]
+        landing.deliver(STATUS_LOG.name, rows)
+        as_of = date(2024, 2, 10)
+        return plain_values(queries.stream_status_log_alerts(spark, *landing.paths, as_of=as_of))
+
+    resumed = [(1, "in progress", 1, 1), (1, "on hold", 1, 10, 8), (1, "in progress", 1, 10, 9)]
+    reopened = [(2, "Done ", 1, 1), (2, "in progress", 1, 20), (2, "done", 2, 8)]
+    repeated = [(3, "created", 1, 1), (3, "created", 1, 14), (3, "done", 12, 1), (3, None, 1, 9)]
+    lasting = [
+        (1, "raised", "2024-01-25", "in progress", "2024-01-10", 15),
+        (2, "cleared", "2024-02-08", "done", "2024-01-20", 19),
+        (2, "raised", "2024-02-04", "in progress", "2024-01-20", 15),
+    ]
+    withdrawn = (3, "raised", "2024-01-16", "created", "2024-01-01", 15)
+    assert alerts_after(*resumed, *reopened, *repeated) == [*lasting, withdrawn]
+    assert alerts_after((3, "cancelled", 1, 15)) == lasting
