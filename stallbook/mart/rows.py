@@ -1,13 +1,14 @@
 """What the mart says about a customer and month.
 
-The star is shuffled once, and its orders are reduced to counts under keys that spread evenly. Only
-as many counts as the calendar allows meet by customer. So a customer with a third of all orders is
-no hot key. The counts add up, which lets a stream keep them in place of its facts.
+The star is shuffled once. Most customers have few orders, which counting would hardly shrink, so
+these go straight to one task. The orders of a busy customer are first reduced to counts under keys
+that spread evenly, so a customer with a third of all orders is no hot key. The counts add up, which
+lets a stream keep them in place of its facts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import instant, lead_days, order_month, report_period
 from stallbook.functions.money import mean_price, platform_share
 from stallbook.functions.status import status_counts
+from stallbook.operators.joins import union_all
 from stallbook.operators.ordered import histogram_median
 from stallbook.operators.projections import select_once
 from stallbook.operators.ranking import most_frequent
@@ -25,6 +27,10 @@ from stallbook.sources.warehouse import Warehouse
 MEMBER_LOAD_TIME = "member_load_dttm"
 DELTA_LOAD_TIME = "delta_load_dttm"
 
+# Customers with more facts than this are busy. If they are too many to list, all count as busy.
+MAX_GATHERED_ORDERS = 100_000
+MAX_LISTED_CUSTOMERS = 1000
+
 _PARTNERS = {CUSTOMER: CRAFTSMAN, CRAFTSMAN: CUSTOMER}
 _CHOICES = ["product_type", "partner"]
 
@@ -42,16 +48,8 @@ def order_counts(
     The two kinds are aggregated apart, which keeps the many rows of choices narrow, but from the
     same shuffles of the star.
     """
-    measures = _measures()
-    columns = [dimension.id, "month", "days", "product_price", "order_status", MEMBER_LOAD_TIME]
-    if mark:
-        columns.append((F.greatest(LOAD_TIME, MEMBER_LOAD_TIME) > instant(mark)).alias("changed"))
-        latest = F.max(F.when(F.col("changed"), F.col(MEMBER_LOAD_TIME)))
-        measures += [F.count_if("changed").alias("delta_orders"), latest.alias(DELTA_LOAD_TIME)]
-    partner = F.col(_PARTNERS[dimension].id).alias("partner")
-    orders = select_once(_orders(warehouse, dimension), *columns, "product_type", partner)
-
-    by_days = orders.groupBy(dimension.id, "month", "days").agg(*measures)
+    orders = select_once(_orders(warehouse, dimension), dimension.id, *_counted(dimension, mark))
+    by_days = orders.groupBy(dimension.id, "month", "days").agg(*_measures(mark))
     choices = choice_counts(orders, [dimension.id, *scope], "partner")
     return by_days.withColumn("by_days", F.lit(True)).unionByName(
         choices.withColumnRenamed("orders", "count_order").withColumn("by_days", F.lit(False)),
@@ -81,7 +79,7 @@ def member_months(counts: DataFrame, dimension: Dimension, scope: Sequence[str]
         )
     )
     histogram = counts.where("by_days").drop("by_days", *_CHOICES)
-    return _months(histogram, dimension).join(favourites, key)
+    return _months(histogram.repartition(dimension.id), dimension).join(favourites, key)
 
 
 def month_figures(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
@@ -90,7 +88,8 @@ def month_figures(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     Money skips null prices and is null without any.
     """
     orders = _orders(warehouse, dimension)
-    return _months(orders.groupBy(dimension.id, "month", "days").agg(*_measures()), dimension)
+    histogram = orders.groupBy(dimension.id, "month", "days").agg(*_measures())
+    return _months(histogram.repartition(dimension.id), dimension)
 
 
 def choice_counts(
@@ -110,7 +109,7 @@ def candidate_rows(warehouse: Warehouse) -> DataFrame:
 
     Undated orders form a row with a null period. Favourites cover the customer's whole history.
     """
-    return rows_from_counts(order_counts(warehouse, CUSTOMER), warehouse.dimensions[CUSTOMER])
+    return union_all(_candidate_parts(warehouse))
 
 
 def changed_rows(warehouse: Warehouse, mark: date) -> DataFrame:
@@ -118,7 +117,6 @@ def changed_rows(warehouse: Warehouse, mark: date) -> DataFrame:
 
     Each has the number of its ``delta_orders``, and their members' latest ``delta_load_dttm``.
     """
-    counts = order_counts(warehouse, CUSTOMER, mark=mark)
     # A change of the customer is a change of all their orders.
     whole = F.col(LOAD_TIME) > instant(mark)
     latest = F.when(F.col("delta_orders") > 0, F.greatest(DELTA_LOAD_TIME, LOAD_TIME))
@@ -126,20 +124,53 @@ def changed_rows(warehouse: Warehouse, mark: date) -> DataFrame:
         "delta_orders": F.when(whole, F.col("count_order")).otherwise(F.col("delta_orders")),
         DELTA_LOAD_TIME: F.when(whole, F.col(MEMBER_LOAD_TIME)).otherwise(latest),
     }
-    return (
-        rows_from_counts(counts, warehouse.dimensions[CUSTOMER])
-        .withColumns(delta)
+    return union_all(
+        rows.withColumns(delta)
         .withColumn("_changes", F.sum("delta_orders").over(Window.partitionBy(CUSTOMER.id)))
         .where("_changes > 0")
         .drop("_changes")
+        for rows in _candidate_parts(warehouse, mark)
     )
 
 
 def rows_from_counts(counts: DataFrame, customers: DataFrame) -> DataFrame:
     """The :func:`candidate_rows` that follow from the :func:`order_counts` of ``customers``."""
+    return _with_customers(member_months(counts, CUSTOMER), customers)
+
+
+def _candidate_parts(warehouse: Warehouse, mark: date | None = None) -> Iterator[DataFrame]:
+    """The rows of the ordinary customers and of the busy ones, each partitioned by customer."""
+    customers = warehouse.dimensions[CUSTOMER]
+    sizes = warehouse.superset().facts.groupBy(CUSTOMER.id).count().dropna()
+    busy = sizes.where(F.col("count") > MAX_GATHERED_ORDERS).take(MAX_LISTED_CUSTOMERS + 1)
+    if not busy:
+        yield _with_customers(_gathered_months(warehouse, mark), customers)
+    elif len(busy) > MAX_LISTED_CUSTOMERS:
+        yield rows_from_counts(order_counts(warehouse, CUSTOMER, mark=mark), customers)
+    else:
+        is_busy = F.col(CUSTOMER.id).isin([row[CUSTOMER.id] for row in busy])
+        yield _with_customers(_gathered_months(warehouse.where(~is_busy), mark), customers)
+        counts = order_counts(warehouse.where(is_busy), CUSTOMER, mark=mark)
+        yield rows_from_counts(counts, customers.where(is_busy))
+
+
+def _gathered_months(warehouse: Warehouse, mark: date | None) -> DataFrame:
+    """Each customer's months and favourites, from a single shuffle of the orders by customer."""
+    key = CUSTOMER.id
+    orders = _orders(warehouse, CUSTOMER).select(key, *_counted(CUSTOMER, mark)).repartition(key)
+    # As in select_once, no column is pruned, so the three aggregations share the shuffle.
+    orders = orders.select(key, F.inline(F.array(F.struct(*orders.columns[1:]))))
+    months = _months(orders.groupBy(key, "month", "days").agg(*_measures(mark)), CUSTOMER)
+    for choice, name in zip(_CHOICES, ("top_product_category", "top_partner")):
+        counts = orders.groupBy(key, choice).count()
+        favourites = counts.groupBy(key).agg(most_frequent(choice, "count").alias(name))
+        months = months.join(favourites, key)
+    return months
+
+
+def _with_customers(months: DataFrame, customers: DataFrame) -> DataFrame:
     return (
-        member_months(counts, CUSTOMER)
-        .join(customers, CUSTOMER.id)
+        months.join(customers, CUSTOMER.id)
         .withColumnsRenamed({"turnover": "customer_money_spend", "top_partner": "top_craftsman"})
         .withColumn("report_period", report_period())
         .withColumn(MEMBER_LOAD_TIME, F.greatest(MEMBER_LOAD_TIME, LOAD_TIME))
@@ -153,14 +184,26 @@ def _orders(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     return warehouse.orders(without=dimension).withColumns(derived)
 
 
-def _measures() -> list[Column]:
-    return [
+def _counted(dimension: Dimension, mark: date | None) -> list[Column | str]:
+    """The columns of an order that measures and favourites are made of."""
+    columns = ["month", "days", "product_price", "order_status", MEMBER_LOAD_TIME, "product_type"]
+    if mark:
+        columns.append((F.greatest(LOAD_TIME, MEMBER_LOAD_TIME) > instant(mark)).alias("changed"))
+    return [*columns, F.col(_PARTNERS[dimension].id).alias("partner")]
+
+
+def _measures(mark: date | None = None) -> list[Column]:
+    measures = [
         F.sum("product_price").alias("turnover"),
         F.count("product_price").alias("priced"),
         F.count("*").alias("count_order"),
         *status_counts(),
         F.max(MEMBER_LOAD_TIME).alias(MEMBER_LOAD_TIME),
     ]
+    if mark:
+        latest = F.max(F.when(F.col("changed"), F.col(MEMBER_LOAD_TIME)))
+        measures += [F.count_if("changed").alias("delta_orders"), latest.alias(DELTA_LOAD_TIME)]
+    return measures
 
 
 def _totals(counts: DataFrame, key: Sequence[str]) -> list[Column]:
@@ -173,6 +216,7 @@ def _totals(counts: DataFrame, key: Sequence[str]) -> list[Column]:
 
 
 def _months(histogram: DataFrame, dimension: Dimension) -> DataFrame:
+    """``histogram`` is partitioned by the id alone, which serves the caller's joins as well."""
     key = [dimension.id, "month"]
     totals = _totals(histogram, [*key, "days"])
     figures = {
@@ -180,7 +224,5 @@ def _months(histogram: DataFrame, dimension: Dimension) -> DataFrame:
         "avg_price_order": mean_price(F.col("turnover"), F.col("priced")),
         "median_time_order_completed": F.col("median").cast(DAYS),
     }
-    # Partitioning by the id alone serves the months here and the caller's joins alike.
-    by_member = histogram.repartition(dimension.id)
-    months = histogram_median(by_member, key, "days", "count_order", *totals)
+    months = histogram_median(histogram, key, "days", "count_order", *totals)
     return months.withColumns(figures).drop("median", "priced")
