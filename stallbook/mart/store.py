@@ -19,6 +19,17 @@ from stallbook.sources.tables import Table
 FIRST_MARK = date(1900, 1, 1)
 
 
+def _with_stored_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows``, which are partitioned by customer, with the ids of their periods in ``stored``.
+
+    Periods are compared as a range. An equality would have the wide rows shuffled by period, and
+    scatter the months of a customer, which compress well only side by side.
+    """
+    ids = stored.selectExpr("customer_id AS _customer", "report_period AS _period", MART.id)
+    same = F.expr("customer_id = _customer AND report_period BETWEEN _period AND _period")
+    return rows.join(ids, same, "left").drop("_customer", "_period")
+
+
 class MartStore:
     """The customer mart in ``folder``."""
 
@@ -57,7 +68,7 @@ class MartStore:
         if of is not None:
             stored = self.rows.read().join(of, list(MART.merge_key), "left_semi")
             action = F.when(F.isnull(MART.id), INSERTED).otherwise(UPDATED)
-            rows = rows.join(stored.select(*key, MART.id), key, "left").withColumn(ACTION, action)
+            rows = _with_stored_ids(rows, stored).withColumn(ACTION, action)
         return staged_with_ids(rows, MART.id, key, self.rows.last_id(), IS_VALID)
 
     def replace_all(self, staged_rows: DataFrame) -> None:
