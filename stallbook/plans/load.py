@@ -42,7 +42,7 @@ from stallbook.schemas import (
 )
 from stallbook.scratch import materialize, staged
 from stallbook.session import concurrently
-from stallbook.sources.feeds import Extracts, accepted, rejected, unify
+from stallbook.sources.feeds import Extracts, accepted, rejected, staged_feed
 from stallbook.sources.tables import Table
 from stallbook.sources.warehouse import Dimensions, WarehouseStore
 
@@ -167,7 +167,11 @@ class Load:
     ) -> Load:
         """Write the unified feed, from which each later step reads only its own columns."""
         table = store.table(FEED)
-        write_feed = partial(table.replace, unify(extracts))
+
+        def write_feed() -> None:
+            with staged_feed(extracts) as feed:
+                table.replace(feed)
+
         _, last_ids = concurrently(store.spark, write_feed, store.last_ids)
         return cls(store, table.read(), last_ids, load_time, changed_only)
 

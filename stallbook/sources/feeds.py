@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from stallbook import schemas
 from stallbook.functions.keys import complete, null_columns
 from stallbook.operators.joins import lookup, union_all
+from stallbook.operators.repeats import staged_distinct
 from stallbook.schemas import FEED, ORDER_KEY, TableSpec
 from stallbook.sources.tables import read_table
 
@@ -72,6 +74,11 @@ def unify(extracts: Extracts) -> DataFrame:
     return union_all(conform(extracts, source) for source in SOURCES).distinct()
 
 
+def staged_feed(extracts: Extracts) -> AbstractContextManager[DataFrame]:
+    """The rows of :func:`unify` for a job that stores them; only likely repeats are shuffled."""
+    return staged_distinct(source_rows(extracts).drop("source"))
+
+
 def accepted(feed: DataFrame) -> DataFrame:
     """Feed rows that can become a fact: they name three members and a date."""
     return feed.where(complete(ORDER_KEY))
