@@ -34,6 +34,9 @@ Dimensions = Mapping[Dimension, DataFrame]
 # Products come last because they add the most columns to the rows that are shuffled.
 _JOIN_ORDER = (CRAFTSMAN, CUSTOMER, PRODUCT)
 
+# From this many facts per pair of product and craftsman, it pays to describe the pairs first.
+MIN_FACTS_PER_PAIR = 4
+
 
 def read_dimensions(spark: SparkSession, folder: str) -> Dimensions:
     """The three dimensions in ``folder``."""
@@ -50,6 +53,28 @@ def referenced_ids(facts: DataFrame) -> Dimensions:
     }
 
 
+def with_members(facts: DataFrame, members: Dimensions, how: str = "inner") -> DataFrame:
+    """``facts`` with the columns of their ``members``, for results that hold the members' text.
+
+    Joining the three in turn carries text through two shuffles of the facts. So each pair of
+    product and craftsman is described once, and both join the facts in the last step. ``how`` is
+    'inner' or 'left'.
+    """
+
+    def described(rows: DataFrame, *specs: Dimension) -> DataFrame:
+        for spec in specs:
+            rows = lookup(rows, members[spec], [spec.id], how)
+        return rows
+
+    key = [PRODUCT.id, CRAFTSMAN.id]
+    pairs = materialize(facts.groupBy(*key).count())
+    (facts_per_pair,) = pairs.agg(F.zeroifnull(F.avg("count"))).first()
+    if facts_per_pair < MIN_FACTS_PER_PAIR:
+        return described(facts, *_JOIN_ORDER)
+    offers = described(pairs.select(*key), CRAFTSMAN, PRODUCT)
+    return lookup(described(facts, CUSTOMER), offers, key, how, nulls_match=True)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The warehouse at one moment. An *order* is a fact whose three members all exist."""
@@ -158,9 +183,10 @@ class WarehouseStore:
     def facts_with_actions(self, since: int) -> DataFrame:
         """Every fact with its members' keys, and what happened to it after version ``since``."""
         facts = self.table(FACT).read_with_actions(since, "stored_order_id")
-        for spec in _JOIN_ORDER:
-            keys = self.table(spec).read().select(spec.id, *spec.business_key)
-            facts = lookup(facts, keys, [spec.id], "left")
+        keys = {
+            spec: self.table(spec).read().select(spec.id, *spec.business_key) for spec in DIMENSIONS
+        }
+        facts = with_members(facts, keys, "left")
         ids = ["order_id", "product_id", "craftsman_id", "customer_id", "stored_order_id"]
         return facts.select(*ids, *ORDER_KEY, *FACT.attributes, LOAD_TIME, ACTION)
 
