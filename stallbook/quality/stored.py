@@ -13,7 +13,7 @@ from stallbook.functions.status import DONE, progress
 from stallbook.operators.joins import lookup, union_all
 from stallbook.operators.ordered import exact_median
 from stallbook.schemas import DIMENSIONS, FACT, MONEY_TOTAL, Dimension
-from stallbook.scratch import materialize
+from stallbook.scratch import materialize, materialize_in_small_tasks
 from stallbook.sources.warehouse import Warehouse, referenced_ids
 
 _MEDIAN_TYPE = "decimal(19,4)"
@@ -65,7 +65,7 @@ def integrity_audit(warehouse: Warehouse) -> DataFrame:
     """Per table and rule, the rows with a broken key, a missing member or an impossible state."""
     used = referenced_ids(warehouse.facts)
     audits = [_dimension_audit(warehouse, spec, used[spec]) for spec in DIMENSIONS]
-    return union_all([*audits, _fact_audit(warehouse)])
+    return materialize_in_small_tasks(union_all([*audits, _fact_audit(warehouse)]))
 
 
 def price_outliers(products: DataFrame, facts: DataFrame, deviations: int = 10) -> DataFrame:

@@ -25,7 +25,7 @@ from stallbook.schemas import (
     Dimension,
     TableSpec,
 )
-from stallbook.scratch import materialize
+from stallbook.scratch import materialize_in_small_tasks
 from stallbook.session import concurrently
 from stallbook.sources.tables import Table, existing_table, open_table, read_table
 
@@ -46,7 +46,7 @@ def read_dimensions(spark: SparkSession, folder: str) -> Dimensions:
 def referenced_ids(facts: DataFrame) -> Dimensions:
     """For each dimension, the distinct ids that ``facts`` refer to, found in one scan."""
     ids = [spec.id for spec in DIMENSIONS]
-    found = materialize(facts.unpivot([], ids, "column", "id").distinct())
+    found = materialize_in_small_tasks(facts.unpivot([], ids, "column", "id").distinct())
     return {
         spec: found.where(F.col("column") == spec.id).select(F.col("id").alias(spec.id))
         for spec in DIMENSIONS
@@ -67,7 +67,7 @@ def with_members(facts: DataFrame, members: Dimensions, how: str = "inner") -> D
         return rows
 
     key = [PRODUCT.id, CRAFTSMAN.id]
-    pairs = materialize(facts.groupBy(*key).count())
+    pairs = materialize_in_small_tasks(facts.groupBy(*key).count())
     (facts_per_pair,) = pairs.agg(F.zeroifnull(F.avg("count"))).first()
     if facts_per_pair < MIN_FACTS_PER_PAIR:
         return described(facts, *_JOIN_ORDER)
