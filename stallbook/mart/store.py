@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from stallbook.mart.constraints import IS_VALID, checked, split_valid
 from stallbook.operators.ids import staged_with_ids
 from stallbook.operators.merge import ACTION, INSERTED, UPDATED, replacement
 from stallbook.schemas import LOAD_LOG, LOAD_TIME, MART, MART_QUARANTINE
-from stallbook.session import concurrently
+from stallbook.session import concurrently, small_tasks
 from stallbook.sources.tables import Table
 
 # The mark of an empty log: everything was loaded after it.
@@ -57,9 +58,8 @@ class MartStore:
         next_id = F.coalesce(F.max("id"), F.lit(0)) + 1
         self.log.append(self.log.read().agg(next_id.alias("id"), F.lit(day).alias(LOAD_TIME)))
 
-    def stage(
-        self, candidates: DataFrame, of: DataFrame | None = None
-    ) -> AbstractContextManager[DataFrame]:
+    @contextmanager
+    def stage(self, candidates: DataFrame, of: DataFrame | None = None) -> Iterator[DataFrame]:
         """Check ``candidates``, give the valid ones ids, and write them down for a replacement.
 
         If they are those ``of`` some distinct customers, a period that the mart has keeps its id.
@@ -69,7 +69,9 @@ class MartStore:
             stored = self.rows.read().join(of, list(MART.merge_key), "left_semi")
             action = F.when(F.isnull(MART.id), INSERTED).otherwise(UPDATED)
             rows = _with_stored_ids(rows, stored).withColumn(ACTION, action)
-        return staged_with_ids(rows, MART.id, key, self.rows.last_id(), IS_VALID)
+        last_id = self.rows.last_id()
+        with small_tasks(rows), staged_with_ids(rows, MART.id, key, last_id, IS_VALID) as numbered:
+            yield numbered
 
     def replace_all(self, staged_rows: DataFrame) -> None:
         """Make the valid ``staged_rows`` the whole mart, and the others the whole quarantine.
