@@ -16,7 +16,7 @@ from stallbook.mart.replay import replay_refreshes
 from stallbook.mart.rows import MEMBER_LOAD_TIME, month_figures
 from stallbook.mart.store import MartStore
 from stallbook.schemas import CUSTOMER, FACT
-from stallbook.scratch import new_folder
+from stallbook.scratch import materialize_in_small_tasks, new_folder
 from stallbook.sources.warehouse import Warehouse
 
 
@@ -64,7 +64,7 @@ def mart_refresh_sequence(
 def customer_month_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's figures for every customer and period, before any check, without personal data."""
     warehouse = Warehouse.read(spark, data_dir)
-    return (
+    return materialize_in_small_tasks(
         month_figures(warehouse, CUSTOMER)
         .join(warehouse.dimensions[CUSTOMER], CUSTOMER.id, "left_semi")
         .withColumnRenamed("turnover", "customer_money_spend")
