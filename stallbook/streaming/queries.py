@@ -31,6 +31,7 @@ from stallbook.schemas import (
     STATUS_LOG,
 )
 from stallbook.scratch import new_folder
+from stallbook.session import small_tasks
 from stallbook.sources.tables import Table, open_table, read_table
 from stallbook.sources.warehouse import WarehouseStore, read_dimensions
 from stallbook.streaming import alerts, ingest, tallies, upserts
@@ -107,8 +108,9 @@ def stream_mart_refresh(spark: SparkSession, data_dir: str, output: str | None =
     """Keep the customer mart current from a stream of facts."""
     runner = _runner(spark, output)
     mart = MartStore(spark, runner.folder)
-    facts = read_stream(spark, data_dir, FACT)
-    upserts.maintain_mart(runner, facts, read_dimensions(spark, data_dir), mart).awaitTermination()
+    facts, dimensions = read_stream(spark, data_dir, FACT), read_dimensions(spark, data_dir)
+    with small_tasks(read_table(spark, data_dir, FACT)):
+        upserts.maintain_mart(runner, facts, dimensions, mart).awaitTermination()
     return mart.rows.read()
 
 
