@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.keys import UNIFORM_KEY, complete, uniform_key
+from stallbook.functions.keys import UNIFORM_KEY, complete, key_digest, uniform_key
 from stallbook.operators.joins import lookup, union_all
 from stallbook.operators.ordered import running_totals
 from stallbook.operators.ranking import greatest_per_key
-from stallbook.schemas import CRAFTSMAN, CUSTOMER, DIMENSIONS, FACT, PRODUCT, Dimension
+from stallbook.schemas import DIMENSIONS, FACT, Dimension
 from stallbook.sources.warehouse import Dimensions
 
 
@@ -24,13 +24,15 @@ def resolve_ids(feed: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Replace the sources' own member ids by warehouse ids, null where the key is not stored.
 
     A key that a dimension repeats resolves to its smallest id. The sources' ids stay as
-    ``source_craftsman_id`` and so on.
+    ``source_craftsman_id`` and so on. Keys are joined by their digests, so their text passes no
+    shuffle unless the caller reads it.
     """
     rows = feed.withColumnsRenamed({spec.id: f"source_{spec.id}" for spec in DIMENSIONS})
-    # Products go first so that their long descriptions need not pass through the other joins.
-    for spec in (PRODUCT, CRAFTSMAN, CUSTOMER):
-        ids = dimensions[spec].groupBy(*spec.business_key).agg(F.min(spec.id).alias(spec.id))
-        rows = lookup(rows, ids, spec.business_key, "left")
+    digests = {spec: f"_{spec.member}_key" for spec in DIMENSIONS}
+    rows = rows.withColumns({name: key_digest(spec) for spec, name in digests.items()})
+    for spec, name in digests.items():
+        members = dimensions[spec].groupBy(key_digest(spec).alias(name))
+        rows = lookup(rows, members.agg(F.min(spec.id).alias(spec.id)), [name], "left").drop(name)
     return rows
 
 
