@@ -9,6 +9,7 @@ from stallbook.functions.dates import order_month, report_period
 from stallbook.mart.rows import choice_counts
 from stallbook.operators.ranking import most_frequent
 from stallbook.schemas import CUSTOMER
+from stallbook.scratch import materialize_in_small_tasks
 from stallbook.sources.warehouse import Warehouse
 
 
@@ -39,7 +40,8 @@ def favourites_with_ties(warehouse: Warehouse) -> DataFrame:
         *best("top_product_category", "category_orders", "tied_categories"),
         *best("top_craftsman", "craftsman_orders", "tied_craftsmen"),
     )
-    return customers.join(warehouse.members(CUSTOMER).select("customer_id"), "customer_id")
+    stored = warehouse.members(CUSTOMER).select("customer_id")
+    return materialize_in_small_tasks(customers.join(stored, "customer_id"))
 
 
 def monthly_top_categories(warehouse: Warehouse) -> DataFrame:
