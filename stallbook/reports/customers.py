@@ -15,7 +15,7 @@ from stallbook.functions.money import mean_price, share, total
 from stallbook.operators.ordered import running_totals
 from stallbook.operators.ranking import top_per_group
 from stallbook.schemas import CUSTOMER, MONEY_TOTAL
-from stallbook.scratch import materialize
+from stallbook.scratch import materialize, materialize_in_small_tasks
 from stallbook.sources.warehouse import Warehouse
 
 # First and last age of each band.
@@ -148,9 +148,9 @@ def rfm_scores(warehouse: Warehouse, report_date: date, levels: int = 5) -> Data
 def top_spenders(warehouse: Warehouse, limit: int = 10) -> DataFrame:
     """The customers who spent most in each month, with their share of its turnover."""
     columns = ["customer_id", "customer_name", "orders", "spend"]
-    months = materialize(customer_months(warehouse).select("month", *columns))
+    months = materialize_in_small_tasks(customer_months(warehouse).select("month", *columns))
     turnover = months.groupBy("month").agg(F.sum("spend").alias("turnover"))
-    return (
+    return materialize_in_small_tasks(
         top_per_group(months, ["month"], [F.desc("spend"), "customer_id"], limit)
         .join(turnover, "month")
         .select(
