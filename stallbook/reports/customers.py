@@ -38,7 +38,7 @@ def spend_trend(warehouse: Warehouse) -> DataFrame:
         spend = F.sum("spend").over(history.rangeBetween(first, last))
         return F.coalesce(spend, F.lit(0)).cast(MONEY_TOTAL)
 
-    return customer_months(warehouse).select(
+    trend = customer_months(warehouse).select(
         "customer_id",
         report_period(),
         "spend",
@@ -47,13 +47,14 @@ def spend_trend(warehouse: Warehouse) -> DataFrame:
         spend_between(Window.unboundedPreceding, 0).alias("lifetime_spend"),
         (number - F.lag(number).over(history)).alias("months_since_last"),
     )
+    return materialize_in_small_tasks(trend)
 
 
 def cohort_retention(warehouse: Warehouse) -> DataFrame:
     """Per month of first order and months since, the customers who ordered and their spend."""
     first_month = F.min("month").over(Window.partitionBy("customer_id"))
     offset = month_number("month") - month_number("first_month")
-    activity = (
+    activity = materialize_in_small_tasks(
         customer_months(warehouse)
         .withColumn("first_month", first_month)
         .groupBy("first_month", offset.alias("month_offset"))
@@ -84,7 +85,7 @@ def lifecycle_flows(warehouse: Warehouse) -> DataFrame:
         .alias("flow"),
         F.when(~following.eqNullSafe(next_month), next_month).alias("lapses_in"),
     )
-    return (
+    return materialize_in_small_tasks(
         months.selectExpr("stack(2, month, flow, lapses_in, 'lapsed') AS (month, flow)")
         .where(F.isnotnull("month"))
         .groupBy("month")
