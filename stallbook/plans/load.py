@@ -29,6 +29,7 @@ from stallbook.operators.merge import (
     replacement,
     upsert_outcomes,
 )
+from stallbook.operators.sieve import possible_matches
 from stallbook.plans.members import resolve_ids, winning_facts, winning_members
 from stallbook.schemas import (
     CHANGE_LOGS,
@@ -95,20 +96,27 @@ def upsert(
     changed_only: bool = False,
     last_id: int | None = None,
     within: Column | None = None,
+    keys: DataFrame | None = None,
     change_log: Table | None = None,
 ) -> MergeResult:
     """Merge one row per business key into a warehouse table and stamp what is written.
 
     With ``changed_only``, stored rows that have the incoming values already are left alone. New
     ids lie above ``last_id``, by default the table's own. ``within`` is a condition that all
-    incoming keys meet; it lets the scan of the table skip files. Values are entered in
-    ``change_log`` before they are overwritten.
+    incoming keys meet; it lets the scan of the table skip files. Stored rows are sifted by the
+    incoming keys, which are taken from ``keys`` if that holds them all and is cheaper to read.
+    Values are entered in ``change_log`` before they are overwritten.
     """
     spec, stored = table.spec, table.read()
     last_id = table.last_id() if last_id is None else last_id
     relevant = stored if within is None else stored.where(within)
-    outcomes = upsert_outcomes(relevant, incoming, spec, changed_only)
-    with staged_with_ids(outcomes, spec.id, spec.business_key, last_id) as outcomes:
+    key = spec.business_key
+    with (
+        possible_matches(relevant, incoming if keys is None else keys, key) as candidates,
+        staged_with_ids(
+            upsert_outcomes(candidates, incoming, spec, changed_only), spec.id, key, last_id
+        ) as outcomes,
+    ):
         outcomes = outcomes.withColumn(LOAD_TIME, instant(load_time))
         if change_log:
             _log_changes(change_log, table, outcomes)
@@ -193,7 +201,7 @@ class Load:
         """Merge the three dimensions side by side."""
 
         def merge(spec: Dimension) -> MergeResult:
-            return self._upsert(spec, winning_members(self.feed, spec))
+            return self._upsert(spec, winning_members(self.feed, spec), self.feed)
 
         return concurrently(self.store.spark, *(partial(merge, spec) for spec in DIMENSIONS))
 
@@ -202,10 +210,10 @@ class Load:
         winners = winning_facts(resolve_ids(accepted(self.feed), members))
         with staged(winners) as facts:
             dates, collapsed_rows = measure_facts(facts)
-            return self._upsert(FACT, facts, dates), collapsed_rows
+            return self._upsert(FACT, facts, facts, dates), collapsed_rows
 
     def _upsert(
-        self, spec: TableSpec, rows: DataFrame, within: Column | None = None
+        self, spec: TableSpec, rows: DataFrame, keys: DataFrame, within: Column | None = None
     ) -> MergeResult:
         return upsert(
             self.store.table(spec),
@@ -214,6 +222,7 @@ class Load:
             changed_only=self.changed_only,
             last_id=self.last_ids[spec.id],
             within=within,
+            keys=keys,
             change_log=self.store.table(CHANGE_LOGS[spec]),
         )
 
@@ -233,10 +242,11 @@ def add_missing_members(store: WarehouseStore, feed: DataFrame, load_time: datet
     last_ids = store.last_ids()
 
     def add(spec: Dimension) -> None:
-        table = store.table(spec)
-        outcomes = upsert_outcomes(table.read(), winning_members(feed, spec), spec)
-        new = outcomes.where(F.col(ACTION) == INSERTED)
-        with staged_with_ids(new, spec.id, spec.business_key, last_ids[spec.id]) as numbered:
-            table.merge(numbered.withColumn(LOAD_TIME, instant(load_time)))
+        table, key = store.table(spec), spec.business_key
+        with possible_matches(table.read(), feed, key) as candidates:
+            outcomes = upsert_outcomes(candidates, winning_members(feed, spec), spec)
+            new = outcomes.where(F.col(ACTION) == INSERTED)
+            with staged_with_ids(new, spec.id, key, last_ids[spec.id]) as numbered:
+                table.merge(numbered.withColumn(LOAD_TIME, instant(load_time)))
 
     concurrently(store.spark, *(partial(add, spec) for spec in DIMENSIONS))
