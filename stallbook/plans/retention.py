@@ -13,6 +13,7 @@ from stallbook.functions.keys import complete, uniform_key
 from stallbook.mart.constraints import checked
 from stallbook.mart.delta import mart_row_counts
 from stallbook.mart.store import MartStore
+from stallbook.operators.bitmaps import split_by_ids
 from stallbook.operators.joins import lookup, union_all
 from stallbook.operators.merge import ACTION, UPDATED
 from stallbook.schemas import (
@@ -66,14 +67,12 @@ def purge_unused_members(store: WarehouseStore) -> None:
     The archive is written first, so a purge that stopped is finished by running it again. Each
     dimension is then rewritten whole, so that its current files hold no purged row.
     """
-    used = referenced_ids(store.table(FACT).read())
-
-    def members(spec: Dimension, how: str) -> DataFrame:
-        return store.table(spec).read().join(used[spec], spec.id, how)
-
-    unused = union_all(in_archive_form(members(spec, "left_anti"), spec) for spec in DIMENSIONS)
-    store.table(MEMBER_ARCHIVE).merge(unused.withColumn(ACTION, F.lit(UPDATED)))
-    rewrites = (partial(store.table(spec).replace, members(spec, "left_semi")) for spec in used)
+    unused, rewrites = [], []
+    for spec, used in referenced_ids(store.table(FACT).read()).items():
+        retained, purged = split_by_ids(store.table(spec).read(), used, spec.id)
+        unused.append(in_archive_form(purged, spec))
+        rewrites.append(partial(store.table(spec).replace, retained))
+    store.table(MEMBER_ARCHIVE).merge(union_all(unused).withColumn(ACTION, F.lit(UPDATED)))
     concurrently(store.spark, *rewrites)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import instant
+from stallbook.operators.bitmaps import distinct_ids
 from stallbook.operators.joins import lookup, union_all
 from stallbook.operators.merge import ACTION
 from stallbook.schemas import (
@@ -46,7 +47,8 @@ def read_dimensions(spark: SparkSession, folder: str) -> Dimensions:
 def referenced_ids(facts: DataFrame) -> Dimensions:
     """For each dimension, the distinct ids that ``facts`` refer to, found in one scan."""
     ids = [spec.id for spec in DIMENSIONS]
-    found = materialize_in_small_tasks(facts.unpivot([], ids, "column", "id").distinct())
+    references = facts.unpivot([], ids, "column", "id")
+    found = materialize_in_small_tasks(distinct_ids(references, "id", "column"))
     return {
         spec: found.where(F.col("column") == spec.id).select(F.col("id").alias(spec.id))
         for spec in DIMENSIONS
