@@ -8,27 +8,32 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.projections import select_once
 from stallbook.scratch import staged
 
 MAX_BROADCAST_HASHES = 2_000_000
 
 
 @contextmanager
-def staged_distinct(rows: DataFrame) -> Iterator[DataFrame]:
+def staged_distinct(rows: DataFrame, origins: DataFrame | None = None) -> Iterator[DataFrame]:
     """``rows.distinct()``, to be read within the block.
 
     A row whose hash comes once is unique and needs no shuffle. Only the others are compared in
     full, unless their hashes are too many to broadcast.
+
+    If ``rows`` are costly to compute, the hashes can be counted in their ``origins``: some of their
+    columns, with those values at least twice wherever a whole row repeats.
     """
-    row_hash = F.xxhash64(*rows.columns)
-    with staged(rows) as stored:
-        hashes = stored.groupBy(row_hash.alias("_hash")).count()
-        with staged(hashes.where("count > 1").select("_hash")) as shared:
-            if shared.count() > MAX_BROADCAST_HASHES:
-                yield stored.distinct()
-                return
-            unique, suspects = (
-                stored.join(F.broadcast(shared), row_hash == F.col("_hash"), how)
-                for how in ("left_anti", "left_semi")
-            )
-            yield unique.unionByName(suspects.distinct())
+    origins = rows if origins is None else origins
+    row_hash = F.xxhash64(*origins.columns)
+    hashes = origins.groupBy(row_hash.alias("_hash")).count()
+    with staged(hashes.where("count > 1").select("_hash")) as shared:
+        if shared.count() > MAX_BROADCAST_HASHES:
+            yield rows.distinct()
+            return
+        computed = select_once(rows, *rows.columns)
+        unique, suspects = (
+            computed.join(F.broadcast(shared), row_hash == F.col("_hash"), how)
+            for how in ("left_anti", "left_semi")
+        )
+        yield unique.unionByName(suspects.distinct())

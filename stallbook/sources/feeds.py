@@ -75,8 +75,15 @@ def unify(extracts: Extracts) -> DataFrame:
 
 
 def staged_feed(extracts: Extracts) -> AbstractContextManager[DataFrame]:
-    """The rows of :func:`unify` for a job that stores them; only likely repeats are shuffled."""
-    return staged_distinct(source_rows(extracts).drop("source"))
+    """The rows of :func:`unify` for a job that stores them; only likely repeats are shuffled.
+
+    Lookups hold no copies once conformed, so equal feed rows stem from different orders, which
+    agree in the columns that all order tables have. Those reveal the likely repeats without a join.
+    """
+    specs = [source.orders for source in SOURCES]
+    common = [column for column in FEED.columns if all(column in spec.columns for spec in specs)]
+    orders = union_all(extracts[spec.name].select(*common) for spec in specs)
+    return staged_distinct(source_rows(extracts).drop("source"), orders)
 
 
 def accepted(feed: DataFrame) -> DataFrame:
